@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,17 +15,12 @@ def whole_match(pattern: str) -> str:
     return rf"(?s)\A(?:{pattern})\z"
 
 
-def set_labels(without: Sequence[str] = ()) -> Column:
-    """The set labels as (key, value) entries sorted by name: what identifies a series within its metric."""
-
-    def is_kept(entry: Column) -> Column:
-        is_set = entry["value"] != ""
-        return is_set & ~entry["key"].isin(*without) if without else is_set
-
-    return F.sort_array(F.filter(F.map_entries("labels"), is_kept))
+def with_label_set(samples: DataFrame) -> DataFrame:
+    """Add `label_set`: the set labels as (key, value) entries sorted by name, which identify a metric's series."""
+    return samples.withColumn("label_set", F.sort_array(F.filter(F.map_entries("labels"), lambda e: e["value"] != "")))
 
 
 def label_text(without: Sequence[str] = ()) -> Column:
-    """The set labels as ``name=value``, sorted by name and joined by commas."""
-    pairs = F.transform(set_labels(without), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
-    return F.array_join(pairs, ",")
+    """The `label_set` as ``name=value`` pairs joined by commas."""
+    entries = F.filter("label_set", lambda entry: ~entry["key"].isin(*without)) if without else F.col("label_set")
+    return F.array_join(F.transform(entries, lambda entry: F.concat(entry["key"], F.lit("="), entry["value"])), ",")

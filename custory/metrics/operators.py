@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custory.functions.labels import label, label_text, set_labels, whole_match
+from custory.functions.labels import label, label_text, whole_match
 from custory.metrics.series import distinct_samples, is_finite, metric_select, readings, series_columns
 from custory.plans.ordered import OrderedGroups, row_number
 from custory.plans.pages import join_pages, paginate
@@ -119,7 +119,7 @@ def metric_label_sets(series: DataFrame, by: Sequence[str], label_name: str, ali
 
 def label_catalogue(samples: DataFrame, by: str) -> DataFrame:
     """For each value of the label `by`, every set label with its sorted values and the number of series behind it."""
-    series = metric_select(samples, None, by, entries=set_labels()).drop("ts", "sample_value").distinct()
+    series = metric_select(samples, None, by, entries=F.col("label_set")).drop("ts", "sample_value").distinct()
     keys = [by, "label_name"]
     values = (
         series.select(by, F.inline("entries").alias("label_name", "value"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custory.functions.instants import MINUTE, SECOND, floor_div
-from custory.functions.labels import label, set_labels, whole_match
+from custory.functions.labels import label, whole_match, with_label_set
 
 LOOKBACK = 5 * MINUTE
 RATE_RANGE = 60 * SECOND
@@ -46,9 +46,9 @@ def matcher(
 def metric_select(samples: DataFrame, condition: Column | None, *labels: str, **derived: Column) -> DataFrame:
     """The matching rows, with their series' id, `metric_name`, the named `labels` and `derived` columns."""
     matching = samples if condition is None else samples.where(condition)
-    return matching.withColumn("_set", set_labels()).select(
-        F.xxhash64("metric_name", "_set").alias(SERIES_ID[0]),
-        F.xxhash64("_set", "metric_name").alias(SERIES_ID[1]),
+    return with_label_set(matching).select(
+        F.xxhash64("metric_name", "label_set").alias(SERIES_ID[0]),
+        F.xxhash64("label_set", "metric_name").alias(SERIES_ID[1]),
         "metric_name",
         *(label(name).alias(name) for name in labels),
         *(value.alias(name) for name, value in derived.items()),

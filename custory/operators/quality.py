@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from custory.functions.instants import SECOND, shifted
 from custory.functions.json_values import JsonValue, with_parsed_json
+from custory.functions.picks import translated
 from custory.operators.decode import FAULTS, type_tag
 from custory.plans.ordered import OrderedGroups, running_sum
 from custory.plans.staging import select_once, spread
-from custory.schemas import RECORD_ID
+from custory.schemas import RECORD_ID, UPDATE_TOPICS
 
 
 def reject_records(decoded: DataFrame) -> DataFrame:
@@ -97,3 +98,23 @@ def field_census(records: DataFrame) -> DataFrame:
             F.max("record_ts").alias("last_seen"),
         )
     )
+
+
+def sender_report(updates: DataFrame) -> DataFrame:
+    """Per topic and kind, whether the kind belongs there and how far the senders' clocks are from record time.
+
+    Profiles go by kind and record time alone, so neither kind of mistake shows anywhere else.
+    """
+    offset = F.unix_millis("payload_ts") - F.unix_millis("record_ts")
+    is_misrouted = F.coalesce(translated(F.col("kind"), UPDATE_TOPICS) != F.col("topic"), F.lit(False))
+    return (
+        updates.select("seq", "topic", "kind", offset.alias("offset_ms"))
+        .distinct()
+        .groupBy("topic", "kind", is_misrouted.alias("is_misrouted"))
+        .agg(
+            F.count("*").alias("update_count"),
+            F.count("offset_ms").alias("with_sender_time"),
+            F.min("offset_ms").alias("least_offset_ms"),
+            F.max("offset_ms").alias("greatest_offset_ms"),
+        )
+    )

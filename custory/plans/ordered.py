@@ -166,7 +166,7 @@ class OrderedGroups:
 
         in_key = Window.partitionBy(*self.hot.keys).orderBy(_SLICE)
         carried = (
-            inputs.where(F.col(_SLICE) >= 0)
+            inputs.where(self.hot.match())
             .groupBy(*lane)
             .agg(*(scan.summary(F.col(f"_{name}"), self.order).alias(name) for name, scan in scans.items()))
             .select(*lane, *(scan.across(name, in_key).alias(f"_{name}") for name, scan in scans.items()))
@@ -210,14 +210,13 @@ def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
 
 
 def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Number the hot keys' slices from 0 by a binary search of the cut points; other rows get -1."""
-    cuts, slice_no = _cut_points(rows, hot, order), F.col(_SLICE)
-    is_sliced = hot.match()
+    """Number the hot keys' slices by a binary search of the cut points. Any other key is one slice."""
+    cuts, is_sliced = _cut_points(rows, hot, order), hot.match()
     for key in hot.keys:
         is_sliced &= F.col(key).isNotNull()
-    sliced = rows.withColumn(_SLICE, F.when(is_sliced, 0).otherwise(-1))
-    for power in reversed(range(hot.pieces.bit_length())):
-        step = 1 << power
-        is_past = (slice_no >= 0) & (F.get(cuts, slice_no + step - 1) <= F.struct(*order))
-        sliced = sliced.withColumn(_SLICE, slice_no + F.when(is_past, step).otherwise(0))
-    return sliced
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= F.struct(*order), passed + step).otherwise(passed)
+
+    steps = F.lit([1 << power for power in reversed(range(hot.pieces.bit_length()))])
+    return rows.withColumn(_SLICE, F.when(is_sliced, F.aggregate(steps, F.lit(0), advance)).otherwise(0))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from custory.session import HOT_KEY_ROWS, shuffle_partitions
 
-SAMPLES_PER_PIECE = 32
+# Inputs smaller than one hot key at this many compressed bytes a row are not worth a sample.
+_STORED_ROW_BYTES = 24
+_SAMPLES_PER_HOT_KEY = 32
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 32_768
 
@@ -43,10 +45,16 @@ class HotKeys:
         return scattered.join(repeated, [*self.keys, *also_on, "_salt"], how).drop("_salt")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the hot keys of `rows` with one scan of the key columns."""
     partitions, least_rows = shuffle_partitions(rows.sparkSession), HOT_KEY_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, SAMPLES_PER_PIECE / least_rows)
+    if _estimated_bytes(rows) < least_rows * _STORED_ROW_BYTES:
+        return HotKeys(tuple(keys), (), 0, 0)
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
     floor = least_rows * fraction
     # Fewer than `partitions` keys can be above the average partition; the roll-up's total comes first.
     largest = (

@@ -62,7 +62,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan with few splits, ahead of costly per-row work. Others are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custory.functions.instants import SECOND
-from custory.functions.labels import label_text
+from custory.functions.labels import label_text, with_label_set
 from custory.jobs.analysis import label_thread_counters
 from custory.metrics import applications, brokers, health, operators, series
 from custory.metrics.series import matcher
-from custory.plans.staging import scratch_path
+from custory.plans.staging import scratch_path, spread
 from custory.sources.dataset import Dataset
 
 ROLLUP_STEP = 15 * SECOND
@@ -36,9 +36,9 @@ def metric_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
         ("task_partition", "$2", "task_id", applications.TASK_ID),
         ("instance", "$1", "instance", "(.*):.*"),
     ]
-    samples = Dataset(spark, data_dir).metric_samples().withColumn("label_text", label_text())
+    samples = with_label_set(spread(Dataset(spark, data_dir).metric_samples())).withColumn("label_text", label_text())
     relabelled = reduce(lambda rows, rule: operators.metric_relabel(rows, *rule), rules, samples)
-    both = relabelled.withColumn("new_label_text", label_text()).drop("labels")
+    both = with_label_set(relabelled).withColumn("new_label_text", label_text()).drop("labels", "label_set")
     return series.distinct_samples(both).select("metric_name", "label_text", "ts", "new_label_text", "sample_value")
 
 

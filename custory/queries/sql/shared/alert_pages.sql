@@ -1,0 +1,8 @@
+-- uses: key_ids
+-- With the default page size of 5000 holders.
+SELECT phone, (place + 4999) // 5000 AS page_no, (holder_count + 4999) // 5000 AS page_count,
+       list(id ORDER BY place) AS customer_ids, holder_count
+FROM (SELECT digits AS phone, id, row_number() OVER (PARTITION BY digits ORDER BY min(event_time), id) AS place,
+             count(*) OVER (PARTITION BY digits) AS holder_count
+      FROM keyed JOIN key_ids USING (record_key) WHERE digits IS NOT NULL GROUP BY digits, id)
+WHERE holder_count > 1 GROUP BY ALL

@@ -1,5 +1,5 @@
 -- uses: update_bodies
-SELECT request_id, route, date_trunc('millisecond', received_at) AS event_time, customer_id, person, email, phone,
+SELECT request_id, route, date_trunc('millisecond', received_at) AS event_time, customer_id, person, email, phone, payload_ts,
        CASE WHEN route NOT IN ('/name', '/email', '/phone') THEN 'unknown_route'
             WHEN request_body IS NULL THEN 'null_value'
             WHEN NOT is_strict THEN 'malformed_json'

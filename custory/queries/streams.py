@@ -4,23 +4,27 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custory.operators.log_upkeep import compact
 from custory.plans.staging import scratch_path
+from custory.schemas import UPDATE_TOPICS
 from custory.sources.dataset import Dataset
 from custory.sources.replay import Replay
+from custory.sources.topics import StoredLog
 from custory.streaming.activity import HeavyHitterStream, PairedChangeStream, ResendFilter, SessionStream
 from custory.streaming.alerts import ChangelogAlertStream, CurrentSharingStream, DocumentAlertStream
 from custory.streaming.feeds import ProfileFeed, UpdateFeed
-from custory.streaming.job import StreamJob
+from custory.streaming.job import StreamJob, run_together
 from custory.streaming.monitoring import DropAlarmStream, RollupStream, TrafficStream
 from custory.streaming.profiles import DropRateExceeded, GuardedProfileStream, ProfileStream
+from custory.streaming.services import service_writers
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:
     return scratch_path(spark, "output"), scratch_path(spark, "state")
 
 
-def _backfilled(job_type: type[StreamJob], table: DataFrame, arrival: str) -> DataFrame:
-    job = job_type(table.sparkSession, *_folders(table.sparkSession))
+def _backfilled(job_type: type[StreamJob], table: DataFrame, arrival: str, **options: object) -> DataFrame:
+    job = job_type(table.sparkSession, *_folders(table.sparkSession), **options)
     job.backfill(Replay(table, arrival))
     return job.result()
 
@@ -47,15 +51,36 @@ def updates_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared numbers found by two independent streams: updates to profiles, and profiles to alerts."""
     replay = Replay(Dataset(spark, data_dir).update_log(), "log_offset")
     profile_job, alert_job = ProfileStream(spark, *_folders(spark)), ChangelogAlertStream(spark, *_folders(spark))
+    profile_writer = profile_job.writer(replay.stream)
+    alert_writer = alert_job.writer(profile_job.profiles.changelog.follow())
     for _ in replay.deliveries():
-        profile_job.run(replay.stream)
-        alert_job.run(profile_job.profiles.changelog.follow())
+        # Each run of the alert job takes what the profile job had published when it started.
+        run_together([alert_writer, profile_writer])
+    run_together([alert_writer])
     return alert_job.result()
 
 
+def live_broker_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last message per number on the alert topic, after the three services have caught up.
+
+    The topics are stored logs here; ``python -m custory services`` runs the same jobs on Kafka. The dataset's two
+    logs are the backlog that the topics already hold.
+    """
+    dataset = Dataset(spark, data_dir)
+    updates, profiles, alerts = (StoredLog(spark, scratch_path(spark, name)) for name in ("updates", "profiles", "alerts"))
+    updates.restore(dataset.update_log())
+    profiles.restore(dataset.profile_log())
+    replay = Replay(dataset.requests(), "request_id", parts=2)
+    services = service_writers(replay.stream, updates, profiles, alerts, *_folders(spark))
+    for _ in replay.deliveries():
+        for service in services.values():
+            service.start().awaitTermination()
+    return compact(alerts.read())
+
+
 def update_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three raw update topics merged into one typed feed."""
-    return _backfilled(UpdateFeed, Dataset(spark, data_dir).update_log(), "record_ts")
+    return _backfilled(UpdateFeed, Dataset(spark, data_dir).update_log(), "record_ts", topics=UPDATE_TOPICS.values())
 
 
 def profile_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:

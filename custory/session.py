@@ -39,5 +39,10 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # Recording a Python call site for every column expression would double the time spent building plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return builder.config(map=defaults | (settings or {})).getOrCreate()

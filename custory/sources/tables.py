@@ -54,10 +54,7 @@ class Table:
 
     def follow(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of all rows ever appended. Rows of a write that had to be retried may come twice."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.path}/*_add*")
+        return _file_stream(self.spark, f"{self.path}/*_add*", self.schema, files_per_batch)
 
     def publish(self, rows: DataFrame, batch: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole content of the table and return them as stored. `batch` works as in `append`."""
@@ -221,3 +218,24 @@ class KeyedTable(Table):
     def _folded(self, commits: Sequence[Commit]) -> DataFrame:
         latest = self._latest(self._load(commits))
         return latest.where(~F.col("_deleted")) if commits[-1].first == 1 else latest
+
+
+def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows at `path`, which may be a `Table` or any Parquet file or folder."""
+    table = Table(spark, path, schema)
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
+
+
+def follow_input(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """`read_input` as a stream that also picks up what is added later."""
+    table = Table(spark, path, schema)
+    if table.exists():
+        return table.follow(files_per_batch)
+    # Spark streams folders and patterns but not single files, so the last name is made a pattern that matches itself.
+    folder, slash, name = table.path.rpartition("/")
+    return _file_stream(spark, f"{folder}{slash}{{{name}}}", table.schema, files_per_batch)
+
+
+def _file_stream(spark: SparkSession, pattern: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limits).parquet(pattern)

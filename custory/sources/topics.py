@@ -35,6 +35,12 @@ class StoredLog:
     def subscribe(self, topics: Iterable[str]) -> DataFrame:
         return self.table.follow().where(F.col("topic").isin(list(topics))).drop("request_id")
 
+    def restore(self, records: DataFrame) -> None:
+        """Start an empty log from a copy of another, keeping its partitions and offsets."""
+        if self.table.exists():
+            raise ValueError(f"The log at {self.table.path} already holds records")
+        self.table.append(records)
+
     def send(self, records: DataFrame, order: Sequence[str], batch: str | None = None) -> DataFrame:
         """Append staged `records` in one commit and return them with their `partition_id` and `log_offset`."""
         routing = F.when(F.col("record_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("record_key"))

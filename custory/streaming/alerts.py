@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custory.jobs.publish import write_alerts
 from custory.operators import holders
 from custory.operators.decode import decode_profiles
 from custory.operators.events import given_phone, is_kind, keyed
@@ -23,7 +24,7 @@ class DocumentAlertStream(DecodingJob):
     """Remembers all holders of each number in raw profile documents, and keeps the shared ones in `output`/alerts.
 
     A shared number is alerted again by every batch that touches it, even if its holders are unchanged. With a
-    `sink`, each page of an alert is also sent there, as a JSON array of ids keyed by the number.
+    `sink`, each alert is also sent there.
     """
 
     def __init__(
@@ -50,14 +51,7 @@ class DocumentAlertStream(DecodingJob):
         self.holdings.upsert(held.where("in_batch"), batch.name)
         alerts = self.alerts.upsert(holders.shared_only(holders.list_holders(held, greatest=["last_touched"])), batch.name)
         if self.sink:
-            messages = alerts.select(
-                F.lit(self.sink_topic).alias("topic"),
-                F.col("phone").alias("record_key"),
-                "page_no",
-                F.col("last_touched").alias("record_ts"),
-                F.to_json("customer_ids").alias("payload"),
-            )
-            self.sink.send(messages, ["record_key", "page_no"], batch.name)
+            write_alerts(alerts, self.sink, F.col("last_touched"), self.sink_topic, batch.name)
 
     def result(self) -> DataFrame:
         return holders.whole_holder_lists(self.alerts.read()).drop("holder_count")

@@ -42,9 +42,9 @@ class IngestStream(StreamJob):
 class UpdateFeed(DecodingJob):
     """Merges the update topics into `output`/feed: one typed row per valid record, stamped and routed by kind."""
 
-    def __init__(self, spark: SparkSession, output: str, state: str, topics: Iterable[str] = UPDATE_TOPICS.values()):
+    def __init__(self, spark: SparkSession, output: str, state: str, topics: Iterable[str] | None = None):
         super().__init__(spark, output, state)
-        self.topics = list(topics)
+        self.topics = topics
         update = f"record_key string, kind string, customer_id string, event_time timestamp, {ELEMENT_COLUMNS}"
         self.feed = Table(spark, f"{output}/feed", f"{POSITION_COLUMNS}, {update}, record_ts timestamp")
 

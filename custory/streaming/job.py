@@ -1,6 +1,7 @@
 """What all streaming jobs share: their folders, their checkpoint and the shape of a micro-batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -109,3 +110,15 @@ class DecodingJob(StreamJob):
         """Quarantine the batch's faulty records and return its valid ones."""
         self.quarantine.append_new(reject_records(batch.rows), RECORD_ID, batch.name, batch.near())
         return valid(batch.rows)
+
+
+def run_together(writers: Iterable[DataStreamWriter]) -> None:
+    """Run several streams side by side until all have ended. If one fails, the others are stopped."""
+    queries: list[StreamingQuery] = []
+    try:
+        queries.extend(writer.start() for writer in writers)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custory.functions.instants import HOUR, MINUTE, period_start, shifted
-from custory.functions.labels import label_text
+from custory.functions.labels import label_text, with_label_set
 from custory.metrics import applications, health
 from custory.metrics.operators import metric_reduce
 from custory.metrics.series import RATE_RANGE, distinct_samples
@@ -82,7 +82,7 @@ class RollupStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         derived = {"label_text": label_text(), "minute_start": period_start("ts", MINUTE)}
-        return stream.withColumns(derived).select(self.samples.schema.names)
+        return with_label_set(stream).withColumns(derived).select(self.samples.schema.names)
 
     def process(self, batch: Batch) -> None:
         keys = self.minutes.keys

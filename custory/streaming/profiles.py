@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custory.functions.instants import SECOND
+from custory.jobs.publish import write_profiles
 from custory.operators.decode import decode_updates
-from custory.operators.encode import profile_payload
 from custory.operators.events import subscribe, valid
 from custory.operators.quality import TOLERANT_POLICY, DropPolicy, drop_rate_gate, reject_records
 from custory.plans.staging import stage
@@ -25,8 +25,7 @@ _STREAM_ORDER = ("record_ts", *RECORD_ID)
 class ProfileStream(DecodingJob):
     """Keeps every customer's histories up to date in the changelog `output`/profiles.
 
-    With a `sink`, each changed profile is also sent there as a whole document; one that has several pages is sent as
-    one document per page, because no broker would take it in one message.
+    With a `sink`, each changed profile is also sent there as a whole document.
     """
 
     def __init__(
@@ -48,14 +47,8 @@ class ProfileStream(DecodingJob):
     def process(self, batch: Batch) -> None:
         changes = self.profiles.merge(self.set_aside_faults(batch), batch.name)
         if self.sink:
-            documents = self.profiles.pages(changes.select("record_key")).select(
-                F.lit(self.sink_topic).alias("topic"),
-                "record_key",
-                "page_no",
-                batch.latest().alias("record_ts"),
-                profile_payload().alias("payload"),
-            )
-            self.sink.send(stage(documents), ["record_key", "page_no"], batch.name)
+            pages = self.profiles.pages(changes.select("record_key"))
+            write_profiles(pages, self.sink, batch.latest(), self.sink_topic, batch.name)
 
     def result(self) -> DataFrame:
         return self.profiles.entries()
