@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from custory.session import build_session
+from custory.sources.dataset import Dataset
+from tests.awkward import write_awkward_dataset
 from tests.support import TINY_LIMITS, settings
 
 
@@ -32,6 +34,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, awkward_dir: str) -> Dataset:
+    return Dataset(spark, awkward_dir)
+
+
 @pytest.fixture
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows take the paths that are meant for billions."""

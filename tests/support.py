@@ -44,10 +44,13 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def arrow_table(rows: list[dict], schema: str) -> pa.Table:
+    """A table from dictionaries; missing columns are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A DataFrame from dictionaries; missing columns are null."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def update(seq: int, key: str | None, kind: str, value: str | None, seconds: float | None = None, **more) -> dict:
@@ -95,8 +98,8 @@ def document(customer_id: str | None, *numbers: tuple[str, float | None]) -> dic
     return {"$type": "Customer360", "customerId": customer_id, "phones": phones}
 
 
-def sample(name: str, seconds: float, value: float | None, **labels: str | None) -> dict:
-    return {"metric_name": name, "labels": list(labels.items()), "ts": at(seconds), "sample_value": value}
+def sample(metric: str, seconds: float, value: float | None, **labels: str | None) -> dict:
+    return {"metric_name": metric, "labels": list(labels.items()), "ts": at(seconds), "sample_value": value}
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

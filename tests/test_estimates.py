@@ -1,0 +1,179 @@
+"""Sketches against exact answers, and models against data that they have not seen."""
+
+import math
+from collections import defaultdict
+from datetime import date, timedelta
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from custory import schemas
+from custory.functions.instants import instant
+from custory.jobs.analysis import estimate_active_customers
+from custory.models import forecast, matching, propensity, segments, verdicts
+from custory.operators.sketches import active_keys_between
+from custory.queries import contacts, estimates, metrics, streams
+from custory.sources.dataset import Dataset
+from custory.sources.tables import Table
+from tests.support import assert_same, at, frame, rows_of, sql_connection, update
+
+DIGITS = "regexp_replace(phone.phone_number, '[^0-9]', '', 'g')"
+
+
+@pytest.fixture(scope="module")
+def dataset(spark, data_root):
+    return Dataset(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def exact(dataset):
+    with sql_connection(dataset.folder) as connection:
+        yield lambda statement: connection.sql(statement).fetchall()
+
+
+def test_active_customer_estimates_are_within_five_percent(spark, dataset, exact, tmp_path):
+    keys = dict(exact("SELECT record_ts::DATE, list(record_key) FROM customer_updates WHERE record_key NOTNULL GROUP BY 1"))
+
+    def truth(day: date, span: int):
+        return pytest.approx(len({key for age in range(span) for key in keys.get(day - timedelta(age), [])}), rel=0.05)
+
+    rows = rows_of(estimate_active_customers(dataset.updates(), str(tmp_path)))
+    assert rows == [(day, truth(day, 1), truth(day, 7), truth(day, 30)) for day in sorted(keys)]
+    stored = Table(spark, tmp_path).read()
+    assert rows_of(active_keys_between(stored, date(2025, 2, 1), date(2025, 2, 11))) == [(truth(date(2025, 2, 11), 11),)]
+
+
+def test_the_screen_passes_all_known_numbers_and_few_others(spark, dataset, exact):
+    truth = exact(
+        f"""SELECT {DIGITS} AS digits, count(DISTINCT seq) FILTER (record_ts >= '2025-03-01') AS later,
+                   min(record_ts) < '2025-03-01'
+            FROM customer_updates WHERE kind = 'phone' AND digits NOTNULL GROUP BY 1 HAVING later > 0 ORDER BY 1"""
+    )
+    rows = rows_of(contacts.known_phone_screen(spark, dataset.folder))
+    assert [row[:2] for row in rows] == [row[:2] for row in truth]
+    answers = [(known, maybe) for (*_, known), (*_, maybe) in zip(truth, rows, strict=True)]
+    assert (True, False) not in answers
+    assert answers.count((False, True)) <= 0.02 * answers.count((False, False))
+
+
+def test_latency_quantiles_are_within_their_rank_error(spark, dataset, exact):
+    groups = exact(
+        """SELECT metric_name, cluster_id, list(value) FROM (
+               SELECT metric_name, coalesce(labels['cluster_id'], '') AS cluster_id, max(sample_value) AS value
+               FROM metric_samples WHERE contains(metric_name, 'latency')
+               GROUP BY 1, 2, ts, list_sort([e FOR e IN map_entries(labels) IF e.value <> '']))
+           WHERE isfinite(value) AND value >= 0 GROUP BY 1, 2 ORDER BY 1, 2"""
+    )
+    for row, (*group, values) in zip(rows_of(metrics.latency_quantiles_approx(spark, dataset.folder)), groups, strict=True):
+        assert row[:3] == (*group, len(values))
+        for share, estimate in zip((0.5, 0.95, 0.99), row[3:], strict=True):
+            assert estimate in values
+            assert sum(value < estimate for value in values) <= (share + 0.005) * len(values) + 1
+            assert sum(value <= estimate for value in values) >= (share - 0.005) * len(values) - 1
+
+
+def test_heavy_hitters_are_all_found(spark, dataset, exact):
+    reported = {row[:2]: row[2:] for row in rows_of(streams.heavy_hitters_stream(spark, dataset.folder))}
+    for dimension, item in {"key": "record_key", "phone": f"CASE kind WHEN 'phone' THEN {DIGITS} END"}.items():
+        counts = dict(exact(f"SELECT {item} AS item, count(*) FROM customer_updates WHERE item NOTNULL GROUP BY 1"))
+        total = sum(counts.values())
+        for value, count in counts.items():
+            if count >= 0.004 * total or (dimension, value) in reported:
+                assert count >= 0.002 * total
+                assert reported[dimension, value] == (pytest.approx(count, abs=0.001 * total), total)
+
+
+def test_verdicts_are_learned_from_earlier_reviews_only(spark, dataset, tmp_path):
+    reviews, cutoff = dataset.reviews(), estimates.VERDICT_CUTOFF
+    predictions = verdicts.learn_verdicts(reviews, dataset.updates(), cutoff, f"{tmp_path}/first")
+    assert Table(spark, f"{tmp_path}/first/report").read().first().accuracy > 0.7
+
+    is_later = F.col("reviewed_at") >= instant(cutoff)
+    assert_same(verdicts.score_pairs(reviews.where(is_later).drop("verdict"), dataset.updates(), f"{tmp_path}/first"), predictions)
+    tampered = reviews.repartition(3).withColumns(
+        {"verdict": F.when(is_later, "other").otherwise(F.col("verdict")), "key_a": F.col("key_b"), "key_b": F.col("key_a")}
+    )
+    assert_same(verdicts.learn_verdicts(tampered, dataset.updates(), cutoff, f"{tmp_path}/second"), predictions)
+
+
+@pytest.mark.parametrize(("day", "predicted"), [(0, {None}), (103, {"abuse"}), (105, {"abuse", "Abuse"})])
+def test_verdicts_with_little_or_nothing_to_learn_from(awkward, tmp_path, day, predicted):
+    cutoff = at(day * 86_400)
+    rows = rows_of(verdicts.learn_verdicts(awkward.reviews(), awkward.updates(), cutoff, str(tmp_path)))
+    assert len(rows) == awkward.reviews().where(F.col("reviewed_at") >= instant(cutoff)).count() > 0
+    assert all(verdict in predicted and (confidence is None) == (verdict is None) for _, verdict, confidence in rows)
+
+
+def test_propensity_ranks_future_changers_higher_without_seeing_them(spark, dataset, tmp_path):
+    cutoff = estimates.PROPENSITY_CUTOFF
+    scores = rows_of(propensity.learn_propensity(dataset.updates(), cutoff, f"{tmp_path}/all"))
+    assert Table(spark, f"{tmp_path}/all/report").read().first().area_under_roc > 0.62
+    past = dataset.updates().where(F.col("record_ts") < instant(cutoff))
+    assert dict(rows_of(propensity.learn_propensity(past, cutoff, f"{tmp_path}/past"))) == pytest.approx(dict(scores))
+
+
+@pytest.mark.parametrize(("day", "probability"), [(1, 0.0), (50, 0.5)])
+def test_propensity_without_any_change_to_learn_from(spark, tmp_path, day, probability):
+    updates = frame(spark, [update(0, "A", "name", "Ann", day * 86_400)], schemas.UPDATE)
+    assert rows_of(propensity.learn_propensity(updates, estimates.PROPENSITY_CUTOFF, str(tmp_path))) == [("A", probability)]
+
+
+def test_segments_are_tight_and_settled(spark, dataset, tmp_path):
+    rows = rows_of(segments.segment_customers(dataset.updates(), str(tmp_path)))
+    points, labels = np.log1p([row[1:5] for row in rows]), np.array([row[5] for row in rows])
+    centres = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) == labels).all()
+    assert distances.min(axis=1).sum() <= 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert np.allclose([centre for _, centre in rows_of(Table(spark, tmp_path).read(), "segment", "centre")], centres)
+
+
+@pytest.mark.parametrize("distinct_points", [0, 1, 3, 5])
+def test_few_distinct_points_get_a_segment_each(spark, tmp_path, distinct_points):
+    keys = [f"{size}-{twin}" for size in range(1, distinct_points + 1) for twin in range(size**2) for _ in range(size)]
+    updates = frame(spark, [update(seq, key, "name", "Ann") for seq, key in enumerate(keys)], schemas.UPDATE)
+    assigned = rows_of(segments.segment_customers(updates, str(tmp_path)).select("name_updates", "segment").distinct())
+    assert assigned == [(segment + 1, segment) for segment in range(distinct_points)]
+
+
+def test_the_forecast_beats_the_average_without_seeing_its_week(spark, data_root, tmp_path):
+    updates, (start, end) = Dataset(spark, str(data_root / "sf0.1")).updates(), estimates.FORECAST_TRAINING
+    week = forecast.forecast_traffic(updates, start, end, str(tmp_path))
+    assert all(error < 0.8 * flat_error for _, error, flat_error in rows_of(Table(spark, tmp_path).read()))
+    assert [hour for topic, hour, _ in rows_of(week) if topic == "names"] == [end + timedelta(hours=n) for n in range(168)]
+    assert_same(forecast.forecast_traffic(updates.where(F.col("record_ts") < instant(end)), start, end, str(tmp_path)), week)
+
+
+def test_a_topic_that_fell_silent_is_forecast_as_zero(spark, tmp_path):
+    updates = frame(spark, [update(0, None, "name", None), update(1, None, "email", None, 85 * 86_400)], schemas.UPDATE)
+    week = forecast.forecast_traffic(updates, *estimates.FORECAST_TRAINING, str(tmp_path))
+    assert rows_of(week, "topic", "forecast") == [("names", 0.0)] * 168
+
+
+def test_matching_finds_the_people_that_staff_confirmed(spark, dataset, exact, tmp_path):
+    matches = rows_of(matching.match_accounts(dataset.updates(), dataset.reviews(), str(tmp_path)), "key_a", "key_b", "person_key")
+    person = {key: person_key for *keys, person_key in matches for key in keys}
+    linked = defaultdict(list)
+    for key_a, key_b, verdict in exact("SELECT key_a, key_b, verdict FROM alert_reviews WHERE key_a <> key_b AND verdict NOTNULL"):
+        linked[verdict == "same_person"].append(person.get(key_a, math.nan) == person.get(key_b))
+    assert np.mean(linked[True]) > 0.75
+    assert np.mean(linked[False]) < 0.1
+    report = Table(spark, f"{tmp_path}/report").read().first()
+    assert min(report.precision, report.recall) > 0.75
+
+
+def test_matching_needs_no_shared_contact_and_keeps_households_apart(spark, tmp_path):
+    accounts = {
+        "a": ("Marguerite", "Ölvander", "marguerite.olvander@one.test", "555-0101-2345"),
+        "b": (" MARGERITE", "Olvander", "margerite.olvander@two.test", "+1 555 0101 2345"),
+        "c": ("Tobias", "Ölvander", "tobias.olvander@one.test", "555-0101-2345"),
+        "d": ("Marguerite", "Quill", "m.quill@one.test", "555-0909-8888"),
+        "e": (None, None, "n/a", "000"),
+    }
+    rows = []
+    for key, (first_name, last_name, address, number) in accounts.items():
+        rows.append(update(len(rows), key, "name", None, person={"first_name": first_name, "last_name": last_name}))
+        rows += [update(len(rows), key, "email", address), update(len(rows) + 1, key, "phone", number)]
+    matches = matching.match_accounts(frame(spark, rows, schemas.UPDATE), frame(spark, [], schemas.REVIEW), str(tmp_path))
+    assert rows_of(matches, "key_a", "key_b", "person_key") == [("a", "b", "a")]
