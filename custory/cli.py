@@ -14,6 +14,7 @@ from custory.operators.events import merge_updates, subscribe
 from custory.operators.quality import TOLERANT_POLICY, DropPolicy
 from custory.queries import catalogue
 from custory.session import build_session
+from custory.sources.replay import Replay
 from custory.sources.tables import Table, follow_input, read_input
 from custory.sources.topics import Kafka, StoredLog
 from custory.stores.histories import HistoryStore
@@ -67,7 +68,8 @@ QUARANTINE = option("--quarantine", "where to note the records that do not decod
 TOPICS = option("--topics", "the topics to read (default: all in the source)", nargs="+", default=None)
 PARTITIONS = option("--partitions", "partitions per topic of a stored log", type=int, default=4)
 TOPIC_NAMES = [
-    option(f"--{kind}-topic", f"the topic of {kind} updates", default=topic) for kind, topic in schemas.UPDATE_TOPICS.items()
+    option(f"--{kind}-topic", f"the topic of {kind} updates", default=topic)
+    for kind, topic in schemas.UPDATE_TOPICS.items()
 ]
 STREAMING = [
     SOURCE,
@@ -155,6 +157,21 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job_type(spark, args.output, args.state).run(subscribe(_follow(spark, args, schema), args.topics), args.interval)
 
 
+@command(
+    "backfill",
+    option("job", "the job to run", choices=list(STREAMS)),
+    SOURCE,
+    OUTPUT,
+    STATE,
+    option("--arrival", "the number or time column that orders the source, such as seq or log_offset"),
+    option("--parts", "the number of micro-batches", type=int, default=10),
+)
+def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed a stored table to a streaming job in order of arrival, before the job goes live on new data."""
+    job_type, schema = STREAMS[args.job]
+    job_type(spark, args.output, args.state).backfill(Replay(_read(spark, args, schema), args.arrival, args.parts))
+
+
 @command(
     "guarded-profiles",
     *STREAMING,
@@ -202,7 +219,8 @@ def run_services(spark: SparkSession, args: argparse.Namespace) -> None:
         transports = [Kafka(spark, args.bootstrap_servers)] * len(SERVICES)
     else:
         transports = [StoredLog(spark, f"{args.output}/{name}/log", args.partitions) for name in SERVICES]
-    requests, topics = _follow(spark, args, schemas.REQUEST), (_update_topics(args), args.profile_topic, args.alert_topic)
+    requests = _follow(spark, args, schemas.REQUEST)
+    topics = _update_topics(args), args.profile_topic, args.alert_topic
     _run_chain(service_writers(requests, *transports, args.output, args.state, args.interval, *topics), args)
 
 
@@ -225,7 +243,7 @@ def run_topics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return logs.write_topic_report(partitions, read_input(spark, args.settings, schemas.TOPIC_SETTING), args.output)
 
 
-@command("messages-since", SOURCE, option("--since", TIME_HELP), option("--topic", "count only this topic", default=None))
+@command("messages-since", SOURCE, option("--since", TIME_HELP), option("--topic", "just this topic", default=None))
 def run_messages_since(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the messages that each topic has received since a time."""
     records = subscribe(_read(spark, args, schemas.RECORD), [args.topic] if args.topic else None)

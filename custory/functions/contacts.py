@@ -21,7 +21,7 @@ def folded(text: Column | str) -> Column:
 
 
 def plain_words(text: Column | str) -> Column:
-    """Lower-case words without accents or punctuation, one space apart, for fuzzy comparison; null if there are none."""
+    """Lower-case words without accents or punctuation, one space apart; null if there are none."""
     unaccented = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     words = F.regexp_replace(F.regexp_replace(unaccented, r"\p{M}+", ""), r"[^\p{L}\p{N}]+", " ")
     return F.nullif(F.trim(words), F.lit(""))

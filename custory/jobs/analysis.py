@@ -21,13 +21,15 @@ def merge_duplicate_accounts(updates: DataFrame, output: str) -> DataFrame:
 
 def estimate_active_customers(updates: DataFrame, output: str) -> DataFrame:
     """Store one sketch per day and return the daily, weekly and monthly estimates read from them."""
-    return sketches.trailing_active_keys(Table(updates.sparkSession, output).publish(sketches.daily_key_sketches(updates)))
+    daily = Table(updates.sparkSession, output).publish(sketches.daily_key_sketches(updates))
+    return sketches.trailing_active_keys(daily)
 
 
 def screen_new_phones(updates: DataFrame, since: datetime, output: str) -> DataFrame:
     """Store a filter of the numbers given before `since`, and screen the numbers given from then on against it."""
     numbered = updates.where(is_kind("phone") & F.col("phone.phone_number").isNotNull())
-    given, is_new = numbered.select(given_phone().alias("phone"), "seq", "record_ts"), F.col("record_ts") >= instant(since)
+    given = numbered.select(given_phone().alias("phone"), "seq", "record_ts")
+    is_new = F.col("record_ts") >= instant(since)
     words = Table(updates.sparkSession, output).publish(sketches.phone_filter(given.where(~is_new)))
     incoming = given.where(is_new).groupBy("phone").agg(F.count_distinct("seq").alias("update_count"))
     return sketches.screen_phones(incoming, words)

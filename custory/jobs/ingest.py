@@ -21,7 +21,7 @@ STATUS_COLUMNS = "request_id bigint, received_at timestamp, status string"
 def ingest_updates(
     requests: DataFrame, topics: Mapping[str, str] = UPDATE_TOPICS, tag_prefix: str = UPDATE_TAG_PREFIX
 ) -> DataFrame:
-    """Each request's `status` and, if it is accepted, its record: the route gives the topic, the customer id the key."""
+    """Each request's `status` and, if accepted, its record: on the topic of its route, keyed by its customer id."""
     is_accepted = F.col("reason").isNull()
     return decode_requests(requests).select(
         "request_id",

@@ -15,7 +15,7 @@ from custory.operators.events import valid
 from custory.operators.log_stats import settings_text, topic_summary
 from custory.operators.quality import reject_records
 from custory.plans.staging import stage
-from custory.schemas import PARTITION, PROFILE_TAG_PREFIX, RECORD, RECORD_ID, UPDATE_TAG_PREFIX
+from custory.schemas import PROFILE_TAG_PREFIX, RECORD, RECORD_ID, UPDATE_TAG_PREFIX
 from custory.sources.tables import Table
 
 # Inner quotes are doubled and nothing is trimmed, as RFC 4180 has it.
@@ -66,26 +66,26 @@ def compact_log(records: DataFrame, output: str) -> DataFrame:
 
 def apply_retention(records: DataFrame, settings: DataFrame, now: datetime, output: str) -> DataFrame:
     """Write the log without what has expired by `now`, and return each partition's new start and counts."""
-    marked = log_upkeep.with_expiry(records, settings, now)
-    Table(records.sparkSession, output).publish(marked.where(~F.col("is_expired")).select(records.columns).distinct())
-    partition = [*PARTITION, "retention_ms", "start_offset"]
+    starts, is_expired = stage(log_upkeep.retention_starts(records, settings, now)), F.col("is_expired")
+    kept = log_upkeep.with_expiry(records, starts).where(~is_expired)
+    Table(records.sparkSession, output, RECORD).publish(kept)
     return (
-        marked.select(*partition, "log_offset", "is_expired")
-        .distinct()
-        .groupBy(*partition)
-        .agg(F.count_if("is_expired").alias("expired_count"), F.count_if(~F.col("is_expired")).alias("kept_count"))
+        log_upkeep.with_expiry(records.select(*RECORD_ID), starts)
+        .groupBy(starts.columns)
+        .agg(F.count_if(is_expired).alias("expired_count"), F.count_if(~is_expired).alias("kept_count"))
     )
 
 
 def erase_customers(records: DataFrame, output: str) -> DataFrame:
     """Write the log without the data that customers asked to delete, and return the counts for each of them."""
-    marked = log_upkeep.with_erasure(records)
-    Table(records.sparkSession, output).publish(marked.where(~F.col("is_erased")).select(records.columns).distinct())
-    is_kept = log_upkeep.has_data() & ~F.col("is_erased")
+    requests, is_erased = stage(log_upkeep.erasure_requests(records)), F.col("is_erased")
+    Table(records.sparkSession, output, RECORD).publish(log_upkeep.with_erasure(records, requests).where(~is_erased))
+    # The counts need to know only whether a record has a payload.
+    outlines = records.withColumn("payload", F.when(F.col("payload").isNotNull(), ""))
+    removed = F.count_if(is_erased)
     return (
-        marked.dropna(subset="erased_until")
-        .select(*RECORD_ID, "record_key", "erased_until", "is_erased", is_kept.alias("is_kept"))
-        .distinct()
-        .groupBy("record_key", "erased_until")
-        .agg(F.count_if("is_erased").alias("removed_count"), F.count_if("is_kept").alias("kept_count"))
+        log_upkeep.with_erasure(outlines, requests)
+        .dropna(subset="erased_until")
+        .groupBy(requests.columns)
+        .agg(removed.alias("removed_count"), (F.count("payload") - removed).alias("kept_count"))
     )

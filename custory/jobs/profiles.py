@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,5 +83,5 @@ def counted_alerts(records: DataFrame, output: str) -> DataFrame:
     alerts, taps["alerts"] = observe_stage(holders.shared_only(numbers), "phone", is_first_page)
     Table(records.sparkSession, output).publish(alerts)
 
-    counts = [(name, tap.get["row_count"], tap.get["null_keys"]) for name, tap in taps.items()]
-    return records.sparkSession.createDataFrame(counts, "stage string, row_count bigint, null_keys bigint")
+    counts = pa.Table.from_pylist([{"stage": name, **tap.get} for name, tap in taps.items()])
+    return records.sparkSession.createDataFrame(counts).select("stage", "row_count", "null_keys")

@@ -56,7 +56,8 @@ def application_partners(samples: DataFrame) -> DataFrame:
 
 def thread_counters_by_application(samples: DataFrame, partners: DataFrame) -> DataFrame:
     """The thread counters' readings, labelled with the application from `application_partners`."""
-    counters = metric_select(samples, matcher(_thread_metrics("total")), "cluster_id", "instance", label_text=label_text())
+    is_counter = matcher(_thread_metrics("total"))
+    counters = metric_select(samples, is_counter, "cluster_id", "instance", label_text=label_text())
     hot = find_hot_keys(counters, ["cluster_id", "instance"])
     enriched = metric_enrich(readings(counters, STEP), partners, hot, also_on=["tick"])
     return enriched.select("metric_name", "label_text", "tick", "application_id", F.col("reading").alias("product"))
@@ -112,7 +113,11 @@ def task_latency_ranking(samples: DataFrame) -> DataFrame:
 
 def node_throughput_dashboard(samples: DataFrame) -> DataFrame:
     """Records processed, rate and latency per processor node, beside the totals over all nodes."""
-    names = {"process_total": NODE + "process_total", "process_rate": NODE + "process_rate", "latency_ms": END_TO_END + "avg"}
+    names = {
+        "process_total": NODE + "process_total",
+        "process_rate": NODE + "process_rate",
+        "latency_ms": END_TO_END + "avg",
+    }
     nodes = metric_aggregate(
         _task_readings(samples, matcher(list(names.values())), "task_id", "processor_node_id"),
         ["cluster_id", "task_id", "processor_node_id"],
@@ -188,7 +193,8 @@ def _task_readings(samples: DataFrame, condition: Column, *labels: str, step: in
 
 
 def _application_info(samples: DataFrame, *labels: str) -> DataFrame:
-    return metric_select(samples, matcher(INFO) & (label("application_id") != ""), "instance", "application_id", *labels)
+    names_application = matcher(INFO) & (label("application_id") != "")
+    return metric_select(samples, names_application, "instance", "application_id", *labels)
 
 
 def _running_nodes(recent: DataFrame, condition: Column, *labels: str) -> DataFrame:

@@ -83,4 +83,5 @@ def broker_request_load(samples: DataFrame) -> DataFrame:
         instance=F.when(is_request_rate, "").otherwise(label("instance")),
         subject=F.when(is_request_rate, label("request")).otherwise(label("name")),
     )
-    return metric_aggregate(readings(selected, STEP), ["panel", "cluster_id", "instance", "subject"], total=F.sum("reading"))
+    line = ["panel", "cluster_id", "instance", "subject"]
+    return metric_aggregate(readings(selected, STEP), line, total=F.sum("reading"))

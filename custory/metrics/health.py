@@ -23,7 +23,8 @@ def scrape_gaps(samples: DataFrame, longer_than: int = 15 * SECOND) -> DataFrame
     """The periods in which an instance delivered nothing. `restarted` tells whether its uptime fell meanwhile."""
     instance = ["cluster_id", "instance"]
     uptime = F.max(F.when(F.col("metric_name") == UPTIME, F.col("sample_value")))
-    scrapes = finite_samples(metric_select(samples, None, *instance)).groupBy(*instance, "ts").agg(uptime.alias("uptime"))
+    delivered = finite_samples(metric_select(samples, None, *instance))
+    scrapes = delivered.groupBy(*instance, "ts").agg(uptime.alias("uptime"))
     linked = OrderedGroups.of(stage(scrapes), instance, ["ts"]).annotate(before=previous(F.struct("ts", "uptime")))
     silence = F.unix_micros("ts") - F.unix_micros("before.ts")
     gaps = linked.rows().where(silence > longer_than)

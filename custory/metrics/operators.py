@@ -35,7 +35,8 @@ def named_selections(samples: DataFrame, selectors: Mapping[str, tuple[Column, C
     is_selected = reduce(or_, (condition for condition, _ in selectors.values()))
     passes = reduce(or_, ((F.col("selector") == name) & guard for name, (_, guard) in selectors.items()))
     aligned = readings(metric_select(samples, is_selected, selectors=names, label_text=label_text()), step)
-    return aligned.select(F.explode("selectors").alias("selector"), "label_text", "tick", "reading", "sample_ts").where(passes)
+    named = aligned.select(F.explode("selectors").alias("selector"), "label_text", "tick", "reading", "sample_ts")
+    return named.where(passes)
 
 
 def metric_aggregate(readings: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:

@@ -149,7 +149,7 @@ def _tick_time(step: int) -> Column:
 
 
 def _with_reach(samples: DataFrame, step: int, reach: int) -> DataFrame:
-    """Repeat each sample for the one or two blocks it reaches, with the `first_tick` and `last_tick` it reaches there."""
+    """Repeat each sample for the one or two blocks that it reaches, with its `first_tick` and `last_tick` there."""
     block_ticks = _BLOCK_SPANS * (reach // step + 1)
     first, last = _tick_from(F.unix_micros("ts"), step), _tick_from(F.unix_micros("ts") + reach, step) - 1
     blocks = F.sequence(floor_div(first, block_ticks), floor_div(last, block_ticks))

@@ -29,7 +29,8 @@ def jvm_uptime_table(samples: DataFrame) -> DataFrame:
     """Each instance's uptime beside its runtime details, keeping instances that report only one of them."""
     recent, details = recent_samples(samples), ["instance", "cluster_id", "runtime", "vendor"]
     uptimes = current_readings(metric_select(recent, matcher(UPTIME), "instance"))
-    runtimes = current_readings(metric_select(recent, matcher(RUNTIME_INFO), *details, runtime_version=label("version")))
+    info = metric_select(recent, matcher(RUNTIME_INFO), *details, runtime_version=label("version"))
+    runtimes = current_readings(info)
     return metric_align(
         uptimes.groupBy("instance").agg(F.sum("reading").alias("uptime_ms")),
         runtimes.select(*details, "runtime_version"),

@@ -41,7 +41,8 @@ def forecast_traffic(updates: DataFrame, start: datetime, end: datetime, report:
     def factor(season: Column) -> Column:
         return F.coalesce(F.try_divide(mean_of_last(SHAPE_HOURS, season), mean_of_last(SHAPE_HOURS)), F.lit(1.0))
 
-    forecast = mean_of_last(LEVEL_HOURS) * factor(F.pmod(hour, DAY_HOURS)) * factor(F.pmod(floor_div(hour, DAY_HOURS), 7))
+    hour_of_day, day_of_week = F.pmod(hour, DAY_HOURS), F.pmod(floor_div(hour, DAY_HOURS), 7)
+    forecast = mean_of_last(LEVEL_HOURS) * factor(hour_of_day) * factor(day_of_week)
     week = stage(
         calendar.join(volumes, ["topic", "hour"], "left")
         .fillna({"volume": 0})

@@ -1,4 +1,4 @@
-"""Which customers are about to give a new phone number? A logistic model on their recent activity."""
+"""Which customers are about to give a new phone number? A logistic model on their activity so far."""
 
 from datetime import datetime, timedelta
 
@@ -9,48 +9,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custory.functions.instants import DAY, instant, to_micros
-from custory.operators.events import given_phone, is_kind, keyed
+from custory.operators.events import given_phone, keyed
 from custory.plans.staging import stage
-from custory.schemas import ATTRIBUTE_KINDS
 from custory.sources.tables import Table
 
 HORIZON_DAYS = 30
-# Activity is measured over a fixed span, so that features mean the same in training as they do later.
-MEMORY_DAYS = 30
 
 
 def activity_features(updates: DataFrame, moment: datetime) -> DataFrame:
-    """(record_key, features) for each key with an update before `moment`, from those updates alone."""
+    """(record_key, features) for each key with an update before `moment`, from those updates alone.
+
+    Counts and tenure enter as logarithms, so the model can weigh rates. Those carry over from the short history it is
+    trained on to the longer one that it scores.
+    """
     age = (to_micros(moment) - F.unix_micros("record_ts")) / DAY
     past = keyed(updates).where(F.col("record_ts") < instant(moment))
-    facts = past.select("record_key", "seq", "kind", given_phone().alias("phone"), age.alias("age")).distinct()
-
-    age, is_recent = F.col("age"), F.col("age") < MEMORY_DAYS
-    day_bit = F.when(is_recent, F.call_function("shiftleft", F.lit(1), age.cast("int"))).otherwise(0)
-    per_value = facts.groupBy("record_key", "kind", "phone").agg(
-        F.count_if(is_recent).alias("updates"),
-        F.bit_or(day_bit).alias("days"),
-        F.min(age).alias("youngest"),
-        F.max(age).alias("oldest"),
+    facts = past.select("record_key", "seq", given_phone().alias("phone"), age.alias("age")).distinct()
+    numbers, active_days = F.count_distinct("phone"), F.count_distinct(F.floor("age"))
+    features = F.array(
+        F.log(F.count("*")), F.log(active_days), F.log1p(numbers), (numbers == 0).cast("double"), F.log1p(F.max("age"))
     )
-    tenure = F.least(F.max("oldest"), F.lit(MEMORY_DAYS))
-    active_days = F.bit_count(F.bit_or("days"))
-    new_numbers = F.count_if(F.col("phone").isNotNull() & (F.col("oldest") < MEMORY_DAYS))
-    counts = [
-        *(F.sum(F.when(is_kind(kind), F.col("updates")).otherwise(0)) for kind in ATTRIBUTE_KINDS),
-        new_numbers,
-        active_days,
-        tenure,
-        F.least(F.min("youngest"), F.lit(MEMORY_DAYS)),
-        (F.count("phone") == 0).cast("int"),
-    ]
-    return per_value.groupBy("record_key").agg(array_to_vector(F.array(*map(F.log1p, counts))).alias("features"))
+    return facts.groupBy("record_key").agg(array_to_vector(features).alias("features"))
 
 
 def with_outcomes(features: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
     """Add `label`: 1 if the key gave a number for the first time within the horizon from `moment`, else 0."""
     until = instant(moment + timedelta(days=HORIZON_DAYS))
-    given = keyed(updates).where(F.col("record_ts") < until).select("record_key", given_phone().alias("phone"), "record_ts")
+    given = updates.where(F.col("record_ts") < until).select("record_key", given_phone().alias("phone"), "record_ts")
     first_given = given.dropna().groupBy("record_key", "phone").agg(F.min("record_ts").alias("record_ts"))
     changers = first_given.where(F.col("record_ts") >= instant(moment)).select("record_key", F.lit(1.0).alias("label"))
     return features.join(changers.distinct(), "record_key", "left").fillna({"label": 0.0})

@@ -42,11 +42,12 @@ def _point() -> list[Column]:
 
 def _nearest(centres: list[Centre]) -> Column:
     """The (distance, segment) of the centre nearest to a row's point."""
-    options = (
-        F.struct(sum((x - c) * (x - c) for x, c in zip(_point(), centre, strict=True)).alias("distance"), F.lit(n).alias("segment"))
-        for n, centre in enumerate(centres)
-    )
-    return F.array_min(F.array(*options))
+
+    def option(segment: int, centre: Centre) -> Column:
+        distance = sum((x - c) * (x - c) for x, c in zip(_point(), centre, strict=True))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
+    return F.array_min(F.array(*(option(segment, centre) for segment, centre in enumerate(centres))))
 
 
 def _means(points: DataFrame, centres: list[Centre]) -> DataFrame:

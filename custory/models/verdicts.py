@@ -70,14 +70,15 @@ def pair_features(pairs: DataFrame, updates: DataFrame) -> DataFrame:
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a random forest to rows of review_id, features and verdict."""
     # Bagging draws by position, so a fixed layout makes the forest depend on the examples alone.
-    laid_out = examples.repartition(shuffle_partitions(examples.sparkSession), "review_id").sortWithinPartitions("review_id")
+    laid_out = examples.repartition(shuffle_partitions(examples.sparkSession), "review_id")
     labels = StringIndexer(inputCol="verdict", outputCol="label", stringOrderType="alphabetAsc")
-    return Pipeline(stages=[labels, RandomForestClassifier(numTrees=40, maxDepth=7, seed=0)]).fit(laid_out)
+    forest = RandomForestClassifier(numTrees=40, maxDepth=7, seed=0)
+    return Pipeline(stages=[labels, forest]).fit(laid_out.sortWithinPartitions("review_id"))
 
 
-def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """The likeliest verdict for each row of `pair_features`, and its probability."""
-    labels, forest = model.stages
+def predict(features: DataFrame, output: str) -> DataFrame:
+    """The likeliest verdict for each row of `pair_features` and its probability, by the model saved under `output`."""
+    labels, forest = PipelineModel.load(Table(features.sparkSession, f"{output}/model").exported()).stages
     return forest.transform(features).select(
         "review_id",
         F.lit(list(labels.labels))[F.col("prediction").cast("int")].alias("predicted"),
@@ -87,8 +88,7 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def score_pairs(pairs: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Predict verdicts for new alerts with the model that `learn_verdicts` saved under `output`."""
-    model = PipelineModel.load(Table(pairs.sparkSession, f"{output}/model").exported())
-    return predict(model, pair_features(pairs, updates))
+    return predict(pair_features(pairs, updates), output)
 
 
 def learn_verdicts(reviews: DataFrame, updates: DataFrame, cutoff: datetime, output: str) -> DataFrame:
@@ -98,15 +98,14 @@ def learn_verdicts(reviews: DataFrame, updates: DataFrame, cutoff: datetime, out
     With nothing to learn from there is no model, and the predictions are null.
     """
     spark, is_later = reviews.sparkSession, F.col("reviewed_at") >= instant(cutoff)
-    examples = stage(pair_features(reviews, updates).join(reviews.select("review_id", "reviewed_at", "verdict"), "review_id"))
+    examples = stage(pair_features(reviews, updates).join(reviews, "review_id"))
     training, later = examples.where(~is_later).dropna(subset="verdict"), examples.where(is_later)
     if training.isEmpty():
         unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         predictions = later.select("review_id").withColumns(unknown)
     else:
-        model = train(training)
-        Table(spark, f"{output}/model").export(model.save)
-        predictions = predict(model, later)
+        Table(spark, f"{output}/model").export(train(training).save)
+        predictions = predict(later, output)
 
     predictions = Table(spark, f"{output}/predictions").publish(predictions)
     judged = predictions.join(later.dropna(subset="verdict"), "review_id")

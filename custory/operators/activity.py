@@ -26,18 +26,22 @@ def content_digest() -> Column:
     return F.unhex(F.sha2(F.to_json(content), 256))
 
 
-def first_sends(sends: DataFrame, within: int) -> DataFrame:
-    """The `seq` of each (content, seq, record_ts) row that has no lower one with equal content `within` its time.
+def resends(sends: DataFrame, within: int) -> DataFrame:
+    """The `seq` of each (content, seq, record_ts) row that has a lower one with equal content `within` its time.
 
-    All sends in a cell are near each other, so only its lowest can be a first send. That one is then checked against
-    the two neighbouring cells.
+    All sends in a cell are near each other, so all but its lowest are resends. Comparing every send with the lowest of
+    its own and of the two neighbouring cells therefore finds them all.
     """
+    cell = F.col("cell")
     celled = sends.select("content", period_no("record_ts", within).alias("cell"), "seq", "record_ts")
-    lowest = celled.groupBy("content", "cell").agg(F.min("seq").alias("lowest"), F.min_by("record_ts", "seq").alias("at"))
-    neighbours = lowest.withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell") + 1)))
-    is_near = F.abs(F.unix_micros("record_ts") - F.unix_micros("at")) <= within
-    repeats = lookup(celled, neighbours, ["content", "cell"]).where(is_near & (F.col("seq") < F.col("lowest")))
-    return lowest.join(repeats.select("lowest").distinct(), "lowest", "left_anti").select(F.col("lowest").alias("seq"))
+    lowest = (
+        celled.groupBy("content", cell)
+        .agg(F.min("seq").alias("lowest_seq"), F.min_by("record_ts", "seq").alias("lowest_ts"))
+        .withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
+    )
+    is_near = F.abs(F.unix_micros("record_ts") - F.unix_micros("lowest_ts")) <= within
+    twins = lookup(celled, lowest, ["content", "cell"]).where(is_near & (F.col("seq") != F.col("lowest_seq")))
+    return twins.select(F.greatest("seq", "lowest_seq").alias("seq")).distinct()
 
 
 def paired_changes(updates: DataFrame, within: int) -> DataFrame:

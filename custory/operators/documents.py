@@ -26,13 +26,16 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
 
 def audit_documents(profiles: DataFrame) -> DataFrame:
     """The ways in which each document's histories break their rules. Sound documents give no rows."""
-    checks = [(name, finding, count) for name in _LISTS for finding, count in _list_findings(F.col(name)).items()]
+
+    def counted(list_name: str, finding: str, occurrences: Column) -> Column:
+        names = F.lit(list_name).alias("list_name"), F.lit(finding).alias("finding")
+        return F.struct(*names, occurrences.cast("bigint").alias("occurrences"))
+
     last_name = F.try_element_at(NAME.history, F.lit(-1))["element"]
-    checks.append((NAME.history, "name_mismatch", ~F.col("current_name").eqNullSafe(last_name)))
-    findings = (
-        F.struct(F.lit(name).alias("list_name"), F.lit(finding).alias("finding"), count.cast("bigint").alias("occurrences"))
-        for name, finding, count in checks
-    )
+    findings = [
+        *(counted(name, *check) for name in _LISTS for check in _list_findings(F.col(name)).items()),
+        counted(NAME.history, "name_mismatch", ~F.col("current_name").eqNullSafe(last_name)),
+    ]
     return (
         profiles.select(*RECORD_ID, "record_key", F.inline(F.array(*findings)))
         .where(F.col("occurrences") > 0)

@@ -54,7 +54,8 @@ def history_changes(stored: DataFrame | None, entries: DataFrame, order: Sequenc
     the tail of each touched chain is rebuilt, from the entry before the first new one. For updates that arrive in
     order that is one stored row per chain, however long the chain is. Entries already stored change nothing.
     """
-    tails = entries.withColumns({"old_no": F.lit(None).cast("bigint"), "old_next": F.when(F.lit(False), position(order))})
+    never_stored = {"old_no": F.lit(None).cast("bigint"), "old_next": F.when(F.lit(False), position(order))}
+    tails = entries.withColumns(never_stored)
     if stored is not None:
         tails = stage(_with_stored_tails(stored, tails, order))
     chains = OrderedGroups.of(tails, CHAIN, order)

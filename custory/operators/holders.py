@@ -6,7 +6,7 @@ ever removed: a number that was merely reassigned raises an alert too.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custory.functions.contacts import folded, is_address, phone_digits
@@ -15,7 +15,7 @@ from custory.operators.events import given_address, given_phone, is_kind, keyed
 from custory.operators.profiles import first_customer_id
 from custory.plans.ordered import OrderedGroups, first_so_far, row_number
 from custory.plans.pages import join_pages, paginate
-from custory.plans.skew import lookup
+from custory.plans.skew import find_hot_keys, lookup
 from custory.plans.staging import stage
 
 HOLDER_PAGE_COLUMNS = "phone string, page_no bigint, page_count bigint, customer_ids array<string>, holder_count bigint"
@@ -81,13 +81,28 @@ def duplicate_phones(profiles: DataFrame, min_holders: int = 2) -> DataFrame:
     return shared_only(holder_pages(normalize_phones(explode_phones(profiles))), min_holders)
 
 
+def with_profile_ids(entries: DataFrame, ids: DataFrame, contact: str = "phone") -> DataFrame:
+    """Each key's earliest entry per contact, with the `customer_id` that `ids` has for the key."""
+    earliest = entries.groupBy("record_key", contact).agg(F.min("valid_from").alias("valid_from"))
+    return find_hot_keys(entries, ["record_key"]).join(earliest, ids)
+
+
 def duplicate_emails(updates: DataFrame, min_holders: int = 2) -> DataFrame:
     """The holder pages of shared addresses, with the number of `spellings` in which each was given."""
-    given = keyed(updates).select("record_key", given_address().alias("spelling"), F.col("record_ts").alias("valid_from"))
-    identified = lookup(given.where(is_address(F.col("spelling"))), first_customer_id(updates), ["record_key"])
-    spelled = stage(holdings(identified, "spelling")).withColumn("address", folded("spelling"))
-    spellings = spelled.groupBy("address").agg(F.count_distinct("spelling").alias("spellings"))
-    return shared_only(holder_pages(lookup(spelled, spellings, ["address"]), "address", ["spellings"]), min_holders)
+    given = (
+        keyed(updates)
+        .where(is_address(given_address()))
+        .select("record_key", given_address().alias("spelling"), F.col("record_ts").alias("valid_from"))
+    )
+    identified = with_profile_ids(given, first_customer_id(updates).dropna(), "spelling")
+    spelled = stage(identified.select(folded("spelling").alias("address"), "spelling", "customer_id", "valid_from"))
+    # Nearly every address is given by one key alone; only the others go on to be listed.
+    repeated = (
+        spelled.groupBy("address")
+        .agg(F.count_distinct("spelling").alias("spellings"), F.count("*").alias("givers"))
+        .where(F.col("givers") >= min_holders)
+    )
+    return shared_only(holder_pages(lookup(spelled, repeated, ["address"]), "address", ["spellings"]), min_holders)
 
 
 def alert_changelog(updates: DataFrame) -> DataFrame:
@@ -95,23 +110,17 @@ def alert_changelog(updates: DataFrame) -> DataFrame:
 
     A key joins a number's holders once it has both given the number and shown an id, whichever comes later.
     """
-
-    def first_moment(name: str) -> Column:
-        return F.struct(F.min("seq").alias("seq"), F.min_by("record_ts", "seq").alias("record_ts")).alias(name)
-
+    moments = keyed(updates).withColumns({"moment": F.struct("seq", "record_ts"), "phone": given_phone()})
     ids = (
-        keyed(updates)
-        .where(F.col("customer_id").isNotNull())
+        moments.dropna(subset="customer_id")
         .groupBy("record_key")
-        .agg(F.min_by("customer_id", "seq").alias("customer_id"), first_moment("identified"))
+        .agg(F.min_by("customer_id", "seq").alias("customer_id"), F.min("moment").alias("identified"))
     )
-    given = keyed(updates).select("record_key", given_phone().alias("phone"), "seq", "record_ts").dropna(subset="phone")
+    given = moments.select("record_key", "phone", F.col("moment").alias("valid_from")).dropna(subset="phone")
     joins = stage(
-        lookup(given, ids, ["record_key"])
-        .select("phone", "customer_id", F.greatest(F.struct("seq", "record_ts"), "identified").alias("moment"))
-        .select("phone", "customer_id", "moment.*")
+        with_profile_ids(given, ids)
         .groupBy("phone", "customer_id")
-        .agg(first_moment("joined"))
+        .agg(F.min(F.greatest("valid_from", "identified")).alias("joined"))
         .select("phone", "customer_id", "joined.seq", F.col("joined.record_ts").alias("alerted_at"))
     )
     numbered = OrderedGroups.of(joins, ["phone"], ["seq"]).annotate(

@@ -33,7 +33,8 @@ def topic_summary(partitions: DataFrame, settings: DataFrame) -> DataFrame:
 
 def settings_text(configs: Column | str) -> Column:
     """A settings map as ``name=value,...``, with a null value as empty text."""
-    pairs = F.transform(F.map_entries(configs), lambda e: F.concat(e["key"], F.lit("="), F.coalesce(e["value"], F.lit(""))))
+    values = F.transform(F.map_values(configs), lambda value: F.coalesce(value, F.lit("")))
+    pairs = F.zip_with(F.map_keys(configs), values, lambda name, value: F.concat(name, F.lit("="), value))
     return F.array_join(pairs, ",")
 
 
@@ -56,18 +57,18 @@ def partition_offsets(records: DataFrame, since: datetime, partitions: DataFrame
     positions = records.select(*RECORD_ID, "record_ts")
     if partitions is not None:
         positions = positions.unionByName(partitions.select(*PARTITION), allowMissingColumns=True)
-    start = F.min(F.when(F.col("record_ts") >= instant(since), F.col("log_offset")))
-    return positions.groupBy(*PARTITION).agg(
-        F.coalesce(start, F.lit(-1)).alias("start_offset"),
-        F.coalesce(F.max("log_offset") + 1, F.lit(0)).alias("end_offset"),
-    )
+    return _offset_ranges(positions, since).fillna({"start_offset": -1, "end_offset": 0})
 
 
 def messages_since(records: DataFrame, since: datetime) -> DataFrame:
     """Per topic, the offsets written since a time. Gaps and older-stamped records after the start count too."""
-    start, end = F.col("start_offset"), F.col("end_offset")
-    messages = F.sum(F.when(start == -1, 0).otherwise(end - start))
-    return partition_offsets(records, since).groupBy("topic").agg(messages.alias("messages"))
+    messages = F.coalesce(F.sum(F.col("end_offset") - F.col("start_offset")), F.lit(0))
+    return _offset_ranges(records, since).groupBy("topic").agg(messages.alias("messages"))
+
+
+def _offset_ranges(records: DataFrame, since: datetime) -> DataFrame:
+    start = F.min(F.when(F.col("record_ts") >= instant(since), F.col("log_offset")))
+    return records.groupBy(*PARTITION).agg(start.alias("start_offset"), (F.max("log_offset") + 1).alias("end_offset"))
 
 
 def offset_audit(records: DataFrame) -> DataFrame:
@@ -89,7 +90,9 @@ def offset_audit(records: DataFrame) -> DataFrame:
         F.max_by(F.when(is_gap, F.col("first_missing")), "width").alias("widest_gap_start"),
     )
     extents = offsets.groupBy(*PARTITION).agg(
-        F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset"), F.count("*").alias("delivered")
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+        F.count("*").alias("delivered"),
     )
     return extents.join(gaps, list(PARTITION)).select(
         *PARTITION,
@@ -121,8 +124,8 @@ def partition_skew(records: DataFrame) -> DataFrame:
         F.max(F.when(has_key, F.col("records")).otherwise(0)).alias("top_key_records"),
     )
     share = F.col("record_count") / F.sum("record_count").over(Window.partitionBy("topic"))
-    return per_partition.select(
-        *PARTITION, "record_count", share.alias("topic_share"), "payload_bytes", "key_count", "top_key", "top_key_records"
+    return per_partition.withColumn("topic_share", share).select(
+        *PARTITION, "record_count", "topic_share", "payload_bytes", "key_count", "top_key", "top_key_records"
     )
 
 
@@ -133,7 +136,11 @@ def scattered_keys(records: DataFrame) -> DataFrame:
         .select(*RECORD_ID, "record_key", "record_ts")
         .distinct()
         .groupBy("record_key", "partition_id")
-        .agg(F.count("*").alias("records"), F.collect_set("topic").alias("topics"), F.min("record_ts").alias("first_at"))
+        .agg(
+            F.count("*").alias("records"),
+            F.collect_set("topic").alias("topics"),
+            F.min("record_ts").alias("first_at"),
+        )
     )
     busiest_first = Window.partitionBy("record_key").orderBy(F.desc("records"), "partition_id")
     is_stray = F.col("partition_id") != F.col("home_partition")

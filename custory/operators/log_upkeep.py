@@ -2,13 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custory.functions.instants import MILLISECOND, to_micros
 from custory.operators.events import keyed
-from custory.plans.skew import lookup
-from custory.plans.staging import stage
+from custory.plans.skew import find_hot_keys
 from custory.schemas import PARTITION, RECORD_ID
 
 RETENTION_SETTING = "retention.ms"
@@ -36,30 +35,29 @@ def retention_starts(records: DataFrame, settings: DataFrame, now: datetime) ->
     age = to_micros(now) - F.unix_micros("record_ts")
     is_fresh = F.col("retention_ms").isNull() | (age <= F.col("retention_ms") * MILLISECOND)
     start = F.coalesce(F.min(F.when(is_fresh, F.col("log_offset"))), F.max("log_offset") + 1)
-    return (
-        lookup(records.select(*RECORD_ID, "record_ts"), retentions, ["topic"], "left")
-        .groupBy(*PARTITION, "retention_ms")
-        .agg(start.alias("start_offset"))
-    )
+    positions = records.select(*RECORD_ID, "record_ts")
+    dated = find_hot_keys(positions, ["topic"]).join(positions.distinct(), retentions, "left")
+    return dated.groupBy(*PARTITION, "retention_ms").agg(start.alias("start_offset"))
 
 
-def with_expiry(records: DataFrame, settings: DataFrame, now: datetime) -> DataFrame:
-    """Add the columns of `retention_starts` and `is_expired` to each record."""
-    marked = lookup(records, stage(retention_starts(records, settings, now)), PARTITION)
+def with_expiry(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each record once, with the columns of `retention_starts` and `is_expired`."""
+    marked = find_hot_keys(records, PARTITION).join(records.distinct(), starts)
     return marked.withColumn("is_expired", F.col("log_offset") < F.col("start_offset"))
 
 
-def with_erasure(records: DataFrame) -> DataFrame:
-    """Add `erased_until`, the time of the key's last deletion request, and `is_erased` to each record.
+def erasure_requests(records: DataFrame) -> DataFrame:
+    """Per key, `erased_until`: the time of its last deletion request, which is a record with a null payload."""
+    requests = keyed(records).where(F.col("payload").isNull())
+    return requests.groupBy("record_key").agg(F.max("record_ts").alias("erased_until"))
 
-    A deletion request is a keyed record with a null payload. It covers all of the key's data up to its own time, on
-    any topic. The requests themselves stay, so that data which arrives late can still be erased.
-    """
-    requests = keyed(records).where(F.col("payload").isNull()).groupBy("record_key")
-    marked = lookup(records, stage(requests.agg(F.max("record_ts").alias("erased_until"))), ["record_key"], "left")
-    is_covered = F.coalesce(F.col("record_ts") <= F.col("erased_until"), F.lit(False))
-    return marked.withColumn("is_erased", has_data() & is_covered)
 
+def with_erasure(records: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each record once, with its key's `erased_until` and `is_erased`.
 
-def has_data() -> Column:
-    return F.col("payload").isNotNull()
+    A request covers all of the key's data up to its own time, on any topic. The requests themselves stay, so that
+    data which arrives late can still be erased.
+    """
+    marked = find_hot_keys(records, ["record_key"]).join(records.distinct(), requests, "left")
+    is_covered = F.coalesce(F.col("record_ts") <= F.col("erased_until"), F.lit(False))
+    return marked.withColumn("is_erased", F.col("payload").isNotNull() & is_covered)

@@ -35,7 +35,8 @@ def trailing_active_keys(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30))
     """For each sketched day, the estimated distinct keys of each span of days that ends with it."""
     age = F.col("age")
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(f"keys_{days}d") for days in spans
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(f"keys_{days}d")
+        for days in spans
     )
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))

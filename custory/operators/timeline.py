@@ -22,7 +22,8 @@ def repaired_contact_history(updates: DataFrame) -> DataFrame:
         F.coalesce(folded(given_address()), given_phone()).alias("contact"),
         *TIME_ORDER,
     )
-    runs = OrderedGroups.of(contacts.dropna(subset="contact"), chain, TIME_ORDER).distinct().runs("contact", "record_ts")
+    chains = OrderedGroups.of(contacts.dropna(subset="contact"), chain, TIME_ORDER).distinct()
+    runs = chains.runs("contact", "record_ts")
     return runs.select(
         *chain,
         F.col("run_no").alias("entry_no"),
@@ -63,14 +64,18 @@ def phone_change_notices(updates: DataFrame) -> DataFrame:
 def phone_tenures(updates: DataFrame) -> DataFrame:
     """One row per number given, with `ended`: the (record_ts, seq) of the key's next phone update, if any."""
     given = keyed(updates).where(is_kind("phone")).select("record_key", *TIME_ORDER, given_phone().alias("phone"))
-    linked = OrderedGroups.of(given, ["record_key"], TIME_ORDER).distinct().annotate(ended=following(F.struct(*TIME_ORDER)))
+    chains = OrderedGroups.of(given, ["record_key"], TIME_ORDER).distinct()
+    linked = chains.annotate(ended=following(F.struct(*TIME_ORDER)))
     return linked.rows().dropna(subset="phone")
 
 
 def concurrent_phone_sharing(updates: DataFrame) -> DataFrame:
     """For each number held by several keys, the most that held it at once; 1 means it was only passed on."""
     start, end = F.col("record_ts"), F.col("ended.record_ts")
-    edges = F.array(*(F.struct(at.alias("at"), F.lit(change).alias("change")) for at, change in ((start, 1), (end, -1))))
+    edges = F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("change")),
+        F.struct(end.alias("at"), F.lit(-1).alias("change")),
+    )
     changes = (
         stage(phone_tenures(updates).where(~start.eqNullSafe(end)))
         .select("phone", "record_key", "seq", F.inline(edges))
@@ -148,10 +153,11 @@ def daily_coverage(updates: DataFrame) -> DataFrame:
         )
     )
     of_key = Window.partitionBy("record_key").orderBy("report_day")
-    on_file = {
-        f"with_{kind}": F.when(F.max(f"last_{kind}").over(of_key) == F.max(f"filled_{kind}").over(of_key), 1).otherwise(0)
-        for kind in has_value
-    }
+
+    def is_on_file(kind: str) -> Column:
+        return F.max(f"last_{kind}").over(of_key) == F.max(f"filled_{kind}").over(of_key)
+
+    on_file = {f"with_{kind}": F.when(is_on_file(kind), 1).otherwise(0) for kind in has_value}
     status = key_days.withColumns(on_file).withColumns({"profiles": F.lit(1), "complete": F.least(*on_file)})
     counts = ["profiles", *on_file, "complete"]
     changes = (

@@ -75,7 +75,8 @@ def spread_scores(memberships: DataFrame, seeds: DataFrame, steps: int, damping:
     The steps form one plan, so the links are shuffled once in each direction and only non-zero scores move.
     """
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
-    members = stage(degrees.join(seeds.select("member", F.lit(1.0).alias("base")), "member", "left").fillna({"base": 0.0}))
+    bases = seeds.select("member", F.lit(1.0).alias("base"))
+    members = stage(degrees.join(bases, "member", "left").fillna({"base": 0.0}))
     shared = stage(_in_shared_groups(memberships))
     # A member's unshared groups all hand its own score back, so one weighted loop stands in for them.
     loops = (
@@ -174,7 +175,7 @@ def _search_in_tasks(bundled: DataFrame, frontier: DataFrame, hops_so_far: int)
             members_of[group].append(member)
         # The queue starts in order of origin and so stays in it: the first visit comes from the least seed.
         starts = frame.dropna(subset="origin").drop_duplicates("member").sort_values("origin")
-        queue = [(member, origin, hops_so_far) for member, origin in zip(starts["member"], starts["origin"], strict=True)]
+        queue = [(start.member, start.origin, hops_so_far) for start in starts.itertuples()]
         seen = set(starts["member"])
         for member, origin, hops in queue:
             reached = {other for group in groups_of[member] for other in members_of.pop(group, ()) if other not in seen}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from custory.functions.picks import first_non_null, last_non_null, position
+from custory.functions.picks import first_non_null, last_non_null
 from custory.plans.skew import HotKeys, find_hot_keys
 
 _SLICE = "_slice"
@@ -160,7 +160,8 @@ class OrderedGroups:
         inputs, outputs = self.frame.withColumns(values), [*self.frame.columns, *scans]
         lane = [*self.hot.keys, _SLICE] if self.hot else list(self.hot.keys)
         in_lane = Window.partitionBy(*lane).orderBy(*self.order)
-        own = inputs.withColumns({name: scan.within(f"_{name}", in_lane) for name, scan in scans.items()}).select(outputs)
+        within = {name: scan.within(f"_{name}", in_lane) for name, scan in scans.items()}
+        own = inputs.withColumns(within).select(outputs)
         if not self.hot:
             return replace(self, frame=own)
 

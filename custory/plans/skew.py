@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custory.plans.staging import estimated_bytes
 from custory.session import HOT_KEY_ROWS, shuffle_partitions
 
 # Inputs smaller than one hot key at this many compressed bytes a row are not worth a sample.
@@ -36,7 +37,10 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
-        """Join `rows` to `table`, scattering the hot keys' rows and repeating their few partners to match."""
+        """Join `rows` to `table`, scattering the hot keys' rows and repeating their few partners to match.
+
+        Rows are scattered by their content, which a retried task reproduces. Copies should be removed first.
+        """
         if not self:
             return rows.join(table, [*self.keys, *also_on], how)
         pieces = F.when(self.match(), self.pieces).otherwise(1)
@@ -45,14 +49,10 @@ class HotKeys:
         return scattered.join(repeated, [*self.keys, *also_on, "_salt"], how).drop("_salt")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the hot keys of `rows` with one scan of the key columns."""
     partitions, least_rows = shuffle_partitions(rows.sparkSession), HOT_KEY_ROWS.of(rows.sparkSession)
-    if _estimated_bytes(rows) < least_rows * _STORED_ROW_BYTES:
+    if estimated_bytes(rows) < least_rows * _STORED_ROW_BYTES:
         return HotKeys(tuple(keys), (), 0, 0)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
     floor = least_rows * fraction

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from custory.sources import files
 
+_LEAST_SHARE_BYTES = 32 << 10
+_SPLIT_BYTES = 128 << 20
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -59,12 +62,21 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for a scan is the size of its files. It starts no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits, ahead of costly per-row work. Others are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+    """Share a small input evenly among the cores, ahead of costly per-row work.
+
+    A few row groups cannot be split any further by the scan. A large input has splits enough and is left alone.
+    """
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    shares = min(cores, size // _LEAST_SHARE_BYTES)
+    return rows.repartition(shares) if shares > 1 and size < cores * _SPLIT_BYTES else rows
 
 
 def select_once(rows: DataFrame, kept: list[str], **computed: Column) -> DataFrame:

@@ -19,7 +19,8 @@ SCREENING_START = datetime(2025, 3, 1, tzinfo=UTC)
 def shared_phone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that more than one customer has ever held, from the raw profile documents."""
     records, output = Dataset(spark, data_dir).profile_log(), scratch_path(spark, "alerts")
-    return holders.whole_holder_lists(profile_jobs.alert_shared_phones(records, f"{output}/alerts", f"{output}/quarantine"))
+    pages = profile_jobs.alert_shared_phones(records, f"{output}/alerts", f"{output}/quarantine")
+    return holders.whole_holder_lists(pages)
 
 
 def requests_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def requests_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_profile_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phone history entry of every profile document, with the digits of its number."""
-    profiles = read_profiles(Dataset(spark, data_dir).profile_log()).select(*RECORD_ID, "customer_id", "phones").distinct()
+    documents = read_profiles(Dataset(spark, data_dir).profile_log())
+    profiles = documents.select(*RECORD_ID, "customer_id", "phones").distinct()
     entries = holders.normalize_phones(holders.explode_phones(profiles, *RECORD_ID))
     return entries.select(*RECORD_ID, "entry_no", "customer_id", "phone_number", "phone", "valid_from", "valid_to")
 
@@ -66,7 +68,8 @@ def phone_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_phone_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers given from March 2025 on, screened against a Bloom filter of all earlier ones."""
-    return analysis.screen_new_phones(Dataset(spark, data_dir).updates(), SCREENING_START, scratch_path(spark, "filter"))
+    updates = Dataset(spark, data_dir).updates()
+    return analysis.screen_new_phones(updates, SCREENING_START, scratch_path(spark, "filter"))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from custory.jobs.profiles import counted_alerts
 from custory.operators import log_stats, quality, timeline
 from custory.operators.decode import decode_profiles, decode_updates
 from custory.plans.staging import scratch_path, stage
-from custory.schemas import RECORD_ID
 from custory.sources.dataset import Dataset
 
 COUNTING_SINCE = datetime(2025, 3, 1, tzinfo=UTC)
@@ -36,7 +35,10 @@ def encode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why records of the two raw logs fail to decode, without personal data."""
     dataset, output = Dataset(spark, data_dir), scratch_path(spark, "split")
-    decoded = {"update_log": decode_updates(dataset.update_log()), "profile_log": decode_profiles(dataset.profile_log())}
+    decoded = {
+        "update_log": decode_updates(dataset.update_log()),
+        "profile_log": decode_profiles(dataset.profile_log()),
+    }
     return logs.split_rejects(decoded, f"{output}/valid", f"{output}/quarantine")
 
 
@@ -102,7 +104,8 @@ def profile_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each topic's retention setting expires from the update log on 1 April 2025."""
     dataset = Dataset(spark, data_dir)
-    return logs.apply_retention(dataset.update_log(), dataset.topic_settings(), RETENTION_TIME, scratch_path(spark, "kept"))
+    output = scratch_path(spark, "kept")
+    return logs.apply_retention(dataset.update_log(), dataset.topic_settings(), RETENTION_TIME, output)
 
 
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custory.jobs import ingest, publish
-from custory.operators import documents, events, holders, profiles, quality
+from custory.operators import documents, holders, profiles, quality
 from custory.operators.encode import update_payload
-from custory.plans.skew import lookup
 from custory.plans.staging import scratch_path, stage
 from custory.schemas import ARRIVAL_ORDER, RECORD_ID
 from custory.sources.dataset import Dataset
@@ -16,7 +15,8 @@ from custory.sources.topics import StoredLog
 def ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagged, keyed record that each accepted request becomes."""
     judged = ingest.ingest_updates(Dataset(spark, data_dir).requests())
-    return judged.where(F.col("status") == ingest.ACCEPTED).select("request_id", "topic", "record_key", "payload").distinct()
+    accepted = judged.where(F.col("status") == ingest.ACCEPTED)
+    return accepted.select("request_id", "topic", "record_key", "payload").distinct()
 
 
 def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def current_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that more than one customer has ever given in the typed updates, with their holders in pages."""
     updates = Dataset(spark, data_dir).updates()
-    entries = lookup(holders.phone_entries(updates), profiles.first_customer_id(updates), ["record_key"])
+    entries = holders.with_profile_ids(holders.phone_entries(updates), profiles.first_customer_id(updates))
     return holders.shared_only(holders.holder_pages(entries))
 
 

@@ -16,7 +16,7 @@ from custory.streaming.feeds import ProfileFeed, UpdateFeed
 from custory.streaming.job import StreamJob, run_together
 from custory.streaming.monitoring import DropAlarmStream, RollupStream, TrafficStream
 from custory.streaming.profiles import DropRateExceeded, GuardedProfileStream, ProfileStream
-from custory.streaming.services import service_writers
+from custory.streaming.services import SERVICES, service_writers
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:
@@ -67,7 +67,7 @@ def live_broker_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     logs are the backlog that the topics already hold.
     """
     dataset = Dataset(spark, data_dir)
-    updates, profiles, alerts = (StoredLog(spark, scratch_path(spark, name)) for name in ("updates", "profiles", "alerts"))
+    updates, profiles, alerts = (StoredLog(spark, scratch_path(spark, service)) for service in SERVICES)
     updates.restore(dataset.update_log())
     profiles.restore(dataset.profile_log())
     replay = Replay(dataset.requests(), "request_id", parts=2)

@@ -4,6 +4,19 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+RECOMMENDED = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark's default INT96 timestamps carry no statistics, so time filters on stored state could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state never expires here, so it must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording a Python call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 class Setting(NamedTuple):
     """A size that can be tuned per session with ``--conf``. None of them changes a result."""
@@ -35,14 +48,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Create a session; the master and anything not named here come from ``spark-submit``."""
+    """Create a session with the recommended settings; anything not named here comes from ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # Recording a Python call site for every column expression would double the time spent building plans.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=RECOMMENDED | (settings or {})).getOrCreate()

@@ -131,7 +131,8 @@ class Table:
         if not commits and self.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
         if not commits:
-            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         paths = [commit.path for commit in commits]
         if self.schema is None:
             return self.spark.read.parquet(*paths)
@@ -142,8 +143,6 @@ class Table:
 
     def _write(self, rows: DataFrame, last: int, first: int, label: str, partition_by: str | None = None) -> Commit:
         commit, shaped = self._new_commit(last, first, label), rows.to(self.schema) if self.schema else rows
-        # Spark's default INT96 timestamps carry no statistics, so time filters could not skip any file.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         writer = shaped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(commit.path, partitionBy=partition_by)
         return commit
@@ -162,11 +161,16 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per non-null key. Each commit holds only changed rows, so it is also a changelog."""
+    """A table with one row per non-null key. Each commit holds only changed rows, so it is also a changelog.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    Of a key's stored versions the last by `newest_by` is current: by default the one that was written last.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], newest_by: Sequence[str] = ("_commit",)
+    ):
         super().__init__(spark, path, f"{schema}, _commit bigint, _deleted boolean")
-        self.keys = list(keys)
+        self.keys, self.newest_by = list(keys), newest_by
         self.columns = self.schema.names[:-2]
 
     def versions(self) -> DataFrame:
@@ -213,7 +217,8 @@ class KeyedTable(Table):
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         rest = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        return versions.groupBy(*self.keys).agg(F.max_by(rest, "_commit").alias("row")).select(*self.keys, "row.*")
+        newest = F.max_by(rest, position(self.newest_by))
+        return versions.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
 
     def _folded(self, commits: Sequence[Commit]) -> DataFrame:
         latest = self._latest(self._load(commits))

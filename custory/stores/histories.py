@@ -9,7 +9,7 @@ from custory.operators.history import CHAIN, ELEMENT_FIELDS, ENTRY_COLUMNS, hist
 from custory.operators.profiles import profile_pages
 from custory.plans.skew import lookup
 from custory.plans.staging import stage
-from custory.schemas import ARRIVAL_ORDER, ATTRIBUTE_KINDS, ATTRIBUTES, LOG_ORDER, NAME
+from custory.schemas import ARRIVAL_ORDER, ATTRIBUTE_KINDS, ATTRIBUTES, LOG_ORDER, NAME, Attribute
 from custory.sources.tables import KeyedTable
 
 HEAD_KIND = "profile"
@@ -65,10 +65,11 @@ class ProfileStore:
     def pages(self, keys: DataFrame | None = None) -> DataFrame:
         """Whole profiles as `profile_pages` gives them, for all keys or for those in `keys`."""
 
-        def element(fields: tuple[str, ...], element_type: str) -> Column:
-            return F.when(F.col("has_element"), F.struct(*fields).cast(element_type))
+        def element(attribute: Attribute) -> Column:
+            fields = ("first_name", "last_name") if attribute == NAME else ("contact_type", "contact")
+            return F.when(F.col("has_element"), F.struct(*fields).cast(attribute.element_type))
 
-        elements = {a.column: element(ELEMENT_FIELDS[:2] if a == NAME else ELEMENT_FIELDS[2:], a.element_type) for a in ATTRIBUTES}
+        elements = {attribute.column: element(attribute) for attribute in ATTRIBUTES}
         rows = stage(self.changelog.read(among=keys)).withColumns({"record_ts": F.col("valid_from"), **elements})
         return profile_pages(rows, ["kind", "entry_no"])
 

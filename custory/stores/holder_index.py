@@ -44,7 +44,7 @@ class HolderIndex:
         of_new_ids = by_key.join(all_numbers, new_ids.select("record_key"), "left_semi")
         touched = stage(new_numbers.select("phone").union(of_new_ids.select("phone")).distinct())
         affected = find_hot_keys(all_numbers, ["phone"]).join(all_numbers, touched, "left_semi")
-        pages = self._pages(by_key.join(affected, self.ids.read()))
+        pages = self._pages(by_key.join(affected, self.ids.read(among=affected.select("record_key"))))
         return self.lists.replace(self.lists.read(among=touched), pages, batch)
 
     def read(self) -> DataFrame:

@@ -35,14 +35,15 @@ class ResendFilter(StreamJob):
     def process(self, batch: Batch) -> None:
         new = self.seen.append_new(batch.rows.select(self.seen.schema.names), ["seq"], batch.name, batch.near())
         nearby = self.seen.read().where(batch.near(self.within))
-        rivals = stage(lookup(nearby, new.select("content").distinct(), ["content"], "left_semi"))
-        verdicts = rivals.select("seq").join(
-            activity.first_sends(rivals, self.within).withColumn("is_first", F.lit(True)), "seq", "left"
-        )
-        arrivals = batch.rows.distinct().join(new, "seq", "left_semi")
-        is_new, is_resend = F.col("content").isNotNull(), F.col("is_first").isNull()
-        # New first sends are added. Earlier updates that now have a lower twin are withdrawn.
-        changes = verdicts.join(arrivals, "seq", "left").where(is_new != is_resend)
+        repeated = nearby.groupBy("content").count().where(F.col("count") > 1)
+        contested = repeated.join(new.select("content").distinct(), "content", "left_semi")
+        rivals = stage(lookup(nearby, contested, ["content"], "left_semi"))
+        resends = activity.resends(rivals, self.within).withColumn("is_resend", F.lit(True))
+
+        arrivals = batch.rows.dropDuplicates(["seq"]).join(new, "seq", "left_semi")
+        is_new, is_resend = F.col("content").isNotNull(), F.col("is_resend").isNotNull()
+        # New updates that are no resends are added. Earlier ones that have a lower twin now are withdrawn.
+        changes = arrivals.join(resends, "seq", "full").where(is_new != is_resend)
         self.updates.upsert(changes, batch.name, delete_when=is_resend)
 
     def result(self) -> DataFrame:
@@ -55,7 +56,10 @@ class PairedChangeStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, state: str, within: int = 10 * MINUTE):
         super().__init__(spark, output, state)
         self.within = within
-        flag = "seq bigint, record_key string, record_ts timestamp, email_updates bigint, email_seq bigint, email_ts timestamp"
+        flag = (
+            "seq bigint, record_key string, record_ts timestamp, "
+            "email_updates bigint, email_seq bigint, email_ts timestamp"
+        )
         self.seen = Table(spark, f"{state}/seen", _SEEN_COLUMNS)
         self.flags = KeyedTable(spark, f"{output}/flags", flag, ["seq"])
 
@@ -88,7 +92,9 @@ class SessionStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, state: str, gap: int = 30 * MINUTE):
         super().__init__(spark, output, state)
         self.gap = gap
-        session = "record_key string, started_at timestamp, ended_at timestamp, update_count bigint, kinds array<string>"
+        session = (
+            "record_key string, started_at timestamp, ended_at timestamp, update_count bigint, kinds array<string>"
+        )
         self.seen = Table(spark, f"{state}/seen", _SEEN_COLUMNS)
         self.sessions = KeyedTable(spark, f"{output}/sessions", session, ["record_key", "started_at"])
 
@@ -131,4 +137,5 @@ class HeavyHitterStream(StreamJob):
         """The items estimated at `least_share` of their dimension's `total` or more."""
         summary, is_total = self.summary.read(), F.col("item").isNull()
         totals = summary.where(is_total).select("dimension", F.col("estimate").alias("total"))
-        return summary.where(~is_total).join(totals, "dimension").where(F.col("estimate") >= least_share * F.col("total"))
+        items = summary.where(~is_total).join(totals, "dimension")
+        return items.where(F.col("estimate") >= least_share * F.col("total"))

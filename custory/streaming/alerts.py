@@ -49,7 +49,8 @@ class DocumentAlertStream(DecodingJob):
         held = stage(holders.holdings(both, greatest=["last_touched", "in_batch"]))
 
         self.holdings.upsert(held.where("in_batch"), batch.name)
-        alerts = self.alerts.upsert(holders.shared_only(holders.list_holders(held, greatest=["last_touched"])), batch.name)
+        pages = holders.list_holders(held, greatest=["last_touched"])
+        alerts = self.alerts.upsert(holders.shared_only(pages), batch.name)
         if self.sink:
             write_alerts(alerts, self.sink, F.col("last_touched"), self.sink_topic, batch.name)
 
@@ -85,7 +86,8 @@ class CurrentSharingStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, state: str):
         super().__init__(spark, output, state)
         alert = "phone string, page_no bigint, page_count bigint, record_keys array<string>, holder_count bigint"
-        self.current = KeyedTable(spark, f"{state}/current", "record_key string, seq bigint, phone string", ["record_key"])
+        number = "record_key string, seq bigint, phone string"
+        self.current = KeyedTable(spark, f"{state}/current", number, ["record_key"])
         self.alerts = KeyedTable(spark, f"{output}/alerts", alert, _PAGE_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -94,8 +96,11 @@ class CurrentSharingStream(StreamJob):
     def process(self, batch: Batch) -> None:
         moved = self.current.upsert_best(batch.rows, ARRIVAL_ORDER, batch.name).select("record_key")
         # The versions of a key that has just moved hold both the number it left and the one it took.
-        touched = self.current.versions().join(moved, "record_key", "left_semi").select("phone").dropna().distinct()
-        holding = find_hot_keys(self.current.versions(), ["phone"]).join(self.current.read(), touched, "left_semi")
+        versions = self.current.versions().select("record_key", "phone").dropna()
+        touched = stage(versions.join(moved, "record_key", "left_semi").select("phone").distinct())
+        by_phone = find_hot_keys(versions, ["phone"])
+        ever_held = by_phone.join(versions, touched, "left_semi").select("record_key")
+        holding = by_phone.join(self.current.read(among=ever_held), touched, "left_semi")
         pages = paginate(stage(holding), ["phone"], ["record_key"], "record_key")
         named = pages.withColumnsRenamed({"items": "record_keys", "item_count": "holder_count"})
         self.alerts.replace(self.alerts.read(among=touched), holders.shared_only(named), batch.name)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from custory.jobs.ingest import ACCEPTED, STATUS_COLUMNS, ingest_updates
 from custory.operators.decode import decode_profiles, decode_updates
-from custory.operators.events import keyed, route_by_kind, stamp_event_time, subscribe
+from custory.operators.documents import latest_profiles
+from custory.operators.events import route_by_kind, stamp_event_time, subscribe
 from custory.plans.staging import stage
 from custory.schemas import ELEMENT_COLUMNS, LOG_ORDER, POSITION_COLUMNS, PROFILE, RECORD_ID, UPDATE_TOPICS
 from custory.sources.tables import KeyedTable, Table
@@ -59,17 +60,22 @@ class UpdateFeed(DecodingJob):
 
 
 class ProfileFeed(DecodingJob):
-    """Keeps each key's newest valid document in `output`/profiles. An older one never replaces it."""
+    """Keeps each key's newest valid document in `output`/profiles.
+
+    The table ranks a key's versions by log position, so an older document never replaces a newer one and a batch
+    does not have to read what is stored.
+    """
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         super().__init__(spark, output, state)
-        self.profiles = KeyedTable(spark, f"{output}/profiles", f"{PROFILE}, {POSITION_COLUMNS}", ["record_key"])
+        columns = f"{PROFILE}, {POSITION_COLUMNS}"
+        self.profiles = KeyedTable(spark, f"{output}/profiles", columns, ["record_key"], newest_by=LOG_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_profiles(stream)
 
     def process(self, batch: Batch) -> None:
-        self.profiles.upsert_best(keyed(self.set_aside_faults(batch)), LOG_ORDER, batch.name)
+        self.profiles.upsert(latest_profiles(self.set_aside_faults(batch)), batch.name)
 
     def result(self) -> DataFrame:
         columns = ["record_key", "log_offset", "customer_id", "current_name", "names", "emails", "phones"]

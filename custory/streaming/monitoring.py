@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custory.functions.instants import HOUR, MINUTE, period_start, shifted
+from custory.functions.instants import HOUR, MINUTE, floor_div, period_start, shifted
 from custory.functions.labels import label_text, with_label_set
 from custory.metrics import applications, health
 from custory.metrics.operators import metric_reduce
@@ -12,54 +12,54 @@ from custory.operators.decode import decode_updates
 from custory.operators.log_stats import payload_bytes
 from custory.plans.skew import lookup
 from custory.plans.staging import stage
-from custory.schemas import PARTITION, RECORD_ID
+from custory.schemas import PARTITION
 from custory.sources.tables import KeyedTable, Table
 from custory.streaming.job import Batch, StreamJob
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OFFSETS_PER_BLOCK = 1024
 
 
 class TrafficStream(StreamJob):
     """Keeps the hourly volume and error figures of the raw update topics in `output`/hours.
 
-    Spark's state store remembers every record's position, since a copy may come at any time. That state outgrows the
-    heap, so it is kept in RocksDB unless the session names a store of its own.
+    A copy may come at any time, so Spark's state store remembers every record, as one set per block of offsets.
+    Unlike ``dropDuplicates``, that removes copies before the shuffle and needs one state row for many records.
     """
 
     output_mode = "update"
+    time_column = "hour_start"
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         super().__init__(spark, output, state)
-        spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
         hour = (
             "topic string, partition_id bigint, hour_start timestamp, record_count bigint, faulty_count bigint, "
             "null_key_count bigint, payload_bytes bigint, last_offset bigint"
         )
         self.hours = KeyedTable(spark, f"{output}/hours", hour, [*PARTITION, "hour_start"])
+        self.blocks = KeyedTable(spark, f"{state}/blocks", f"{hour}, block bigint", [*self.hours.keys, "block"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        facts = decode_updates(stream.withColumn("bytes", payload_bytes())).select(
-            *RECORD_ID,
-            period_start("record_ts", HOUR).alias("hour_start"),
-            F.col("reason").isNotNull().alias("is_faulty"),
-            F.col("record_key").isNull().alias("is_unkeyed"),
-            "bytes",
-        )
-        return (
-            facts.dropDuplicates(list(RECORD_ID))
-            .groupBy(*self.hours.keys)
-            .agg(
-                F.count("*").alias("record_count"),
-                F.count_if("is_faulty").alias("faulty_count"),
-                F.count_if("is_unkeyed").alias("null_key_count"),
-                F.sum("bytes").alias("payload_bytes"),
-                F.max("log_offset").alias("last_offset"),
-            )
+        shares = {
+            "faulty_count": F.col("reason").isNotNull(),
+            "null_key_count": F.col("record_key").isNull(),
+            "payload_bytes": F.col("bytes"),
+        }
+        fact = F.struct("log_offset", *(share.cast("bigint").alias(name) for name, share in shares.items()))
+        blocks = (
+            decode_updates(stream.withColumn("bytes", payload_bytes()))
+            .withColumn("hour_start", period_start("record_ts", HOUR))
+            .withColumn("block", floor_div(F.col("log_offset"), _OFFSETS_PER_BLOCK))
+            .groupBy(self.blocks.keys)
+            .agg(F.collect_set(fact).alias("facts"), F.max("log_offset").alias("last_offset"))
         )
+        totals = {name: F.aggregate(f"facts.{name}", F.lit(0).cast("bigint"), lambda a, b: a + b) for name in shares}
+        return blocks.withColumns({"record_count": F.size("facts"), **totals}).drop("facts")
 
     def process(self, batch: Batch) -> None:
-        self.hours.upsert(batch.rows, batch.name)
+        touched = self.blocks.upsert(batch.rows, batch.name).select(self.hours.keys)
+        sums = (F.sum(name).alias(name) for name in ("record_count", "faulty_count", "null_key_count", "payload_bytes"))
+        hours = self.blocks.read(where=batch.near(), among=touched).groupBy(self.hours.keys)
+        self.hours.upsert(hours.agg(*sums, F.max("last_offset").alias("last_offset")), batch.name)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -78,7 +78,9 @@ class RollupStream(StreamJob):
         key = "metric_name string, label_text string, minute_start timestamp"
         figures = "samples bigint, lowest double, highest double, mean double, latest double"
         self.samples = Table(spark, f"{state}/samples", f"{key}, ts timestamp, sample_value double")
-        self.minutes = KeyedTable(spark, f"{output}/minutes", f"{key}, {figures}", ["metric_name", "label_text", "minute_start"])
+        self.minutes = KeyedTable(
+            spark, f"{output}/minutes", f"{key}, {figures}", ["metric_name", "label_text", "minute_start"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         derived = {"label_text": label_text(), "minute_start": period_start("ts", MINUTE)}

@@ -17,14 +17,30 @@ DAY = 86_400
 KEYS = ["hot"] * 8 + ["", " a", "a", "A", "b", "c", "d", "e", "f", "g", "h", "é", "\uffee", "😀", None, None]
 IDS = [None] * 9 + ["", "1", "2", "3", "4", "5", "6", "7", "8", "X", "x"]
 NAMES = [None, "", "Ann", " ann ", "Ann", "Änn", 'B"o\\b\n\x1f']
-ADDRESSES = [None, "", "n/a", "@", "a@x.test", " A@X.test ", "É@x.test", "é@x.test", *(f"user.name{n}@mail.test" for n in range(40))]
+ADDRESSES = [
+    None,
+    "",
+    "n/a",
+    "@",
+    "a@x.test",
+    " A@X.test ",
+    "É@x.test",
+    "é@x.test",
+    *(f"user.name{n}@mail.test" for n in range(40)),
+]
 NUMBERS = [None, "", "n/a", "000", "555-01", "(555) 01", "+1 55501", "٥٥٥", "555-02", *(f"777-{n}" for n in range(60))]
 TYPES = [None, "", "home", " Home", "work"]
 TOPICS = ["names", "emails", "phones", "phones", "other"]
 # Seconds from the start of 2025: the edges of days and months, and of 10 s, 30 s, 10 min and 30 min after them.
 MOMENTS = [0, DAY, 31 * DAY, 45 * DAY, 59 * DAY, 83 * DAY, 89.5 * DAY]
 NUDGES = [-0.000001, 0, 0, 0.0005, 5, 10, 10.000001, 20, 30, 30.000001, 600, 600.000001, 1800, 2400, 3600.000001]
-INSTANTS = [None, "2025-01-01T00:00:00Z", "2025-01-01T02:00:00+02:00", "2025-03-09T02:30:00.5Z", "2025-02-01T00:00:00.123456789-03:30"]
+INSTANTS = [
+    None,
+    "2025-01-01T00:00:00Z",
+    "2025-01-01T02:00:00+02:00",
+    "2025-03-09T02:30:00.5Z",
+    "2025-02-01T00:00:00.123456789-03:30",
+]
 BROKEN = [None, None, "", "{", "[]", "7", "{}", '{"$type":5}', '{"$type":"Nope"}', '{"a":1} x', '{"a":1,}']
 
 PARTITION_COUNTS = {"names": 4, "Names": 1, "phones": 2, " quiet": 3}
@@ -72,7 +88,9 @@ class _Maker:
         return at(self.pick(MOMENTS) + self.pick(NUDGES))
 
     def element(self, **fields: list) -> dict | None:
-        return None if self.rarely() else {name: self.pick(values[: self.pick([9, 99])]) for name, values in fields.items()}
+        return None if self.rarely() else {
+            name: self.pick(values[: self.pick([9, 99])]) for name, values in fields.items()
+        }
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         repeated = rows + self.source.sample(rows, len(rows) // 10) + rows[:1] * 20
@@ -96,7 +114,9 @@ class _Maker:
             }
             if rows and self.source.random() < 0.25:
                 original = self.pick(rows)
-                fresh = original | {"record_ts": original["record_ts"] + (at(self.pick(NUDGES[:8])) - at(0)) * self.pick([1, -1])}
+                fresh = original | {
+                    "record_ts": original["record_ts"] + (at(self.pick(NUDGES[:8])) - at(0)) * self.pick([1, -1])
+                }
             rows.append(fresh | {"seq": seq})
         return rows
 
@@ -141,7 +161,9 @@ class _Maker:
 
     def log(self, topics: list[str], payload, size: int) -> list[dict]:
         offsets = [*range(70), *range(3 * 10**9, 3 * 10**9 + 10)]
-        places = [(offset, topic, partition) for topic in sorted(set(topics)) for partition in (0, 1) for offset in offsets]
+        places = [
+            (offset, topic, partition) for topic in sorted(set(topics)) for partition in (0, 1) for offset in offsets
+        ]
         rows = [(*place, self.time(), self.pick(KEYS), payload()) for place in self.source.sample(places, size)]
         columns = ("log_offset", "topic", "partition_id", "record_ts", "record_key", "payload")
         return [dict(zip(columns, row, strict=True)) for row in rows]
@@ -149,14 +171,32 @@ class _Maker:
     def requests(self) -> list[dict]:
         routes = ["/name", "/email", "/phone", "/phone", "/phone", "/Phone"]
         return [
-            {"request_id": number, "received_at": self.time(), "route": self.pick(routes), "request_body": self.update_body()}
+            {
+                "request_id": number,
+                "received_at": self.time(),
+                "route": self.pick(routes),
+                "request_body": self.update_body(),
+            }
             for number in self.source.sample(range(10**6), 250)
         ]
 
     def reviews(self) -> list[dict]:
-        pairs = [("k1", "k2", "abuse"), ("k3", None, "abuse"), ("nobody", "k4", "abuse"), ("a", "b", "Abuse"), ("c", "d", None)]
+        pairs = [
+            ("k1", "k2", "abuse"),
+            ("k3", None, "abuse"),
+            ("nobody", "k4", "abuse"),
+            ("a", "b", "Abuse"),
+            ("c", "d", None),
+        ]
         return [
-            {"review_id": n, "phone_digits": "55501", "key_a": a, "key_b": b, "reviewed_at": at((98 + 2 * n) * DAY), "verdict": v}
+            {
+                "review_id": n,
+                "phone_digits": "55501",
+                "key_a": a,
+                "key_b": b,
+                "reviewed_at": at((98 + 2 * n) * DAY),
+                "verdict": v,
+            }
             for n, (a, b, v) in enumerate(pairs)
         ]
 
@@ -191,7 +231,11 @@ class _Maker:
             for _ in range(6):
                 labels = [(label, self.pick(choices)) for label, choices in (common | own).items()]
                 for _ in range(self.pick([1, 15, 40])):
-                    seconds = self.pick([3300, 3540, 3600, 7100]) + self.pick([0, 0, 0.000001, 1.5, 2, 15, 30, 45.25, 60])
+                    seconds = self.pick([3300, 3540, 3600, 7100]) + self.pick(
+                        [0, 0, 0.000001, 1.5, 2, 15, 30, 45.25, 60]
+                    )
                     shuffled = self.source.sample(labels, len(labels))
-                    rows.append({"metric_name": name, "labels": shuffled, "ts": at(seconds), "sample_value": self.pick(values)})
+                    rows.append(
+                        {"metric_name": name, "labels": shuffled, "ts": at(seconds), "sample_value": self.pick(values)}
+                    )
         return rows

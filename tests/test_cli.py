@@ -10,6 +10,7 @@ from custory.cli import main
 from custory.operators.log_upkeep import compact
 from custory.sources.tables import Table
 from custory.sources.topics import Kafka, StoredLog, from_kafka, to_kafka
+from custory.streaming.activity import SessionStream
 from custory.streaming.alerts import ChangelogAlertStream
 from tests.support import assert_as_specified, at, frame, phone_payload, record, rows_of
 
@@ -27,7 +28,8 @@ def test_a_query_is_stored_and_previewed(spark, run, awkward_dir, tmp_path, caps
 
 
 def test_one_job_reads_the_table_of_another(spark, run, tmp_path):
-    run("ingest --source {data}/update_requests.parquet --log {out}/log --refused {out}/no --phone-topic calls --partitions 2")
+    places = "--source {data}/update_requests.parquet --log {out}/log --refused {out}/refused"
+    run(f"ingest {places} --phone-topic calls --partitions 2")
     run("profiles --source {out}/log --topics calls --output {out}/profiles --quarantine {out}/quarantine")
     assert {row[0] for row in rows_of(Table(spark, tmp_path / "log").read(), "partition_id")} == {0, 1}
     lists = rows_of(Table(spark, tmp_path / "profiles").read(), "names", "phones")
@@ -51,6 +53,14 @@ def test_the_two_streams_can_be_started_one_at_a_time(spark, run, awkward_dir, t
     assert_as_specified(alerts, "updates_to_alerts_stream", awkward_dir)
 
 
+def test_a_backfilled_job_goes_live_without_counting_anything_twice(spark, run, awkward_dir, tmp_path):
+    places = "sessions --source {data}/customer_updates.parquet --output {out} --state {out}/state"
+    assert run(f"backfill {places} --arrival record_ts --parts 2") == 0
+    assert run(f"stream {places}") == 0
+    sessions = SessionStream(spark, str(tmp_path), f"{tmp_path}/state").result()
+    assert_as_specified(sessions, "edit_sessions_stream", awkward_dir)
+
+
 def test_the_guard_reports_where_it_stopped_and_refuses_a_bad_threshold(run, capsys):
     line = "guarded-profiles --source {data}/update_log.parquet --output {out} --state {out}/state --threshold"
     assert run(line, "0.1") == 1

@@ -114,13 +114,17 @@ def slow_profile(payload: str) -> tuple:
         ]
 
     _, body = slow_parse(payload, [schemas.PROFILE_TAG])
-    return slow_text(body.get("customerId")), slow_element(body.get("name"), schemas.NAME), *map(history, schemas.ATTRIBUTES)
+    return slow_text(body.get("customerId")), slow_element(
+        body.get("name"), schemas.NAME
+    ), *map(history, schemas.ATTRIBUTES)
 
 
 def mutations(payload: str, count: int) -> list[str]:
     """Copies of a payload with a few tokens swapped for others, or a few characters changed."""
     source, tokens = random.Random(5), re.findall(r'"[^"]*"|[^"]', payload)
-    values = ["null", "true", "-0", "1.50", "1e3", "1" * 45, "[]", "{}", "[null]", '"{"', '"[x"', '"\\u00e9\\""', '": 5,"']
+    values = [
+        "null", "true", "-0", "1.50", "1e3", "1" * 45, "[]", "{}", "[null]", '"{"', '"[x"', '"\\u00e9\\""', '": 5,"'
+    ]
     strings = [index for index, token in enumerate(tokens) if token.startswith('"')]
     results = []
     for _ in range(count):
@@ -133,7 +137,9 @@ def mutations(payload: str, count: int) -> list[str]:
 
 
 def test_each_fault_is_named(spark):
-    assert rows_of(decode_updates(log_of(spark, FAULT_CASES)), "log_offset", "reason") == list(enumerate(FAULT_CASES.values()))
+    assert rows_of(
+        decode_updates(log_of(spark, FAULT_CASES)), "log_offset", "reason"
+    ) == list(enumerate(FAULT_CASES.values()))
 
 
 @pytest.mark.parametrize(
@@ -143,7 +149,8 @@ def test_each_fault_is_named(spark):
             decode_updates,
             slow_update,
             '{"$type":"a.CustomerUpdated","customerId":"PhoneUpdated","name":{"firstName":"A","lastName":"B"},'
-            '"email":{"type":"x","email":"y"},"phone":{"phoneNumber":"5"},"timestamp":"2025-02-28T23:59:59.1234567+05:30"}',
+            '"email":{"type":"x","email":"y"},"phone":{"phoneNumber":"5"},'
+            '"timestamp":"2025-02-28T23:59:59.1234567+05:30"}',
         ),
         (
             decode_profiles,
@@ -180,14 +187,19 @@ def test_the_route_decides_what_a_request_is(spark):
     ]
     rows = [{"request_id": number, "route": case[0], "request_body": case[1]} for number, case in enumerate(cases)]
     decoded = decode_requests(frame(spark, rows, schemas.REQUEST))
-    assert rows_of(decoded, "request_id", "reason", "phone") == [(number, *case[2:]) for number, case in enumerate(cases)]
+    assert rows_of(decoded, "request_id", "reason", "phone") == [
+        (number, *case[2:]) for number, case in enumerate(cases)
+    ]
 
 
 def test_payloads_are_canonical(spark):
     fractions = {0: "00Z", 0.12: "00.120Z", 0.00012: "00.000120Z"}
     updates = [update(n, "A", "email", 'é"\\\n\x1f/', payload_ts=at(seconds)) for n, seconds in enumerate(fractions)]
-    payloads = frame(spark, [*updates, update(9, "A", "fax", "1")], schemas.UPDATE).select("seq", update_payload().alias("text"))
-    start = '{"$type":"example.crm.event.EmailUpdated","customerId":"A","email":{"type":"home","email":"é\\"\\\\\\n\\u001F/"},'
+    payloads = frame(
+        spark, [*updates, update(9, "A", "fax", "1")], schemas.UPDATE
+    ).select("seq", update_payload().alias("text"))
+    start = '{"$type":"example.crm.event.EmailUpdated","customerId":"A",'
+    start += '"email":{"type":"home","email":"é\\"\\\\\\n\\u001F/"},'
     expected = [(n, f'{start}"timestamp":"2025-01-01T00:00:{end}"}}') for n, end in enumerate(fractions.values())]
     assert rows_of(payloads) == [*expected, (9, None)]
 
@@ -195,8 +207,12 @@ def test_payloads_are_canonical(spark):
 def test_exported_updates_decode_to_what_they_were(awkward, tmp_path):
     updates = awkward.updates().where(F.col("kind") == "customer")
     columns = ["seq", "topic", "record_key", "kind", "customer_id", "person", "email", "phone", "payload_ts"]
-    assert_same(decode_updates(export_updates(updates, str(tmp_path))).select(columns), updates.select(columns).distinct())
-    assert {path.name for path in tmp_path.glob("*/topic=*")} == {f"topic={row[0]}" for row in rows_of(updates, "topic")}
+    assert_same(
+        decode_updates(export_updates(updates, str(tmp_path))).select(columns), updates.select(columns).distinct()
+    )
+    assert {path.name for path in tmp_path.glob("*/topic=*")} == {
+        f"topic={row[0]}" for row in rows_of(updates, "topic")
+    }
 
 
 def test_rewriting_rewritten_profiles_changes_nothing(awkward, tmp_path):

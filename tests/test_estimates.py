@@ -33,7 +33,9 @@ def exact(dataset):
 
 
 def test_active_customer_estimates_are_within_five_percent(spark, dataset, exact, tmp_path):
-    keys = dict(exact("SELECT record_ts::DATE, list(record_key) FROM customer_updates WHERE record_key NOTNULL GROUP BY 1"))
+    keys = dict(
+        exact("SELECT record_ts::DATE, list(record_key) FROM customer_updates WHERE record_key NOTNULL GROUP BY 1")
+    )
 
     def truth(day: date, span: int):
         return pytest.approx(len({key for age in range(span) for key in keys.get(day - timedelta(age), [])}), rel=0.05)
@@ -41,7 +43,9 @@ def test_active_customer_estimates_are_within_five_percent(spark, dataset, exact
     rows = rows_of(estimate_active_customers(dataset.updates(), str(tmp_path)))
     assert rows == [(day, truth(day, 1), truth(day, 7), truth(day, 30)) for day in sorted(keys)]
     stored = Table(spark, tmp_path).read()
-    assert rows_of(active_keys_between(stored, date(2025, 2, 1), date(2025, 2, 11))) == [(truth(date(2025, 2, 11), 11),)]
+    assert rows_of(
+        active_keys_between(stored, date(2025, 2, 1), date(2025, 2, 11))
+    ) == [(truth(date(2025, 2, 11), 11),)]
 
 
 def test_the_screen_passes_all_known_numbers_and_few_others(spark, dataset, exact):
@@ -65,7 +69,9 @@ def test_latency_quantiles_are_within_their_rank_error(spark, dataset, exact):
                GROUP BY 1, 2, ts, list_sort([e FOR e IN map_entries(labels) IF e.value <> '']))
            WHERE isfinite(value) AND value >= 0 GROUP BY 1, 2 ORDER BY 1, 2"""
     )
-    for row, (*group, values) in zip(rows_of(metrics.latency_quantiles_approx(spark, dataset.folder)), groups, strict=True):
+    for row, (*group, values) in zip(
+        rows_of(metrics.latency_quantiles_approx(spark, dataset.folder)), groups, strict=True
+    ):
         assert row[:3] == (*group, len(values))
         for share, estimate in zip((0.5, 0.95, 0.99), row[3:], strict=True):
             assert estimate in values
@@ -90,9 +96,16 @@ def test_verdicts_are_learned_from_earlier_reviews_only(spark, dataset, tmp_path
     assert Table(spark, f"{tmp_path}/first/report").read().first().accuracy > 0.7
 
     is_later = F.col("reviewed_at") >= instant(cutoff)
-    assert_same(verdicts.score_pairs(reviews.where(is_later).drop("verdict"), dataset.updates(), f"{tmp_path}/first"), predictions)
+    assert_same(
+        verdicts.score_pairs(reviews.where(is_later).drop("verdict"), dataset.updates(), f"{tmp_path}/first"),
+        predictions,
+    )
     tampered = reviews.repartition(3).withColumns(
-        {"verdict": F.when(is_later, "other").otherwise(F.col("verdict")), "key_a": F.col("key_b"), "key_b": F.col("key_a")}
+        {
+            "verdict": F.when(is_later, "other").otherwise(F.col("verdict")),
+            "key_a": F.col("key_b"),
+            "key_b": F.col("key_a"),
+        }
     )
     assert_same(verdicts.learn_verdicts(tampered, dataset.updates(), cutoff, f"{tmp_path}/second"), predictions)
 
@@ -116,7 +129,9 @@ def test_propensity_ranks_future_changers_higher_without_seeing_them(spark, data
 @pytest.mark.parametrize(("day", "probability"), [(1, 0.0), (50, 0.5)])
 def test_propensity_without_any_change_to_learn_from(spark, tmp_path, day, probability):
     updates = frame(spark, [update(0, "A", "name", "Ann", day * 86_400)], schemas.UPDATE)
-    assert rows_of(propensity.learn_propensity(updates, estimates.PROPENSITY_CUTOFF, str(tmp_path))) == [("A", probability)]
+    assert rows_of(
+        propensity.learn_propensity(updates, estimates.PROPENSITY_CUTOFF, str(tmp_path))
+    ) == [("A", probability)]
 
 
 def test_segments_are_tight_and_settled(spark, dataset, tmp_path):
@@ -141,8 +156,12 @@ def test_the_forecast_beats_the_average_without_seeing_its_week(spark, data_root
     updates, (start, end) = Dataset(spark, str(data_root / "sf0.1")).updates(), estimates.FORECAST_TRAINING
     week = forecast.forecast_traffic(updates, start, end, str(tmp_path))
     assert all(error < 0.8 * flat_error for _, error, flat_error in rows_of(Table(spark, tmp_path).read()))
-    assert [hour for topic, hour, _ in rows_of(week) if topic == "names"] == [end + timedelta(hours=n) for n in range(168)]
-    assert_same(forecast.forecast_traffic(updates.where(F.col("record_ts") < instant(end)), start, end, str(tmp_path)), week)
+    assert [
+        hour for topic, hour, _ in rows_of(week) if topic == "names"
+    ] == [end + timedelta(hours=n) for n in range(168)]
+    assert_same(
+        forecast.forecast_traffic(updates.where(F.col("record_ts") < instant(end)), start, end, str(tmp_path)), week
+    )
 
 
 def test_a_topic_that_fell_silent_is_forecast_as_zero(spark, tmp_path):
@@ -152,10 +171,14 @@ def test_a_topic_that_fell_silent_is_forecast_as_zero(spark, tmp_path):
 
 
 def test_matching_finds_the_people_that_staff_confirmed(spark, dataset, exact, tmp_path):
-    matches = rows_of(matching.match_accounts(dataset.updates(), dataset.reviews(), str(tmp_path)), "key_a", "key_b", "person_key")
+    matches = rows_of(
+        matching.match_accounts(dataset.updates(), dataset.reviews(), str(tmp_path)), "key_a", "key_b", "person_key"
+    )
     person = {key: person_key for *keys, person_key in matches for key in keys}
     linked = defaultdict(list)
-    for key_a, key_b, verdict in exact("SELECT key_a, key_b, verdict FROM alert_reviews WHERE key_a <> key_b AND verdict NOTNULL"):
+    for key_a, key_b, verdict in exact(
+        "SELECT key_a, key_b, verdict FROM alert_reviews WHERE key_a <> key_b AND verdict NOTNULL"
+    ):
         linked[verdict == "same_person"].append(person.get(key_a, math.nan) == person.get(key_b))
     assert np.mean(linked[True]) > 0.75
     assert np.mean(linked[False]) < 0.1
@@ -175,5 +198,7 @@ def test_matching_needs_no_shared_contact_and_keeps_households_apart(spark, tmp_
     for key, (first_name, last_name, address, number) in accounts.items():
         rows.append(update(len(rows), key, "name", None, person={"first_name": first_name, "last_name": last_name}))
         rows += [update(len(rows), key, "email", address), update(len(rows) + 1, key, "phone", number)]
-    matches = matching.match_accounts(frame(spark, rows, schemas.UPDATE), frame(spark, [], schemas.REVIEW), str(tmp_path))
+    matches = matching.match_accounts(
+        frame(spark, rows, schemas.UPDATE), frame(spark, [], schemas.REVIEW), str(tmp_path)
+    )
     assert rows_of(matches, "key_a", "key_b", "person_key") == [("a", "b", "a")]

@@ -49,10 +49,14 @@ def test_distances(spark, task_links):
     pairs, seeds = tangle(), ["s7", "s2", "p3", "p11", "alone"]
     reach = {seed: hops_from(seed, pairs) for seed in seeds}
     members = sorted({member for found in reach.values() for member in found})
-    expected = [(member, *min((found[member], seed) for seed, found in reach.items() if member in found)) for member in members]
+    expected = [
+        (member, *min((found[member], seed) for seed, found in reach.items() if member in found)) for member in members
+    ]
     assert max(hops for _, hops, _ in expected) > 16
     with settings(spark, {TASK_LINKS: task_links}):
-        result = graph.distances(memberships_of(spark, pairs), frame(spark, [{"member": s} for s in seeds], "member string"))
+        result = graph.distances(
+            memberships_of(spark, pairs), frame(spark, [{"member": s} for s in seeds], "member string")
+        )
     assert rows_of(result) == expected
 
 
@@ -66,5 +70,7 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold, b
     expected = [pair for pair in scored if pair[2] >= threshold]
     assert any(pair[2] == threshold for pair in expected)
     with settings(spark, {BUCKET_SIZE: bucket_size}):
-        result = similar_texts(frame(spark, [{"text": text} for text in [*texts, *texts, None]], "text string"), trigrams, threshold)
+        result = similar_texts(
+            frame(spark, [{"text": text} for text in [*texts, *texts, None]], "text string"), trigrams, threshold
+        )
     assert rows_of(result) == expected

@@ -40,8 +40,12 @@ def test_a_later_ingest_continues_the_offsets_and_repeats_no_request(spark, awkw
     receipts = ingest_requests(requests, *places)
 
     sent = decode_requests(requests).distinct()
-    assert rows_of(receipts, "request_id", "status") == rows_of(sent.fillna({"reason": "accepted"}), "request_id", "reason")
-    assert_well_formed_log(rows_of(receipts.dropna(subset="topic"), "request_id", "topic", "record_key", "partition_id", "log_offset"))
+    assert rows_of(receipts, "request_id", "status") == rows_of(
+        sent.fillna({"reason": "accepted"}), "request_id", "reason"
+    )
+    assert_well_formed_log(
+        rows_of(receipts.dropna(subset="topic"), "request_id", "topic", "record_key", "partition_id", "log_offset")
+    )
     content = ["request_id", "kind", "customer_id", "person", "email", "phone", "payload_ts"]
     assert_same(decode_updates(Table(spark, places[0]).read()).select(content), valid(sent).select(content))
     assert Table(spark, places[1]).read().columns == ["request_id", "received_at", "status"]
@@ -49,7 +53,9 @@ def test_a_later_ingest_continues_the_offsets_and_repeats_no_request(spark, awkw
 
 def test_published_keys_spread_evenly_over_the_partitions(spark, data_root):
     sent = steps.publish_records(spark, str(data_root / "sf0.01"))
-    rows = rows_of(sent.withColumn("arrival", F.col("log_offset")), "arrival", "topic", "record_key", "partition_id", "log_offset")
+    rows = rows_of(
+        sent.withColumn("arrival", F.col("log_offset")), "arrival", "topic", "record_key", "partition_id", "log_offset"
+    )
     assert_well_formed_log([(index, *row[1:]) for index, row in enumerate(rows)])
     keys = Counter(partition for _, partition in {row[2:4] for row in rows})
     assert set(keys) == {0, 1, 2, 3} and max(keys.values()) < 1.2 * min(keys.values())
@@ -78,7 +84,10 @@ def test_the_whole_batch_run_recovers_from_a_stop_after_ingest(awkward, tmp_path
 def test_a_late_update_rewrites_only_the_tail_of_its_chain(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path))
     loads = [[10, 20], [30, 50, 60], [40]]
-    changes = [store.merge(frame(spark, [update(seq, "A", "name", "Ann") for seq in load], schemas.UPDATE)) for load in loads * 2]
+    changes = [
+        store.merge(frame(spark, [update(seq, "A", "name", "Ann") for seq in load], schemas.UPDATE))
+        for load in loads * 2
+    ]
     assert rows_of(changes[2], "seq", "entry_no") == [(30, 3), (40, 4), (50, 5), (60, 6)]
     assert all(repeated.isEmpty() for repeated in changes[3:])
     assert rows_of(store.read(), "seq", "valid_to") == [*((seq, at(seq + 10)) for seq in range(10, 60, 10)), (60, None)]
@@ -87,7 +96,9 @@ def test_a_late_update_rewrites_only_the_tail_of_its_chain(spark, tmp_path):
 def test_the_holder_index_ignores_the_order_of_loads_and_repeats(awkward, tmp_path):
     is_early = F.col("seq") < 5 * 10**9
     for name, load in {"late": ~is_early, "early": is_early, "again": ~is_early}.items():
-        index = profiles.index_phone_holders(awkward.updates().where(load), f"{tmp_path}/index", f"{tmp_path}/state", name)
+        index = profiles.index_phone_holders(
+            awkward.updates().where(load), f"{tmp_path}/index", f"{tmp_path}/state", name
+        )
     assert index.lists.versions().where("_commit = 3").isEmpty()
     assert_as_specified(index.read(), "phone_holders", awkward.folder)
 
@@ -105,7 +116,9 @@ def test_empty_stages_count_as_zero(spark, tmp_path, size):
 
 
 def test_every_record_is_either_valid_or_rejected(spark, awkward, tmp_path):
-    rejects = logs.split_rejects({"docs": decode_profiles(awkward.profile_log())}, f"{tmp_path}/valid", f"{tmp_path}/rejects")
+    rejects = logs.split_rejects(
+        {"docs": decode_profiles(awkward.profile_log())}, f"{tmp_path}/valid", f"{tmp_path}/rejects"
+    )
     kept = Table(spark, f"{tmp_path}/valid/docs").read()
     both = kept.select(*schemas.RECORD_ID).union(rejects.select(*schemas.RECORD_ID))
     assert_same(both, awkward.profile_log().select(*schemas.RECORD_ID).distinct())
@@ -128,13 +141,19 @@ def test_the_topic_report_reads_back_from_csv_and_json(spark, awkward, tmp_path)
 
 def test_messages_since_is_a_difference_of_offsets(spark):
     partitions = [{0: 10, 1: 20, 2: 5, 3: 30}, {0: 10, 1: 15}, {4: 25, 7: 26}]
-    rows = [record(offset, None, None, time, partition_id=n) for n, times in enumerate(partitions) for offset, time in times.items()]
+    rows = [
+        record(offset, None, None, time, partition_id=n)
+        for n, times in enumerate(partitions)
+        for offset, time in times.items()
+    ]
     log, since = frame(spark, rows, schemas.RECORD), log_stats.parse_since(spark, "2025-01-01 01:00:20 Europe/Paris")
     assert rows_of(log_stats.partition_offsets(log, since).drop("topic")) == [(0, 1, 4), (1, -1, 2), (2, 4, 8)]
     assert rows_of(log_stats.messages_since(log, since)) == [("phones", 7)]
 
 
-@pytest.mark.parametrize("text", ["", "2025-03-01", "2025-03-01 00:00:00", "2025-02-30 00:00:00 UTC", "2025-3-1 0:0:0 UTC"])
+@pytest.mark.parametrize(
+    "text", ["", "2025-03-01", "2025-03-01 00:00:00", "2025-02-30 00:00:00 UTC", "2025-3-1 0:0:0 UTC"]
+)
 def test_a_since_that_does_not_parse_is_refused(spark, text):
     with pytest.raises(ValueError, match="is not a time"):
         log_stats.parse_since(spark, text)
@@ -155,7 +174,9 @@ def test_retention_writes_the_records_that_it_reports_as_kept(spark, awkward, tm
 def test_erasing_twice_removes_nothing_more(spark, awkward, tmp_path):
     first = logs.erase_customers(awkward.update_log(), f"{tmp_path}/once")
     erased = Table(spark, f"{tmp_path}/once").read()
-    assert awkward.update_log().distinct().exceptAll(erased).count() == sum(row[0] for row in rows_of(first, "removed_count")) > 0
+    assert awkward.update_log().distinct().exceptAll(erased).count() == sum(
+        row[0] for row in rows_of(first, "removed_count")
+    ) > 0
     assert_same(logs.erase_customers(erased, f"{tmp_path}/twice"), first.withColumn("removed_count", F.lit(0)))
 
 

@@ -42,7 +42,9 @@ def test_rates_equal_a_loop_at_every_tick(spark, ragged):
         steps = list(pairwise(ragged[time] for time in times))
         if steps:
             increase = sum(new if new < old else new - old for old, new in steps)
-            expected.append((at(tick), increase, sum(new < old for old, new in steps), increase / (times[-1] - times[0])))
+            expected.append(
+                (at(tick), increase, sum(new < old for old, new in steps), increase / (times[-1] - times[0]))
+            )
     selected = selection(spark, [sample("m", *item) for item in ragged.items()])
     assert rows_of(metric_rate(selected, 2 * SECOND, 9 * SECOND), "tick", "increase", "resets", "rate") == expected
 
@@ -53,9 +55,15 @@ def test_a_step_longer_than_the_lookback_skips_old_samples(spark):
 
 
 def test_disagreeing_rows_and_label_order_make_one_sample(spark):
-    rows = [sample("m", 0, 1, a="1", b="2"), sample("m", 0, 3, b="2", a="1", c=""), sample("m", 0, None, a="1", b="2", c=None)]
+    rows = [
+        sample("m", 0, 1, a="1", b="2"),
+        sample("m", 0, 3, b="2", a="1", c=""),
+        sample("m", 0, None, a="1", b="2", c=None),
+    ]
     ended = sample("m", 1, 5, a="1", b="2"), sample("m", 1, math.nan, a="1", b="2")
-    assert rows_of(readings(selection(spark, [*rows, *ended]), SECOND), "text", "tick", "reading") == [("a=1,b=2", at(0), 3)]
+    assert rows_of(
+        readings(selection(spark, [*rows, *ended]), SECOND), "text", "tick", "reading"
+    ) == [("a=1,b=2", at(0), 3)]
 
 
 def test_series_with_the_same_label_text_stay_apart(spark):
@@ -64,7 +72,10 @@ def test_series_with_the_same_label_text_stay_apart(spark):
 
 
 def test_patterns_match_whole_values_and_unset_labels_are_empty(spark):
-    rows = [sample("m", n, 0, name=name, kind=kind) for n, (name, kind) in enumerate([("aMs", None), ("aMsb", ""), ("Ms", ""), ("aMs", "x")])]
+    rows = [
+        sample("m", n, 0, name=name, kind=kind)
+        for n, (name, kind) in enumerate([("aMs", None), ("aMsb", ""), ("Ms", ""), ("aMs", "x")])
+    ]
     matching = frame(spark, rows, schemas.SAMPLE).where(matcher("m", equals={"kind": ""}, matches={"name": ".+Ms"}))
     assert rows_of(matching, "ts") == [(at(0),)]
 

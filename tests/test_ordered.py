@@ -35,7 +35,9 @@ def test_every_scan_equals_a_loop_over_the_group(spark, hot_key_rows):
         values = [row["value"] for row in group]
         known = [value for value in values if value]
         for index, row in enumerate(group):
-            before, so_far, after = ([v for v in part if v] for part in (values[:index], values[: index + 1], values[index + 1 :]))
+            before, so_far, after = (
+                [v for v in part if v] for part in (values[:index], values[: index + 1], values[index + 1 :])
+            )
             ends = [part[end] if part else None for part, end in ((so_far, 0), (so_far, -1), (before, -1), (after, 0))]
             totals = len(group), max(known), known[0], known[-1]
             expected.append((row["tie"], index + 1, sum(so_far), max(so_far, default=None), *ends, *totals))
@@ -69,7 +71,9 @@ def test_runs_are_joined_across_slices(spark):
 @pytest.fixture
 def one_third_hot(spark):
     """A third of the rows have one key and even one time, so only the tie-breaker can divide them."""
-    with settings(spark, {HOT_KEY_ROWS: 2_000, "spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
+    with settings(
+        spark, {HOT_KEY_ROWS: 2_000, "spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
+    ):
         key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 9_000)
         yield spark.range(150_000).select(key.alias("key"), F.lit(0).alias("step"), "id")
 
@@ -93,7 +97,9 @@ def test_no_join_task_gets_a_whole_hot_key(one_third_hot):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = frame(spark, skewed_rows(), SCHEMA)
-    table = frame(spark, [{"key": key, "note": str(key)} for key in ("hot", "a", "unused", None)], "key string, note string")
+    table = frame(
+        spark, [{"key": key, "note": str(key)} for key in ("hot", "a", "unused", None)], "key string, note string"
+    )
     assert find_hot_keys(rows, ["key"])
     assert_same(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 

@@ -22,7 +22,13 @@ def nodes(plan: str, kind: str) -> int:
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("decode_update_log", 1), ("attribute_history", 2), ("customer360", 2), ("contact_history_repair", 2), ("metric_rate", 2)],
+    [
+        ("decode_update_log", 1),
+        ("attribute_history", 2),
+        ("customer360", 2),
+        ("contact_history_repair", 2),
+        ("metric_rate", 2),
+    ],
 )
 def test_core_steps_stay_in_the_jvm_and_reuse_their_shuffles(plan_of, name, shuffles):
     plan = plan_of(name)

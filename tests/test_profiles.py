@@ -34,20 +34,33 @@ def test_unchanged_and_null_elements_open_entries_too(spark):
 
 def test_a_profile_keeps_its_first_id_and_unkeyed_updates_reach_none(spark):
     updates = [(key, "email", "e@x.test", 1) for key in (None, "K", "K", "K")]
-    assert rows_of(profiles_of(spark, *updates, customer_id=["W", None, "X", "Y"]), "record_key", "customer_id") == [("K", "X")]
+    assert rows_of(
+        profiles_of(spark, *updates, customer_id=["W", None, "X", "Y"]), "record_key", "customer_id"
+    ) == [("K", "X")]
 
 
 def test_a_combined_update_only_creates_the_profile(spark):
-    profiles = profiles_of(spark, ("A", "customer", None, 1), person=[{"first_name": "Ann"}], phone=[{"phone_number": "1"}])
+    profiles = profiles_of(
+        spark, ("A", "customer", None, 1), person=[{"first_name": "Ann"}], phone=[{"phone_number": "1"}]
+    )
     assert rows_of(profiles) == [("A", "A", None, [], [], [])]
 
 
 def test_a_number_that_was_given_up_still_alerts(spark):
-    assert alerts_of(spark, ("A", "555-0001", 10), ("A", "555-0002", 20), ("B", "(555) 0001", 30)) == [("5550001", ["A", "B"])]
+    assert alerts_of(
+        spark, ("A", "555-0001", 10), ("A", "555-0002", 20), ("B", "(555) 0001", 30)
+    ) == [("5550001", ["A", "B"])]
 
 
 def test_numbers_compare_by_ascii_digits_alone(spark):
-    numbers = [("A", "+1 555 0001", 1), ("B", "555 0001", 2), ("C", "n/a", 3), ("D", "٥٥٥", 4), ("E", None, 5), ("F", None, 6)]
+    numbers = [
+        ("A", "+1 555 0001", 1),
+        ("B", "555 0001", 2),
+        ("C", "n/a", 3),
+        ("D", "٥٥٥", 4),
+        ("E", None, 5),
+        ("F", None, 6),
+    ]
     assert alerts_of(spark, *numbers) == [("", ["C", "D"])]
 
 
@@ -58,7 +71,11 @@ def test_holders_are_ids_listed_by_their_earliest_time(spark):
 
 def test_an_update_is_routed_by_its_tag_and_dated_by_its_record(spark):
     payload = phone_payload("A", "1") | {"timestamp": "2030-01-01T00:00:00Z"}
-    log = frame(spark, [record(0, "A", payload, 1.0009, topic="names"), record(1, "A", payload), record(2, "A", "{")], schemas.RECORD)
+    log = frame(
+        spark,
+        [record(0, "A", payload, 1.0009, topic="names"), record(1, "A", payload), record(2, "A", "{")],
+        schemas.RECORD,
+    )
     feeds = (events.read_updates(log, [topic]) for topic in ("names", "emails"))
     routed = events.route_by_kind(events.stamp_event_time(events.merge_updates(*feeds)))
     assert rows_of(routed, "kind", "event_time", "person", "phone") == [("phone", at(1), None, ("home", "1"))]
@@ -75,7 +92,9 @@ def test_an_update_is_routed_by_its_tag_and_dated_by_its_record(spark):
     ],
 )
 def test_the_gate_fails_on_bursts_and_on_hard_reasons(spark, seconds, policy, failures):
-    rejects = frame(spark, [record(n, None, None, time, reason="bad_field") for n, time in enumerate(seconds)], schemas.REJECT)
+    rejects = frame(
+        spark, [record(n, None, None, time, reason="bad_field") for n, time in enumerate(seconds)], schemas.REJECT
+    )
     decisions = rows_of(drop_rate_gate(rejects, policy), "log_offset", "decision")
     assert decisions == [(n, "FAIL" if n in failures else "CONTINUE") for n in range(len(seconds))]
 

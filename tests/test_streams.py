@@ -1,7 +1,6 @@
 """Streams reach the batch answer however their input is cut, shuffled and repeated, and wherever they crash."""
 
 from collections.abc import Iterator
-from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +18,18 @@ from custory.streaming.alerts import ChangelogAlertStream, CurrentSharingStream,
 from custory.streaming.feeds import ProfileFeed, UpdateFeed
 from custory.streaming.monitoring import DropAlarmStream, RollupStream, TrafficStream
 from custory.streaming.profiles import DropRateExceeded, GuardedProfileStream, ProfileStream
-from tests.support import assert_as_specified, assert_same, at, document, frame, phone_payload, record, rows_of, settings, update
+from tests.support import (
+    assert_as_specified,
+    assert_same,
+    at,
+    document,
+    frame,
+    phone_payload,
+    record,
+    rows_of,
+    settings,
+    update,
+)
 
 
 class Inbox:
@@ -165,7 +175,9 @@ def test_heavy_hitters_stay_within_their_bound_with_few_counters(spark, tmp_path
         return HeavyHitterStream(spark, *inbox.folders, counters=counters)
 
     for number, keys in enumerate(batches):
-        rows = [update(0, key, "name", "Ann") for key in [*keys, None, *(f"rare-{number}-{n // 2}" for n in range(100))]]
+        rows = [
+            update(0, key, "name", "Ann") for key in [*keys, None, *(f"rare-{number}-{n // 2}" for n in range(100))]
+        ]
         crash_after_each_write(make_job, inbox.deliver(frame(spark, rows, schemas.UPDATE)))
         assert make_job().summary.read().count() <= counters + 1
 

@@ -35,7 +35,9 @@ def test_an_unwritten_table_is_empty_only_if_it_has_a_schema(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path, SCHEMA)
     table.append(pairs(spark, a=1))
-    poisoned = spark.range(9, numPartitions=3).select(F.lit("b").alias("key"), (1 / (F.col("id") - 8)).cast("bigint").alias("value"))
+    poisoned = spark.range(9, numPartitions=3).select(
+        F.lit("b").alias("key"), (1 / (F.col("id") - 8)).cast("bigint").alias("value")
+    )
     with pytest.raises(PySparkException):
         table.append(poisoned, batch="second")
     assert rows_of(table.read()) == [("a", 1)]
