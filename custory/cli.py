@@ -12,7 +12,7 @@ from custory.operators import log_stats
 from custory.operators.decode import FAULTS
 from custory.operators.events import merge_updates, subscribe
 from custory.operators.quality import TOLERANT_POLICY, DropPolicy
-from custory.queries import catalogue
+from custory.queries import OUTPUT_DIR, catalogue
 from custory.session import build_session
 from custory.sources.replay import Replay
 from custory.sources.tables import Table, follow_input, read_input
@@ -97,12 +97,13 @@ def _update_topics(args: argparse.Namespace) -> dict[str, str]:
     "query",
     option("name", "one of: %(choices)s", choices=sorted(catalogue()), metavar="name"),
     option("--data", "the folder that holds the input tables"),
-    option("--output", "a table to store the whole result in", default=None),
+    option("--output", "a folder for the whole result and for all that the job writes", default=None),
 )
 def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a dataset folder."""
+    spark.conf.set(OUTPUT_DIR, args.output or "")
     result = catalogue()[args.name](spark, args.data)
-    return Table(spark, args.output).publish(result) if args.output else result
+    return Table(spark, f"{args.output}/result").publish(result) if args.output else result
 
 
 @command(
@@ -112,11 +113,12 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     option("--refused", "where to note refused requests"),
     *TOPIC_NAMES,
     PARTITIONS,
+    option("--tag-prefix", "what consumers expect before each type tag", default=schemas.UPDATE_TAG_PREFIX),
 )
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate raw requests and append the accepted ones to the update log."""
-    requests = _read(spark, args, schemas.REQUEST)
-    receipts = ingest.ingest_requests(requests, args.log, args.refused, _update_topics(args), args.partitions)
+    requests, topics = _read(spark, args, schemas.REQUEST), _update_topics(args)
+    receipts = ingest.ingest_requests(requests, args.log, args.refused, topics, args.partitions, args.tag_prefix)
     return receipts.groupBy("status").count()
 
 

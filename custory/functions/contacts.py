@@ -17,7 +17,9 @@ def phone_digits(number: Column | str) -> Column:
 
 def folded(text: Column | str) -> Column:
     """Text without outer spaces and with A to Z lowered. Other letters keep their case."""
-    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+    trimmed = F.trim(text)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(trimmed)).otherwise(F.translate(trimmed, ascii_uppercase, ascii_lowercase))
 
 
 def plain_words(text: Column | str) -> Column:

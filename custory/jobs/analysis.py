@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from custory.functions.instants import instant
 from custory.metrics import applications
 from custory.operators import identity, sketches
-from custory.operators.events import given_phone, is_kind
+from custory.operators.events import given_phone, gives_phone
 from custory.plans.staging import stage
 from custory.sources.tables import Table
 
@@ -27,8 +27,7 @@ def estimate_active_customers(updates: DataFrame, output: str) -> DataFrame:
 
 def screen_new_phones(updates: DataFrame, since: datetime, output: str) -> DataFrame:
     """Store a filter of the numbers given before `since`, and screen the numbers given from then on against it."""
-    numbered = updates.where(is_kind("phone") & F.col("phone.phone_number").isNotNull())
-    given = numbered.select(given_phone().alias("phone"), "seq", "record_ts")
+    given = updates.where(gives_phone()).select(given_phone().alias("phone"), "seq", "record_ts")
     is_new = F.col("record_ts") >= instant(since)
     words = Table(updates.sparkSession, output).publish(sketches.phone_filter(given.where(~is_new)))
     incoming = given.where(is_new).groupBy("phone").agg(F.count_distinct("seq").alias("update_count"))

@@ -50,6 +50,11 @@ def is_kind(kind: str) -> Column:
     return F.col("kind") == kind
 
 
+def gives_phone() -> Column:
+    """True for phone updates with a number. As a filter it reaches the scan and spares computing the digits twice."""
+    return is_kind("phone") & F.col("phone.phone_number").isNotNull()
+
+
 def given_phone() -> Column:
     """The digits of the number in a phone update; null for other kinds and for updates without a number."""
     return F.when(is_kind("phone"), phone_digits("phone.phone_number"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from custory.functions.contacts import folded, is_address, phone_digits
 from custory.functions.instants import cut_to_millis
-from custory.operators.events import given_address, given_phone, is_kind, keyed
+from custory.operators.events import given_address, given_phone, gives_phone, keyed
 from custory.operators.profiles import first_customer_id
 from custory.plans.ordered import OrderedGroups, first_so_far, row_number
 from custory.plans.pages import join_pages, paginate
@@ -41,7 +41,7 @@ def normalize_phones(rows: DataFrame, column: str = "phone_number") -> DataFrame
 
 def phone_entries(updates: DataFrame) -> DataFrame:
     """(record_key, phone, valid_from) for each phone update that has a key and a number."""
-    numbered = keyed(updates).where(is_kind("phone") & F.col("phone.phone_number").isNotNull())
+    numbered = keyed(updates).where(gives_phone())
     return numbered.select("record_key", given_phone().alias("phone"), cut_to_millis("record_ts").alias("valid_from"))
 
 
@@ -110,13 +110,13 @@ def alert_changelog(updates: DataFrame) -> DataFrame:
 
     A key joins a number's holders once it has both given the number and shown an id, whichever comes later.
     """
-    moments = keyed(updates).withColumns({"moment": F.struct("seq", "record_ts"), "phone": given_phone()})
+    moments = keyed(updates).withColumn("valid_from", F.struct("seq", "record_ts"))
     ids = (
         moments.dropna(subset="customer_id")
         .groupBy("record_key")
-        .agg(F.min_by("customer_id", "seq").alias("customer_id"), F.min("moment").alias("identified"))
+        .agg(F.min_by("customer_id", "seq").alias("customer_id"), F.min("valid_from").alias("identified"))
     )
-    given = moments.select("record_key", "phone", F.col("moment").alias("valid_from")).dropna(subset="phone")
+    given = moments.where(gives_phone()).select("record_key", given_phone().alias("phone"), "valid_from")
     joins = stage(
         with_profile_ids(given, ids)
         .groupBy("phone", "customer_id")

@@ -44,9 +44,9 @@ def current_name(updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Da
 
 def profile_pages(updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Whole profiles, with the histories of a very active key spread over several numbered pages."""
-    routed = route_by_kind(keyed(updates)).select(
-        "record_key", *order, "kind", "customer_id", cut_to_millis("record_ts").alias("valid_from"), *_ELEMENTS
-    )
+    stamped = route_by_kind(keyed(updates)).withColumn("valid_from", cut_to_millis("record_ts"))
+    content = ["record_key", "kind", "customer_id", "valid_from", *_ELEMENTS]
+    routed = stamped.select(*content, *(name for name in order if name not in content))
     folded = (
         OrderedGroups.of(routed, ["record_key"], order)
         .distinct()

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custory.functions.instants import utc_date
 from custory.operators.events import keyed
+from custory.plans.skew import lookup
+from custory.plans.staging import stage
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB a day.
 _HLL_LOG_REGISTERS = 14
@@ -67,21 +68,25 @@ def screen_phones(phones: DataFrame, words: DataFrame) -> DataFrame:
     return located.join(words, "word_no", "left").select(*phones.columns, is_set.alias("maybe_known"))
 
 
-def frequent_items(counts: DataFrame, dimensions: Sequence[str], counters: int) -> DataFrame:
+def frequent_items(counts: DataFrame, counters: int) -> DataFrame:
     """Reduce (dimension, item, estimate) rows to a Misra-Gries summary of at most `counters` items per dimension.
 
     A row with a null item holds its dimension's exact total. Summaries can be added to further counts and reduced
     again; an estimate is never too high, and too low by at most total / (counters + 1).
     """
-    merged = counts.groupBy("dimension", "item").agg(F.sum("estimate").alias("estimate"))
-    largest_first = [F.desc("estimate"), F.asc_nulls_first("item")]
-    # The total ranks first, so the last of these rows is the largest item that finds no counter.
-    kept = counters + 2
-    tops = (merged.where(F.col("dimension") == name).orderBy(*largest_first).limit(kept) for name in dimensions)
-    whole_top = Window.partitionBy("dimension")
-    toll = F.when(F.count("*").over(whole_top) == kept, F.min("estimate").over(whole_top)).otherwise(0)
-    reduced = F.col("estimate") - F.when(F.col("item").isNull(), 0).otherwise(toll)
-    return reduce(DataFrame.union, tops).withColumn("estimate", reduced).where(F.col("estimate") > 0)
+    merged = stage(counts.groupBy("dimension", "item").agg(F.sum("estimate").alias("estimate")))
+    # Every item pays the count of the largest one that finds no counter. That is read off a histogram of the counts,
+    # which is short: n rows can have only about the square root of 2n different counts.
+    histogram = merged.dropna(subset="item").groupBy("dimension", "estimate").agg(F.count("*").alias("items"))
+    at_least_as_large = F.sum("items").over(Window.partitionBy("dimension").orderBy(F.desc("estimate")))
+    tolls = (
+        histogram.withColumn("toll", F.when(at_least_as_large > counters, F.col("estimate")).otherwise(0))
+        .groupBy("dimension")
+        .agg(F.max("toll").alias("toll"))
+    )
+    reduced = F.col("estimate") - F.when(F.col("item").isNull(), 0).otherwise(F.col("toll"))
+    paid = lookup(merged, tolls, ["dimension"]).select("dimension", "item", reduced.alias("estimate"))
+    return paid.where(F.col("estimate") > 0)
 
 
 def _word_no(word_count: Column) -> Column:

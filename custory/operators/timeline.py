@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from custory.functions.contacts import folded, is_address
 from custory.functions.instants import utc_date
-from custory.operators.events import given_address, given_phone, is_kind, keyed
+from custory.operators.events import given_address, given_phone, gives_phone, is_kind, keyed
 from custory.plans.ordered import OrderedGroups, following, previous, running_max, running_sum
 from custory.plans.staging import stage
 from custory.schemas import ARRIVAL_ORDER, TIME_ORDER
@@ -15,14 +15,15 @@ def repaired_contact_history(updates: DataFrame) -> DataFrame:
     """Email and phone histories with one chain per contact type and unchanged values folded into one entry."""
     chain = ["record_key", "kind", "contact_type"]
     contact_type = F.when(is_kind("email"), F.col("email.email_type")).otherwise(F.col("phone.phone_type"))
-    contacts = keyed(updates).select(
+    giving = keyed(updates).where(gives_phone() | given_address().isNotNull())
+    contacts = giving.select(
         "record_key",
         "kind",
         F.coalesce(folded(contact_type), F.lit("")).alias("contact_type"),
         F.coalesce(folded(given_address()), given_phone()).alias("contact"),
         *TIME_ORDER,
     )
-    chains = OrderedGroups.of(contacts.dropna(subset="contact"), chain, TIME_ORDER).distinct()
+    chains = OrderedGroups.of(contacts, chain, TIME_ORDER).distinct()
     runs = chains.runs("contact", "record_ts")
     return runs.select(
         *chain,
@@ -38,7 +39,7 @@ def phone_change_notices(updates: DataFrame) -> DataFrame:
     """Every change of number, with the email address in force at that moment so that the customer can be told."""
     relevant = (
         keyed(updates)
-        .where(is_kind("email") | (is_kind("phone") & F.col("phone.phone_number").isNotNull()))
+        .where(is_kind("email") | gives_phone())
         .select("record_key", *TIME_ORDER, given_phone().alias("new_phone"), given_address().alias("address"))
     )
     linked = (

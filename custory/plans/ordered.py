@@ -11,6 +11,8 @@ Without hot keys the plan is a plain window. The result is exactly the same eith
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -129,9 +131,13 @@ def group_last(value: Column | str) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and ordered by `order`, ascending with nulls first."""
+    """Rows grouped by keys and ordered by `order`, ascending with nulls first.
 
-    frame: DataFrame
+    The rows of hot keys, if there are any, are in `sliced`; all others are in `whole`.
+    """
+
+    whole: DataFrame
+    sliced: DataFrame | None
     hot: HotKeys
     order: tuple[str, ...]
 
@@ -139,41 +145,55 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Look for hot keys and slice them. This reads `rows`, which should be a scan or a staged table."""
         hot = find_hot_keys(rows, keys)
-        return cls(_with_slices(rows, hot, order) if hot else rows, hot, tuple(order))
-
-    def distinct(self) -> "OrderedGroups":
-        return replace(self, frame=self.frame.distinct())
-
-    def where(self, condition: Column) -> "OrderedGroups":
-        return replace(self, frame=self.frame.where(condition))
+        if not hot:
+            return cls(rows, None, hot, tuple(order))
+        is_sliced = reduce(and_, (F.col(key).isNotNull() for key in keys), hot.match())
+        sliced = rows.where(is_sliced).withColumn(_SLICE, _slice_no(rows, hot, order))
+        return cls(rows.where(~is_sliced), sliced, hot, tuple(order))
 
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE)
+        return self.whole.unionByName(self.sliced.drop(_SLICE)) if self.hot else self.whole
 
     def lookup(self, table: DataFrame) -> DataFrame:
         """The rows, left-joined to a table with one row per group."""
         return self.hot.join(self.rows(), table, "left")
 
+    def where(self, condition: Column) -> "OrderedGroups":
+        sliced = self.sliced.where(condition) if self.hot else None
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
+
+    def distinct(self) -> "OrderedGroups":
+        """Remove copies: rows with the same keys and the same place in the order.
+
+        In an ordinary group they are neighbours once sorted, so they need no shuffle of their own. A flood of copies
+        makes its key hot, and there they are removed before they are shuffled.
+        """
+        is_copy = F.lag(F.struct(*self.order)).over(self._window()).eqNullSafe(F.struct(*self.order))
+        whole = self.whole.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+        return replace(self, whole=whole, sliced=self.sliced.distinct() if self.hot else None)
+
     def annotate(self, **scans: Scan) -> "OrderedGroups":
         """Add a new column per scan. The order must not tie within a group."""
         values = {f"_{name}": F.col(s.value) if isinstance(s.value, str) else s.value for name, s in scans.items()}
-        inputs, outputs = self.frame.withColumns(values), [*self.frame.columns, *scans]
-        lane = [*self.hot.keys, _SLICE] if self.hot else list(self.hot.keys)
-        in_lane = Window.partitionBy(*lane).orderBy(*self.order)
-        within = {name: scan.within(f"_{name}", in_lane) for name, scan in scans.items()}
-        own = inputs.withColumns(within).select(outputs)
+
+        def scanned(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            results = {name: scan.within(f"_{name}", window) for name, scan in scans.items()}
+            return rows.withColumns(values).withColumns(results).drop(*values)
+
+        whole = scanned(self.whole, self._window())
         if not self.hot:
-            return replace(self, frame=own)
+            return replace(self, whole=whole)
 
-        in_key = Window.partitionBy(*self.hot.keys).orderBy(_SLICE)
+        own, slice_key = scanned(self.sliced, self._window(_SLICE)), [*self.hot.keys, _SLICE]
+        slices = Window.partitionBy(*self.hot.keys).orderBy(_SLICE)
         carried = (
-            inputs.where(self.hot.match())
-            .groupBy(*lane)
+            self.sliced.withColumns(values)
+            .groupBy(slice_key)
             .agg(*(scan.summary(F.col(f"_{name}"), self.order).alias(name) for name, scan in scans.items()))
-            .select(*lane, *(scan.across(name, in_key).alias(f"_{name}") for name, scan in scans.items()))
+            .select(*slice_key, *(scan.across(name, slices).alias(f"_{name}") for name, scan in scans.items()))
         )
         merged = {name: scan.merge(F.col(name), F.col(f"_{name}")) for name, scan in scans.items()}
-        return replace(self, frame=own.join(carried, lane, "left").withColumns(merged).select(outputs))
+        return replace(self, whole=whole, sliced=own.join(carried, slice_key, "left").withColumns(merged).drop(*values))
 
     def runs(self, value: str, time: str) -> DataFrame:
         """Fold successive rows with an equal non-null `value` into the first of them.
@@ -197,6 +217,9 @@ class OrderedGroups:
             .drop("time_before", "row_no", "row_count", "final_time", "successor")
         )
 
+    def _window(self, *more_keys: str) -> WindowSpec:
+        return Window.partitionBy(*self.hot.keys, *more_keys).orderBy(*self.order)
+
 
 def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
     """A constant sorted array of at most `hot.pieces` positions that divide the hot rows about evenly."""
@@ -210,14 +233,12 @@ def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
     return F.from_json(F.lit(frozen), ArrayType(sampled.schema), _EXACT_TIMESTAMPS)
 
 
-def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Number the hot keys' slices by a binary search of the cut points. Any other key is one slice."""
-    cuts, is_sliced = _cut_points(rows, hot, order), hot.match()
-    for key in hot.keys:
-        is_sliced &= F.col(key).isNotNull()
+def _slice_no(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
+    """The number of cut points at or before a row's position, by binary search."""
+    cuts = _cut_points(rows, hot, order)
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) <= F.struct(*order), passed + step).otherwise(passed)
 
     steps = F.lit([1 << power for power in reversed(range(hot.pieces.bit_length()))])
-    return rows.withColumn(_SLICE, F.when(is_sliced, F.aggregate(steps, F.lit(0), advance)).otherwise(0))
+    return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))

@@ -58,7 +58,8 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    # Dictionaries rarely pay for keys and contacts, and trying them slows the write down a lot.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

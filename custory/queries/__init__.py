@@ -1,7 +1,8 @@
 """Ready-made runs of every job and report on a dataset folder.
 
-Each function takes ``(spark, data_dir)`` and returns a DataFrame. What a job has to write goes to a scratch folder
-that lasts as long as the Spark application; the jobs and the command line take lasting locations.
+Each function takes ``(spark, data_dir)`` and returns a DataFrame. The tables, models and reports that a job writes on
+the way go to new folders under ``spark.custory.outputDir``. Without that setting they last only as long as the Spark
+application.
 
 Where a result can be stated in SQL, ``sql/`` has that statement for DuckDB, written independently of the Spark plan.
 """
@@ -10,14 +11,25 @@ import importlib
 import inspect
 import pkgutil
 import re
+import uuid
 from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custory.plans.staging import scratch_path
+
+OUTPUT_DIR = "spark.custory.outputDir"
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """A new location for something that a query writes."""
+    folder = spark.conf.get(OUTPUT_DIR, None)
+    return f"{folder}/{name}-{uuid.uuid4().hex[:8]}" if folder else scratch_path(spark, name)
+
+
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries by name: the public functions of this package's modules."""
     modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))

@@ -8,7 +8,7 @@ from custory.jobs import analysis
 from custory.jobs import profiles as profile_jobs
 from custory.operators import holders, identity, timeline
 from custory.operators.documents import read_profiles
-from custory.plans.staging import scratch_path
+from custory.queries import output_path
 from custory.schemas import RECORD_ID
 from custory.sources.dataset import Dataset
 from custory.sources.replay import split_by_arrival
@@ -18,14 +18,14 @@ SCREENING_START = datetime(2025, 3, 1, tzinfo=UTC)
 
 def shared_phone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that more than one customer has ever held, from the raw profile documents."""
-    records, output = Dataset(spark, data_dir).profile_log(), scratch_path(spark, "alerts")
+    records, output = Dataset(spark, data_dir).profile_log(), output_path(spark, "alerts")
     pages = profile_jobs.alert_shared_phones(records, f"{output}/alerts", f"{output}/quarantine")
     return holders.whole_holder_lists(pages)
 
 
 def requests_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole system in one batch run: raw requests to a log, the log to profiles, the profiles to alerts."""
-    pages = profile_jobs.requests_to_alerts(Dataset(spark, data_dir).requests(), scratch_path(spark, "system"))
+    pages = profile_jobs.requests_to_alerts(Dataset(spark, data_dir).requests(), output_path(spark, "system"))
     return holders.whole_holder_lists(pages)
 
 
@@ -39,7 +39,7 @@ def explode_profile_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index from each number to its holders, built from the earlier updates and extended with the later."""
-    output = scratch_path(spark, "holders")
+    output = output_path(spark, "holders")
     for number, load in enumerate(split_by_arrival(Dataset(spark, data_dir).updates(), "seq", parts=2)):
         index = profile_jobs.index_phone_holders(load, f"{output}/index", f"{output}/state", f"load-{number}")
     return index.read()
@@ -52,7 +52,7 @@ def alert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_email_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The email addresses that more than one customer has ever given."""
-    pages = profile_jobs.alert_shared_emails(Dataset(spark, data_dir).updates(), scratch_path(spark, "alerts"))
+    pages = profile_jobs.alert_shared_emails(Dataset(spark, data_dir).updates(), output_path(spark, "alerts"))
     return holders.whole_holder_lists(pages)
 
 
@@ -69,7 +69,7 @@ def phone_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_phone_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers given from March 2025 on, screened against a Bloom filter of all earlier ones."""
     updates = Dataset(spark, data_dir).updates()
-    return analysis.screen_new_phones(updates, SCREENING_START, scratch_path(spark, "filter"))
+    return analysis.screen_new_phones(updates, SCREENING_START, output_path(spark, "filter"))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master record for each group of accounts with the same name and a shared contact."""
-    return analysis.merge_duplicate_accounts(Dataset(spark, data_dir).updates(), scratch_path(spark, "masters"))
+    return analysis.merge_duplicate_accounts(Dataset(spark, data_dir).updates(), output_path(spark, "masters"))
 
 
 def abuse_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from custory.jobs import logs
 from custory.jobs.profiles import counted_alerts
 from custory.operators import log_stats, quality, timeline
 from custory.operators.decode import decode_profiles, decode_updates
-from custory.plans.staging import scratch_path, stage
+from custory.plans.staging import stage
+from custory.queries import output_path
 from custory.sources.dataset import Dataset
 
 COUNTING_SINCE = datetime(2025, 3, 1, tzinfo=UTC)
@@ -23,18 +24,18 @@ def decode_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed updates exported as tagged JSON records."""
-    return logs.export_updates(Dataset(spark, data_dir).updates(), scratch_path(spark, "records"))
+    return logs.export_updates(Dataset(spark, data_dir).updates(), output_path(spark, "records"))
 
 
 def encode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile changelog rewritten in the canonical wire form."""
-    records, output = Dataset(spark, data_dir).profile_log(), scratch_path(spark, "changelog")
+    records, output = Dataset(spark, data_dir).profile_log(), output_path(spark, "changelog")
     return logs.rewrite_profiles(records, f"{output}/records", f"{output}/quarantine").drop("record_ts")
 
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why records of the two raw logs fail to decode, without personal data."""
-    dataset, output = Dataset(spark, data_dir), scratch_path(spark, "split")
+    dataset, output = Dataset(spark, data_dir), output_path(spark, "split")
     decoded = {
         "update_log": decode_updates(dataset.update_log()),
         "profile_log": decode_profiles(dataset.profile_log()),
@@ -51,7 +52,7 @@ def drop_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and null keys that pass each stage on the way from raw records to alerts."""
-    return counted_alerts(Dataset(spark, data_dir).update_log(), scratch_path(spark, "alerts"))
+    return counted_alerts(Dataset(spark, data_dir).update_log(), output_path(spark, "alerts"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic with its partition count and its non-default settings."""
     dataset = Dataset(spark, data_dir)
-    return logs.write_topic_report(dataset.topic_partitions(), dataset.topic_settings(), scratch_path(spark, "topics"))
+    return logs.write_topic_report(dataset.topic_partitions(), dataset.topic_settings(), output_path(spark, "topics"))
 
 
 def messages_since(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +99,16 @@ def update_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile changelog shrunk to the last record of each key, honouring deletions."""
-    return logs.compact_log(Dataset(spark, data_dir).profile_log(), scratch_path(spark, "compacted"))
+    return logs.compact_log(Dataset(spark, data_dir).profile_log(), output_path(spark, "compacted"))
 
 
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each topic's retention setting expires from the update log on 1 April 2025."""
     dataset = Dataset(spark, data_dir)
-    output = scratch_path(spark, "kept")
+    output = output_path(spark, "kept")
     return logs.apply_retention(dataset.update_log(), dataset.topic_settings(), RETENTION_TIME, output)
 
 
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each deletion request removes from the update log."""
-    return logs.erase_customers(Dataset(spark, data_dir).update_log(), scratch_path(spark, "erased"))
+    return logs.erase_customers(Dataset(spark, data_dir).update_log(), output_path(spark, "erased"))

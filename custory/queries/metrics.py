@@ -10,7 +10,8 @@ from custory.functions.labels import label_text, with_label_set
 from custory.jobs.analysis import label_thread_counters
 from custory.metrics import applications, brokers, health, operators, series
 from custory.metrics.series import matcher
-from custory.plans.staging import scratch_path, spread
+from custory.plans.staging import spread
+from custory.queries import output_path
 from custory.sources.dataset import Dataset
 
 ROLLUP_STEP = 15 * SECOND
@@ -44,7 +45,7 @@ def metric_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thread counters with the application id of their instance attached."""
-    return label_thread_counters(Dataset(spark, data_dir).metric_samples(), scratch_path(spark, "ambiguous"))
+    return label_thread_counters(Dataset(spark, data_dir).metric_samples(), output_path(spark, "ambiguous"))
 
 
 def metric_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from custory.functions.instants import DAY, period_no
 from custory.jobs import ingest
 from custory.jobs.profiles import build_profiles
 from custory.operators import documents, history, profiles, timeline
-from custory.plans.staging import scratch_path
+from custory.queries import output_path
 from custory.sources.dataset import Dataset
 from custory.sources.replay import split_by_arrival
 from custory.stores.histories import HistoryStore
@@ -18,13 +18,13 @@ MONTH_STARTS = [datetime(2025, month, 1, tzinfo=UTC) for month in (2, 3, 4)]
 
 def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw requests to a new update log, with a receipt for each."""
-    output = scratch_path(spark, "ingest")
+    output = output_path(spark, "ingest")
     return ingest.ingest_requests(Dataset(spark, data_dir).requests(), f"{output}/log", f"{output}/refused")
 
 
 def profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored profile per customer, with its current name and three histories, from the raw update log."""
-    output = scratch_path(spark, "profiles")
+    output = output_path(spark, "profiles")
     pages = build_profiles(Dataset(spark, data_dir).update_log(), f"{output}/profiles", f"{output}/quarantine")
     return profiles.whole_profiles(pages)
 
@@ -36,7 +36,7 @@ def attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored attribute history after merging the updates into it in three loads of whole days."""
-    store = HistoryStore(spark, scratch_path(spark, "history"))
+    store = HistoryStore(spark, output_path(spark, "history"))
     for load in split_by_arrival(Dataset(spark, data_dir).updates(), period_no("record_ts", DAY), parts=3):
         store.merge(load)
     return store.read()

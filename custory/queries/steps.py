@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from custory.jobs import ingest, publish
 from custory.operators import documents, holders, profiles, quality
 from custory.operators.encode import update_payload
-from custory.plans.staging import scratch_path, stage
-from custory.schemas import ARRIVAL_ORDER, RECORD_ID
+from custory.plans.staging import stage
+from custory.queries import output_path
+from custory.schemas import RECORD_ID
 from custory.sources.dataset import Dataset
 from custory.sources.topics import StoredLog
 
@@ -23,8 +24,9 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position that each typed update gets when it is sent to a new log."""
     updates = Dataset(spark, data_dir).updates()
     records = updates.select("seq", "topic", "record_key", "record_ts", update_payload().alias("payload"))
-    sent = StoredLog(spark, scratch_path(spark, "log")).send(stage(records.distinct()), ARRIVAL_ORDER)
-    return sent.select(*RECORD_ID, "record_ts", "record_key")
+    requests = stage(records.distinct()).withColumnRenamed("seq", "request_id")
+    sent = StoredLog(spark, output_path(spark, "log")).send(requests, ["request_id"])
+    return sent.select(F.col("request_id").alias("seq"), "record_key", *RECORD_ID, "record_ts")
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +59,14 @@ def duplicate_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the profile topic holds once all profiles have been published to it."""
-    log = StoredLog(spark, scratch_path(spark, "log"))
+    log = StoredLog(spark, output_path(spark, "log"))
     publish.write_profiles(customer360(spark, data_dir), log, F.current_timestamp())
     return log.read().select("topic", "record_key", "payload")
 
 
 def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the alert topic holds once all shared numbers have been published to it."""
-    log = StoredLog(spark, scratch_path(spark, "log"))
+    log = StoredLog(spark, output_path(spark, "log"))
     publish.write_alerts(duplicate_phones(spark, data_dir), log, F.current_timestamp())
     return log.read().select("topic", "record_key", "payload")
 

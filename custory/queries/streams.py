@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from custory.operators.log_upkeep import compact
-from custory.plans.staging import scratch_path
+from custory.queries import output_path
 from custory.schemas import UPDATE_TOPICS
 from custory.sources.dataset import Dataset
 from custory.sources.replay import Replay
@@ -20,7 +20,7 @@ from custory.streaming.services import SERVICES, service_writers
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:
-    return scratch_path(spark, "output"), scratch_path(spark, "state")
+    return output_path(spark, "output"), output_path(spark, "state")
 
 
 def _backfilled(job_type: type[StreamJob], table: DataFrame, arrival: str, **options: object) -> DataFrame:
@@ -67,7 +67,7 @@ def live_broker_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     logs are the backlog that the topics already hold.
     """
     dataset = Dataset(spark, data_dir)
-    updates, profiles, alerts = (StoredLog(spark, scratch_path(spark, service)) for service in SERVICES)
+    updates, profiles, alerts = (StoredLog(spark, output_path(spark, service)) for service in SERVICES)
     updates.restore(dataset.update_log())
     profiles.restore(dataset.profile_log())
     replay = Replay(dataset.requests(), "request_id", parts=2)

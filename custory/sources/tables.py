@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -216,9 +216,8 @@ class KeyedTable(Table):
         return self.upsert(rows.select("row.*", "gone"), batch, delete_when=F.col("gone"))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        rest = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        newest = F.max_by(rest, position(self.newest_by))
-        return versions.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
+        is_newest = F.lead("_commit").over(Window.partitionBy(*self.keys).orderBy(*self.newest_by)).isNull()
+        return versions.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest")
 
     def _folded(self, commits: Sequence[Commit]) -> DataFrame:
         latest = self._latest(self._load(commits))

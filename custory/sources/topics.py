@@ -21,19 +21,22 @@ class Transport(Protocol):
 
 
 class StoredLog:
-    """A log in a table: equal keys share a partition number, and each partition's offsets count from 0."""
+    """A log in a table: equal keys share a partition number, and each partition's offsets count from 0.
+
+    A record may carry the `request_id` under which it was handed in, which makes the log its own list of receipts.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 4):
         if partitions < 1:
             raise ValueError(f"A log needs at least one partition, not {partitions}")
-        self.table = Table(spark, path, f"{RECORD}, request_id bigint")
+        self.table = Table(spark, path, f"{RECORD}, request_id bigint, partitions int")
         self.partitions = partitions
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("request_id")
+        return self.table.read().drop("request_id", "partitions")
 
     def subscribe(self, topics: Iterable[str]) -> DataFrame:
-        return self.table.follow().where(F.col("topic").isin(list(topics))).drop("request_id")
+        return self.table.follow().where(F.col("topic").isin(list(topics))).drop("request_id", "partitions")
 
     def restore(self, records: DataFrame) -> None:
         """Start an empty log from a copy of another, keeping its partitions and offsets."""
@@ -43,12 +46,16 @@ class StoredLog:
 
     def send(self, records: DataFrame, order: Sequence[str], batch: str | None = None) -> DataFrame:
         """Append staged `records` in one commit and return them with their `partition_id` and `log_offset`."""
+        written = self.table.read().select("partitions").dropna().first() if self.table.exists() else None
+        if written and written.partitions != self.partitions:
+            raise ValueError(f"The log has {written.partitions} partitions; with another count its keys would move")
         routing = F.when(F.col("record_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("record_key"))
         placed = records.withColumn("partition_id", F.pmod(routing, F.lit(self.partitions)))
         numbered = OrderedGroups.of(placed, PARTITION, order).annotate(record_no=row_number())
         last_offsets = self.table.read().groupBy(*PARTITION).agg(F.max("log_offset").alias("last_offset"))
         offset = F.coalesce("last_offset", F.lit(-1)) + F.col("record_no")
-        return self.table.append(numbered.lookup(last_offsets).withColumn("log_offset", offset), batch)
+        placement = {"log_offset": offset, "partitions": F.lit(self.partitions)}
+        return self.table.append(numbered.lookup(last_offsets).withColumns(placement), batch)
 
 
 @dataclass(frozen=True)

@@ -131,7 +131,7 @@ class HeavyHitterStream(StreamJob):
         items = batch.rows.unpivot([], list(self.items), "dimension", "item").dropna()
         counts = items.groupingSets([["dimension", "item"], ["dimension"]], "dimension", "item").count()
         merged = self.summary.read().union(counts)
-        self.summary.publish(frequent_items(merged, list(self.items), self.counters), batch.name)
+        self.summary.publish(frequent_items(merged, self.counters), batch.name)
 
     def result(self, least_share: float = 0.003) -> DataFrame:
         """The items estimated at `least_share` of their dimension's `total` or more."""

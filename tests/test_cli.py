@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from custory import schemas
 from custory.cli import main
 from custory.operators.log_upkeep import compact
+from custory.queries import OUTPUT_DIR
 from custory.sources.tables import Table
 from custory.sources.topics import Kafka, StoredLog, from_kafka, to_kafka
 from custory.streaming.activity import SessionStream
 from custory.streaming.alerts import ChangelogAlertStream
-from tests.support import assert_as_specified, at, frame, phone_payload, record, rows_of
+from tests.support import assert_as_specified, at, frame, phone_payload, record, rows_of, settings
 
 
 @pytest.fixture
@@ -21,10 +22,12 @@ def run(spark, awkward_dir, tmp_path):
     return lambda line, *more: main([*(word.format(data=awkward_dir, out=tmp_path) for word in line.split()), *more])
 
 
-def test_a_query_is_stored_and_previewed(spark, run, awkward_dir, tmp_path, capsys):
-    assert run("query partition_skew_report --data {data} --output {out}") == 0
-    assert "topic_share" in capsys.readouterr().out
-    assert_as_specified(Table(spark, tmp_path).read(), "partition_skew_report", awkward_dir)
+def test_a_query_is_previewed_and_stored_with_what_its_job_wrote(spark, run, awkward_dir, tmp_path, capsys):
+    with settings(spark, {OUTPUT_DIR: ""}):
+        assert run("query topic_report --data {data} --output {out}") == 0
+    assert "partition_count" in capsys.readouterr().out
+    assert_as_specified(Table(spark, tmp_path / "result").read(), "topic_report", awkward_dir)
+    assert list(tmp_path.glob("topics-*/csv/*/*.csv"))
 
 
 def test_one_job_reads_the_table_of_another(spark, run, tmp_path):

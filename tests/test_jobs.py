@@ -49,15 +49,21 @@ def test_a_later_ingest_continues_the_offsets_and_repeats_no_request(spark, awkw
     content = ["request_id", "kind", "customer_id", "person", "email", "phone", "payload_ts"]
     assert_same(decode_updates(Table(spark, places[0]).read()).select(content), valid(sent).select(content))
     assert Table(spark, places[1]).read().columns == ["request_id", "received_at", "status"]
+    with pytest.raises(ValueError, match="has 4 partitions"):
+        ingest_requests(requests, *places, partitions=5)
+
+
+def test_published_records_are_numbered_in_order_of_arrival(spark, awkward):
+    sent = steps.publish_records(spark, awkward.folder)
+    assert_same(
+        sent.select("seq", "topic", "record_key"), awkward.updates().select("seq", "topic", "record_key").distinct()
+    )
+    assert_well_formed_log(rows_of(sent, "seq", "topic", "record_key", "partition_id", "log_offset"))
 
 
 def test_published_keys_spread_evenly_over_the_partitions(spark, data_root):
     sent = steps.publish_records(spark, str(data_root / "sf0.01"))
-    rows = rows_of(
-        sent.withColumn("arrival", F.col("log_offset")), "arrival", "topic", "record_key", "partition_id", "log_offset"
-    )
-    assert_well_formed_log([(index, *row[1:]) for index, row in enumerate(rows)])
-    keys = Counter(partition for _, partition in {row[2:4] for row in rows})
+    keys = Counter(partition for _, partition in set(rows_of(sent, "record_key", "partition_id")))
     assert set(keys) == {0, 1, 2, 3} and max(keys.values()) < 1.2 * min(keys.values())
 
 

@@ -1,8 +1,8 @@
-"""Sketches against exact answers, and models against data that they have not seen."""
+"""Models against data that they have not seen, and on inputs with almost nothing to learn from."""
 
 import math
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 
 from custory import schemas
 from custory.functions.instants import instant
-from custory.jobs.analysis import estimate_active_customers
 from custory.models import forecast, matching, propensity, segments, verdicts
-from custory.operators.sketches import active_keys_between
-from custory.queries import contacts, estimates, metrics, streams
+from custory.queries import estimates
 from custory.sources.dataset import Dataset
 from custory.sources.tables import Table
 from tests.support import assert_same, at, frame, rows_of, sql_connection, update
 
-DIGITS = "regexp_replace(phone.phone_number, '[^0-9]', '', 'g')"
-
 
 @pytest.fixture(scope="module")
 def dataset(spark, data_root):
@@ -32,64 +28,6 @@ def exact(dataset):
         yield lambda statement: connection.sql(statement).fetchall()
 
 
-def test_active_customer_estimates_are_within_five_percent(spark, dataset, exact, tmp_path):
-    keys = dict(
-        exact("SELECT record_ts::DATE, list(record_key) FROM customer_updates WHERE record_key NOTNULL GROUP BY 1")
-    )
-
-    def truth(day: date, span: int):
-        return pytest.approx(len({key for age in range(span) for key in keys.get(day - timedelta(age), [])}), rel=0.05)
-
-    rows = rows_of(estimate_active_customers(dataset.updates(), str(tmp_path)))
-    assert rows == [(day, truth(day, 1), truth(day, 7), truth(day, 30)) for day in sorted(keys)]
-    stored = Table(spark, tmp_path).read()
-    assert rows_of(
-        active_keys_between(stored, date(2025, 2, 1), date(2025, 2, 11))
-    ) == [(truth(date(2025, 2, 11), 11),)]
-
-
-def test_the_screen_passes_all_known_numbers_and_few_others(spark, dataset, exact):
-    truth = exact(
-        f"""SELECT {DIGITS} AS digits, count(DISTINCT seq) FILTER (record_ts >= '2025-03-01') AS later,
-                   min(record_ts) < '2025-03-01'
-            FROM customer_updates WHERE kind = 'phone' AND digits NOTNULL GROUP BY 1 HAVING later > 0 ORDER BY 1"""
-    )
-    rows = rows_of(contacts.known_phone_screen(spark, dataset.folder))
-    assert [row[:2] for row in rows] == [row[:2] for row in truth]
-    answers = [(known, maybe) for (*_, known), (*_, maybe) in zip(truth, rows, strict=True)]
-    assert (True, False) not in answers
-    assert answers.count((False, True)) <= 0.02 * answers.count((False, False))
-
-
-def test_latency_quantiles_are_within_their_rank_error(spark, dataset, exact):
-    groups = exact(
-        """SELECT metric_name, cluster_id, list(value) FROM (
-               SELECT metric_name, coalesce(labels['cluster_id'], '') AS cluster_id, max(sample_value) AS value
-               FROM metric_samples WHERE contains(metric_name, 'latency')
-               GROUP BY 1, 2, ts, list_sort([e FOR e IN map_entries(labels) IF e.value <> '']))
-           WHERE isfinite(value) AND value >= 0 GROUP BY 1, 2 ORDER BY 1, 2"""
-    )
-    for row, (*group, values) in zip(
-        rows_of(metrics.latency_quantiles_approx(spark, dataset.folder)), groups, strict=True
-    ):
-        assert row[:3] == (*group, len(values))
-        for share, estimate in zip((0.5, 0.95, 0.99), row[3:], strict=True):
-            assert estimate in values
-            assert sum(value < estimate for value in values) <= (share + 0.005) * len(values) + 1
-            assert sum(value <= estimate for value in values) >= (share - 0.005) * len(values) - 1
-
-
-def test_heavy_hitters_are_all_found(spark, dataset, exact):
-    reported = {row[:2]: row[2:] for row in rows_of(streams.heavy_hitters_stream(spark, dataset.folder))}
-    for dimension, item in {"key": "record_key", "phone": f"CASE kind WHEN 'phone' THEN {DIGITS} END"}.items():
-        counts = dict(exact(f"SELECT {item} AS item, count(*) FROM customer_updates WHERE item NOTNULL GROUP BY 1"))
-        total = sum(counts.values())
-        for value, count in counts.items():
-            if count >= 0.004 * total or (dimension, value) in reported:
-                assert count >= 0.002 * total
-                assert reported[dimension, value] == (pytest.approx(count, abs=0.001 * total), total)
-
-
 def test_verdicts_are_learned_from_earlier_reviews_only(spark, dataset, tmp_path):
     reviews, cutoff = dataset.reviews(), estimates.VERDICT_CUTOFF
     predictions = verdicts.learn_verdicts(reviews, dataset.updates(), cutoff, f"{tmp_path}/first")

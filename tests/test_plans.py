@@ -24,9 +24,9 @@ def nodes(plan: str, kind: str) -> int:
     ("name", "shuffles"),
     [
         ("decode_update_log", 1),
-        ("attribute_history", 2),
-        ("customer360", 2),
-        ("contact_history_repair", 2),
+        ("attribute_history", 1),
+        ("customer360", 1),
+        ("contact_history_repair", 1),
         ("metric_rate", 2),
     ],
 )

@@ -1,5 +1,6 @@
 """Streams reach the batch answer however their input is cut, shuffled and repeated, and wherever they crash."""
 
+import json
 from collections.abc import Iterator
 
 import pytest
@@ -12,6 +13,7 @@ from custory.operators.decode import decode_updates
 from custory.operators.events import read_updates
 from custory.operators.profiles import profile_pages, whole_profiles
 from custory.operators.quality import DropPolicy, reject_records
+from custory.queries.streams import live_broker_jobs
 from custory.sources.tables import Table
 from custory.streaming.activity import HeavyHitterStream, PairedChangeStream, ResendFilter, SessionStream
 from custory.streaming.alerts import ChangelogAlertStream, CurrentSharingStream, DocumentAlertStream
@@ -19,6 +21,7 @@ from custory.streaming.feeds import ProfileFeed, UpdateFeed
 from custory.streaming.monitoring import DropAlarmStream, RollupStream, TrafficStream
 from custory.streaming.profiles import DropRateExceeded, GuardedProfileStream, ProfileStream
 from tests.support import (
+    TINY_LIMITS,
     assert_as_specified,
     assert_same,
     at,
@@ -113,7 +116,8 @@ def test_disorder_and_crashes_change_no_result(spark, awkward, tmp_path, crash_a
         result = result.select("seq", "record_key", "kind", "record_ts")
     assert_as_specified(result, name, awkward.folder)
     if job_type is ProfileStream:
-        assert_as_specified(whole_profiles(make_job().profiles.pages()), "profile_build", awkward.folder)
+        with settings(spark, TINY_LIMITS):
+            assert_as_specified(whole_profiles(make_job().profiles.pages()), "profile_build", awkward.folder)
         assert_same(make_job().quarantine.read(), reject_records(decode_updates(rows)))
 
 
@@ -147,6 +151,23 @@ def test_a_shared_number_is_alerted_again_whenever_it_is_touched(spark, tmp_path
     ]
 
 
+def test_the_live_services_combine_new_requests_with_both_backlogs(spark, tmp_path):
+    request = {
+        "request_id": 1,
+        "received_at": at(9),
+        "route": "/phone",
+        "request_body": json.dumps(phone_payload("R", "7")),
+    }
+    tables = {
+        "update_requests": ([request, request, request | {"request_id": 2, "request_body": None}], schemas.REQUEST),
+        "update_log": ([record(3, "U", phone_payload("U", "(7)")), record(4, None, "{")], schemas.RECORD),
+        "profile_log": ([record(0, None, document("P", ("7", None), ("8", 1)), topic="customers360")], schemas.RECORD),
+    }
+    for name, (rows, schema) in tables.items():
+        frame(spark, rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows_of(live_broker_jobs(spark, str(tmp_path)), "record_key", "payload") == [("7", '["U","R","P"]')]
+
+
 def test_the_guard_stops_within_a_batch_and_a_tolerant_restart_goes_on(spark, tmp_path):
     inbox, faulty = Inbox(spark, tmp_path, schemas.RECORD), {1, 2, 3, 5, 7}
     rows = [record(n, "A", "{" if n in faulty else phone_payload("A", f"555-{n}")) for n in range(10)]
