@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custory import schemas
 from custory.jobs import ingest, logs, profiles
+from custory.metrics import applications, brokers, system
+from custory.metrics.operators import filtered_dashboard
 from custory.operators import log_stats
 from custory.operators.decode import FAULTS
 from custory.operators.events import merge_updates, subscribe
@@ -39,6 +41,27 @@ STREAMS = {
     "drop-alarms": (monitoring.DropAlarmStream, schemas.SAMPLE),
 }
 
+DASHBOARDS = {
+    "topology": applications.subtopology_nodes,
+    "assignments": applications.thread_assigned_tasks,
+    "threads": applications.thread_dashboard,
+    "thread-rates": applications.thread_rate_comparison,
+    "tasks": applications.task_dashboard,
+    "task-latency": applications.task_latency_ranking,
+    "nodes": applications.node_throughput_dashboard,
+    "node-latency": applications.node_latency_dashboard,
+    "caches": applications.record_cache_dashboard,
+    "stores": applications.store_traffic_dashboard,
+    "store-ranking": applications.store_metric_ranking,
+    "listeners": brokers.listener_connections,
+    "clients": brokers.client_version_shares,
+    "requests": brokers.request_time_breakdown,
+    "broker-requests": brokers.broker_request_times,
+    "broker-load": brokers.broker_request_load,
+    "jvm": system.jvm_dashboard,
+    "uptime": system.jvm_uptime_table,
+}
+
 Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 Option = tuple[str, dict]
 
@@ -249,7 +272,24 @@ def run_topics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def run_messages_since(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the messages that each topic has received since a time."""
     records = subscribe(_read(spark, args, schemas.RECORD), [args.topic] if args.topic else None)
-    return log_stats.messages_since(records, log_stats.parse_since(spark, args.since)).orderBy("topic")
+    return log_stats.messages_since(records, log_stats.parse_time(spark, args.since)).orderBy("topic")
+
+
+@command(
+    "dashboard",
+    option("name", "the dashboard to compute", choices=list(DASHBOARDS)),
+    SOURCE,
+    option("--match", "label=pattern conditions on the series", nargs="+", default=[]),
+    option("--since", f"the first tick, {TIME_HELP}", default=None),
+    option("--until", f"the last tick, {TIME_HELP}", default=None),
+    option("--output", "a table to store the whole dashboard in", default=None),
+)
+def run_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compute a dashboard from metric samples."""
+    matches = {name: pattern for name, _, pattern in (condition.partition("=") for condition in args.match)}
+    since, until = (text and log_stats.parse_time(spark, text) for text in (args.since, args.until))
+    panel = filtered_dashboard(DASHBOARDS[args.name], _read(spark, args, schemas.SAMPLE), matches, since, until)
+    return Table(spark, args.output).publish(panel) if args.output else panel
 
 
 @command("compact", SOURCE, OUTPUT)
@@ -261,7 +301,7 @@ def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("expire", SOURCE, OUTPUT, option("--settings", "the table of topic settings"), option("--now", TIME_HELP))
 def run_expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a copy of a log without the records that are past their topic's retention."""
-    settings, now = read_input(spark, args.settings, schemas.TOPIC_SETTING), log_stats.parse_since(spark, args.now)
+    settings, now = read_input(spark, args.settings, schemas.TOPIC_SETTING), log_stats.parse_time(spark, args.now)
     return logs.apply_retention(_read(spark, args, schemas.RECORD), settings, now, args.output)
 
 

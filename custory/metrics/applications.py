@@ -1,5 +1,7 @@
 """Dashboards of the stream applications: their topology, threads, tasks, processors, caches and stores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +65,15 @@ def thread_counters_by_application(samples: DataFrame, partners: DataFrame) -> D
     return enriched.select("metric_name", "label_text", "tick", "application_id", F.col("reading").alias("product"))
 
 
-def thread_dashboard(samples: DataFrame) -> DataFrame:
-    """Totals, rates, time share, latency and batch size of committing, polling and processing, per thread."""
+def thread_dashboard(samples: DataFrame, by: Sequence[str] = ("job", "thread_id")) -> DataFrame:
+    """Totals, rates, time share, latency and batch size of committing, polling and processing.
+
+    There is a row per thread, or per group of threads if `by` leaves labels out.
+    """
     figure, reading = F.col("figure"), F.col("reading")
     return metric_aggregate(
         readings(_thread_series(samples, "total", "rate", "ratio", "latency_avg", "records_avg"), STEP),
-        ["job", "thread_id", "measurement"],
+        [*by, "measurement"],
         total=F.sum(reading_if(figure == "total")),
         rate=F.sum(reading_if(figure == "rate")),
         ratio=F.avg(reading_if((figure == "ratio") & (reading >= 0))),
@@ -89,13 +94,16 @@ def thread_rate_comparison(samples: DataFrame) -> DataFrame:
     )
 
 
-def task_dashboard(samples: DataFrame) -> DataFrame:
-    """Latency, throughput, lateness and dropped records per task, whichever thread runs it."""
+def task_dashboard(samples: DataFrame, by: Sequence[str] = ("cluster_id", "task_id")) -> DataFrame:
+    """Latency, throughput, lateness and dropped records.
+
+    There is a row per task, whichever thread runs it, or per group of tasks if `by` leaves labels out.
+    """
     figures = ("process_latency_avg", "process_rate", "process_total", "record_lateness_avg", "dropped_records_total")
     latency, rate, total, lateness, dropped = (reading_of(TASK + figure) for figure in figures)
     return metric_aggregate(
         _task_readings(samples, matcher([TASK + figure for figure in figures]), "task_id"),
-        ["cluster_id", "task_id"],
+        by,
         latency_ms=F.avg(F.when(latency > 0, latency)) / NANOS_PER_MILLI,
         process_rate=F.avg(rate),
         process_total=F.sum(total),

@@ -27,6 +27,8 @@ REQUEST_FIGURES = {
     "request_bytes": "RequestBytes",
 }
 
+_REQUEST_KEY = ["cluster_id", "request", "percentile_label"]
+
 
 def listener_connections(samples: DataFrame) -> DataFrame:
     """Open connections and new connections per second for each listener."""
@@ -48,28 +50,21 @@ def client_version_shares(samples: DataFrame) -> DataFrame:
     return with_overall.withColumn("share", F.try_divide("connections", "overall")).drop("overall")
 
 
+def broker_request_times(samples: DataFrame) -> DataFrame:
+    """Where each type of request spends its time on each broker, per percentile."""
+    return _mean_figures(_request_series(samples), [*_REQUEST_KEY, "instance"])
+
+
 def request_time_breakdown(samples: DataFrame) -> DataFrame:
     """Where each type of request spends its time, per percentile and averaged over brokers, with the slowest one."""
-    is_shown = matcher([f"{REQUEST}{percentile}thpercentile" for percentile in PERCENTILES])
-    selected = metric_select(
-        samples,
-        is_shown & label("name").isin(*REQUEST_FIGURES.values()),
-        "cluster_id",
-        "request",
-        "name",
-        "instance",
-        percentile_label=F.regexp_extract("metric_name", "[0-9]+", 0),
-    )
-    request = ["cluster_id", "request", "percentile_label"]
-    timings = readings(selected, STEP)
-    means = {figure: F.avg(reading_if(F.col("name") == name)) for figure, name in REQUEST_FIGURES.items()}
+    selected = _request_series(samples)
     # Picking a text needs a sort-based aggregate, so it is kept apart from the means and given only its own rows.
     slowest = metric_aggregate(
         readings(selected.where(F.col("name") == REQUEST_FIGURES["total_ms"]), STEP),
-        request,
+        _REQUEST_KEY,
         slowest_instance=F.min(F.struct(-F.col("reading"), "instance"))["instance"],
     )
-    return metric_aggregate(timings, request, **means).join(slowest, ["tick", *request], "left")
+    return _mean_figures(selected, _REQUEST_KEY).join(slowest, ["tick", *_REQUEST_KEY], "left")
 
 
 def broker_request_load(samples: DataFrame) -> DataFrame:
@@ -85,3 +80,15 @@ def broker_request_load(samples: DataFrame) -> DataFrame:
     )
     line = ["panel", "cluster_id", "instance", "subject"]
     return metric_aggregate(readings(selected, STEP), line, total=F.sum("reading"))
+
+
+def _request_series(samples: DataFrame) -> DataFrame:
+    is_percentile = matcher([f"{REQUEST}{percentile}thpercentile" for percentile in PERCENTILES])
+    is_shown = is_percentile & label("name").isin(*REQUEST_FIGURES.values())
+    percentile = F.regexp_extract("metric_name", "[0-9]+", 0)
+    return metric_select(samples, is_shown, "cluster_id", "request", "name", "instance", percentile_label=percentile)
+
+
+def _mean_figures(selected: DataFrame, by: list[str]) -> DataFrame:
+    means = {figure: F.avg(reading_if(F.col("name") == name)) for figure, name in REQUEST_FIGURES.items()}
+    return metric_aggregate(readings(selected, STEP), by, **means)

@@ -1,14 +1,16 @@
 """Combining, relabelling, joining, ranking and summarising metric series."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custory.functions.instants import instant, shifted
 from custory.functions.labels import label, label_text, whole_match
-from custory.metrics.series import distinct_samples, is_finite, metric_select, readings, series_columns
+from custory.metrics.series import LOOKBACK, distinct_samples, is_finite, metric_select, readings, series_columns
 from custory.plans.ordered import OrderedGroups, row_number
 from custory.plans.pages import join_pages, paginate
 from custory.plans.skew import HotKeys, lookup
@@ -39,6 +41,27 @@ def named_selections(samples: DataFrame, selectors: Mapping[str, tuple[Column, C
     return named.where(passes)
 
 
+def filtered_dashboard(
+    dashboard: Callable[[DataFrame], DataFrame],
+    samples: DataFrame,
+    matches: Mapping[str, str],
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """A dashboard of the series whose labels match, at the ticks in a range. Only the samples it needs are read."""
+    is_needed, is_shown = F.lit(True), F.lit(True)
+    for name, pattern in matches.items():
+        is_needed &= label(name).rlike(whole_match(pattern))
+    if since:
+        is_needed &= F.col("ts") > shifted(instant(since), -LOOKBACK)
+        is_shown &= F.col("tick") >= instant(since)
+    if until:
+        is_needed &= F.col("ts") <= instant(until)
+        is_shown &= F.col("tick") <= instant(until)
+    panel = dashboard(samples.where(is_needed))
+    return panel.where(is_shown) if "tick" in panel.columns else panel
+
+
 def metric_aggregate(readings: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:
     """Aggregate across series: one row per tick and `by` group for which any of the `figures` is not null."""
     grouped = readings.groupBy("tick", *by).agg(*(figure.alias(name) for name, figure in figures.items()))

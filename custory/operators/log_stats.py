@@ -11,7 +11,7 @@ from custory.operators.events import keyed
 from custory.plans.ordered import OrderedGroups, previous
 from custory.schemas import PARTITION, RECORD_ID
 
-SINCE_FORMAT = "yyyy-MM-dd HH:mm:ss z"
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss z"
 
 
 def payload_bytes() -> Column:
@@ -38,14 +38,14 @@ def settings_text(configs: Column | str) -> Column:
     return F.array_join(pairs, ",")
 
 
-def parse_since(spark: SparkSession, text: str) -> datetime:
+def parse_time(spark: SparkSession, text: str) -> datetime:
     """Read a time such as '2025-03-01 00:00:00 UTC'. The zone may be a name, an abbreviation or an offset."""
     try:
-        micros = spark.range(1).select(F.unix_micros(F.try_to_timestamp(F.lit(text), F.lit(SINCE_FORMAT)))).first()[0]
+        micros = spark.range(1).select(F.unix_micros(F.try_to_timestamp(F.lit(text), F.lit(TIME_FORMAT)))).first()[0]
     except PySparkException:
         micros = None
     if micros is None:
-        raise ValueError(f"{text!r} is not a time of the form '{SINCE_FORMAT}'")
+        raise ValueError(f"{text!r} is not a time of the form '{TIME_FORMAT}'")
     return from_micros(micros)
 
 

@@ -21,6 +21,11 @@ def thread_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.thread_dashboard(Dataset(spark, data_dir).metric_samples())
 
 
+def thread_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thread figures of each application as a whole."""
+    return applications.thread_dashboard(Dataset(spark, data_dir).metric_samples(), by=["job"])
+
+
 def thread_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thread's reported rate beside the rate of its counter."""
     return applications.thread_rate_comparison(Dataset(spark, data_dir).metric_samples())
@@ -31,6 +36,11 @@ def task_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.task_dashboard(Dataset(spark, data_dir).metric_samples())
 
 
+def task_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task figures of each cluster as a whole."""
+    return applications.task_dashboard(Dataset(spark, data_dir).metric_samples(), by=["cluster_id"])
+
+
 def task_latency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks ordered by their end-to-end latency at each moment."""
     return applications.task_latency_ranking(Dataset(spark, data_dir).metric_samples())
@@ -76,6 +86,11 @@ def request_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return brokers.request_time_breakdown(Dataset(spark, data_dir).metric_samples())
 
 
+def broker_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where requests spend their time on each single broker."""
+    return brokers.broker_request_times(Dataset(spark, data_dir).metric_samples())
+
+
 def broker_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rates and queue sizes of the brokers over time."""
     return brokers.broker_request_load(Dataset(spark, data_dir).metric_samples())

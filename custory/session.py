@@ -4,8 +4,13 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
+# These can only be chosen before the session starts.
+AT_STARTUP = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default INT96 timestamps carry no statistics, so time filters on stored state could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -13,8 +18,6 @@ RECOMMENDED = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording a Python call site for every column expression slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -48,8 +51,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Create a session with the recommended settings; anything not named here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name)
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=RECOMMENDED | (settings or {})).getOrCreate()
+    """Create a session, adding each recommended setting that neither `settings` nor ``spark-submit`` has chosen."""
+    builder = SparkSession.builder.appName(name).config(map=AT_STARTUP | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in RECOMMENDED.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    return spark

@@ -53,8 +53,8 @@ class Table:
         return self._load(self._live())
 
     def follow(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of all rows ever appended. Rows of a write that had to be retried may come twice."""
-        return _file_stream(self.spark, f"{self.path}/*_add*", self.schema, files_per_batch)
+        """A stream of all rows ever written. Rows of a write that had to be retried may come twice."""
+        return _file_stream(self.spark, f"{self.path}/*_{{add,full}}*", self.schema, files_per_batch)
 
     def publish(self, rows: DataFrame, batch: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole content of the table and return them as stored. `batch` works as in `append`."""
@@ -172,6 +172,8 @@ class KeyedTable(Table):
         super().__init__(spark, path, f"{schema}, _commit bigint, _deleted boolean")
         self.keys, self.newest_by = list(keys), newest_by
         self.columns = self.schema.names[:-2]
+        # Parquet keeps column metadata, which lets `read_table` open the table from its path alone.
+        self.schema["_commit"].metadata = {"keys": self.keys, "newest_by": list(newest_by)}
 
     def versions(self) -> DataFrame:
         """The stored versions of all rows, each with its `_commit` number and a `_deleted` flag."""
@@ -224,16 +226,27 @@ class KeyedTable(Table):
         return latest.where(~F.col("_deleted")) if commits[-1].first == 1 else latest
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    stored = Table(spark, path).read()
+    if "_commit" not in stored.columns:
+        return stored
+    layout = stored.drop("_commit", "_deleted").schema.toDDL()
+    return KeyedTable(spark, path, layout, **stored.schema["_commit"].metadata).read()
+
+
 def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows at `path`, which may be a `Table` or any Parquet file or folder."""
+    """The rows at `path`, which may be a job's table or any Parquet file or folder."""
     table = Table(spark, path, schema)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
+    return read_table(spark, path).to(table.schema) if table.exists() else spark.read.schema(schema).parquet(path)
 
 
 def follow_input(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_input` as a stream that also picks up what is added later."""
     table = Table(spark, path, schema)
     if table.exists():
+        if "_deleted" in Table(spark, path).read().columns:
+            raise ValueError(f"Rows of {path} can be withdrawn, so it cannot feed a stream; read it in batch")
         return table.follow(files_per_batch)
     # Spark streams folders and patterns but not single files, so the last name is made a pattern that matches itself.
     folder, slash, name = table.path.rpartition("/")

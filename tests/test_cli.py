@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from custory import schemas
 from custory.cli import main
+from custory.metrics.system import jvm_dashboard
 from custory.operators.log_upkeep import compact
 from custory.queries import OUTPUT_DIR
 from custory.sources.tables import Table
 from custory.sources.topics import Kafka, StoredLog, from_kafka, to_kafka
 from custory.streaming.activity import SessionStream
 from custory.streaming.alerts import ChangelogAlertStream
-from tests.support import assert_as_specified, at, frame, phone_payload, record, rows_of, settings
+from tests.support import assert_as_specified, assert_same, at, frame, phone_payload, record, rows_of, settings
 
 
 @pytest.fixture
@@ -48,6 +49,15 @@ def test_messages_since_takes_a_zone_and_refuses_nonsense(run, capsys):
     assert "is not a time" in capsys.readouterr().err
 
 
+def test_a_filtered_dashboard_is_that_part_of_the_whole_one(spark, run, awkward, tmp_path):
+    line = "dashboard jvm --source {data}/metric_samples.parquet --output {out} --match instance=a|b.*"
+    assert run(line, "--since", "2025-01-01 01:00:15 UTC", "--until", "2025-01-01 01:03:00 UTC") == 0
+    is_shown = F.col("instance").isin("a", "b:1:2") & F.col("tick").between(at(3615), at(3780))
+    expected = jvm_dashboard(awkward.metric_samples()).where(is_shown)
+    assert not expected.isEmpty()
+    assert_same(Table(spark, tmp_path).read(), expected)
+
+
 def test_the_two_streams_can_be_started_one_at_a_time(spark, run, awkward_dir, tmp_path):
     line = "updates-to-alerts --source {data}/update_log.parquet --output {out} --state {out}/state --only"
     for job in ("alerts", "profiles", "alerts"):

@@ -152,7 +152,7 @@ def test_messages_since_is_a_difference_of_offsets(spark):
         for n, times in enumerate(partitions)
         for offset, time in times.items()
     ]
-    log, since = frame(spark, rows, schemas.RECORD), log_stats.parse_since(spark, "2025-01-01 01:00:20 Europe/Paris")
+    log, since = frame(spark, rows, schemas.RECORD), log_stats.parse_time(spark, "2025-01-01 01:00:20 Europe/Paris")
     assert rows_of(log_stats.partition_offsets(log, since).drop("topic")) == [(0, 1, 4), (1, -1, 2), (2, 4, 8)]
     assert rows_of(log_stats.messages_since(log, since)) == [("phones", 7)]
 
@@ -162,7 +162,7 @@ def test_messages_since_is_a_difference_of_offsets(spark):
 )
 def test_a_since_that_does_not_parse_is_refused(spark, text):
     with pytest.raises(ValueError, match="is not a time"):
-        log_stats.parse_since(spark, text)
+        log_stats.parse_time(spark, text)
 
 
 def test_compacting_twice_keeps_every_record(awkward, tmp_path):

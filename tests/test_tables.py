@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from custory.plans.staging import scratch_scope, stage
-from custory.sources.tables import KeyedTable, Table
+from custory.sources.tables import KeyedTable, Table, follow_input, read_table
 from tests.support import frame, rows_of, settings
 
 SCHEMA = "key string, value bigint"
@@ -83,6 +83,15 @@ def test_replacing_writes_only_the_difference(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1), ("b", None), ("d", 4), ("z", 9)]
 
 
+def test_a_keyed_table_opens_from_its_path_but_feeds_no_stream(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], newest_by=["value"])
+    table.upsert(pairs(spark, a=5, b=1))
+    table.upsert(pairs(spark, a=2, b=3))
+    assert rows_of(read_table(spark, tmp_path)) == [("a", 5), ("b", 3)]
+    with pytest.raises(ValueError, match="can be withdrawn"):
+        follow_input(spark, tmp_path, SCHEMA)
+
+
 def test_staging_uses_the_shared_folder_and_a_scope_frees_only_its_own_files(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {"spark.checkpoint.dir": tmp_path}):
