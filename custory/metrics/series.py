@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from custory.functions.instants import MINUTE, SECOND, floor_div
 from custory.functions.labels import label, whole_match, with_label_set
+from custory.plans.staging import spread
 
 LOOKBACK = 5 * MINUTE
 RATE_RANGE = 60 * SECOND
@@ -24,6 +25,8 @@ SERIES_ID = ("series_high", "series_low")
 
 # A block spans this many look-back periods, so about one sample in so many is also needed by the next block.
 _BLOCK_SPANS = 10
+# Samples compress so well that this much of a file already keeps a core busy for seconds.
+_SPLIT_BYTES = 2 << 20
 
 
 def is_finite(value: Column | str = "sample_value") -> Column:
@@ -45,7 +48,7 @@ def matcher(
 
 def metric_select(samples: DataFrame, condition: Column | None, *labels: str, **derived: Column) -> DataFrame:
     """The matching rows, with their series' id, `metric_name`, the named `labels` and `derived` columns."""
-    matching = samples if condition is None else samples.where(condition)
+    matching = spread(samples, _SPLIT_BYTES) if condition is None else samples.where(condition)
     return with_label_set(matching).select(
         F.xxhash64("metric_name", "label_set").alias(SERIES_ID[0]),
         F.xxhash64("label_set", "metric_name").alias(SERIES_ID[1]),

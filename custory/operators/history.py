@@ -7,13 +7,13 @@ starts; `custory.operators.timeline` has the views that are ordered by time inst
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custory.functions.picks import position
 from custory.operators.events import keyed, route_by_kind, stamp_event_time
 from custory.plans.ordered import OrderedGroups, first_so_far, following, row_number
-from custory.plans.skew import lookup
+from custory.plans.skew import find_hot_keys
 from custory.plans.staging import stage
 from custory.schemas import ARRIVAL_ORDER, ATTRIBUTE_KINDS
 
@@ -81,11 +81,18 @@ def history_changes(stored: DataFrame | None, entries: DataFrame, order: Sequenc
 
 def _with_stored_tails(stored: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
     """The new entries, the stored ones from the first new position on, and the one stored entry before it."""
+
+    def reaches(bound: Column) -> Column:
+        return F.col("next_position").isNull() | (F.col("next_position") >= bound)
+
     here, first_new = position(order), F.col("first_new")
     first_news = new.groupBy(*CHAIN).agg(F.min(here).alias("first_new"))
+    # Entries closed before the whole load begins are dropped at the scan, so the bulk of a history is never shuffled.
+    recent = stored.where(reaches(new.agg(F.min(here)).scalar()))
     reached = (
-        lookup(stored, first_news, CHAIN)
-        .where(F.col("next_position").isNull() | (F.col("next_position") >= first_new))
+        find_hot_keys(stored, CHAIN)
+        .join(recent, first_news)
+        .where(reaches(first_new))
         .withColumnsRenamed({"entry_no": "old_no", "next_position": "old_next"})
     )
     # Superseded versions of earlier entries can pass that filter too. All entries before the first new one share

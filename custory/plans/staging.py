@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from custory.sources import files
 
 _LEAST_SHARE_BYTES = 32 << 10
-_SPLIT_BYTES = 128 << 20
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -68,16 +67,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
     """Share a small input evenly among the cores, ahead of costly per-row work.
 
-    A few row groups cannot be split any further by the scan. A large input has splits enough and is left alone.
+    A few row groups cannot be split any further by the scan. An input with `split_bytes` for every core
+    has splits enough and is left alone.
     """
     if rows.isStreaming:
         return rows
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     shares = min(cores, size // _LEAST_SHARE_BYTES)
-    return rows.repartition(shares) if shares > 1 and size < cores * _SPLIT_BYTES else rows
+    return rows.repartition(shares) if shares > 1 and size < cores * split_bytes else rows
 
 
 def select_once(rows: DataFrame, kept: list[str], **computed: Column) -> DataFrame:

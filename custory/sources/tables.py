@@ -180,7 +180,10 @@ class KeyedTable(Table):
         return super().read()
 
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key columns meet `where` and occur in `among`."""
+        """The current rows, or just those that meet `where` and whose key columns occur in `among`.
+
+        Both apply at the scan. Once `where` holds for a version of a row, it must hold for all later ones.
+        """
         commits = self._live()
         versions = self._load(commits)
         if where is not None:

@@ -103,8 +103,8 @@ class SessionStream(StreamJob):
 
     def process(self, batch: Batch) -> None:
         new = self.seen.append_new(batch.rows, ["seq"], batch.name, batch.near())
-        begun = self.sessions.read(where=F.col("started_at") <= batch.latest(self.gap), among=new.select("record_key"))
-        in_reach = begun.where(F.col("ended_at") >= batch.earliest(self.gap))
+        overlaps = (F.col("started_at") <= batch.latest(self.gap)) & (F.col("ended_at") >= batch.earliest(self.gap))
+        in_reach = self.sessions.read(where=overlaps, among=new.select("record_key"))
         merged = activity.merge_sessions(activity.session_pieces(new, self.gap).unionByName(in_reach), self.gap)
         self.sessions.replace(in_reach, merged, batch.name)
 
