@@ -118,7 +118,7 @@ def _update_topics(args: argparse.Namespace) -> dict[str, str]:
 
 @command(
     "query",
-    option("name", "one of: %(choices)s", choices=sorted(catalogue()), metavar="name"),
+    option("name", "one of the queries below", choices=sorted(catalogue()), metavar="name"),
     option("--data", "the folder that holds the input tables"),
     option("--output", "a folder for the whole result and for all that the job writes", default=None),
 )
@@ -317,10 +317,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="the number of result rows to preview")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
-        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subparser = commands.add_parser(
+            name, help=handler.__doc__, description=handler.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         subparser.set_defaults(handler=handler)
         for flag, settings in options:
             subparser.add_argument(flag, **settings)
+    summaries = (f"  {name:31}{query.__doc__.splitlines()[0]}" for name, query in sorted(catalogue().items()))
+    commands.choices["query"].epilog = "\n".join(["queries:", *summaries])
     return parser
 
 

@@ -9,8 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custory.functions.instants import parse_instant
-
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _ANY_NUMBER_MEMBER = r'"\s*+:\s*+[-\d]'
 
@@ -25,37 +23,34 @@ class JsonValue:
     def __getitem__(self, member: str) -> "JsonValue":
         return JsonValue(self.root, f"{self.path}['{member}']")
 
-    def _read(self, data_type: str) -> Column:
+    def read(self, data_type: str) -> Column:
+        """The value as `data_type`. Any part that does not convert becomes null, and anything converts to text."""
         return F.try_variant_get(self.root, self.path, data_type)
 
     def text(self) -> Column:
-        return self._read("string")
-
-    def instant(self) -> Column:
-        return parse_instant(self.text())
+        return self.read("string")
 
-    def items(self, item_type: str = "variant") -> Column:
-        """An array's items; any part that does not convert to `item_type` becomes null."""
-        return self._read(f"array<{item_type}>")
+    def items(self) -> Column:
+        return self.read("array<variant>")
 
     def members(self) -> Column:
-        return self._read("map<string,variant>")
+        return self.read("map<string,variant>")
 
     def is_null(self) -> Column:
         return self.text().isNull()
 
     def is_object(self) -> Column:
-        return self._read("struct<>").isNotNull()
+        return self.read("struct<>").isNotNull()
 
     def is_array(self) -> Column:
-        return self._read("array<struct<>>").isNotNull()
+        return self.read("array<struct<>>").isNotNull()
 
     def is_scalar(self) -> Column:
         return ~(self.is_object() | self.is_array())
 
     def json_type(self) -> Column:
         """One of object, array, null, string, boolean and number."""
-        scalar_type = F.schema_of_variant(self._read("variant"))
+        scalar_type = F.schema_of_variant(self.read("variant"))
         return (
             F.when(self.is_object(), "object")
             .when(self.is_array(), "array")

@@ -9,10 +9,13 @@ A fault is the first of these that applies:
 - ``bad_field``: a known member has the wrong shape, or is not an instant where one belongs.
 
 Unknown members, and elements of other kinds, are ignored whatever their shape.
+
+A payload is read in one go, with all its leaves as text. That hides two mistakes: a misshapen object or list turns
+into null, and a nested value into its JSON. Only values that look like either are inspected again.
 """
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,11 @@ from custory.schemas import ATTRIBUTES, COMBINED_KIND, NAME, PROFILE_TAG, ROUTES
 FAULTS = ("null_value", "malformed_json", "missing_type", "unknown_type", "bad_field")
 
 _TEXT_MEMBERS = sorted({"customerId", *(member for attribute in ATTRIBUTES for member in attribute.members.values())})
+_UPDATE_MEMBERS = ["timestamp string", *(f"{a.kind} {a.wire_type}" for a in ATTRIBUTES)]
+_PROFILE_MEMBERS = [
+    f"{NAME.kind} {NAME.wire_type}",
+    *(f"{a.history} array<struct<start:string,end:string,element:{a.wire_type}>>" for a in ATTRIBUTES),
+]
 
 
 def decode_updates(records: DataFrame) -> DataFrame:
@@ -33,12 +41,10 @@ def decode_updates(records: DataFrame) -> DataFrame:
 
     The kind follows the tag, never the topic. A faulty record has a `reason` and nulls in the other new columns.
     """
-    parsed, body = _parse(records, "payload")
-    kinds = {tag: kind for kind, tag in UPDATE_TAGS.items()}
-    tagged = parsed.withColumn("_tag", type_tag(body)).withColumn("_kind", translated(F.col("_tag"), kinds))
-    kind = F.col("_kind")
-    reason = _fault(body, is_known=kind.isNotNull(), is_sound=_is_sound_update(body, kind))
-    return _finish(tagged, _others(records, "payload"), reason, _update_columns(body, kind))
+    parsed, body = _parse(records, "payload", _UPDATE_MEMBERS)
+    kind = translated(F.col("_tag"), {tag: kind for kind, tag in UPDATE_TAGS.items()})
+    reason = _fault(body, is_known=F.col("_kind").isNotNull(), is_sound=_is_sound_update(body))
+    return _finish_updates(parsed, _others(records, "payload"), kind, reason)
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -46,17 +52,16 @@ def decode_requests(requests: DataFrame) -> DataFrame:
 
     The reasons are ``unknown_route``, ``null_value``, ``malformed_json``, ``not_object`` and ``bad_field``.
     """
-    parsed, body = _parse(requests, "request_body")
-    routed = parsed.withColumn("_kind", translated(F.col("route"), {route: kind for kind, route in ROUTES.items()}))
-    kind = F.col("_kind")
+    parsed, body = _parse(requests, "request_body", _UPDATE_MEMBERS)
+    kind = translated(F.col("route"), {route: kind for kind, route in ROUTES.items()})
     reason = (
-        F.when(kind.isNull(), "unknown_route")
+        F.when(F.col("_kind").isNull(), "unknown_route")
         .when(F.col("request_body").isNull(), "null_value")
         .when(body.root.isNull(), "malformed_json")
         .when(~body.is_object(), "not_object")
-        .when(~_is_sound_update(body, kind), "bad_field")
+        .when(~_is_sound_update(body), "bad_field")
     )
-    return _finish(routed, _others(requests, "request_body"), reason, _update_columns(body, kind))
+    return _finish_updates(parsed, _others(requests, "request_body"), kind, reason)
 
 
 def decode_profiles(records: DataFrame) -> DataFrame:
@@ -64,36 +69,63 @@ def decode_profiles(records: DataFrame) -> DataFrame:
 
     Entries keep the document's order and are not repaired. A null or absent list is empty.
     """
-    parsed, body = _parse(records, "payload")
-    as_text = parsed.withColumns({f"_{a.history}": body[a.history].items(_text_entry_type(a)) for a in ATTRIBUTES})
-    listed = as_text.withColumns({a.history: _entries(F.col(f"_{a.history}"), a) for a in ATTRIBUTES})
+    parsed, body = _parse(records, "payload", _PROFILE_MEMBERS)
+    listed = parsed.withColumns({attribute.history: _entries(attribute) for attribute in ATTRIBUTES})
     is_sound = reduce(
         and_,
-        (_is_sound_history(body[a.history], F.col(f"_{a.history}"), F.col(a.history), a) for a in ATTRIBUTES),
-        body["customerId"].is_scalar() & _is_sound_element(body[NAME.kind], NAME),
+        (_is_sound_history(body, attribute) for attribute in ATTRIBUTES),
+        _has_sound_id(body) & _has_sound_element(body, NAME),
     )
     columns = {
-        "customer_id": body["customerId"].text(),
-        "current_name": _element(body[NAME.kind], NAME),
-        **{a.history: F.coalesce(a.history, F.array()) for a in ATTRIBUTES},
+        "customer_id": _member("customerId"),
+        "current_name": _element(NAME),
+        **{attribute.history: F.coalesce(attribute.history, F.array()) for attribute in ATTRIBUTES},
     }
-    reason = _fault(body, is_known=type_tag(body).eqNullSafe(PROFILE_TAG), is_sound=is_sound)
+    reason = _fault(body, is_known=F.col("_tag").eqNullSafe(PROFILE_TAG), is_sound=is_sound)
     return _finish(listed, _others(records, "payload"), reason, columns)
 
 
-def type_tag(body: JsonValue) -> Column:
-    """The text of ``$type`` after its last dot."""
-    return F.substring_index(body["$type"].text(), ".", -1)
+def short_tag(tag: Column) -> Column:
+    """A ``$type`` after its last dot."""
+    return F.substring_index(tag, ".", -1)
+
+
+def _parse(rows: DataFrame, column: str, members: list[str]) -> tuple[DataFrame, JsonValue]:
+    parsed, body = with_parsed_json(spread(rows), quote_numbers(F.col(column), _TEXT_MEMBERS))
+    layout = ", ".join(["`$type` string", "customerId string", *members])
+    return parsed.withColumn("_members", body.read(layout)).withColumn("_tag", short_tag(_member("$type"))), body
+
+
+def _member(name: str) -> Column:
+    return F.col("_members")[name]
 
 
-def _parse(rows: DataFrame, column: str) -> tuple[DataFrame, JsonValue]:
-    return with_parsed_json(spread(rows), quote_numbers(F.col(column), _TEXT_MEMBERS))
+def _element(attribute: Attribute) -> Column:
+    return _member(attribute.kind).cast(attribute.element_type)
+
+
+def _entries(attribute: Attribute) -> Column:
+    def entry(text: Column) -> Column:
+        return F.struct(parse_instant(text["start"]), parse_instant(text["end"]), text["element"])
+
+    return F.transform(_member(attribute.history), entry).cast(attribute.history_type)
 
 
 def _others(rows: DataFrame, column: str) -> list[str]:
     return [name for name in rows.columns if name != column]
 
 
+def _finish_updates(parsed: DataFrame, kept: list[str], kind: Column, reason: Column) -> DataFrame:
+    typed = parsed.withColumns({"_kind": kind, "_sent_at": parse_instant(_member("timestamp"))})
+    columns = {
+        "kind": F.col("_kind"),
+        "customer_id": _member("customerId"),
+        **{attribute.column: F.when(_carries(attribute), _element(attribute)) for attribute in ATTRIBUTES},
+        "payload_ts": F.col("_sent_at"),
+    }
+    return _finish(typed, kept, reason, columns)
+
+
 def _finish(parsed: DataFrame, kept: list[str], reason: Column, columns: dict[str, Column]) -> DataFrame:
     decoded = select_once(parsed, kept, reason=reason, **columns)
     return decoded.withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in columns})
@@ -109,70 +141,52 @@ def _fault(body: JsonValue, is_known: Column, is_sound: Column) -> Column:
     )
 
 
-def _carries(kind: Column, attribute: Attribute) -> Column:
-    return kind.isin(attribute.kind, COMBINED_KIND)
+def _carries(attribute: Attribute) -> Column:
+    return F.col("_kind").isin(attribute.kind, COMBINED_KIND)
 
 
-def _update_columns(body: JsonValue, kind: Column) -> dict[str, Column]:
-    return {
-        "kind": kind,
-        "customer_id": body["customerId"].text(),
-        **{a.column: F.when(_carries(kind, a), _element(body[a.kind], a)) for a in ATTRIBUTES},
-        "payload_ts": body["timestamp"].instant(),
-    }
-
+def _is_sound_update(body: JsonValue) -> Column:
+    kept_instant = _member("timestamp").isNull() == F.col("_sent_at").isNull()
+    elements = (~_carries(attribute) | _has_sound_element(body, attribute) for attribute in ATTRIBUTES)
+    return reduce(and_, elements, _has_sound_id(body) & kept_instant)
 
-def _is_sound_update(body: JsonValue, kind: Column) -> Column:
-    elements = (~_carries(kind, a) | _is_sound_element(body[a.kind], a) for a in ATTRIBUTES)
-    return reduce(and_, elements, body["customerId"].is_scalar() & _is_sound_instant(body["timestamp"]))
 
+def _has_sound_id(body: JsonValue) -> Column:
+    return F.when(_looks_nested(_member("customerId")), body["customerId"].is_scalar()).otherwise(True)
 
-def _element(value: JsonValue, attribute: Attribute) -> Column:
-    fields = (value[member].text().alias(field) for field, member in attribute.members.items())
-    return F.when(value.is_object(), F.struct(*fields))
-
-
-def _is_sound_element(value: JsonValue, attribute: Attribute) -> Column:
-    has_text_members = reduce(and_, (value[member].is_scalar() for member in attribute.members.values()))
-    return F.when(value.is_object(), has_text_members).otherwise(value.is_null())
 
+def _has_sound_element(body: JsonValue, attribute: Attribute) -> Column:
+    looks_odd = _looks_odd(_member(attribute.kind), attribute)
+    return F.when(looks_odd, _is_element(body[attribute.kind], attribute)).otherwise(True)
 
-def _is_sound_instant(value: JsonValue) -> Column:
-    return value.is_null() | value.instant().isNotNull()
-
-
-def _text_entry_type(attribute: Attribute) -> str:
-    members = ",".join(f"{member}:string" for member in attribute.members.values())
-    return f"struct<start:string,end:string,element:struct<{members}>>"
-
-
-def _entries(texts: Column, attribute: Attribute) -> Column:
-    entries = F.transform(texts, lambda e: F.struct(parse_instant(e["start"]), parse_instant(e["end"]), e["element"]))
-    return entries.cast(attribute.history_type)
-
-
-def _is_sound_history(history: JsonValue, texts: Column, entries: Column, attribute: Attribute) -> Column:
-    """Check a list, given its entries as text and as parsed.
-
-    Read as text, a misshapen element turns into null and a nested value into its JSON. Only the few lists that
-    show either have their items inspected one by one, which costs several times as much.
-    """
 
+def _is_sound_history(body: JsonValue, attribute: Attribute) -> Column:
     def kept_instants(text: Column, entry: Column) -> Column:
         kept_start = text["start"].isNull() == entry["valid_from"].isNull()
         return kept_start & (text["end"].isNull() == entry["valid_to"].isNull())
 
-    def looks_odd(text: Column) -> Column:
-        openers = F.array(*(F.substring(text["element"][member], 1, 1) for member in attribute.members.values()))
-        is_nested = F.array_contains(openers, "{") | F.array_contains(openers, "[")
-        return text["element"].isNull() | is_nested
-
-    def has_sound_shape(item: Column) -> Column:
-        return JsonValue(item).is_object() & _is_sound_element(JsonValue(item)["element"], attribute)
+    def is_entry(item: Column) -> Column:
+        return JsonValue(item).is_object() & _is_element(JsonValue(item)["element"], attribute)
 
+    history, texts = body[attribute.history], _member(attribute.history)
+    looks_odd = F.exists(texts, lambda text: _looks_odd(text["element"], attribute))
     return (
         F.when(texts.isNull(), history.is_null())
-        .when(F.array_contains(F.zip_with(texts, entries, kept_instants), False), False)
-        .when(F.exists(texts, looks_odd), F.forall(history.items(), has_sound_shape))
+        .when(F.array_contains(F.zip_with(texts, attribute.history, kept_instants), False), False)
+        .when(looks_odd, F.forall(history.items(), is_entry))
         .otherwise(True)
     )
+
+
+def _looks_nested(text: Column) -> Column:
+    return text.startswith("{") | text.startswith("[")
+
+
+def _looks_odd(element: Column, attribute: Attribute) -> Column:
+    return reduce(or_, (_looks_nested(element[member]) for member in attribute.members.values()), element.isNull())
+
+
+def _is_element(value: JsonValue, attribute: Attribute) -> Column:
+    """True for null and for an object whose known members are not nested."""
+    has_text_members = reduce(and_, (value[member].is_scalar() for member in attribute.members.values()))
+    return F.when(value.is_object(), has_text_members).otherwise(value.is_null())

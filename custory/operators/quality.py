@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from custory.functions.instants import SECOND, shifted
 from custory.functions.json_values import JsonValue, with_parsed_json
 from custory.functions.picks import translated
-from custory.operators.decode import FAULTS, type_tag
+from custory.operators.decode import FAULTS, short_tag
 from custory.plans.ordered import OrderedGroups, running_sum
 from custory.plans.staging import select_once, spread
 from custory.schemas import RECORD_ID, UPDATE_TOPICS
@@ -86,7 +86,7 @@ def observe_stage(rows: DataFrame, key: str, weight: Column | None = None) -> tu
 def field_census(records: DataFrame) -> DataFrame:
     """How many records carry each top-level member with each JSON type, per tag. Shows schema drift."""
     parsed, body = with_parsed_json(spread(records.select(*RECORD_ID, "record_ts", "payload")), F.col("payload"))
-    tag = F.when(body["$type"].json_type() == "string", type_tag(body)).otherwise("")
+    tag = F.when(body["$type"].json_type() == "string", short_tag(body["$type"].text())).otherwise("")
     types = F.transform_values(body.members(), lambda _name, value: JsonValue(value).json_type())
     shapes = select_once(parsed, [*RECORD_ID, "record_ts"], tag=tag, members=F.map_entries(types)).distinct()
     return (

@@ -18,6 +18,7 @@ from custory.plans.staging import stage
 from custory.session import TASK_LINKS
 
 _HOPS_BETWEEN_SPLITS = 8
+_STEPS_PER_PLAN = 10
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def distances(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
 def spread_scores(memberships: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
     """(member, is_seed, score) after `steps` of averaging over groups and back, restarting at the seeds.
 
-    The steps form one plan, so the links are shuffled once in each direction and only non-zero scores move.
+    Several steps form one plan, in which the links are shuffled once in each direction and only non-zero scores move.
     """
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     bases = seeds.select("member", F.lit(1.0).alias("base"))
@@ -92,14 +93,20 @@ def spread_scores(memberships: DataFrame, seeds: DataFrame, steps: int, damping:
         )
     )
     ties = lookup(shared, members, ["member"]).select(
-        "member", F.concat(F.lit("group:"), "group"), "base", "group_size", 1 / F.col("degree")
+        "member",
+        F.concat(F.lit("group:"), "group").alias("group"),
+        "base",
+        "group_size",
+        (1 / F.col("degree")).alias("weight"),
     )
-    links = stage(loops.union(ties))
+    links = stage(loops.unionByName(ties))
     hot_members, hot_groups = find_hot_keys(links, ["member"]), find_hot_keys(links, ["group"])
     outward, inward = links.select("member", "group", "group_size"), links.drop("group_size")
 
     scores = members.where(F.col("base") > 0).select("member", F.col("base").alias("score"))
-    for _ in range(steps):
+    for step in range(steps):
+        if step and step % _STEPS_PER_PLAN == 0:
+            scores = stage(scores)
         mean = F.sum("score") / F.max("group_size")
         means = hot_members.join(outward, scores).groupBy("group").agg(mean.alias("mean"))
         score = (1 - damping) * F.max("base") + damping * F.sum(F.col("mean") * F.col("weight"))

@@ -15,6 +15,10 @@ class Attribute(NamedTuple):
     def element_type(self) -> str:
         return "struct<" + ",".join(f"{field}:string" for field in self.members) + ">"
 
+    @property
+    def wire_type(self) -> str:
+        return "struct<" + ",".join(f"{member}:string" for member in self.members.values()) + ">"
+
     @property
     def history_type(self) -> str:
         return f"array<struct<valid_from:timestamp,valid_to:timestamp,element:{self.element_type}>>"

@@ -19,6 +19,7 @@ FAULT_CASES = {
     ' {"$type" : "NameUpdated"}\n': None,
     '{"$type":"NameUpdated","phone":["not","this","kind"]}': None,
     '{"$type":"Nope","$type":"NameUpdated","name":5,"name":{}}': None,
+    '{"$type":"NameUpdated","customerId":"{x","CUSTOMERID":{},"Name":5}': None,
     None: "null_value",
     "": "malformed_json",
     "{bad": "malformed_json",
