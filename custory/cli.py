@@ -317,13 +317,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="the number of result rows to preview")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
-        subparser = commands.add_parser(
-            name, help=handler.__doc__, description=handler.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
-        )
+        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler)
         for flag, settings in options:
             subparser.add_argument(flag, **settings)
     summaries = (f"  {name:31}{query.__doc__.splitlines()[0]}" for name, query in sorted(catalogue().items()))
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     commands.choices["query"].epilog = "\n".join(["queries:", *summaries])
     return parser
 

@@ -41,6 +41,10 @@ class HotKeys:
 
         Rows are scattered by their content, which a retried task reproduces. Copies should be removed first.
         """
+        for key in self.keys:
+            # Equal values of different types hash differently, which would lose matches only when a key is hot.
+            if rows.schema[key].dataType != table.schema[key].dataType:
+                raise TypeError(f"The two sides of a lookup must agree on the type of {key}")
         if not self:
             return rows.join(table, [*self.keys, *also_on], how)
         pieces = F.when(self.match(), self.pieces).otherwise(1)

@@ -18,9 +18,10 @@ from custory.operators.events import valid
 from custory.operators.holders import whole_holder_lists
 from custory.operators.profiles import whole_profiles
 from custory.queries import steps
+from custory.session import COMPACT_AFTER
 from custory.sources.tables import Table
 from custory.stores.histories import HistoryStore
-from tests.support import assert_as_specified, assert_same, at, frame, record, rows_of, sample, update
+from tests.support import assert_as_specified, assert_same, at, frame, record, rows_of, sample, settings, update
 
 
 def assert_well_formed_log(rows: list[tuple]) -> None:
@@ -99,6 +100,14 @@ def test_a_late_update_rewrites_only_the_tail_of_its_chain(spark, tmp_path):
     assert rows_of(store.read(), "seq", "valid_to") == [*((seq, at(seq + 10)) for seq in range(10, 60, 10)), (60, None)]
 
 
+def test_many_overlapping_loads_in_no_order_give_the_same_history(spark, awkward, tmp_path):
+    store, lot = HistoryStore(spark, str(tmp_path)), F.pmod(F.xxhash64("seq"), 12)
+    with settings(spark, {COMPACT_AFTER: 4}):
+        for load in range(6):
+            store.merge(awkward.updates().where(lot.isin(2 * load, 2 * load + 1, load)))
+    assert_as_specified(store.read(), "history_incremental_merge", awkward.folder)
+
+
 def test_the_holder_index_ignores_the_order_of_loads_and_repeats(awkward, tmp_path):
     is_early = F.col("seq") < 5 * 10**9
     for name, load in {"late": ~is_early, "early": is_early, "again": ~is_early}.items():

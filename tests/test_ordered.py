@@ -104,6 +104,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert_same(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="type of id"):
+        lookup(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])
+
+
 @pytest.mark.usefixtures("tiny_limits")
 def test_pages_are_bounded_and_join_up_to_the_whole_list(spark):
     rows = [row for row in skewed_rows(60) if row["key"]] + [{"key": "single", "step": 0, "tie": 99}]
