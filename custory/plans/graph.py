@@ -8,7 +8,6 @@ import math
 from collections import defaultdict
 from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +28,30 @@ def components(memberships: DataFrame) -> DataFrame:
 
 
 def linked_components(links: DataFrame) -> DataFrame:
-    """`components` for explicit (a, b) links.
+    """`components` for explicit (a, b) links."""
+    roots = component_roots(links)
+    names = roots.groupBy("root").agg(F.min("member").alias("component"), F.count("*").alias("component_size"))
+    return lookup(roots, names, ["root"]).drop("root")
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """A staged (member, root) for each node of the (a, b) links that has a neighbour. Connected nodes share a root.
 
     Each pass merges every node into a leader among its neighbours, which shrinks the graph by a constant factor
-    however long its chains are. Once what is left fits in a task, it is finished there.
+    however long its chains are, until no link is left.
     """
-    limit = TASK_LINKS.of(links.sparkSession)
     links, merges = stage(_simple(links)), []
-    while links.count() > limit:
+    while not merges or not links.isEmpty():
         merges.append(stage(_leaders(links, pass_no=len(merges))))
         links = stage(_simple(_relabelled(links, merges[-1])))
 
-    roots = _finish_components(links)
-    for leaders in reversed(merges):
-        rooted = lookup(leaders, stage(roots).withColumnRenamed("member", "leader"), ["leader"], "left")
+    roots = merges.pop().withColumnRenamed("leader", "root")
+    for step, leaders in enumerate(reversed(merges), 1):
+        rooted = lookup(leaders, roots.withColumnRenamed("member", "leader"), ["leader"], "left")
         roots = rooted.select("member", F.coalesce("root", "leader").alias("root"))
-    roots = stage(roots)
-    names = roots.groupBy("root").agg(F.min("member").alias("component"), F.count("*").alias("component_size"))
-    return lookup(roots, names, ["root"]).drop("root")
+        if step == len(merges) or step % _STEPS_PER_PLAN == 0:
+            roots = stage(roots)
+    return roots
 
 
 def distances(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -145,20 +150,6 @@ def _relabelled(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return relabelled
 
 
-def _finish_components(links: DataFrame) -> DataFrame:
-    def solve(frame: pd.DataFrame) -> pd.DataFrame:
-        codes, members = pd.factorize(pd.concat([frame["a"], frame["b"]]))
-        left, right = np.split(codes, 2)
-        root = np.arange(len(members))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pd.DataFrame({"member": members, "root": members[root]})
-
-    return links.withColumn("bundle", F.lit(0)).groupBy("bundle").applyInPandas(solve, "member string, root string")
-
-
 def _split_by_size(memberships: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The memberships of small components, each component whole in one `bundle`, and those of large ones, if any."""
     limit, total = TASK_LINKS.of(memberships.sparkSession), memberships.count()

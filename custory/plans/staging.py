@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from custory.sources import files
 
 _LEAST_SHARE_BYTES = 32 << 10
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -56,7 +57,21 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, and later readers also get column pruning and true sizes.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _written(rows, spark, scratch_path(spark, "stage"))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and free the tables and shuffle files that it needed on the way."""
+    path, before = scratch_path(spark, "result"), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return _written(compute(), spark, path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def _written(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     # Dictionaries rarely pay for keys and contacts, and trying them slows the write down a lot.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
