@@ -50,6 +50,9 @@ EQUIVALENTS = (
     (r"^license |\bspdx license identifier ", "licensed under "),
 )
 
+# What may stand between the name of a licence and its version.
+_BEFORE_VERSION = "(?: software)?(?: license)?(?: as published by the free software foundation)?(?: either)?"
+
 
 class LicenseRule(NamedTuple):
     """A licence applies where these sentences follow each other. A `fallback` applies only if no other has."""
@@ -65,7 +68,7 @@ def _versions(family: str, name: str, usage: str, *versions: str) -> list[tuple[
 
     def numbered(version: str) -> str:
         number = version.removesuffix(".0").replace(".", r"\.")
-        return rf"{name}(?: software)?(?: license)?(?: as published by the free software foundation)?(?: either)? {number}"
+        return f"{name}{_BEFORE_VERSION} {number}"
 
     return [*((f"{family}-{version}", usage, numbered(version)) for version in versions), (family, usage, name)]
 

@@ -22,7 +22,8 @@ _RULE_FIELDS = "restrictiveness int, precedence int, license string, usage strin
 _COMMENT = r"[ \t\r#*/;%!<>-]*+"
 _SENTENCE_END = "|".join(
     [
-        r"(?<!\bv|\bver|\binc|\bltd|\bco|\be\.g|\bi\.e)[.!?][\"')]?(?=\s|$)",
+        r"[.!?](?<!\b(?:v|ver|inc|ltd|co|e\.g|i\.e)\.)[\"')]?(?=\s|$)",
+        r":(?<!identifier:|licen[sc]e:|under:)(?=\s)",
         rf"\n{_COMMENT}(?=\n|spdx-|licen[sc]e:|licen[sc]ed under|released under|©|copyright (?:\(c\)|©|\d))",
     ]
 )
@@ -55,7 +56,8 @@ def scan_licenses(
     return texts(docs).select("doc_id", F.inline(F.array(bind(identifiers, verdict))))
 
 
-def _is_legal(text: Column) -> Column:
+def _may_be_legal(text: Column) -> Column:
+    """A plain search that spares most texts the splitting into sentences."""
     return reduce(or_, (text.contains(stem) for stem in LEGAL_STEMS))
 
 
@@ -69,9 +71,10 @@ def _sentence_ids(text: Column, sentences: Sequence[tuple[str, str]]) -> Column:
         known = (F.when(sentence.rlike(f"(?:^| )(?:{pattern})(?: |$)"), name) for name, pattern in sentences)
         return F.coalesce(*known, F.lit(UNKNOWN))
 
-    legal = F.filter(F.split(text, _SENTENCE_END), _is_legal)
+    legal_word = rf"(?<!\p{{L}})(?:[al]|un|sub)?(?:{'|'.join(LEGAL_STEMS)})"
+    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(legal_word))
     identifiers = F.transform(legal, lambda sentence: bind(_normalised(sentence), identifier))
-    return F.when(_is_legal(text), identifiers).otherwise(F.array())
+    return F.when(_may_be_legal(text), identifiers).otherwise(F.array())
 
 
 def _matching_rules(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
