@@ -96,7 +96,8 @@ def fit_roles(annotated: DataFrame) -> RoleModel:
         cells = np.flatnonzero(seen)
         yield pa.record_batch({"cell": cells, "count": seen.flat[cells]})
 
-    partial = annotated.select("transcript", "turn_starts").dropna().mapInArrow(count_partition, "cell long, count long")
+    examples = annotated.select("transcript", "turn_starts").dropna()
+    partial = examples.mapInArrow(count_partition, "cell long, count long")
     for cell, count in partial.groupBy("cell").sum("count").collect():
         counts.flat[cell] += count
     return RoleModel.from_counts(counts)
@@ -105,8 +106,9 @@ def fit_roles(annotated: DataFrame) -> RoleModel:
 def format_chats(transcripts: DataFrame, model: RoleModel | None = None) -> DataFrame:
     """Set `turns`, an array of (role, text), and their rendering `chat` from the column `transcript`.
 
-    A turn's text has neither its marker nor the white space around it. A null or blank transcript has no turns and an
-    empty chat. Rows are parsed alone and whole; other columns are kept, and those of the two names are replaced.
+    A turn's text has neither its marker nor the white space around it, and line feeds for line ends. A null or blank
+    transcript has no turns and an empty chat. Rows are parsed alone and whole, so repeated rows repeat and an empty
+    table stays empty. Other columns are kept, and those of the two names are replaced.
     """
     model = model or default_model()
 

@@ -5,7 +5,7 @@ six. If two words differ in one bit, the nearest codeword of each is among the o
 weight, so odd words list all their nearby codewords and even words only the nearest, and the two lists meet.
 
 A fingerprint has three segments. Three differing bits either fall one into each, or leave one segment equal and
-another within one bit. There is a family of keys for each case, 33 to 36 bits wide, and about 50 keys in all.
+another within one bit. There is a family of keys for each case, and about 50 keys in all.
 """
 
 from itertools import combinations, permutations

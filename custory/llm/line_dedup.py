@@ -159,11 +159,12 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     earliest = F.min(F.struct("place", "gaps")).alias("earlier")
     offers = subsets.groupBy(key(deletions - F.size("common"))).agg(earliest)
     asks = subsets.withColumn("allowed", F.explode(F.sequence(F.lit(0), max_edits - deletions)))
+    edit = F.struct(F.concat("gaps", "earlier.gaps").alias("gaps"), deletions.alias("deletions"))
     pairs = stage(
         lookup(asks.select(key(F.col("allowed")), "place", "gaps"), offers, ["key"])
         .where(F.col("earlier.place") < F.col("place"))
         .groupBy("place", F.col("earlier.place").alias("earlier_place"))
-        .agg(F.min(F.struct(F.concat("gaps", "earlier.gaps").alias("gaps"), deletions.alias("deletions"))).alias("edit"))
+        .agg(F.min(edit).alias("edit"))
     )
     compared = lookup(pairs, suspects.toDF("earlier_place", "earlier_line"), ["earlier_place"]).join(suspects, "place")
     return compared.where(_verified(F.col("line"), F.col("earlier_line"), F.col("edit"), max_edits)).select("place")
@@ -209,7 +210,8 @@ def _single_deletions(stems: DataFrame) -> DataFrame:
         def block(_: Column, no: Column) -> Column:
             others = F.concat(F.slice(before, 1, no), F.slice(after, no + 2, F.size(after)))
             window = stem.substr(no * width + 1, width + 1)
-            return F.struct(no.alias("no"), (no * width).alias("start"), window.alias("window"), _xor(others).alias("rest"))
+            fields = {"no": no, "start": no * width, "window": window, "rest": _xor(others)}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         return F.transform(before, block)
 

@@ -109,7 +109,7 @@ def count_vocabulary(training: DataFrame, shape: Shape = SHAPE, head_words: int
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Stage each row's `symbols`, what the head knows of its tokens, and the `rare` words that the tail must look up."""
+    """Stage each row's `symbols`, what the head knows of its tokens, and the `rare` words left for the tail."""
     shared = broadcast(docs.sparkSession, vocabulary.head)
     shape, documents = vocabulary.shape, vocabulary.documents
 
@@ -136,7 +136,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, symbols binary, rare array<binary>"
     encoded = texts(docs).mapInArrow(encode_partition, schema)
-    return stage(encoded.withColumns({"row_no": F.monotonically_increasing_id(), "lot": F.xxhash64("doc_id", "symbols")}))
+    keys = {"row_no": F.monotonically_increasing_id(), "lot": F.xxhash64("doc_id", "symbols")}
+    return stage(encoded.withColumns(keys))
 
 
 def train_network(encoded: DataFrame, vocabulary: Vocabulary, replica_tokens: int = REPLICA_TOKENS) -> Network:
@@ -176,8 +177,9 @@ def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, network: Network)
     scored = encoded.select("row_no", "doc_id", "n_tokens", "n_known", "log_counts", "symbols").mapInArrow(
         score_partition, "row_no long, doc_id long, n_tokens long, n_known long, log_counts double, context double"
     )
+    rare_words = encoded.select("row_no", F.posexplode("rare").alias("position", "word"))
     rare = (
-        lookup(encoded.select("row_no", F.posexplode("rare").alias("position", "word")), vocabulary.tail, ["word"], "left")
+        lookup(rare_words, vocabulary.tail, ["word"], "left")
         .groupBy("row_no")
         .agg(
             F.count("count").alias("rare_known"),

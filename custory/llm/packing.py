@@ -74,7 +74,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_sequences(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """The training rows: sequence_id, `n_tokens`, the unpadded `ids`, and the `pieces` that say where each came from."""
+    """The training rows: sequence_id, `n_tokens`, the unpadded `ids`, and the `pieces` that they consist of."""
     placed = place_pieces(cut_pieces(docs, encoder, end_id, capacity), capacity)
     return placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

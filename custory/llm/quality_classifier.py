@@ -60,7 +60,8 @@ def fit_grades(
     described = texts(single).mapInArrow(add_features, "doc_id long, features array<int>")
     sample = described.join(F.broadcast(chosen), "doc_id").toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    features, counts = pc.list_flatten(sample["features"]).to_numpy(), pc.list_value_length(sample["features"]).to_numpy()
+    features = pc.list_flatten(sample["features"]).to_numpy()
+    counts = pc.list_value_length(sample["features"]).to_numpy()
 
     # No example pulls at a weight by more than one, so a feature with fewer examples than `l1` stays at zero.
     used = np.bincount(features, minlength=1 << HASH_BITS) > l1

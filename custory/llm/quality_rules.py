@@ -91,7 +91,10 @@ def _too_repetitive(repeat_words: Column, words: Column) -> Column:
 
 
 def _frequent(pattern: str, per_word: float) -> Callable[[Column], Column]:
-    return lambda text: bind(_count(text, pattern), lambda found: (found > 0) & (found > per_word * _count(text, _WORD)))
+    def too_frequent(text: Column) -> Column:
+        return bind(_count(text, pattern), lambda found: (found > 0) & (found > per_word * _count(text, _WORD)))
+
+    return too_frequent
 
 
 def _many_lines(pattern: str, share: float) -> Callable[[Column], Column]:

@@ -31,7 +31,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def ratings(labels: DataFrame) -> DataFrame:
     """(doc_id, grade) from two verdicts: abuse is worse than poor writing. The grade is null if they leave it open."""
     by_quality = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
-    return labels.select("doc_id", F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, by_quality).alias("grade"))
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, by_quality)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:

@@ -67,7 +67,9 @@ def without_near_duplicates(
     return single.join(firsts.select("document").distinct(), "document").select("row.*")
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def fingerprint_links(
+    distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """(a, b) links that connect the distinct values of `fingerprint` just as all pairs within `max_distance` would.
 
     `bucket_size` is the most fingerprints compared under one key. It only divides the work.
@@ -100,7 +102,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         rows = stage(fingerprints(docs, shingle_words))
         distinct = stage(rows.groupBy("fingerprint").agg(F.min("document").alias("document")))
         roots = component_roots(fingerprint_links(distinct, max_distance)).toDF("fingerprint", "root")
-        rooted = stage(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+        rooted = distinct.join(roots, "fingerprint", "left")
+        rooted = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
         firsts = rooted.groupBy("root").agg(F.min("document").alias("first"))
         return lookup(rows, lookup(rooted, firsts, ["root"]).select("fingerprint", "first"), ["fingerprint"])
 

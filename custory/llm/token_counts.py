@@ -79,8 +79,8 @@ def read_vocabulary(path: str | Path) -> tuple[list[str], list[str]]:
         initial = [piece for piece in pieces if piece and not piece.startswith("##")]
         return initial, [piece[2:] for piece in pieces if piece.startswith("##")]
     model = SentencePieceProcessor(model_file=str(path))
-    ordinary = [no for no in range(len(model)) if not (model.is_control(no) or model.is_unknown(no) or model.is_byte(no))]
-    pieces = model.id_to_piece(ordinary)
+    special = model.is_control, model.is_unknown, model.is_byte
+    pieces = [model.id_to_piece(no) for no in range(len(model)) if not any(applies(no) for applies in special)]
     initial = [piece.removeprefix("▁") for piece in pieces if piece.startswith("▁") or len(piece) == 1]
     return [piece for piece in initial if piece], [piece for piece in pieces if not piece.startswith("▁")]
 
