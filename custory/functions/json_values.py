@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _ANY_NUMBER_MEMBER = r'"\s*+:\s*+[-\d]'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_UNIT = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+
+# Spark's parser refuses deeper nesting and longer numbers and names than a text of this many bytes can hold.
+_WITHIN_LIMITS_BYTES = 1_000
+_KEPT_DEPTH = 32
+_KEPT_DIGITS = 300
+_KEPT_NAME_LENGTH = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,7 +71,7 @@ class JsonValue:
 
 def quote_numbers(text: Column, members: list[str]) -> Column:
     """Turn numbers under the named members into strings, so that parsing keeps `1.50` and `1e3` as written."""
-    names = "|".join(members)
+    names = "|".join("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in members)
     quoted = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
     return F.when(text.rlike(_ANY_NUMBER_MEMBER), quoted).otherwise(text)
 
@@ -73,14 +81,39 @@ def with_parsed_json(rows: DataFrame, text: Column) -> tuple[DataFrame, JsonValu
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as ``[<text>,<its hash>]``:
     the hash is the second item only if the text was one value. This also switches the session to accepting a
-    member that is named twice, of which the last holds.
+    member that is named twice, of which the last holds. A long text that fails is tried again without whatever may
+    have exceeded the parser's limits.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64("_text")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def sealed(value: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    retried = F.when(F.octet_length("_text") > _WITHIN_LIMITS_BYTES, sealed(_within_limits(F.col("_text"))))
     parsed = (
         rows.withColumn("_text", text)
-        .withColumn("_json", sealed)
+        .withColumn("_json", F.coalesce(sealed(F.col("_text")), retried))
         .withColumn("_json", F.when(F.try_variant_get("_json", "$[1]", "bigint") == seal, F.col("_json")))
     )
     return parsed.drop("_text"), JsonValue(F.col("_json"), "$[0]")
+
+
+def _within_limits(text: Column) -> Column:
+    """A text that is valid exactly if `text` is, with huge names emptied, huge numbers cut and deep values emptied."""
+    huge_name = rf'("){_STRING_UNIT}{{{_KEPT_NAME_LENGTH},}}+(")(?=\s*+:)'
+    shortened = F.regexp_replace(text, rf"{huge_name}|({_STRING})|(\d{{{_KEPT_DIGITS}}})\d++", "$1$2$3$4")
+    tokens = F.regexp_extract_all(shortened, F.lit(rf"[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}])++"), 0)
+
+    def step(open_values: Column, token: Column) -> Column:
+        """Keep the text so far of each open value, innermost first, and check a deep one as it closes."""
+        depth, innermost = F.size(open_values), F.concat(open_values[0], token)
+        closed = F.when(depth <= _KEPT_DEPTH, innermost).when(F.try_parse_json(innermost).isNull(), "?").otherwise("[]")
+        popped = F.array_prepend(F.slice(open_values, 3, depth), F.concat(open_values[1], closed))
+        return (
+            F.when(token.isin("[", "{"), F.array_prepend(open_values, token))
+            .when(token.isin("]", "}") & (depth > 1), popped)
+            .otherwise(F.array_prepend(F.slice(open_values, 2, depth), innermost))
+        )
+
+    return F.concat_ws("", F.reverse(F.aggregate(tokens, F.array(F.lit("")), step)))

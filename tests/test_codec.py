@@ -219,3 +219,20 @@ def test_exported_updates_decode_to_what_they_were(awkward, tmp_path):
 def test_rewriting_rewritten_profiles_changes_nothing(awkward, tmp_path):
     once = rewrite_profiles(awkward.profile_log(), f"{tmp_path}/once", f"{tmp_path}/quarantine")
     assert_same(rewrite_profiles(once, f"{tmp_path}/twice", f"{tmp_path}/quarantine"), once)
+
+
+def test_a_number_keeps_its_spelling_under_an_escaped_name(spark):
+    escapes = {ord(letter): f"\\u{ord(letter):04X}" for letter in "cN"}
+    payload = '{"$type":"PhoneUpdated","customerId":1e3,"phone":{"phoneNumber":1.50}}'.translate(escapes)
+    assert rows_of(decode_updates(log_of(spark, [payload])), "customer_id", "phone") == [("1e3", (None, "1.50"))]
+
+
+def test_an_unknown_member_of_any_size_is_ignored_but_must_be_json(spark):
+    def nested(core):
+        return '"extra":' + '[{"k[":' * 1_500 + core + "}]" * 1_500
+
+    sound = [nested('1,"s":"]\\""'), '"extra":-' + "7" * 1_100 + "." + "7" * 1_100, '"' + "n\\u00e9" * 25_001 + '":1']
+    broken = [nested("1,"), nested("[1}"), nested("1") + "]", '"extra":0' + "7" * 1_100, '"' + "n" * 50_001 + '\\x":1']
+    payloads = [f'{{{m},"$type":"PhoneUpdated","phone":{{"type":"{"8" * 400}",{m}}}}}' for m in sound + broken]
+    decoded = [row[1:] for row in rows_of(decode_updates(log_of(spark, payloads)), "log_offset", "reason", "phone")]
+    assert decoded == [(None, ("8" * 400, None))] * len(sound) + [("malformed_json", None)] * len(broken)
