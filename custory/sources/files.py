@@ -22,6 +22,13 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    (store, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if store.exists(target) or not store.rename(location, target):
+        raise FileExistsError(f"Cannot rename {path} to {new_path}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
     store, location = _resolve(spark, path)

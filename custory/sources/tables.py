@@ -1,7 +1,7 @@
 """Result and state tables on plain Parquet.
 
 Parquet folders cannot be replaced or merged into atomically, so every write goes to a new subfolder, a *commit*,
-which counts only once Spark has marked it complete. Nothing is ever overwritten or removed: an interrupted write
+which gets its name, and counts, only once it is complete. Nothing is ever overwritten or removed: an interrupted write
 leaves the table as it was. A table has one writer at a time.
 """
 
@@ -10,11 +10,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from custory.functions.picks import position
+from custory.plans.pruning import SMALL_PAGES, pruned
 from custory.plans.skew import lookup
 from custory.session import COMPACT_AFTER
 from custory.sources import files
@@ -52,21 +53,39 @@ class Table:
     def read(self) -> DataFrame:
         return self._load(self._live())
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return max((commit.last for commit in self._live()), default=0)
+
+    def written_after(self, version: int) -> DataFrame:
+        """The rows of all writes after `version`, and of earlier ones that have been folded in with them."""
+        return self._load([commit for commit in self._live() if commit.last > version])
+
     def follow(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of all rows ever written. Rows of a write that had to be retried may come twice."""
-        return _file_stream(self.spark, f"{self.path}/*_{{add,full}}*", self.schema, files_per_batch)
+        """A stream of the rows that `read` gives now and of all that are appended later.
+
+        Where appended commits have been folded and expired, the folded one stands in for them. A follower that is
+        restarted after that gets their rows once more.
+        """
+        live, appended = self._live(), {commit.last for commit in self._listed() if commit.label.startswith("add")}
+        replaced = max((commit.last for commit in self._listed() if commit.label.startswith("full")), default=0)
+        if min(appended, default=replaced) < replaced or (live and self._withdraws_rows()):
+            raise ValueError(f"Rows of {self.path} can be withdrawn, so it cannot feed a stream; read it in batch")
+        stand_ins = (commit for commit in live if not appended.issuperset(range(commit.first, commit.last + 1)))
+        names = ",".join(["[0-9]*_add*", *(commit.path.rpartition("/")[2] for commit in stand_ins)])
+        return _file_stream(self.spark, f"{self.path}/{{{names}}}", self.schema, files_per_batch)
 
     def publish(self, rows: DataFrame, batch: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole content of the table and return them as stored. `batch` works as in `append`."""
         self.schema = self.schema or rows.schema
         commit = self._commit_of(batch) or self._write(
-            rows, self._last_number() + 1, 1, _label("full", batch), partition_by
+            rows, self.version() + 1, 1, _label("full", batch), partition_by
         )
         return self._load([commit])
 
     def export(self, write: Callable[[str], None]) -> None:
         """Publish other content, such as a CSV report or a model, which `write` saves to the new folder it is given."""
-        commit = self._new_commit(self._last_number() + 1, 1, "full")
+        commit = self._new_commit(self.version() + 1, 1, "full")
         write(commit.path)
         files.touch(self.spark, f"{commit.path}/{_MARKER}")
 
@@ -85,7 +104,7 @@ class Table:
         """
         commit = self._commit_of(batch)
         if commit is None:
-            number = self._last_number()
+            number = self.version()
             self._compact(number)
             commit = self._write(rows, number + 1, number + 1, _label("add", batch))
         return self._load([commit])
@@ -100,7 +119,7 @@ class Table:
 
     def obsolete(self) -> list[str]:
         """The folders that `read` no longer needs. They can be expired once no job is replaying or following them."""
-        live, last = self._live(), self._last_number()
+        live, last = self._live(), self.version()
         return [commit.path for commit in self._listed() if commit not in live and commit.last <= last]
 
     def _listed(self) -> list[Commit]:
@@ -124,8 +143,8 @@ class Table:
                 live.append(commit)
         return live
 
-    def _last_number(self) -> int:
-        return max((commit.last for commit in self._live()), default=0)
+    def _withdraws_rows(self) -> bool:
+        return "_deleted" in Table(self.spark, self.path).read().columns
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits and self.schema is None:
@@ -143,10 +162,15 @@ class Table:
 
     def _write(self, rows: DataFrame, last: int, first: int, label: str, partition_by: str | None = None) -> Commit:
         commit, shaped = self._new_commit(last, first, label), rows.to(self.schema) if self.schema else rows
-        writer = shaped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(commit.path, partitionBy=partition_by)
+        unnamed = f"{self.path}/_writing-{uuid.uuid4().hex}"
+        writer = self._writer(shaped).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(unnamed, partitionBy=partition_by)
+        files.rename(self.spark, unnamed, commit.path)
         return commit
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _compact(self, number: int) -> None:
         """Fold every n commits into one, every n of those again, and so on, to keep the number of folders low."""
         fan_in, span = COMPACT_AFTER.of(self.spark), 1
@@ -164,6 +188,7 @@ class KeyedTable(Table):
     """A table with one row per non-null key. Each commit holds only changed rows, so it is also a changelog.
 
     Of a key's stored versions the last by `newest_by` is current: by default the one that was written last.
+    Files are sorted by key, so the rows of a few values of the first key column are read without the rest.
     """
 
     def __init__(
@@ -175,28 +200,32 @@ class KeyedTable(Table):
         # Parquet keeps column metadata, which lets `read_table` open the table from its path alone.
         self.schema["_commit"].metadata = {"keys": self.keys, "newest_by": list(newest_by)}
 
-    def versions(self) -> DataFrame:
-        """The stored versions of all rows, each with its `_commit` number and a `_deleted` flag."""
-        return super().read()
+    def versions(self, among: DataFrame | None = None) -> DataFrame:
+        """The stored versions of all rows, or of those `among` some keys, with a `_commit` and a `_deleted` flag."""
+        return super().read() if among is None else self._among(super().read(), among)
 
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that meet `where` and whose key columns occur in `among`.
 
-        Both apply at the scan. Once `where` holds for a version of a row, it must hold for all later ones.
+        Once `where` holds for a version of a row, it must hold for all later ones.
         """
         commits = self._live()
         versions = self._load(commits)
         if where is not None:
             versions = versions.where(where)
         if among is not None and commits:
-            versions = lookup(versions, among.distinct(), among.columns, "left_semi")
+            versions = self._among(versions, among)
         latest = self._latest(versions) if len(commits) > 1 else versions
         return latest.where(~F.col("_deleted")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, batch: str | None = None, delete_when: Column | None = None) -> DataFrame:
         """Insert or update one row per key, or delete it where `delete_when` holds. Returns the changes."""
-        deleted = F.lit(False) if delete_when is None else delete_when
-        return self.append(rows.withColumns({"_commit": F.lit(self._last_number() + 1), "_deleted": deleted}), batch)
+        marks = {"_commit": F.lit(self.version() + 1), "_deleted": F.lit(False)}
+        if delete_when is not None:
+            # A deletion keeps nothing of its row but what finds it.
+            values = [name for name in self.columns if name not in (*self.keys, *self.newest_by)]
+            marks |= {"_deleted": delete_when, **{name: F.when(~delete_when, F.col(name)) for name in values}}
+        return self.append(rows.withColumns(marks), batch)
 
     def upsert_best(
         self, rows: DataFrame, order: Sequence[str], batch: str | None = None, earliest: bool = False
@@ -206,7 +235,7 @@ class KeyedTable(Table):
         best = rows.groupBy(*self.keys).agg(pick(F.struct(*self.columns), position(order)).alias("row"))
         offered = position([f"row.{column}" for column in order])
         if self.exists():
-            rivals = self.versions().join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+            rivals = self.versions(among=rows.select(*self.keys))
             held = rivals.groupBy(*self.keys).agg((F.min if earliest else F.max)(position(order)).alias("held"))
             is_better = offered < F.col("held") if earliest else offered > F.col("held")
             best = best.join(held, self.keys, "left").where(F.col("held").isNull() | is_better)
@@ -220,6 +249,20 @@ class KeyedTable(Table):
         rows = changed.select(F.coalesce("after", "before").alias("row"), F.col("after").isNull().alias("gone"))
         return self.upsert(rows.select("row.*", "gone"), batch, delete_when=F.col("gone"))
 
+    def rewrite(self) -> None:
+        """Write the current rows as one commit, which makes all that hold superseded or deleted rows obsolete."""
+        self.publish(self._latest(self.versions()).where(~F.col("_deleted")))
+
+    def _among(self, versions: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup(pruned(versions, keys, keys.columns[0]), keys.distinct(), keys.columns, "left_semi")
+
+    def _withdraws_rows(self) -> bool:
+        """Its follower gets every version of a row, which must not bring back one that has been deleted."""
+        return not self.versions().where("_deleted").isEmpty()
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(*self.keys).write.options(**SMALL_PAGES)
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         is_newest = F.lead("_commit").over(Window.partitionBy(*self.keys).orderBy(*self.newest_by)).isNull()
         return versions.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest")
@@ -248,8 +291,6 @@ def follow_input(spark: SparkSession, path: str, schema: str, files_per_batch: i
     """`read_input` as a stream that also picks up what is added later."""
     table = Table(spark, path, schema)
     if table.exists():
-        if "_deleted" in Table(spark, path).read().columns:
-            raise ValueError(f"Rows of {path} can be withdrawn, so it cannot feed a stream; read it in batch")
         return table.follow(files_per_batch)
     # Spark streams folders and patterns but not single files, so the last name is made a pattern that matches itself.
     folder, slash, name = table.path.rpartition("/")

@@ -7,6 +7,7 @@ from custory.functions.picks import position
 from custory.operators.events import is_kind, keyed
 from custory.operators.history import CHAIN, ELEMENT_FIELDS, ENTRY_COLUMNS, history_changes, history_entries
 from custory.operators.profiles import profile_pages
+from custory.plans.pruning import pruned
 from custory.plans.skew import lookup
 from custory.plans.staging import stage
 from custory.schemas import ARRIVAL_ORDER, ATTRIBUTE_KINDS, ATTRIBUTES, LOG_ORDER, NAME, Attribute
@@ -14,7 +15,7 @@ from custory.sources.tables import KeyedTable
 
 HEAD_KIND = "profile"
 
-_ENTRY_KEY = (*CHAIN, "entry_no")
+ENTRY_KEY = (*CHAIN, "entry_no")
 LOG_POSITION = "log_offset bigint, topic string, partition_id bigint"
 
 
@@ -22,11 +23,11 @@ class HistoryStore:
     """The attribute history of typed updates. A load may bring updates that belong in the middle of a chain."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, f"{ENTRY_COLUMNS}, seq bigint, next_position bigint", _ENTRY_KEY)
+        self.table = KeyedTable(spark, path, f"{ENTRY_COLUMNS}, seq bigint, next_position bigint", ENTRY_KEY)
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Merge a load in one commit and return the rows that it changed: none, if it was merged before."""
-        stored = self.table.versions() if self.table.exists() else None
+        stored = pruned(self.table.versions(), updates, "record_key") if self.table.exists() else None
         return self.table.upsert(history_changes(stored, history_entries(updates, ARRIVAL_ORDER), ARRIVAL_ORDER))
 
     def read(self) -> DataFrame:
@@ -44,22 +45,26 @@ class ProfileStore:
     def __init__(self, spark: SparkSession, path: str):
         head = "customer_id string, has_entries boolean"
         schema = f"{ENTRY_COLUMNS}, {head}, {LOG_POSITION}, next_position struct<{LOG_POSITION}>"
-        self.changelog = KeyedTable(spark, path, schema, _ENTRY_KEY)
+        self.changelog = KeyedTable(spark, path, schema, ENTRY_KEY)
 
     def merge(self, updates: DataFrame, batch: str | None = None) -> DataFrame:
         """Merge staged, decoded log records in one commit and return its rows."""
-        stored = self.changelog.versions().where(~is_kind(HEAD_KIND)) if self.changelog.exists() else None
-        entries = history_changes(stored, history_entries(updates, LOG_ORDER), LOG_ORDER)
-        return self.changelog.upsert(entries.unionByName(self._heads(keyed(updates)), allowMissingColumns=True), batch)
-
-    def entries(self) -> DataFrame:
+        stored, stored_entries = self.changelog.versions(), None
+        if self.changelog.exists():
+            stored = pruned(stored, updates, "record_key")
+            stored_entries = stored.where(~is_kind(HEAD_KIND))
+        entries = history_changes(stored_entries, history_entries(updates, LOG_ORDER), LOG_ORDER)
+        heads = _heads(keyed(updates), stored.where(is_kind(HEAD_KIND)))
+        return self.changelog.upsert(entries.unionByName(heads, allowMissingColumns=True), batch)
+
+    def entries(self, *more_columns: str) -> DataFrame:
         """All history entries with their profile's id. A profile without any has one row of kind 'none'."""
         heads = self.changelog.read(where=is_kind(HEAD_KIND))
         entries = stage(self.changelog.read(where=~is_kind(HEAD_KIND)).drop("customer_id"))
         identified = lookup(entries, heads.select("record_key", "customer_id"), ["record_key"])
         bare = heads.where(~F.col("has_entries")).withColumn("kind", F.lit("none"))
         return identified.unionByName(bare).select(
-            *_ENTRY_KEY, "customer_id", "valid_from", "valid_to", "has_element", *ELEMENT_FIELDS
+            *ENTRY_KEY, "customer_id", "valid_from", "valid_to", "has_element", *ELEMENT_FIELDS, *more_columns
         )
 
     def pages(self, keys: DataFrame | None = None) -> DataFrame:
@@ -73,15 +78,15 @@ class ProfileStore:
         rows = stage(self.changelog.read(among=keys)).withColumns({"record_ts": F.col("valid_from"), **elements})
         return profile_pages(rows, ["kind", "entry_no"])
 
-    def _heads(self, updates: DataFrame) -> DataFrame:
-        """The touched profiles' head rows. A head's log position is that of the record that gave it its id."""
-        columns = ["record_key", "customer_id", *LOG_ORDER, "has_entries"]
-        stored = self.changelog.versions().where(is_kind(HEAD_KIND)).select(columns)
-        offered = updates.withColumn("has_entries", F.col("kind").isin(ATTRIBUTE_KINDS)).select(columns)
-        first_id = F.min(F.when(F.col("customer_id").isNotNull(), position([*LOG_ORDER, "customer_id"])))
-        return (
-            offered.union(stored.join(updates.select("record_key").distinct(), "record_key", "left_semi"))
-            .groupBy("record_key")
-            .agg(first_id.alias("id"), F.bool_or("has_entries").alias("has_entries"))
-            .select("record_key", F.lit(HEAD_KIND).alias("kind"), F.lit(0).alias("entry_no"), "id.*", "has_entries")
-        )
+
+def _heads(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The touched profiles' head rows. A head's log position is that of the record that gave it its id."""
+    columns = ["record_key", "customer_id", *LOG_ORDER, "has_entries"]
+    offered = updates.withColumn("has_entries", F.col("kind").isin(ATTRIBUTE_KINDS)).select(columns)
+    first_id = F.min(F.when(F.col("customer_id").isNotNull(), position([*LOG_ORDER, "customer_id"])))
+    return (
+        offered.union(stored.select(columns).join(updates.select("record_key").distinct(), "record_key", "left_semi"))
+        .groupBy("record_key")
+        .agg(first_id.alias("id"), F.bool_or("has_entries").alias("has_entries"))
+        .select("record_key", F.lit(HEAD_KIND).alias("kind"), F.lit(0).alias("entry_no"), "id.*", "has_entries")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from custory.operators.holders import HOLDER_PAGE_COLUMNS, holder_pages, shared_only, whole_holder_lists
-from custory.plans.skew import find_hot_keys
+from custory.plans.skew import lookup
 from custory.plans.staging import stage
 from custory.sources.tables import KeyedTable
 
@@ -13,7 +13,8 @@ class HolderIndex:
 
     The facts are each key's first id and the first time it gave each number. They are kept by key rather than by id
     because an id can arrive after a number, or be displaced by an earlier one that arrives late. `order_columns`
-    declares the columns that say which id came first.
+    declares the columns that say which id came first. The numbers are stored twice, sorted by key and by number, so
+    that a small load reads only its own part of either.
     """
 
     def __init__(
@@ -23,6 +24,7 @@ class HolderIndex:
         number_columns = "record_key string, phone string, valid_from timestamp"
         self.ids = KeyedTable(spark, f"{state}/ids", id_columns, ["record_key"])
         self.numbers = KeyedTable(spark, f"{state}/numbers", number_columns, ["record_key", "phone"])
+        self.givers = KeyedTable(spark, f"{state}/givers", number_columns, ["phone", "record_key"])
         self.lists = KeyedTable(spark, path, HOLDER_PAGE_COLUMNS, ["phone", "page_no"])
         self.min_holders = min_holders
 
@@ -35,16 +37,16 @@ class HolderIndex:
         sightings = ids.dropna(subset=["record_key", "customer_id"])
         new_ids = self.ids.upsert_best(sightings, self.ids.columns[2:], batch, earliest=True)
         new_numbers = self.numbers.upsert_best(numbers, ["valid_from"], batch, earliest=True)
-        # A number's superseded versions only have later times, so they need not be weeded out before a minimum.
-        all_numbers = self.numbers.versions().select(*self.numbers.columns)
-        by_key = find_hot_keys(all_numbers, ["record_key"])
+        new_numbers = new_numbers.select(self.numbers.columns)
+        self.givers.upsert(new_numbers, batch)
         if is_first:
-            return self.lists.upsert(self._pages(by_key.join(all_numbers, new_ids)), batch)
+            return self.lists.upsert(self._pages(lookup(new_numbers, new_ids, ["record_key"])), batch)
 
-        of_new_ids = by_key.join(all_numbers, new_ids.select("record_key"), "left_semi")
+        # A number's superseded versions only have later times, so they need not be weeded out before a minimum.
+        of_new_ids = self.numbers.versions(among=new_ids.select("record_key"))
         touched = stage(new_numbers.select("phone").union(of_new_ids.select("phone")).distinct())
-        affected = find_hot_keys(all_numbers, ["phone"]).join(all_numbers, touched, "left_semi")
-        pages = self._pages(by_key.join(affected, self.ids.read(among=affected.select("record_key"))))
+        affected = stage(self.givers.versions(among=touched).select(*self.givers.columns))
+        pages = self._pages(lookup(affected, self.ids.read(among=affected.select("record_key")), ["record_key"]))
         return self.lists.replace(self.lists.read(among=touched), pages, batch)
 
     def read(self) -> DataFrame:

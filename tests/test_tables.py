@@ -1,4 +1,6 @@
 import random
+import shutil
+import uuid
 from pathlib import Path
 
 import pytest
@@ -6,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from custory.plans.staging import scratch_scope, stage
+from custory.sources import files
 from custory.sources.tables import KeyedTable, Table, follow_input, read_table
 from tests.support import frame, rows_of, settings
 
@@ -92,13 +95,56 @@ def test_a_keyed_table_opens_from_its_path_but_feeds_no_stream(spark, tmp_path):
         follow_input(spark, tmp_path, SCHEMA)
 
 
+def followed(stream, tmp_path):
+    rows, checkpoint = [], f"{tmp_path}/checkpoint-{uuid.uuid4().hex}"
+    writer = stream.writeStream.foreachBatch(lambda batch, _: rows.extend(rows_of(batch)))
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    return rows
+
+
+def test_a_follower_sees_neither_superseded_nor_unfinished_commits(spark, tmp_path, monkeypatch):
+    table = Table(spark, tmp_path / "table", SCHEMA)
+    table.publish(pairs(spark, a=1, erased=2))
+    table.publish(pairs(spark, a=1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "rename", lambda *_: 1 / 0)
+        table.append(pairs(spark, unfinished=3))
+    table.append(pairs(spark, b=4))
+    assert followed(follow_input(spark, table.path, SCHEMA), tmp_path) == [("a", 1), ("b", 4)]
+
+    table.publish(pairs(spark, a=1))
+    with pytest.raises(ValueError, match="can be withdrawn"):
+        table.follow()
+
+
+def test_a_new_follower_gets_every_row_after_folding_and_expiry(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", SCHEMA)
+    for number in range(33):
+        table.append(pairs(spark, a=number))
+    expired = shutil.ignore_patterns(*(Path(path).name for path in table.obsolete()))
+    kept = shutil.copytree(table.path, tmp_path / "kept", ignore=expired)
+    assert len(list(kept.iterdir())) == 2
+    assert followed(Table(spark, kept, SCHEMA).follow(), tmp_path) == [("a", number) for number in range(33)]
+
+
+def test_a_deleted_row_ends_following_and_is_gone_from_the_files_once_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
+    table.upsert(pairs(spark, a=1, b=2))
+    assert rows_of(table.upsert(pairs(spark, b=2), delete_when=F.lit(True)), "key", "value") == [("b", None)]
+    with pytest.raises(ValueError, match="can be withdrawn"):
+        table.follow()
+    table.rewrite()
+    assert rows_of(table.versions(), "key", "value") == rows_of(read_table(spark, tmp_path)) == [("a", 1)]
+    assert len(table.obsolete()) == 2
+
+
 def test_staging_uses_the_shared_folder_and_a_scope_frees_only_its_own_files(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {"spark.checkpoint.dir": tmp_path}):
             lasting = stage(pairs(spark, a=1))
-            files = set(tmp_path.rglob("*.parquet"))
+            before = set(tmp_path.rglob("*.parquet"))
             with scratch_scope(spark):
                 stage(pairs(spark, b=2))
-                assert set(tmp_path.rglob("*.parquet")) > files
-    assert files and set(tmp_path.rglob("*.parquet")) == files
+                assert set(tmp_path.rglob("*.parquet")) > before
+    assert before and set(tmp_path.rglob("*.parquet")) == before
     assert rows_of(lasting) == [("a", 1)]
