@@ -1,22 +1,15 @@
 """Graph algorithms on memberships: distinct (member, group) rows, where members of one group are linked.
 
-Links are never written out as pairs, so a group with a million members costs a million rows. The functions that
-run inside tasks are nested, which lets Spark ship them by value to executors that lack this package.
+Links are never written out as pairs, so a group with a million members costs a million rows.
 """
 
-import math
-from collections import defaultdict
-from functools import reduce
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custory.plans.pruning import SMALL_PAGES, pruned
 from custory.plans.skew import find_hot_keys, lookup
-from custory.plans.staging import stage
-from custory.session import TASK_LINKS
+from custory.plans.staging import scratch_path, stage
 
-_HOPS_BETWEEN_SPLITS = 8
 _STEPS_PER_PLAN = 10
 
 
@@ -57,22 +50,30 @@ def component_roots(links: DataFrame) -> DataFrame:
 def distances(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     """(member, hops, origin) for each member that a seed reaches: the fewest links, and the least seed that near.
 
-    Components that fit in a task are searched there, many to a task. Larger ones advance a hop per pass and are
-    split again every few hops, because the unvisited rest soon falls apart into small pieces.
+    The search advances a hop per pass for as long as it finds anyone. A hop reads only its frontier's links, from two
+    sorted copies of the graph, and can lead back only to the last two frontiers. So it costs the same however many
+    came before it.
     """
-    frontier = stage(seeds.select("member", F.col("member").alias("origin")))
-    found = [frontier.withColumn("hops", F.lit(0).cast("bigint"))]
-    unvisited, hops = stage(_in_shared_groups(memberships).drop("group_size")), 0
+    spark, folder = seeds.sparkSession, scratch_path(seeds.sparkSession, "search")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.options(**SMALL_PAGES).parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    def crossed(reached: DataFrame, side: str, other_side: str) -> DataFrame:
+        links = lookup(pruned(sorted_by[side], reached, side), reached, [side])
+        return links.groupBy(other_side).agg(F.min("origin").alias("origin"))
+
+    shared = stage(_in_shared_groups(memberships).drop("group_size"))
+    sorted_by = {side: written(shared.sortWithinPartitions(side), f"by-{side}") for side in ("member", "group")}
+    hops, start = 0, seeds.select("member", F.lit(0).cast("bigint").alias("hops"), F.col("member").alias("origin"))
+    before = frontier = written(start, "hop-0")
     while not frontier.isEmpty():
-        if hops % _HOPS_BETWEEN_SPLITS == 0:
-            small, unvisited = _split_by_size(unvisited)
-            found.append(_search_in_tasks(small, frontier, hops))
-            if unvisited is None:
-                break
-        frontier, unvisited = _advance(unvisited, frontier)
         hops += 1
-        found.append(frontier.withColumn("hops", F.lit(hops)))
-    return reduce(DataFrame.unionByName, found).select("member", "hops", "origin")
+        reached = crossed(crossed(frontier, "member", "group"), "group", "member")
+        new = reached.join(frontier.union(before), "member", "left_anti").withColumn("hops", F.lit(hops).cast("bigint"))
+        before, frontier = frontier, written(new.select(start.columns), f"hop-{hops}")
+    return spark.read.schema(start.schema).parquet(f"{folder}/hop-*")
 
 
 def spread_scores(memberships: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -148,46 +149,3 @@ def _relabelled(links: DataFrame, leaders: DataFrame) -> DataFrame:
         joined = find_hot_keys(links, [end]).join(relabelled, leaders.withColumnRenamed("member", end))
         relabelled = joined.drop(end).withColumnRenamed("leader", end)
     return relabelled
-
-
-def _split_by_size(memberships: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The memberships of small components, each component whole in one `bundle`, and those of large ones, if any."""
-    limit, total = TASK_LINKS.of(memberships.sparkSession), memberships.count()
-    if total <= limit:
-        return memberships.withColumn("bundle", F.lit(0)), None
-    labelled = stage(lookup(memberships, components(memberships).select("member", "component"), ["member"]))
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("links"))
-    large = stage(sizes.where(F.col("links") > limit).select("component"))
-    bundle = F.pmod(F.xxhash64("component"), F.lit(math.ceil(total / limit)))
-    small = lookup(labelled, large, ["component"], "left_anti").select("member", "group", bundle.alias("bundle"))
-    if large.isEmpty():
-        return stage(small), None
-    return stage(small), stage(lookup(labelled, large, ["component"], "left_semi").drop("component"))
-
-
-def _search_in_tasks(bundled: DataFrame, frontier: DataFrame, hops_so_far: int) -> DataFrame:
-    def search(frame: pd.DataFrame) -> pd.DataFrame:
-        groups_of, members_of = defaultdict(list), defaultdict(list)
-        for member, group in zip(frame["member"], frame["group"], strict=True):
-            groups_of[member].append(group)
-            members_of[group].append(member)
-        # The queue starts in order of origin and so stays in it: the first visit comes from the least seed.
-        starts = frame.dropna(subset="origin").drop_duplicates("member").sort_values("origin")
-        queue = [(start.member, start.origin, hops_so_far) for start in starts.itertuples()]
-        seen = set(starts["member"])
-        for member, origin, hops in queue:
-            reached = {other for group in groups_of[member] for other in members_of.pop(group, ()) if other not in seen}
-            seen.update(reached)
-            queue.extend((other, origin, hops + 1) for other in reached)
-        return pd.DataFrame(queue[len(starts) :], columns=["member", "origin", "hops"])
-
-    seeded = bundled.join(frontier, "member", "left")
-    return seeded.groupBy("bundle").applyInPandas(search, "member string, origin string, hops bigint")
-
-
-def _advance(unvisited: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The next frontier and the memberships of the groups not yet entered."""
-    entered = lookup(unvisited, frontier, ["member"]).groupBy("group").agg(F.min("origin").alias("origin"))
-    marked = stage(lookup(unvisited, entered, ["group"], "left"))
-    reached = marked.dropna(subset="origin").groupBy("member").agg(F.min("origin").alias("origin"))
-    return stage(reached.join(frontier, "member", "left_anti")), marked.where(F.col("origin").isNull()).drop("origin")

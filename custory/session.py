@@ -22,7 +22,7 @@ RECOMMENDED = {
 
 
 class Setting(NamedTuple):
-    """A size that can be tuned per session with ``--conf``. None of them changes a result."""
+    """A size that can be tuned per session with ``--conf``. It divides work or lists, and loses nothing."""
 
     name: str
     default: int
@@ -38,8 +38,6 @@ class Setting(NamedTuple):
 HOT_KEY_ROWS = Setting("spark.custory.hotKeyRows", 100_000)
 # The most items that one stored row holds of a history or a holder list.
 PAGE_SIZE = Setting("spark.custory.pageSize", 5_000)
-# The most links of a graph that one task loads into memory.
-TASK_LINKS = Setting("spark.custory.taskLinks", 100_000)
 # The most partners that a similarity join compares a text with inside one bucket before it divides the bucket.
 BUCKET_SIZE = Setting("spark.custory.bucketSize", 400)
 # The number of incremental commits of a stored table that are folded into one.

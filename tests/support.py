@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -21,7 +21,6 @@ START = datetime(2025, 1, 1, tzinfo=UTC)
 TINY_LIMITS = {
     session.HOT_KEY_ROWS: 4,
     session.PAGE_SIZE: 3,
-    session.TASK_LINKS: 6,
     session.BUCKET_SIZE: 2,
     session.COMPACT_AFTER: 2,
 }
@@ -98,7 +97,7 @@ def document(customer_id: str | None, *numbers: tuple[str, float | None]) -> dic
     return {"$type": "Customer360", "customerId": customer_id, "phones": phones}
 
 
-def sample(metric: str, seconds: float, value: float | None, **labels: str | None) -> dict:
+def sample(metric: str, seconds: float, value: float | None, /, **labels: str | None) -> dict:
     return {"metric_name": metric, "labels": list(labels.items()), "ts": at(seconds), "sample_value": value}
 
 
@@ -107,6 +106,22 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of rows that all scans of `work` return, by Spark's own task metrics."""
+
+    def finished_stages() -> dict[int, int]:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(400).iterator()
+        listed = iter(lambda: stages.hasNext() and stages.next(), False)
+        return {stage.stageId(): stage.inputRecords() for stage in listed}
+
+    last_before = max(finished_stages(), default=-1)
+    work()
+    return sum(rows for stage_id, rows in finished_stages().items() if stage_id > last_before)
+
+
 def sql_connection(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")

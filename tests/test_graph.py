@@ -1,4 +1,4 @@
-"""Graph algorithms and the similarity join against brute force, both in one task and in many passes."""
+"""Graph algorithms and the similarity join against brute force."""
 
 import random
 from itertools import combinations
@@ -8,7 +8,7 @@ import pytest
 from custory.functions.contacts import trigrams
 from custory.plans import graph
 from custory.plans.similarity import similar_texts
-from custory.session import BUCKET_SIZE, TASK_LINKS
+from custory.session import BUCKET_SIZE
 from tests.support import frame, rows_of, settings
 
 
@@ -35,17 +35,22 @@ def memberships_of(spark, pairs):
     return frame(spark, [{"member": member, "group": group} for member, group in pairs], "member string, group string")
 
 
-@pytest.mark.parametrize("task_links", [3, 1_000])
-def test_components(spark, task_links):
+def test_components(spark):
     pairs = tangle()
     reach = {member: hops_from(member, pairs) for member, _ in pairs}
-    with settings(spark, {TASK_LINKS: task_links}):
-        result = graph.components(memberships_of(spark, pairs))
+    result = graph.components(memberships_of(spark, pairs))
     assert rows_of(result) == [(member, min(found), len(found)) for member, found in reach.items() if len(found) > 1]
 
 
-@pytest.mark.parametrize("task_links", [30, 1_000])
-def test_distances(spark, task_links):
+def test_a_chain_of_thousands_and_a_large_hub_are_contracted(spark):
+    chain = [f"c{n:04}" for n in random.Random(5).sample(range(3_000), 3_000)]
+    pairs = [(member, f"link{n}") for n in range(len(chain) - 1) for member in chain[n : n + 2]]
+    hub = [f"h{n:04}" for n in range(5_000)]
+    result = graph.components(memberships_of(spark, [*pairs, *((member, "hub") for member in hub)]))
+    assert rows_of(result) == [(member, min(part), len(part)) for part in (chain, hub) for member in sorted(part)]
+
+
+def test_distances(spark):
     pairs, seeds = tangle(), ["s7", "s2", "p3", "p11", "alone"]
     reach = {seed: hops_from(seed, pairs) for seed in seeds}
     members = sorted({member for found in reach.values() for member in found})
@@ -53,10 +58,8 @@ def test_distances(spark, task_links):
         (member, *min((found[member], seed) for seed, found in reach.items() if member in found)) for member in members
     ]
     assert max(hops for _, hops, _ in expected) > 16
-    with settings(spark, {TASK_LINKS: task_links}):
-        result = graph.distances(
-            memberships_of(spark, pairs), frame(spark, [{"member": s} for s in seeds], "member string")
-        )
+    starts = frame(spark, [{"member": seed} for seed in seeds], "member string")
+    result = graph.distances(memberships_of(spark, pairs), starts)
     assert rows_of(result) == expected
 
 
