@@ -1,6 +1,7 @@
 """Models against data that they have not seen, and on inputs with almost nothing to learn from."""
 
 import math
+import random
 from collections import defaultdict
 from datetime import timedelta
 
@@ -108,16 +109,14 @@ def test_a_topic_that_fell_silent_is_forecast_as_zero(spark, tmp_path):
     assert rows_of(week, "topic", "forecast") == [("names", 0.0)] * 168
 
 
-def test_matching_finds_the_people_that_staff_confirmed(spark, dataset, exact, tmp_path):
+def test_matching_finds_the_people_that_staff_confirmed(spark, dataset, tmp_path):
     matches = rows_of(
         matching.match_accounts(dataset.updates(), dataset.reviews(), str(tmp_path)), "key_a", "key_b", "person_key"
     )
     person = {key: person_key for *keys, person_key in matches for key in keys}
     linked = defaultdict(list)
-    for key_a, key_b, verdict in exact(
-        "SELECT key_a, key_b, verdict FROM alert_reviews WHERE key_a <> key_b AND verdict NOTNULL"
-    ):
-        linked[verdict == "same_person"].append(person.get(key_a, math.nan) == person.get(key_b))
+    for key_a, key_b, label, _ in rows_of(matching.reviewed_pairs(dataset.reviews()).where("is_held_out")):
+        linked[bool(label)].append(person.get(key_a, math.nan) == person.get(key_b))
     assert np.mean(linked[True]) > 0.75
     assert np.mean(linked[False]) < 0.1
     report = Table(spark, f"{tmp_path}/report").read().first()
@@ -132,11 +131,36 @@ def test_matching_needs_no_shared_contact_and_keeps_households_apart(spark, tmp_
         "d": ("Marguerite", "Quill", "m.quill@one.test", "555-0909-8888"),
         "e": (None, None, "n/a", "000"),
     }
+    assert matched_without_verdicts(spark, accounts.items(), tmp_path) == [("a", "b", "a")]
+
+
+def test_planted_duplicates_that_share_no_contact_are_found_among_a_thousand_namesakes(spark, tmp_path):
+    source, name = random.Random(1), ("Jane", "Doe")
+
+    def stranger():
+        return "".join(source.choices("abcdefghijklmnop", k=12)), "".join(source.choices("012345678", k=10))
+
+    accounts, expected = [], []
+    for number in range(1_000):
+        mailbox, digits = stranger()
+        accounts.append((f"a{number:03}", (*name, f"{mailbox}@one.test", digits)))
+        if number % 25 == 24:
+            # The look-alike contacts are neither the first nor the last that the second account has had.
+            states = stranger(), (f"{mailbox[:5]}z{mailbox[6:]}", f"{digits[:-1]}9"), stranger()
+            accounts += [(f"b{number}", (*name, f"{box}@two.test", phone)) for box, phone in states]
+            expected.append((f"a{number:03}", f"b{number}", f"a{number:03}"))
+    accounts += [(f"clone{number:03}", ("Max", "Many", "max@many.test", "555-0199")) for number in range(100)]
+    expected += [("clone000", f"clone{number:03}", "clone000") for number in range(1, 100)]
+    found = set(matched_without_verdicts(spark, accounts, tmp_path))
+    assert found >= set(expected)
+    # Of half a million pairs of namesakes, the odd one has look-alike numbers by chance.
+    assert len(found) <= len(expected) + 2
+
+
+def matched_without_verdicts(spark, accounts, output):
     rows = []
-    for key, (first_name, last_name, address, number) in accounts.items():
+    for key, (first_name, last_name, address, number) in accounts:
         rows.append(update(len(rows), key, "name", None, person={"first_name": first_name, "last_name": last_name}))
         rows += [update(len(rows), key, "email", address), update(len(rows) + 1, key, "phone", number)]
-    matches = matching.match_accounts(
-        frame(spark, rows, schemas.UPDATE), frame(spark, [], schemas.REVIEW), str(tmp_path)
-    )
-    assert rows_of(matches, "key_a", "key_b", "person_key") == [("a", "b", "a")]
+    matches = matching.match_accounts(frame(spark, rows, schemas.UPDATE), frame(spark, [], schemas.REVIEW), str(output))
+    return rows_of(matches, "key_a", "key_b", "person_key")
