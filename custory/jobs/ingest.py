@@ -9,7 +9,7 @@ from custory.functions.instants import cut_to_millis
 from custory.functions.picks import translated
 from custory.operators.decode import decode_requests
 from custory.operators.encode import update_payload
-from custory.plans.staging import stage
+from custory.plans.staging import scratch_scope, stage
 from custory.schemas import UPDATE_TAG_PREFIX, UPDATE_TOPICS
 from custory.sources.tables import Table
 from custory.sources.topics import StoredLog
@@ -48,11 +48,17 @@ def ingest_requests(
     """
     update_log = StoredLog(requests.sparkSession, log, partitions)
     refusals = Table(requests.sparkSession, refused, STATUS_COLUMNS)
-    handled = update_log.table.read().select("request_id").union(refusals.read().select("request_id"))
 
-    judged = stage(ingest_updates(requests, topics, tag_prefix).distinct().join(handled, "request_id", "left_anti"))
-    update_log.send(judged.where(F.col("status") == ACCEPTED), ["request_id"])
-    refusals.append(judged.where(F.col("status") != ACCEPTED))
+    with scratch_scope(requests.sparkSession):
+        judged = ingest_updates(requests, topics, tag_prefix).distinct()
+        if update_log.table.exists():
+            handled = update_log.table.read().select("request_id").union(refusals.read().select("request_id"))
+            # Ids rise with arrival, so their range lets the scan skip the files of earlier runs.
+            in_range = F.col("request_id").between(*requests.agg(F.min("request_id"), F.max("request_id")).first())
+            judged = judged.join(handled.where(in_range), "request_id", "left_anti")
+        judged = stage(judged)
+        update_log.send(judged.where(F.col("status") == ACCEPTED), ["request_id"])
+        refusals.append(judged.where(F.col("status") != ACCEPTED))
 
     receipts = update_log.table.read().withColumn("status", F.lit(ACCEPTED))
     return receipts.unionByName(refusals.read(), allowMissingColumns=True).select(

@@ -17,6 +17,7 @@ from custory.operators.quality import reject_records
 from custory.plans.staging import stage
 from custory.schemas import PROFILE_TAG_PREFIX, RECORD, RECORD_ID, UPDATE_TAG_PREFIX
 from custory.sources.tables import Table
+from custory.sources.topics import StoredLog
 
 # Inner quotes are doubled and nothing is trimmed, as RFC 4180 has it.
 CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -64,13 +65,20 @@ def compact_log(records: DataFrame, output: str) -> DataFrame:
     return Table(records.sparkSession, output).publish(log_upkeep.compact(records))
 
 
+def repartition_log(records: DataFrame, output: str, partitions: int) -> DataFrame:
+    """Write the log with `partitions` per topic, each key where senders will put it. Returns old and new positions."""
+    moved = StoredLog(records.sparkSession, output, partitions).refill(records)
+    new_position = F.col("partition_id").alias("new_partition"), F.col("log_offset").alias("new_offset")
+    return moved.select("topic", "origin.partition_id", "origin.log_offset", "record_key", *new_position)
+
+
 def apply_retention(records: DataFrame, settings: DataFrame, now: datetime, output: str) -> DataFrame:
     """Write the log without what has expired by `now`, and return each partition's new start and counts."""
     starts, is_expired = stage(log_upkeep.retention_starts(records, settings, now)), F.col("is_expired")
-    kept = log_upkeep.with_expiry(records, starts).where(~is_expired)
-    Table(records.sparkSession, output, RECORD).publish(kept)
+    Table(records.sparkSession, output, RECORD).publish(log_upkeep.unexpired(records, starts))
     return (
         log_upkeep.with_expiry(records.select(*RECORD_ID), starts)
+        .distinct()
         .groupBy(starts.columns)
         .agg(F.count_if(is_expired).alias("expired_count"), F.count_if(~is_expired).alias("kept_count"))
     )
@@ -79,13 +87,14 @@ def apply_retention(records: DataFrame, settings: DataFrame, now: datetime, outp
 def erase_customers(records: DataFrame, output: str) -> DataFrame:
     """Write the log without the data that customers asked to delete, and return the counts for each of them."""
     requests, is_erased = stage(log_upkeep.erasure_requests(records)), F.col("is_erased")
-    Table(records.sparkSession, output, RECORD).publish(log_upkeep.with_erasure(records, requests).where(~is_erased))
+    Table(records.sparkSession, output, RECORD).publish(log_upkeep.unerased(records, requests))
     # The counts need to know only whether a record has a payload.
     outlines = records.withColumn("payload", F.when(F.col("payload").isNotNull(), ""))
     removed = F.count_if(is_erased)
     return (
         log_upkeep.with_erasure(outlines, requests)
         .dropna(subset="erased_until")
+        .distinct()
         .groupBy(requests.columns)
         .agg(removed.alias("removed_count"), (F.count("payload") - removed).alias("kept_count"))
     )

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from custory.jobs.ingest import ingest_requests
 from custory.operators import holders
 from custory.operators.decode import decode_profiles, decode_updates
-from custory.operators.events import subscribe, valid
-from custory.operators.profiles import first_customer_id, profile_pages
+from custory.operators.events import route_by_kind, subscribe, valid
+from custory.operators.profiles import ELEMENTS, first_customer_id, profile_pages
 from custory.operators.quality import observe_stage, reject_records
 from custory.plans.skew import lookup
-from custory.plans.staging import stage
-from custory.schemas import LOG_ORDER, REJECT, UPDATE_TOPICS
+from custory.plans.staging import scratch_scope, stage
+from custory.schemas import LOG_ORDER, REJECT, UPDATE_TAG_PREFIX, UPDATE_TOPICS
 from custory.sources.tables import Table
 from custory.stores.holder_index import HolderIndex
 
@@ -28,39 +28,50 @@ def set_aside_faults(decoded: DataFrame, quarantine: str) -> DataFrame:
 
 def build_profiles(records: DataFrame, output: str, quarantine: str, topics: Iterable[str] | None = None) -> DataFrame:
     """Build every customer's profile from the raw update topics, store the pages and return them as stored."""
-    updates = set_aside_faults(decode_updates(subscribe(records, topics)), quarantine)
-    return Table(records.sparkSession, output).publish(profile_pages(updates, LOG_ORDER))
+    with scratch_scope(records.sparkSession):
+        decoded = route_by_kind(decode_updates(subscribe(records, topics)))
+        needed = decoded.select(*LOG_ORDER, "record_ts", "record_key", "reason", "kind", "customer_id", *ELEMENTS)
+        updates = set_aside_faults(needed, quarantine)
+        return Table(records.sparkSession, output).publish(profile_pages(updates, LOG_ORDER))
 
 
 def alert_shared_phones(records: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Store and return the holder pages of the numbers that several customers list in raw profile documents."""
-    profiles = set_aside_faults(decode_profiles(records).drop("current_name", "names", "emails"), quarantine)
-    return Table(records.sparkSession, output).publish(holders.duplicate_phones(profiles))
+    with scratch_scope(records.sparkSession):
+        profiles = set_aside_faults(decode_profiles(records).drop("current_name", "names", "emails"), quarantine)
+        return Table(records.sparkSession, output).publish(holders.duplicate_phones(profiles))
 
 
 def alert_shared_emails(updates: DataFrame, output: str) -> DataFrame:
     """Store and return the holder pages of the addresses that several customers have given."""
-    return Table(updates.sparkSession, output).publish(holders.duplicate_emails(updates))
+    with scratch_scope(updates.sparkSession):
+        return Table(updates.sparkSession, output).publish(holders.duplicate_emails(updates))
 
 
 def index_phone_holders(updates: DataFrame, output: str, state: str, load: str) -> HolderIndex:
     """Merge a named load of typed updates into the stored index of all numbers and their holders."""
     index = HolderIndex(updates.sparkSession, output, state)
-    index.merge(updates, holders.phone_entries(updates), load)
+    with scratch_scope(updates.sparkSession):
+        index.merge(updates, holders.phone_entries(updates), load)
     return index
 
 
 def requests_to_alerts(
-    requests: DataFrame, output: str, topics: Mapping[str, str] = UPDATE_TOPICS, partitions: int = 4
+    requests: DataFrame,
+    output: str,
+    topics: Mapping[str, str] = UPDATE_TOPICS,
+    partitions: int = 4,
+    tag_prefix: str = UPDATE_TAG_PREFIX,
 ) -> DataFrame:
     """Ingest, build profiles and raise phone alerts, each stage reading what the one before has stored.
 
     The tables under `output` are log, refused, profiles, quarantine and alerts. Returns the alerts' pages.
     """
     spark = requests.sparkSession
-    ingest_requests(requests, f"{output}/log", f"{output}/refused", topics, partitions)
+    ingest_requests(requests, f"{output}/log", f"{output}/refused", topics, partitions, tag_prefix)
     profiles = build_profiles(Table(spark, f"{output}/log").read(), f"{output}/profiles", f"{output}/quarantine")
-    return Table(spark, f"{output}/alerts").publish(holders.duplicate_phones(profiles))
+    with scratch_scope(spark):
+        return Table(spark, f"{output}/alerts").publish(holders.duplicate_phones(profiles))
 
 
 def counted_alerts(records: DataFrame, output: str) -> DataFrame:

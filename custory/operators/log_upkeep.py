@@ -41,11 +41,16 @@ def retention_starts(records: DataFrame, settings: DataFrame, now: datetime) ->
 
 
 def with_expiry(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each record once, with the columns of `retention_starts` and `is_expired`."""
-    marked = find_hot_keys(records, PARTITION).join(records.distinct(), starts)
+    """The records with the columns of `retention_starts` and `is_expired`."""
+    marked = find_hot_keys(records, PARTITION).join(records, starts)
     return marked.withColumn("is_expired", F.col("log_offset") < F.col("start_offset"))
 
 
+def unexpired(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each record that stays, once. Copies are removed last, so that expired payloads are not shuffled for it."""
+    return with_expiry(records, starts).where(~F.col("is_expired")).select(records.columns).distinct()
+
+
 def erasure_requests(records: DataFrame) -> DataFrame:
     """Per key, `erased_until`: the time of its last deletion request, which is a record with a null payload."""
     requests = keyed(records).where(F.col("payload").isNull())
@@ -53,11 +58,16 @@ def erasure_requests(records: DataFrame) -> DataFrame:
 
 
 def with_erasure(records: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each record once, with its key's `erased_until` and `is_erased`.
+    """The records with their key's `erased_until` and `is_erased`.
 
     A request covers all of the key's data up to its own time, on any topic. The requests themselves stay, so that
     data which arrives late can still be erased.
     """
-    marked = find_hot_keys(records, ["record_key"]).join(records.distinct(), requests, "left")
+    marked = find_hot_keys(records, ["record_key"]).join(records, requests, "left")
     is_covered = F.coalesce(F.col("record_ts") <= F.col("erased_until"), F.lit(False))
     return marked.withColumn("is_erased", F.col("payload").isNotNull() & is_covered)
+
+
+def unerased(records: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each record that stays, once. Copies are removed last, so that erased payloads are not shuffled for it."""
+    return with_erasure(records, requests).where(~F.col("is_erased")).select(records.columns).distinct()

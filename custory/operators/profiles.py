@@ -28,7 +28,7 @@ from custory.plans.skew import find_hot_keys, lookup
 from custory.plans.staging import stage
 from custory.schemas import ARRIVAL_ORDER, ATTRIBUTES, Attribute
 
-_ELEMENTS = [attribute.column for attribute in ATTRIBUTES]
+ELEMENTS = [attribute.column for attribute in ATTRIBUTES]
 
 
 def first_customer_id(updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -45,7 +45,7 @@ def current_name(updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Da
 def profile_pages(updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Whole profiles, with the histories of a very active key spread over several numbered pages."""
     stamped = route_by_kind(keyed(updates)).withColumn("valid_from", cut_to_millis("record_ts"))
-    content = ["record_key", "kind", "customer_id", "valid_from", *_ELEMENTS]
+    content = ["record_key", "kind", "customer_id", "valid_from", *ELEMENTS]
     routed = stamped.select(*content, *(name for name in order if name not in content))
     folded = (
         OrderedGroups.of(routed, ["record_key"], order)
@@ -109,7 +109,7 @@ def profile_changelog(updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER)
     A version gives its histories by their lengths: they are that many first entries of `attribute_history`. The
     changelog therefore stays linear in the updates, where repeating the lists would be quadratic.
     """
-    columns = keyed(updates).select("record_key", *order, "kind", "customer_id", *_ELEMENTS)
+    columns = keyed(updates).select("record_key", *order, "kind", "customer_id", *ELEMENTS)
     versions = (
         OrderedGroups.of(columns, ["record_key"], order)
         .distinct()

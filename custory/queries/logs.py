@@ -15,6 +15,7 @@ from custory.sources.dataset import Dataset
 COUNTING_SINCE = datetime(2025, 3, 1, tzinfo=UTC)
 REPLAY_SINCE = datetime(2025, 3, 31, 12, tzinfo=UTC)
 RETENTION_TIME = datetime(2025, 4, 1, tzinfo=UTC)
+GROWN_PARTITIONS = 12
 
 
 def decode_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +103,11 @@ def profile_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.compact_log(Dataset(spark, data_dir).profile_log(), output_path(spark, "compacted"))
 
 
+def log_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each record of the update log goes when its topic grows to twelve partitions."""
+    return logs.repartition_log(Dataset(spark, data_dir).update_log(), output_path(spark, "log"), GROWN_PARTITIONS)
+
+
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each topic's retention setting expires from the update log on 1 April 2025."""
     dataset = Dataset(spark, data_dir)

@@ -4,11 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custory.functions.partitioner import key_partition
 from custory.plans.ordered import OrderedGroups, row_number
-from custory.schemas import PARTITION, RECORD
+from custory.plans.staging import stage
+from custory.schemas import LOG_ORDER, PARTITION, POSITION_COLUMNS, RECORD
 from custory.sources.tables import Table
 
 
@@ -24,12 +26,14 @@ class StoredLog:
     """A log in a table: equal keys share a partition number, and each partition's offsets count from 0.
 
     A record may carry the `request_id` under which it was handed in, which makes the log its own list of receipts.
+    Each partition's last offset is noted after a send, so that the next one need not read the log.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 4):
         if partitions < 1:
             raise ValueError(f"A log needs at least one partition, not {partitions}")
         self.table = Table(spark, path, f"{RECORD}, request_id bigint, partitions int")
+        self.ends = Table(spark, f"{path}/_ends", f"{POSITION_COLUMNS}, partitions int, version bigint")
         self.partitions = partitions
 
     def read(self) -> DataFrame:
@@ -38,24 +42,48 @@ class StoredLog:
     def subscribe(self, topics: Iterable[str]) -> DataFrame:
         return self.table.follow().where(F.col("topic").isin(list(topics))).drop("request_id", "partitions")
 
-    def restore(self, records: DataFrame) -> None:
-        """Start an empty log from a copy of another, keeping its partitions and offsets."""
-        if self.table.exists():
-            raise ValueError(f"The log at {self.table.path} already holds records")
-        self.table.append(records)
-
     def send(self, records: DataFrame, order: Sequence[str], batch: str | None = None) -> DataFrame:
         """Append staged `records` in one commit and return them with their `partition_id` and `log_offset`."""
-        written = self.table.read().select("partitions").dropna().first() if self.table.exists() else None
+        ends = self._current_ends()
+        written = ends.select("partitions").dropna().first() if self.table.exists() else None
         if written and written.partitions != self.partitions:
             raise ValueError(f"The log has {written.partitions} partitions; with another count its keys would move")
-        routing = F.when(F.col("record_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("record_key"))
-        placed = records.withColumn("partition_id", F.pmod(routing, F.lit(self.partitions)))
-        numbered = OrderedGroups.of(placed, PARTITION, order).annotate(record_no=row_number())
-        last_offsets = self.table.read().groupBy(*PARTITION).agg(F.max("log_offset").alias("last_offset"))
+        numbered = self._numbered(records, order, unkeyed=F.xxhash64(*order))
+        last_offsets = ends.select(*PARTITION, F.col("log_offset").alias("last_offset"))
         offset = F.coalesce("last_offset", F.lit(-1)) + F.col("record_no")
-        placement = {"log_offset": offset, "partitions": F.lit(self.partitions)}
-        return self.table.append(numbered.lookup(last_offsets).withColumns(placement), batch)
+        sent = self.table.append(numbered.lookup(last_offsets).withColumn("log_offset", offset), batch)
+        version = self.table.version()
+        self.ends.publish(_ends_of(ends, sent).withColumn("version", F.lit(version)), str(version))
+        return sent
+
+    def refill(self, records: DataFrame) -> DataFrame:
+        """Make the records of another log, each once and in log order, the whole content of this one.
+
+        Returns them at their new positions, with the old one as the struct `origin`.
+        """
+        moving = records.withColumn("origin", F.struct(*LOG_ORDER))
+        numbered = self._numbered(moving, ["origin"], unkeyed=F.col("partition_id"), has_copies=True)
+        moved = stage(numbered.rows().withColumn("log_offset", F.col("record_no") - 1))
+        self.table.publish(moved)
+        return moved
+
+    def _numbered(
+        self, records: DataFrame, order: Sequence[str], unkeyed: Column, has_copies: bool = False
+    ) -> OrderedGroups:
+        partition = F.coalesce(key_partition(F.col("record_key"), self.partitions), F.pmod(unkeyed, self.partitions))
+        placed = records.withColumns({"partition_id": partition, "partitions": F.lit(self.partitions)})
+        groups = OrderedGroups.of(placed, PARTITION, order)
+        return (groups.distinct() if has_copies else groups).annotate(record_no=row_number())
+
+    def _current_ends(self) -> DataFrame:
+        """The noted ends, brought up to date if a send was interrupted before it could note them."""
+        noted = self.ends.read().first() if self.ends.exists() else None
+        return _ends_of(self.ends.read(), self.table.written_after(noted.version if noted else 0))
+
+
+def _ends_of(ends: DataFrame, records: DataFrame) -> DataFrame:
+    both = ends.unionByName(records, allowMissingColumns=True).groupBy(*PARTITION)
+    return both.agg(F.max("log_offset").alias("log_offset"), F.max("partitions").alias("partitions"))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from custory.operators import log_upkeep
+from custory.plans.staging import stage
 from custory.queries import catalogue
+from tests.support import at
 
 
 @pytest.fixture
@@ -38,7 +41,21 @@ def test_core_steps_stay_in_the_jvm_and_reuse_their_shuffles(plan_of, name, shuf
 
 @pytest.mark.parametrize("name", ["explode_profile_phones", "ingest_updates", "payload_field_census"])
 def test_filters_do_not_repeat_the_json_parse(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+    # One node holds the parse and the two calls of its retry for texts beyond the parser's limits.
+    assert [line.count("parseJson") for line in plan_of(name).splitlines() if "parseJson" in line] == [3]
+
+
+def test_expired_and_erased_payloads_enter_no_shuffle(awkward, capsys):
+    records = awkward.update_log()
+    starts = stage(log_upkeep.retention_starts(records, awkward.topic_settings(), at(0)))
+    kept = {
+        "start_offset": log_upkeep.unexpired(records, starts),
+        "erased_until": log_upkeep.unerased(records, stage(log_upkeep.erasure_requests(records))),
+    }
+    for bound, rows in kept.items():
+        rows.explain()
+        _, below_the_only_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
+        assert bound in below_the_only_shuffle
 
 
 def test_scans_read_only_what_is_needed(plan_of):
