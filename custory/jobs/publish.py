@@ -1,16 +1,33 @@
-"""Sending profiles and alerts to their topics, for consumers outside Spark.
+"""Sending profiles and alerts to their topics, and reading them back whole.
 
-No broker takes a message of any size, so a profile or an alert with several pages goes out as one message per page.
+A value that fits in one page is one plain message under its key. No broker takes a message of any size, so a longer
+one goes out as envelopes, which no reader can mistake for the whole value:
+
+    {"$type":"Page","key":...,"version":...,"pageNo":2,"pageCount":4,"content":"<the page's JSON>"}
+
+Each page has a message key of its own, so compaction keeps them all. The first page keeps the value's key and is
+sent last: it replaces, and is replaced by, the plain messages of that key.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custory.functions.picks import position
+from custory.operators.documents import read_profiles
 from custory.operators.encode import profile_payload
-from custory.plans.staging import stage
-from custory.schemas import ALERT_TOPIC, PROFILE_TAG_PREFIX, PROFILE_TOPIC
+from custory.operators.events import keyed
+from custory.plans.staging import select_once, stage
+from custory.schemas import ALERT_TOPIC, LOG_ORDER, PROFILE_TAG_PREFIX, PROFILE_TOPIC
 from custory.sources.topics import Transport
 
+PAGE_TAG = "Page"
+
+_PAGE_KEY_MARK = "\x00page-"
+_ENVELOPE = "key string, version string, pageNo bigint, pageCount bigint, content string"
+_VALUE = ["topic", "record_key", "version", "page_count"]
+
 
 def write_profiles(
     pages: DataFrame,
@@ -20,18 +37,76 @@ def write_profiles(
     batch: str | None = None,
     tag_prefix: str = PROFILE_TAG_PREFIX,
 ) -> None:
-    """Send profile pages as whole documents under their record keys."""
+    """Send all pages of some profiles as documents under their record keys."""
     _send_pages(pages.withColumn("payload", profile_payload(tag_prefix)), sink, stamp, topic, batch)
 
 
 def write_alerts(
     pages: DataFrame, sink: Transport, stamp: Column, topic: str = ALERT_TOPIC, batch: str | None = None
 ) -> None:
-    """Send holder pages as JSON arrays of customer ids, keyed by the number's digits."""
+    """Send all holder pages of some numbers as JSON arrays of customer ids, keyed by the number's digits."""
     messages = pages.withColumns({"record_key": F.col("phone"), "payload": F.to_json("customer_ids")})
     _send_pages(messages, sink, stamp, topic, batch)
 
 
+def published_profiles(records: DataFrame) -> DataFrame:
+    """The pages of each key's newest complete profile on a profile topic. `whole_profiles` joins them."""
+    return read_profiles(newest_pages(records))
+
+
+def published_alerts(records: DataFrame) -> DataFrame:
+    """The pages of each number's newest complete holder list on an alert topic. `whole_holder_lists` joins them."""
+    holders = F.from_json("payload", "array<string>").alias("customer_ids")
+    return newest_pages(records).select("topic", F.col("record_key").alias("phone"), "page_no", "page_count", holders)
+
+
+def unwrap_pages(records: DataFrame) -> DataFrame:
+    """Records with the key and content that their envelope holds, if any, and `version`, `page_no` and `page_count`.
+
+    This is enough for a reader that treats each entry by itself, such as the phone check. It works on streams too.
+    """
+    is_envelope = F.col("payload").startswith(f'{{"$type":"{PAGE_TAG}"')
+    opened = select_once(records, records.columns, envelope=F.when(is_envelope, F.from_json("payload", _ENVELOPE)))
+    columns = {
+        "record_key": F.coalesce("envelope.key", "record_key"),
+        "payload": F.coalesce("envelope.content", "payload"),
+        "version": F.col("envelope.version"),
+        "page_no": F.coalesce("envelope.pageNo", F.lit(1)),
+        "page_count": F.coalesce("envelope.pageCount", F.lit(1)),
+    }
+    return opened.withColumns(columns).drop("envelope")
+
+
+def newest_pages(records: DataFrame) -> DataFrame:
+    """(topic, record_key, page_no, page_count, payload) of each key's newest value that has all its pages.
+
+    A key whose newest message has no payload is deleted and gives no row.
+    """
+    parts = stage(unwrap_pages(keyed(records)))
+    paged = parts.where(F.col("page_count") > 1)
+    arrived = paged.groupBy(_VALUE).agg(F.count_distinct("page_no").alias("arrived"))
+    complete = arrived.where(F.col("arrived") == F.col("page_count"))
+    heads = paged.where(F.col("page_no") == 1).join(complete, _VALUE, "left_semi")
+    newest = (
+        heads.unionByName(parts.where(F.col("page_count") == 1))
+        .groupBy("topic", "record_key")
+        .agg(F.max_by(F.struct(*parts.columns), position(LOG_ORDER)).alias("head"))
+        .select("head.*")
+    )
+    rest = paged.where(F.col("page_no") > 1).join(newest, _VALUE, "left_semi").dropDuplicates([*_VALUE, "page_no"])
+    pages = newest.dropna(subset="payload").unionByName(rest)
+    return stage(pages.select("topic", "record_key", "page_no", "page_count", "payload"))
+
+
 def _send_pages(pages: DataFrame, sink: Transport, stamp: Column, topic: str, batch: str | None) -> None:
-    records = pages.select(F.lit(topic).alias("topic"), "record_key", "page_no", stamp.alias("record_ts"), "payload")
-    sink.send(stage(records), ["record_key", "page_no"], batch)
+    key, page_no = F.col("record_key"), F.col("page_no")
+    members = F.struct(F.lit(PAGE_TAG), key, F.lit(batch or uuid.uuid4().hex), page_no, "page_count", "payload")
+    envelope = F.to_json(members.cast(f"struct<`$type` string, {_ENVELOPE}>"))
+    records = pages.select(
+        F.lit(topic).alias("topic"),
+        F.when(page_no > 1, F.concat_ws(_PAGE_KEY_MARK, key, page_no)).otherwise(key).alias("record_key"),
+        (page_no == 1).alias("is_head"),
+        stamp.alias("record_ts"),
+        F.when(F.col("page_count") > 1, envelope).otherwise(F.col("payload")).alias("payload"),
+    )
+    sink.send(stage(records), ["is_head", "record_key"], batch)

@@ -1,2 +1,5 @@
--- uses: alert_pages
-SELECT * FROM alert_pages
+-- uses: alert_lists
+-- With the default page size of 5000 holders.
+SELECT phone, page_no, page_count, customer_ids[page_no * 5000 - 4999:page_no * 5000] AS customer_ids, holder_count
+FROM (SELECT *, (holder_count + 4999) // 5000 AS page_count, unnest(generate_series(1, page_count)) AS page_no
+      FROM alert_lists)

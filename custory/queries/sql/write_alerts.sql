@@ -1,2 +1,2 @@
--- uses: alert_pages
-SELECT 'duplicate-phones' AS topic, phone AS record_key, to_json(customer_ids)::VARCHAR AS payload FROM alert_pages
+-- uses: alert_lists
+SELECT 'duplicate-phones' AS topic, phone AS record_key, to_json(customer_ids)::VARCHAR AS payload FROM alert_lists

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from custory.jobs import ingest, publish
 from custory.operators import documents, holders, profiles, quality
-from custory.operators.encode import update_payload
+from custory.operators.encode import profile_payload, update_payload
+from custory.operators.log_upkeep import compact
 from custory.plans.staging import stage
 from custory.queries import output_path
 from custory.schemas import RECORD_ID
@@ -58,17 +59,19 @@ def duplicate_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that the profile topic holds once all profiles have been published to it."""
+    """The whole document that a reader gets for each key, once all profiles are published and the topic compacted."""
     log = StoredLog(spark, output_path(spark, "log"))
     publish.write_profiles(customer360(spark, data_dir), log, F.current_timestamp())
-    return log.read().select("topic", "record_key", "payload")
+    received = profiles.whole_profiles(publish.published_profiles(compact(log.read())))
+    return received.select("topic", "record_key", profile_payload().alias("payload"))
 
 
 def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the alert topic holds once all shared numbers have been published to it."""
+    """The whole holder list that a reader gets for each number, once all are published and the topic compacted."""
     log = StoredLog(spark, output_path(spark, "log"))
     publish.write_alerts(duplicate_phones(spark, data_dir), log, F.current_timestamp())
-    return log.read().select("topic", "record_key", "payload")
+    received = holders.whole_holder_lists(publish.published_alerts(compact(log.read())))
+    return received.select("topic", F.col("phone").alias("record_key"), F.to_json("customer_ids").alias("payload"))
 
 
 def sender_report(spark: SparkSession, data_dir: str) -> DataFrame:

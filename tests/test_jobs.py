@@ -9,19 +9,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from custory import schemas
-from custory.jobs import analysis, logs, profiles
+from custory.jobs import analysis, logs, profiles, publish
 from custory.jobs.ingest import ingest_requests
 from custory.operators import log_stats
 from custory.operators.decode import decode_profiles, decode_requests, decode_updates
 from custory.operators.documents import read_profiles
 from custory.operators.events import valid
-from custory.operators.holders import whole_holder_lists
+from custory.operators.holders import HOLDER_PAGE_COLUMNS, whole_holder_lists
+from custory.operators.log_upkeep import compact
 from custory.operators.profiles import whole_profiles
 from custory.queries import steps
-from custory.session import COMPACT_AFTER
+from custory.session import COMPACT_AFTER, PAGE_SIZE
 from custory.sources.tables import Table
+from custory.sources.topics import StoredLog
 from custory.stores.histories import HistoryStore
-from tests.support import assert_as_specified, assert_same, at, frame, record, rows_of, sample, settings, update
+from tests.support import (
+    assert_as_specified,
+    assert_same,
+    at,
+    frame,
+    record,
+    rows_of,
+    rows_read,
+    sample,
+    settings,
+    update,
+)
 
 
 def assert_well_formed_log(rows: list[tuple]) -> None:
@@ -68,10 +81,83 @@ def test_published_keys_spread_evenly_over_the_partitions(spark, data_root):
     assert set(keys) == {0, 1, 2, 3} and max(keys.values()) < 1.2 * min(keys.values())
 
 
+@pytest.mark.parametrize("page_size", [3, 5_000])
+def test_published_profiles_read_back_whole_after_compaction(spark, awkward_dir, page_size):
+    whole = whole_profiles(steps.customer360(spark, awkward_dir))
+    with settings(spark, {PAGE_SIZE: page_size}):
+        assert_same(read_profiles(steps.write_profiles(spark, awkward_dir)).drop("topic"), whole)
+
+
+def test_a_reader_gets_the_newest_value_that_has_all_its_pages(spark, tmp_path):
+    log = StoredLog(spark, str(tmp_path))
+
+    def send(*pages):
+        rows = [
+            {"phone": "7", "page_no": page_no, "page_count": len(pages), "customer_ids": list(ids)}
+            for page_no, ids in enumerate(pages, 1)
+            if ids
+        ]
+        publish.write_alerts(frame(spark, rows, HOLDER_PAGE_COLUMNS), log, F.lit(at(0)))
+
+    def received(records):
+        return ["".join(ids) for ids, in rows_of(whole_holder_lists(publish.published_alerts(records)), "customer_ids")]
+
+    send("ab", "cd", "e")
+    send("xy", None)
+    assert received(log.read().union(log.read())) == ["abcde"]
+    send("fg", "h")
+    assert received(compact(log.read())) == ["fgh"]
+    send("ij")
+    assert received(compact(log.read())) == ["ij"]
+    assert rows_of(compact(log.read()).where("record_key = '7'"), "payload") == [('["i","j"]',)]
+
+
+def test_a_send_does_not_read_the_log_even_after_a_crash_before_its_ends_were_noted(spark, tmp_path, monkeypatch):
+    log = StoredLog(spark, str(tmp_path), partitions=1)
+
+    def send(count):
+        fields = {"topic": F.lit("t"), "record_key": F.lit("k"), "record_ts": F.lit(at(0)), "payload": F.lit("{}")}
+        return log.send(spark.range(count).withColumns(fields), ["id"])
+
+    send(5_000)
+    with monkeypatch.context() as patch:
+        patch.setattr(log.ends, "publish", lambda *_: None)
+        send(2)
+    assert rows_read(spark, lambda: send(1)) < 50
+    assert rows_of(log.read(), "log_offset") == [(offset,) for offset in range(5_003)]
+
+
+def senders_hash(key: str) -> int:
+    data, multiplier, word = key.encode(), 0x5BD1E995, 2**32
+    state, whole = 0x9747B28C ^ len(data), len(data) // 4 * 4
+    for start in range(0, whole, 4):
+        mixed = int.from_bytes(data[start : start + 4], "little") * multiplier % word
+        state = state * multiplier % word ^ (mixed ^ mixed >> 24) * multiplier % word
+    if data[whole:]:
+        state = (state ^ int.from_bytes(data[whole:], "little")) * multiplier % word
+    state = (state ^ state >> 13) * multiplier % word
+    return state ^ state >> 15
+
+
 @pytest.mark.usefixtures("tiny_limits")
-def test_published_profiles_read_back_as_they_were(spark, awkward_dir):
-    pages = steps.customer360(spark, awkward_dir).drop("page_no", "page_count")
-    assert_same(read_profiles(steps.write_profiles(spark, awkward_dir)).drop("topic"), pages)
+def test_repartitioning_follows_the_senders_rule_and_keeps_log_order(spark, awkward, tmp_path):
+    assert senders_hash("abc") == 479470107
+    records, expected, written = awkward.update_log(), [], Counter()
+    for offset, topic, partition, key in rows_of(records.distinct(), *schemas.LOG_ORDER, "record_key"):
+        target = (partition if key is None else senders_hash(key) % 2**31) % 12
+        expected.append((topic, partition, offset, key, target, written[topic, target]))
+        written[topic, target] += 1
+    for _ in range(2):
+        assert rows_of(logs.repartition_log(records, str(tmp_path), 12)) == sorted(expected)
+    content = ["topic", "record_ts", "record_key", "payload"]
+    assert_same(StoredLog(spark, str(tmp_path), 12).read().select(content), records.distinct().select(content))
+
+
+def test_a_batch_job_frees_what_it_has_staged(spark, awkward, tmp_path):
+    shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
+    with settings(spark, shared), settings(spark, {"spark.checkpoint.dir": tmp_path / "scratch"}):
+        profiles.requests_to_alerts(awkward.requests(), f"{tmp_path}/output")
+    assert [list(folder.iterdir()) for folder in (tmp_path / "scratch").iterdir()] == [[]]
 
 
 def test_rebuilding_profiles_leaves_the_same_table_and_quarantine(spark, awkward, tmp_path):
