@@ -68,5 +68,6 @@ UPDATE = (
 REQUEST = "request_id bigint, received_at timestamp, route string, request_body string"
 SAMPLE = "metric_name string, labels map<string,string>, ts timestamp, sample_value double"
 REVIEW = "review_id bigint, phone_digits string, key_a string, key_b string, reviewed_at timestamp, verdict string"
+COMMIT = f"commit_id bigint, group_id string, {POSITION_COLUMNS}, committed_at timestamp"
 TOPIC_PARTITION = "topic string, partition_id bigint, leader string, replicas array<string>"
 TOPIC_SETTING = "topic string, setting string, setting_value string, is_default boolean"

@@ -36,6 +36,10 @@ class Dataset:
         """Calls to the ingest routes that are not on any log yet."""
         return self._read("update_requests", schemas.REQUEST)
 
+    def commits(self) -> DataFrame:
+        """The offsets that consumer groups have reported; rows equal in `commit_id` are copies."""
+        return self._read("committed_offsets", schemas.COMMIT)
+
     def topic_partitions(self) -> DataFrame:
         return self._read("topic_partitions", schemas.TOPIC_PARTITION)
 

@@ -72,6 +72,7 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
         "topic_partitions": (partitions, schemas.TOPIC_PARTITION),
         "topic_settings": (settings, schemas.TOPIC_SETTING),
     }
+    tables["committed_offsets"] = maker.with_copies(maker.commits(tables["update_log"][0])), schemas.COMMIT
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -200,6 +201,19 @@ class _Maker:
             for n, (a, b, v) in enumerate(pairs)
         ]
 
+    def commits(self, log: list[dict]) -> list[dict]:
+        rows, latest = [], {}
+        for commit_id in sorted(self.source.sample(range(10**6), 400)):
+            near = self.pick(log)
+            group = self.pick(["profiles"] * 4 + ["Profiles", "audit", ""])
+            reader = group, "gone" if self.rarely() else near["topic"], near["partition_id"]
+            offsets = [near["log_offset"] + nudge for nudge in (0, 0, 0, 1, -1)] + [None, -5, 10**15]
+            latest[reader] = latest[reader] if reader in latest and self.source.random() < 0.5 else self.pick(offsets)
+            fields = commit_id, *reader, latest[reader], self.time()
+            names = "commit_id", "group_id", *schemas.RECORD_ID, "committed_at"
+            rows.append(dict(zip(names, fields, strict=True)))
+        return rows
+
     def samples(self) -> list[dict]:
         names = {
             "stream_info": {"application_id": ["app", "app", "other", ""]},

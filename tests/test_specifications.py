@@ -14,6 +14,8 @@ SPLITTING = [
     "alert_changelog",
     "attribute_history",
     "concurrent_phone_sharing",
+    "consumer_lag",
+    "consumption_delay",
     "contact_history_repair",
     "customer_erasure",
     "drop_rate_gate",
@@ -30,11 +32,13 @@ SPLITTING = [
     "profile_build",
     "profile_changelog",
     "profile_document_diffs",
+    "replay_audit",
     "scrape_gaps",
     "shared_email_alerts",
     "shared_phone_alerts",
     "stage_counts",
     "task_ownership_history",
+    "write_alerts",
 ]
 
 
