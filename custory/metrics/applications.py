@@ -82,13 +82,13 @@ def thread_dashboard(samples: DataFrame, by: Sequence[str] = ("job", "thread_id"
     )
 
 
-def thread_rate_comparison(samples: DataFrame) -> DataFrame:
-    """The rate that each thread reports beside the rate computed from its counter."""
+def thread_rate_comparison(samples: DataFrame, by: Sequence[str] = ("job", "thread_id")) -> DataFrame:
+    """The rate that each thread reports beside the rate computed from its counter, summed over what `by` leaves out."""
     reported = readings(_thread_series(samples, "rate"), STEP)
     computed = rate_readings(_thread_series(samples, "total"), STEP)
     return metric_aggregate(
         reported.unionByName(computed),
-        ["job", "thread_id", "measurement"],
+        [*by, "measurement"],
         reported_rate=F.sum(reading_if(F.col("figure") == "rate")),
         computed_rate=F.sum(reading_if(F.col("figure") == "total")),
     )
@@ -112,10 +112,10 @@ def task_dashboard(samples: DataFrame, by: Sequence[str] = ("cluster_id", "task_
     )
 
 
-def task_latency_ranking(samples: DataFrame) -> DataFrame:
-    """At each tick, all tasks from the lowest mean end-to-end latency to the highest."""
-    task = ["cluster_id", "task_id"]
-    latencies = _task_readings(samples, matcher(END_TO_END + "avg"), "task_id").where(F.col("reading") >= 0)
+def task_latency_ranking(samples: DataFrame, by: Sequence[str] = ("task_id",)) -> DataFrame:
+    """At each tick, all tasks from the lowest mean end-to-end latency up. `by` may add labels such as instance."""
+    task = ["cluster_id", *by]
+    latencies = _task_readings(samples, matcher(END_TO_END + "avg"), *by).where(F.col("reading") >= 0)
     return metric_sort(metric_aggregate(latencies, task, latency_ms=F.avg("reading")), "latency_ms", ["tick"], task)
 
 
@@ -150,14 +150,19 @@ def node_latency_dashboard(samples: DataFrame) -> DataFrame:
     )
 
 
-def record_cache_dashboard(samples: DataFrame) -> DataFrame:
-    """Hit ratios of each record cache, averaged over tasks, threads and instances."""
+def record_cache_dashboard(samples: DataFrame, ranked_by: str | None = None) -> DataFrame:
+    """Hit ratios of each record cache, averaged over tasks, threads and instances.
+
+    `ranked_by` names a ratio by which to rank the caches that have one at each tick, the lowest first.
+    """
     ratios = {f"hit_ratio_{statistic}": f"hit-ratio-{statistic}" for statistic in ("min", "avg", "max")}
-    return metric_aggregate(
+    cache = ["cluster_id", "record_cache_id"]
+    caches = metric_aggregate(
         _task_readings(samples, matcher(CACHE) & label("metric").isin(*ratios.values()), "record_cache_id", "metric"),
-        ["cluster_id", "record_cache_id"],
+        cache,
         **{figure: F.avg(reading_if(F.col("metric") == metric)) for figure, metric in ratios.items()},
     )
+    return metric_sort(caches.dropna(subset=ranked_by), ranked_by, ["tick"], cache) if ranked_by else caches
 
 
 def store_traffic_dashboard(samples: DataFrame) -> DataFrame:

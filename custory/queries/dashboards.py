@@ -22,7 +22,7 @@ def thread_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def thread_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thread figures of each application as a whole."""
+    """The thread figures of each scrape job as a whole."""
     return applications.thread_dashboard(Dataset(spark, data_dir).metric_samples(), by=["job"])
 
 

@@ -71,14 +71,18 @@ def test_holders_are_ids_listed_by_their_earliest_time(spark):
 
 def test_an_update_is_routed_by_its_tag_and_dated_by_its_record(spark):
     payload = phone_payload("A", "1") | {"timestamp": "2030-01-01T00:00:00Z"}
-    log = frame(
-        spark,
-        [record(0, "A", payload, 1.0009, topic="names"), record(1, "A", payload), record(2, "A", "{")],
-        schemas.RECORD,
-    )
-    feeds = (events.read_updates(log, [topic]) for topic in ("names", "emails"))
+    rows = [
+        record(0, "A", payload, 1.0009, topic="names"),
+        record(2, "A", phone_payload("A", "2"), topic="emails"),
+        record(3, "A", phone_payload("A", "3")),
+        record(4, "A", "{"),
+        record(5, "A", payload, topic="other"),
+    ]
+    log = frame(spark, rows, schemas.RECORD)
+    feeds = (events.read_updates(log, [topic]) for topic in ("names", "emails", "phones"))
     routed = events.route_by_kind(events.stamp_event_time(events.merge_updates(*feeds)))
-    assert rows_of(routed, "kind", "event_time", "person", "phone") == [("phone", at(1), None, ("home", "1"))]
+    expected = [("phone", at(n), None, ("home", str(n))) for n in (1, 2, 3)]
+    assert rows_of(routed, "kind", "event_time", "person", "phone") == expected
 
 
 @pytest.mark.parametrize(
