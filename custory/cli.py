@@ -1,16 +1,19 @@
 """The command line: ``python -m custory <command> --help`` describes each job and its locations."""
 
 import argparse
+import math
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custory import schemas
-from custory.jobs import ingest, logs, profiles
+from custory.jobs import ingest, logs, profiles, publish
 from custory.metrics import applications, brokers, system
 from custory.metrics.operators import filtered_dashboard
-from custory.operators import log_stats
+from custory.operators import consumers, log_stats
 from custory.operators.decode import FAULTS
 from custory.operators.events import merge_updates, subscribe
 from custory.operators.quality import TOLERANT_POLICY, DropPolicy
@@ -21,8 +24,10 @@ from custory.sources.tables import Table, follow_input, read_input
 from custory.sources.topics import Kafka, StoredLog
 from custory.stores.histories import HistoryStore
 from custory.streaming import activity, alerts, feeds, monitoring
-from custory.streaming.job import run_together
-from custory.streaming.profiles import DropRateExceeded, GuardedProfileStream, ProfileStream
+from custory.streaming.consumers import StallStream
+from custory.streaming.erasure import ErasureCascade
+from custory.streaming.job import DropRateExceeded, run_together
+from custory.streaming.profiles import CutoverStream, ProfileStream
 from custory.streaming.services import SERVICES, service_writers
 
 # The streaming jobs that need nothing but their folders, with the layout of their input.
@@ -31,6 +36,7 @@ STREAMS = {
     "phone-alerts": (alerts.DocumentAlertStream, schemas.RECORD),
     "update-feed": (feeds.UpdateFeed, schemas.RECORD),
     "profile-feed": (feeds.ProfileFeed, schemas.RECORD),
+    "erasure": (ErasureCascade, schemas.RECORD),
     "traffic": (monitoring.TrafficStream, schemas.RECORD),
     "current-sharing": (alerts.CurrentSharingStream, schemas.UPDATE),
     "resend-filter": (activity.ResendFilter, schemas.UPDATE),
@@ -46,11 +52,14 @@ DASHBOARDS = {
     "assignments": applications.thread_assigned_tasks,
     "threads": applications.thread_dashboard,
     "thread-rates": applications.thread_rate_comparison,
+    "overall-rates": partial(applications.thread_rate_comparison, by=()),
     "tasks": applications.task_dashboard,
     "task-latency": applications.task_latency_ranking,
+    "instance-latency": partial(applications.task_latency_ranking, by=("task_id", "instance")),
     "nodes": applications.node_throughput_dashboard,
     "node-latency": applications.node_latency_dashboard,
     "caches": applications.record_cache_dashboard,
+    "cache-ranking": partial(applications.record_cache_dashboard, ranked_by="hit_ratio_avg"),
     "stores": applications.store_traffic_dashboard,
     "store-ranking": applications.store_metric_ranking,
     "listeners": brokers.listener_connections,
@@ -101,6 +110,13 @@ STREAMING = [
     option("--interval", "keep running, with a micro-batch this often (default: catch up and stop)", default=None),
     option("--files-per-batch", "the most input files in one micro-batch", type=int, default=None),
 ]
+UPDATE_TAGS = option("--tag-prefix", "what consumers expect before an update's type", default=schemas.UPDATE_TAG_PREFIX)
+PROFILE_TAGS = option("--profile-tag-prefix", "likewise for a profile's type", default=schemas.PROFILE_TAG_PREFIX)
+HARD_REASONS = option("--hard-reasons", "faults that always stop the job", nargs="+", choices=FAULTS, default=[])
+THRESHOLD_HELP = "tolerated drops per second and partition"
+GUARD = [option("--threshold", THRESHOLD_HELP, type=float, default=TOLERANT_POLICY.threshold), HARD_REASONS]
+OPTIONAL_GUARD = [option("--threshold", f"{THRESHOLD_HELP} (default: any)", type=float, default=None), HARD_REASONS]
+COMMITS = option("--commits", "the table of committed offsets")
 TIME_HELP = "a time as 'yyyy-MM-dd HH:mm:ss zone'"
 
 
@@ -112,6 +128,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace, schema: str) -> DataF
     return merge_updates(*(follow_input(spark, path, schema, args.files_per_batch) for path in args.source))
 
 
+def _policy(args: argparse.Namespace) -> DropPolicy | None:
+    if args.threshold is None and not args.hard_reasons:
+        return None
+    return DropPolicy(math.inf if args.threshold is None else args.threshold, hard_reasons=tuple(args.hard_reasons))
+
+
 def _update_topics(args: argparse.Namespace) -> dict[str, str]:
     return {kind: getattr(args, f"{kind}_topic") for kind in schemas.UPDATE_TOPICS}
 
@@ -136,7 +158,7 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     option("--refused", "where to note refused requests"),
     *TOPIC_NAMES,
     PARTITIONS,
-    option("--tag-prefix", "what consumers expect before each type tag", default=schemas.UPDATE_TAG_PREFIX),
+    UPDATE_TAGS,
 )
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate raw requests and append the accepted ones to the update log."""
@@ -157,10 +179,11 @@ def run_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     profiles.alert_shared_phones(_read(spark, args, schemas.RECORD), args.output, args.quarantine)
 
 
-@command("requests-to-alerts", SOURCE, OUTPUT, *TOPIC_NAMES, PARTITIONS)
+@command("requests-to-alerts", SOURCE, OUTPUT, *TOPIC_NAMES, PARTITIONS, UPDATE_TAGS)
 def run_requests_to_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, build profiles and raise alerts in one batch run."""
-    profiles.requests_to_alerts(_read(spark, args, schemas.REQUEST), args.output, _update_topics(args), args.partitions)
+    requests = _read(spark, args, schemas.REQUEST)
+    profiles.requests_to_alerts(requests, args.output, _update_topics(args), args.partitions, args.tag_prefix)
 
 
 @command("merge-history", SOURCE, OUTPUT)
@@ -197,17 +220,25 @@ def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     job_type(spark, args.output, args.state).backfill(Replay(_read(spark, args, schema), args.arrival, args.parts))
 
 
-@command(
-    "guarded-profiles",
-    *STREAMING,
-    TOPICS,
-    option("--threshold", "tolerated drops per second and partition", type=float, default=TOLERANT_POLICY.threshold),
-    option("--hard-reasons", "faults that always stop the job", nargs="+", choices=FAULTS, default=[]),
-)
+@command("guarded-profiles", *STREAMING, TOPICS, *GUARD)
 def run_guarded_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the profile stream until undecodable records come too fast."""
-    policy = DropPolicy(args.threshold, hard_reasons=tuple(args.hard_reasons))
-    job = GuardedProfileStream(spark, args.output, args.state, policy, args.topics)
+    job = ProfileStream(spark, args.output, args.state, args.topics, policy=_policy(args))
+    job.run(_follow(spark, args, schemas.RECORD), args.interval)
+
+
+@command("guarded-alerts", *STREAMING, *GUARD)
+def run_guarded_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the phone check on profile documents until undecodable ones come too fast."""
+    job = alerts.DocumentAlertStream(spark, args.output, args.state, policy=_policy(args))
+    job.run(_follow(spark, args, schemas.RECORD), args.interval)
+
+
+@command("cutover", *STREAMING, COMMITS, option("--group", "the running application's consumer group"), PROFILE_TAGS)
+def run_cutover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over from a running profile application at its committed offsets."""
+    job = CutoverStream(spark, args.output, args.state, args.profile_tag_prefix)
+    job.restore(_read(spark, args, schemas.RECORD), read_input(spark, args.commits, schemas.COMMIT), args.group)
     job.run(_follow(spark, args, schemas.RECORD), args.interval)
 
 
@@ -216,14 +247,25 @@ def run_guarded_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
     *STREAMING,
     TOPICS,
     option("--only", "run just one of the two jobs", choices=["profiles", "alerts"], default=None),
+    option("--documents", "a stored log to pass whole documents through, instead of typed rows", default=None),
+    PROFILE_TAGS,
+    *OPTIONAL_GUARD,
 )
 def run_updates_to_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream raw updates into a profile changelog, and that changelog into phone alerts."""
-    profile_job = ProfileStream(spark, args.output, f"{args.state}/profiles", args.topics)
-    alert_job = alerts.ChangelogAlertStream(spark, args.output, f"{args.state}/alerts")
+    """Stream raw updates into a profile changelog, and that into phone alerts, under one drop policy."""
+    policy, alert_state = _policy(args), f"{args.state}/alerts"
+    log = StoredLog(spark, args.documents) if args.documents else None
+    options = {"sink": log, "tag_prefix": args.profile_tag_prefix, "policy": policy}
+    profile_job = ProfileStream(spark, args.output, f"{args.state}/profiles", args.topics, **options)
+    if log:
+        alert_job = alerts.DocumentAlertStream(spark, f"{args.output}/phone-check", alert_state, policy=policy)
+        changes = publish.unwrap_pages(log.subscribe([schemas.PROFILE_TOPIC]))
+    else:
+        alert_job = alerts.ChangelogAlertStream(spark, args.output, alert_state)
+        changes = profile_job.profiles.changelog.follow()
     writers = {
         "profiles": profile_job.writer(_follow(spark, args, schemas.RECORD), args.interval),
-        "alerts": alert_job.writer(profile_job.profiles.changelog.follow(), args.interval),
+        "alerts": alert_job.writer(changes, args.interval),
     }
     _run_chain(writers, args)
 
@@ -237,6 +279,9 @@ def run_updates_to_alerts(spark: SparkSession, args: argparse.Namespace) -> None
     option("--profile-topic", "the topic of whole profiles", default=schemas.PROFILE_TOPIC),
     option("--alert-topic", "the topic of shared numbers", default=schemas.ALERT_TOPIC),
     PARTITIONS,
+    UPDATE_TAGS,
+    PROFILE_TAGS,
+    *OPTIONAL_GUARD,
 )
 def run_services(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the ingest, profile and alert services, connected by topics."""
@@ -246,7 +291,8 @@ def run_services(spark: SparkSession, args: argparse.Namespace) -> None:
         transports = [StoredLog(spark, f"{args.output}/{name}/log", args.partitions) for name in SERVICES]
     requests = _follow(spark, args, schemas.REQUEST)
     topics = _update_topics(args), args.profile_topic, args.alert_topic
-    _run_chain(service_writers(requests, *transports, args.output, args.state, args.interval, *topics), args)
+    settings = *topics, args.tag_prefix, args.profile_tag_prefix, _policy(args)
+    _run_chain(service_writers(requests, *transports, args.output, args.state, args.interval, *settings), args)
 
 
 def _run_chain(writers: dict, args: argparse.Namespace) -> None:
@@ -292,6 +338,27 @@ def run_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Table(spark, args.output).publish(panel) if args.output else panel
 
 
+@command("lag", SOURCE, COMMITS, option("--partitions", "the table of topic partitions"), OUTPUT)
+def run_lag(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write how far each consumer group is behind the end of a log."""
+    commits, records = read_input(spark, args.commits, schemas.COMMIT), _read(spark, args, schemas.RECORD)
+    lag = consumers.consumer_lag(commits, records, read_input(spark, args.partitions, schemas.TOPIC_PARTITION))
+    return Table(spark, args.output).publish(lag).orderBy(F.desc("pending_records"))
+
+
+@command("stalls", *STREAMING, option("--log", "the log that the committing groups read"))
+def run_stalls(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Watch a stream of commits for groups that stand still while records wait."""
+    job = StallStream(spark, args.output, args.state, lambda: read_input(spark, args.log, schemas.RECORD))
+    job.run(_follow(spark, args, schemas.COMMIT), args.interval)
+
+
+@command("repartition", SOURCE, OUTPUT, option("--partitions", "the new number of partitions per topic", type=int))
+def run_repartition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a copy of a log with another number of partitions, each key's records in order."""
+    logs.repartition_log(_read(spark, args, schemas.RECORD), args.output, args.partitions)
+
+
 @command("compact", SOURCE, OUTPUT)
 def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a copy of a log with only the last record of each key."""

@@ -1,22 +1,29 @@
 """The streaming jobs, each fed a stored table in several deliveries and restarted between them."""
 
+import math
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from custory.operators.log_upkeep import compact
+from custory.operators.quality import TOLERANT_POLICY, DropPolicy
 from custory.queries import output_path
 from custory.schemas import UPDATE_TOPICS
 from custory.sources.dataset import Dataset
 from custory.sources.replay import Replay
-from custory.sources.topics import StoredLog
 from custory.streaming.activity import HeavyHitterStream, PairedChangeStream, ResendFilter, SessionStream
 from custory.streaming.alerts import ChangelogAlertStream, CurrentSharingStream, DocumentAlertStream
+from custory.streaming.consumers import StallStream
+from custory.streaming.erasure import ErasureCascade
 from custory.streaming.feeds import ProfileFeed, UpdateFeed
-from custory.streaming.job import StreamJob, run_together
+from custory.streaming.job import DropRateExceeded, StreamJob, run_together
 from custory.streaming.monitoring import DropAlarmStream, RollupStream, TrafficStream
-from custory.streaming.profiles import DropRateExceeded, GuardedProfileStream, ProfileStream
-from custory.streaming.services import SERVICES, service_writers
+from custory.streaming.profiles import CutoverStream, ProfileStream
+
+PROFILE_GROUP = "profiles"
+# Stop only at a missing payload, then only at a burst of faults, then never.
+SUCCESSIVE_POLICIES = (DropPolicy(math.inf, hard_reasons=("null_value",)), TOLERANT_POLICY, DropPolicy(math.inf))
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:
@@ -36,7 +43,7 @@ def profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guarded_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the profile stream gets in each partition before undecodable records come too fast."""
-    records, job = Dataset(spark, data_dir).update_log(), GuardedProfileStream(spark, *_folders(spark))
+    records, job = Dataset(spark, data_dir).update_log(), ProfileStream(spark, *_folders(spark), policy=TOLERANT_POLICY)
     with suppress(DropRateExceeded):
         job.backfill(Replay(records, "record_ts"))
     return job.progress(records)
@@ -60,22 +67,36 @@ def updates_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_job.result()
 
 
-def live_broker_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last message per number on the alert topic, after the three services have caught up.
+def guarded_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the phone check gets, and what it has alerted, in three runs that resume under different policies."""
+    records, folders = Dataset(spark, data_dir).profile_log(), _folders(spark)
+    replay, reports = Replay(records, "record_ts"), []
+    for run_no, policy in enumerate(SUCCESSIVE_POLICIES, 1):
+        job = DocumentAlertStream(spark, *folders, policy=policy)
+        with suppress(DropRateExceeded):
+            job.backfill(replay)
+        run, *totals = (F.lit(n).cast("bigint").alias(name) for name, n in {"run_no": run_no, **job.totals()}.items())
+        reports.append(job.progress(records).select(run, "*", *totals))
+    return reduce(DataFrame.union, reports)
+
+
+def profile_cutover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histories of the profiles that change after taking over from the running profile application."""
+    dataset, job = Dataset(spark, data_dir), CutoverStream(spark, *_folders(spark))
+    job.restore(dataset.update_log(), dataset.commits(), PROFILE_GROUP)
+    job.backfill(Replay(job.unread(dataset.update_log()), "log_offset"))
+    return job.result()
+
+
+def erasure_cascade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holders of the numbers that are still shared once all deletion requests have been carried through."""
+    return _backfilled(ErasureCascade, Dataset(spark, data_dir).update_log(), "log_offset")
+
 
-    The topics are stored logs here; ``python -m custory services`` runs the same jobs on Kafka. The dataset's two
-    logs are the backlog that the topics already hold.
-    """
+def consumer_stalls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a consumer group kept committing one offset although a record was waiting."""
     dataset = Dataset(spark, data_dir)
-    updates, profiles, alerts = (StoredLog(spark, output_path(spark, service)) for service in SERVICES)
-    updates.restore(dataset.update_log())
-    profiles.restore(dataset.profile_log())
-    replay = Replay(dataset.requests(), "request_id", parts=2)
-    services = service_writers(replay.stream, updates, profiles, alerts, *_folders(spark))
-    for _ in replay.deliveries():
-        for service in services.values():
-            service.start().awaitTermination()
-    return compact(alerts.read())
+    return _backfilled(StallStream, dataset.commits(), "commit_id", read_log=dataset.all_logs)
 
 
 def update_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,14 @@ class Replay:
     """A table as a file stream. Each step of `deliveries` lands the next part of it for `stream` to pick up."""
 
     def __init__(self, table: DataFrame, arrival: str, parts: int = 3):
-        self._parts = split_by_arrival(table, arrival, parts)
+        self._parts, self._landed = split_by_arrival(table, arrival, parts), 0
         self._inbox = scratch_path(table.sparkSession, "inbox")
         self.stream = table.sparkSession.readStream.schema(table.schema).parquet(f"{self._inbox}/*")
 
     def deliveries(self) -> Iterator[int]:
-        for number, part in enumerate(self._parts):
-            spread(part).write.parquet(f"{self._inbox}/{number}")
+        """Called again after a job has stopped, this goes on from the part at which it stopped."""
+        for number in range(max(self._landed - 1, 0), len(self._parts)):
+            if number == self._landed:
+                spread(self._parts[number]).write.parquet(f"{self._inbox}/{number}")
+                self._landed += 1
             yield number

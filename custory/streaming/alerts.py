@@ -7,15 +7,16 @@ from custory.jobs.publish import write_alerts
 from custory.operators import holders
 from custory.operators.decode import decode_profiles
 from custory.operators.events import given_phone, is_kind, keyed
+from custory.operators.quality import DropPolicy
 from custory.plans.pages import join_pages, paginate
-from custory.plans.skew import find_hot_keys
 from custory.plans.staging import stage
 from custory.schemas import ALERT_TOPIC, ARRIVAL_ORDER
 from custory.sources.tables import KeyedTable
 from custory.sources.topics import Transport
 from custory.stores.histories import HEAD_KIND, LOG_POSITION
 from custory.stores.holder_index import HolderIndex
-from custory.streaming.job import Batch, DecodingJob, StreamJob
+from custory.streaming.decoding import DecodingJob
+from custory.streaming.job import Batch, StreamJob
 
 _PAGE_KEY = ("phone", "page_no")
 
@@ -28,9 +29,15 @@ class DocumentAlertStream(DecodingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, state: str, sink: Transport | None = None, sink_topic: str = ALERT_TOPIC
+        self,
+        spark: SparkSession,
+        output: str,
+        state: str,
+        sink: Transport | None = None,
+        sink_topic: str = ALERT_TOPIC,
+        policy: DropPolicy | None = None,
     ):
-        super().__init__(spark, output, state)
+        super().__init__(spark, output, state, policy)
         self.sink, self.sink_topic = sink, sink_topic
         holding = "phone string, customer_id string, valid_from timestamp, last_touched timestamp"
         alert = f"{holders.HOLDER_PAGE_COLUMNS}, last_touched timestamp"
@@ -40,9 +47,8 @@ class DocumentAlertStream(DecodingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_profiles(stream).drop("current_name", "names", "emails")
 
-    def process(self, batch: Batch) -> None:
-        documents = self.set_aside_faults(batch).dropna(subset="customer_id")
-        entries = holders.normalize_phones(holders.explode_phones(documents, "record_ts"))
+    def apply(self, records: DataFrame, batch: Batch) -> None:
+        entries = holders.normalize_phones(holders.explode_phones(records.dropna(subset="customer_id"), "record_ts"))
         seen = entries.select("phone", "customer_id", "valid_from", F.col("record_ts").alias("last_touched"))
         known = self.holdings.read(among=seen.select("phone"))
         both = seen.withColumn("in_batch", F.lit(True)).unionByName(known, allowMissingColumns=True)
@@ -57,6 +63,12 @@ class DocumentAlertStream(DecodingJob):
     def result(self) -> DataFrame:
         return holders.whole_holder_lists(self.alerts.read()).drop("holder_count")
 
+    def totals(self) -> dict[str, int]:
+        """How many `shared_numbers` are alerted, and the `holder_total` over them."""
+        first_pages = self.alerts.read(where=F.col("page_no") == 1)
+        numbers, holder_total = first_pages.agg(F.count("*"), F.sum("holder_count")).first()
+        return {"shared_numbers": numbers, "holder_total": holder_total or 0}
+
 
 class ChangelogAlertStream(StreamJob):
     """Follows the changelog of a `ProfileStream` and keeps the shared numbers in `output`/alerts.
@@ -88,19 +100,20 @@ class CurrentSharingStream(StreamJob):
         alert = "phone string, page_no bigint, page_count bigint, record_keys array<string>, holder_count bigint"
         number = "record_key string, seq bigint, phone string"
         self.current = KeyedTable(spark, f"{state}/current", number, ["record_key"])
+        held = "phone string, record_key string"
+        self.ever_held = KeyedTable(spark, f"{state}/ever_held", held, ["phone", "record_key"])
         self.alerts = KeyedTable(spark, f"{output}/alerts", alert, _PAGE_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return keyed(stream).where(is_kind("phone")).select("record_key", "seq", given_phone().alias("phone"))
 
     def process(self, batch: Batch) -> None:
-        moved = self.current.upsert_best(batch.rows, ARRIVAL_ORDER, batch.name).select("record_key")
+        moved = self.current.upsert_best(batch.rows, ARRIVAL_ORDER, batch.name)
+        self.ever_held.upsert(moved.dropna(subset="phone"), batch.name)
         # The versions of a key that has just moved hold both the number it left and the one it took.
-        versions = self.current.versions().select("record_key", "phone").dropna()
-        touched = stage(versions.join(moved, "record_key", "left_semi").select("phone").distinct())
-        by_phone = find_hot_keys(versions, ["phone"])
-        ever_held = by_phone.join(versions, touched, "left_semi").select("record_key")
-        holding = by_phone.join(self.current.read(among=ever_held), touched, "left_semi")
+        touched = stage(self.current.versions(among=moved.select("record_key")).select("phone").dropna().distinct())
+        candidates = stage(self.ever_held.versions(among=touched).select("record_key"))
+        holding = self.current.read(among=candidates).join(touched, "phone", "left_semi")
         pages = paginate(stage(holding), ["phone"], ["record_key"], "record_key")
         named = pages.withColumnsRenamed({"items": "record_keys", "item_count": "holder_count"})
         self.alerts.replace(self.alerts.read(among=touched), holders.shared_only(named), batch.name)

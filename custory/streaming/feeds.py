@@ -9,11 +9,21 @@ from custory.jobs.ingest import ACCEPTED, STATUS_COLUMNS, ingest_updates
 from custory.operators.decode import decode_profiles, decode_updates
 from custory.operators.documents import latest_profiles
 from custory.operators.events import route_by_kind, stamp_event_time, subscribe
+from custory.operators.quality import DropPolicy
 from custory.plans.staging import stage
-from custory.schemas import ELEMENT_COLUMNS, LOG_ORDER, POSITION_COLUMNS, PROFILE, RECORD_ID, UPDATE_TOPICS
+from custory.schemas import (
+    ELEMENT_COLUMNS,
+    LOG_ORDER,
+    POSITION_COLUMNS,
+    PROFILE,
+    RECORD_ID,
+    UPDATE_TAG_PREFIX,
+    UPDATE_TOPICS,
+)
 from custory.sources.tables import KeyedTable, Table
 from custory.sources.topics import Transport
-from custory.streaming.job import Batch, DecodingJob, StreamJob
+from custory.streaming.decoding import DecodingJob
+from custory.streaming.job import Batch, StreamJob
 
 
 class IngestStream(StreamJob):
@@ -22,14 +32,20 @@ class IngestStream(StreamJob):
     time_column = "received_at"
 
     def __init__(
-        self, spark: SparkSession, output: str, state: str, sink: Transport, topics: Mapping[str, str] = UPDATE_TOPICS
+        self,
+        spark: SparkSession,
+        output: str,
+        state: str,
+        sink: Transport,
+        topics: Mapping[str, str] = UPDATE_TOPICS,
+        tag_prefix: str = UPDATE_TAG_PREFIX,
     ):
         super().__init__(spark, output, state)
-        self.sink, self.topics = sink, topics
+        self.sink, self.topics, self.tag_prefix = sink, topics, tag_prefix
         self.requests = Table(spark, f"{output}/requests", STATUS_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return ingest_updates(stream, self.topics)
+        return ingest_updates(stream, self.topics, self.tag_prefix)
 
     def process(self, batch: Batch) -> None:
         fresh = stage(self.requests.unseen(batch.rows, ["request_id"], batch.near()))
@@ -43,8 +59,15 @@ class IngestStream(StreamJob):
 class UpdateFeed(DecodingJob):
     """Merges the update topics into `output`/feed: one typed row per valid record, stamped and routed by kind."""
 
-    def __init__(self, spark: SparkSession, output: str, state: str, topics: Iterable[str] | None = None):
-        super().__init__(spark, output, state)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        state: str,
+        topics: Iterable[str] | None = None,
+        policy: DropPolicy | None = None,
+    ):
+        super().__init__(spark, output, state, policy)
         self.topics = topics
         update = f"record_key string, kind string, customer_id string, event_time timestamp, {ELEMENT_COLUMNS}"
         self.feed = Table(spark, f"{output}/feed", f"{POSITION_COLUMNS}, {update}, record_ts timestamp")
@@ -52,8 +75,8 @@ class UpdateFeed(DecodingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return route_by_kind(stamp_event_time(decode_updates(subscribe(stream, self.topics))))
 
-    def process(self, batch: Batch) -> None:
-        self.feed.append_new(self.set_aside_faults(batch), RECORD_ID, batch.name, batch.near())
+    def apply(self, records: DataFrame, batch: Batch) -> None:
+        self.feed.append_new(records, RECORD_ID, batch.name, batch.near())
 
     def result(self) -> DataFrame:
         return self.feed.read().drop("record_ts")
@@ -66,16 +89,16 @@ class ProfileFeed(DecodingJob):
     does not have to read what is stored.
     """
 
-    def __init__(self, spark: SparkSession, output: str, state: str):
-        super().__init__(spark, output, state)
+    def __init__(self, spark: SparkSession, output: str, state: str, policy: DropPolicy | None = None):
+        super().__init__(spark, output, state, policy)
         columns = f"{PROFILE}, {POSITION_COLUMNS}"
         self.profiles = KeyedTable(spark, f"{output}/profiles", columns, ["record_key"], newest_by=LOG_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_profiles(stream)
 
-    def process(self, batch: Batch) -> None:
-        self.profiles.upsert(latest_profiles(self.set_aside_faults(batch)), batch.name)
+    def apply(self, records: DataFrame, batch: Batch) -> None:
+        self.profiles.upsert(latest_profiles(records), batch.name)
 
     def result(self) -> DataFrame:
         columns = ["record_key", "log_offset", "customer_id", "current_name", "names", "emails", "phones"]

@@ -1,20 +1,32 @@
 """What all streaming jobs share: their folders, their checkpoint and the shape of a micro-batch."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from custory.operators.events import valid
-from custory.operators.quality import reject_records
+from custory.functions.instants import HOUR, period_no
 from custory.plans.staging import scratch_scope, stage
-from custory.schemas import RECORD_ID, REJECT
 from custory.sources.replay import Replay
-from custory.sources.tables import Table
+
+_STOP_MESSAGE = re.compile(r"DropRateExceeded: Stopped at topic=(.*), partition=(-?\d+), offset=(-?\d+) \((\w+)\)")
+_MOST_HOURS = 10_000
+_MOST_SPANS = 16
+
+
+class DropRateExceeded(RuntimeError):
+    """An undecodable record that the policy does not allow to be skipped."""
+
+    def __init__(self, topic: str, partition_id: int, log_offset: int, reason: str):
+        super().__init__(f"Stopped at topic={topic}, partition={partition_id}, offset={log_offset} ({reason})")
+        self.topic, self.partition_id, self.log_offset, self.reason = topic, partition_id, log_offset, reason
 
 
 @dataclass(frozen=True)
@@ -26,20 +38,28 @@ class Batch:
     time_column: str
 
     @cached_property
-    def _span(self) -> tuple[int, int]:
+    def _spans(self) -> list[tuple[int, int]]:
+        """A few ranges of time that hold all rows, split at the widest gaps, so a late row does not widen the rest."""
         micros = F.unix_micros(self.time_column)
-        first, last = self.rows.agg(F.min(micros), F.max(micros)).first()
-        return first or 0, last or 0
+        ends = F.min(micros), F.max(micros)
+        hours = self.rows.groupBy(period_no(self.time_column, HOUR)).agg(F.array(*ends)).take(_MOST_HOURS + 1)
+        spans = sorted(row[1] for row in hours if row[0] is not None) or [(0, 0)]
+        if len(hours) > _MOST_HOURS:
+            spans = [self.rows.agg(*ends).first()]
+        by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+        cuts = sorted([0, *by_gap[: _MOST_SPANS - 1], len(spans)])
+        return [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise(cuts)]
 
     def earliest(self, margin: int = 0) -> Column:
-        return F.timestamp_micros(F.lit(self._span[0] - margin))
+        return F.timestamp_micros(F.lit(self._spans[0][0] - margin))
 
     def latest(self, margin: int = 0) -> Column:
-        return F.timestamp_micros(F.lit(self._span[1] + margin))
+        return F.timestamp_micros(F.lit(self._spans[-1][1] + margin))
 
     def near(self, margin: int = 0) -> Column:
-        """True within `margin` of the batch's time span. As a filter it lets a scan skip most of the stored state."""
-        return F.col(self.time_column).between(self.earliest(margin), self.latest(margin))
+        """True at least within `margin` of any row's time. As a filter it lets a scan skip most of the stored state."""
+        within = "{0} >= timestamp_micros({1}) AND {0} <= timestamp_micros({2})"
+        return F.expr(" OR ".join(within.format(self.time_column, a - margin, b + margin) for a, b in self._spans))
 
 
 class StreamJob(ABC):
@@ -72,7 +92,7 @@ class StreamJob(ABC):
         return self.writer(stream, interval).start()
 
     def wait(self, query: StreamingQuery) -> None:
-        query.awaitTermination()
+        _has_ended(query)
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
         self.wait(self.start(stream, interval))
@@ -99,17 +119,14 @@ class StreamJob(ABC):
             self.process(Batch(stage(rows, self.spark), f"{query_id[:8]}-{batch_id}", self.time_column))
 
 
-class DecodingJob(StreamJob):
-    """A job on raw records. It notes those that do not decode in `output`/quarantine and goes on."""
-
-    def __init__(self, spark: SparkSession, output: str, state: str):
-        super().__init__(spark, output, state)
-        self.quarantine = Table(spark, f"{output}/quarantine", REJECT)
-
-    def set_aside_faults(self, batch: Batch) -> DataFrame:
-        """Quarantine the batch's faulty records and return its valid ones."""
-        self.quarantine.append_new(reject_records(batch.rows), RECORD_ID, batch.name, batch.near())
-        return valid(batch.rows)
+def _has_ended(query: StreamingQuery, timeout: int | None = None) -> bool:
+    """Wait for a stream. Spark passes on a batch's failure only as text, from which a policy's stop is recovered."""
+    try:
+        return query.awaitTermination(timeout)
+    except StreamingQueryException as error:
+        if stop := _STOP_MESSAGE.search(str(error)):
+            raise DropRateExceeded(stop[1], int(stop[2]), int(stop[3]), stop[4]) from error
+        raise
 
 
 def run_together(writers: Iterable[DataStreamWriter]) -> None:
@@ -118,7 +135,7 @@ def run_together(writers: Iterable[DataStreamWriter]) -> None:
     try:
         queries.extend(writer.start() for writer in writers)
         while queries:
-            queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+            queries = [query for query in queries if not _has_ended(query, timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -1,6 +1,6 @@
 """Streams that watch the platform: log traffic, metric roll-ups and drop-rate alarms."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custory.functions.instants import HOUR, MINUTE, floor_div, period_start, shifted
@@ -40,11 +40,19 @@ class TrafficStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         shares = {
-            "faulty_count": F.col("reason").isNotNull(),
-            "null_key_count": F.col("record_key").isNull(),
-            "payload_bytes": F.col("bytes"),
+            "faulty_count": (F.col("reason").isNotNull(), 2),
+            "null_key_count": (F.col("record_key").isNull(), 2),
+            "payload_bytes": (F.col("bytes"), 1 << 31),
         }
-        fact = F.struct("log_offset", *(share.cast("bigint").alias(name) for name, share in shares.items()))
+        # A record is remembered as one number, whose digits are its place in the block and its share of each sum.
+        fact, unit, units = F.pmod("log_offset", F.lit(_OFFSETS_PER_BLOCK)), _OFFSETS_PER_BLOCK, {}
+        for name, (share, base) in shares.items():
+            fact, units[name], unit = fact + share.cast("bigint") * unit, unit, unit * base
+
+        def total(name: str) -> Column:
+            digits = F.transform("facts", lambda fact: floor_div(fact, units[name]) % shares[name][1])
+            return F.aggregate(digits, F.lit(0).cast("bigint"), lambda so_far, digit: so_far + digit)
+
         blocks = (
             decode_updates(stream.withColumn("bytes", payload_bytes()))
             .withColumn("hour_start", period_start("record_ts", HOUR))
@@ -52,7 +60,7 @@ class TrafficStream(StreamJob):
             .groupBy(self.blocks.keys)
             .agg(F.collect_set(fact).alias("facts"), F.max("log_offset").alias("last_offset"))
         )
-        totals = {name: F.aggregate(f"facts.{name}", F.lit(0).cast("bigint"), lambda a, b: a + b) for name in shares}
+        totals = {name: total(name) for name in shares}
         return blocks.withColumns({"record_count": F.size("facts"), **totals}).drop("facts")
 
     def process(self, batch: Batch) -> None:

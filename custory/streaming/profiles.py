@@ -2,30 +2,29 @@
 
 from collections.abc import Iterable
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from custory.functions.instants import SECOND
 from custory.jobs.publish import write_profiles
+from custory.operators.consumers import group_positions
 from custory.operators.decode import decode_updates
 from custory.operators.events import subscribe, valid
-from custory.operators.quality import TOLERANT_POLICY, DropPolicy, drop_rate_gate, reject_records
-from custory.plans.staging import stage
-from custory.schemas import PARTITION, PROFILE_TOPIC, RECORD_ID, REJECT
+from custory.operators.history import ELEMENT_FIELDS
+from custory.operators.quality import DropPolicy, reject_records
+from custory.plans.skew import lookup
+from custory.plans.staging import scratch_scope, stage
+from custory.schemas import ATTRIBUTE_KINDS, LOG_ORDER, PARTITION, PROFILE_TAG_PREFIX, PROFILE_TOPIC
 from custory.sources.tables import Table
-from custory.sources.topics import Transport
-from custory.stores.histories import ProfileStore
-from custory.streaming.job import Batch, DecodingJob, StreamJob
-
-_STREAM_ORDER = ("record_ts", *RECORD_ID)
+from custory.sources.topics import StoredLog, Transport
+from custory.stores.histories import ENTRY_KEY, ProfileStore
+from custory.streaming.decoding import DecodingJob
+from custory.streaming.job import Batch
 
 
 class ProfileStream(DecodingJob):
     """Keeps every customer's histories up to date in the changelog `output`/profiles.
 
-    With a `sink`, each changed profile is also sent there as a whole document.
+    With a `sink`, each changed profile is also sent there as a whole document, its type tag led by `tag_prefix`.
     """
 
     def __init__(
@@ -36,102 +35,66 @@ class ProfileStream(DecodingJob):
         topics: Iterable[str] | None = None,
         sink: Transport | None = None,
         sink_topic: str = PROFILE_TOPIC,
+        tag_prefix: str = PROFILE_TAG_PREFIX,
+        policy: DropPolicy | None = None,
     ):
-        super().__init__(spark, output, state)
-        self.topics, self.sink, self.sink_topic = topics, sink, sink_topic
+        super().__init__(spark, output, state, policy)
+        self.topics, self.sink, self.sink_topic, self.tag_prefix = topics, sink, sink_topic, tag_prefix
         self.profiles = ProfileStore(spark, f"{output}/profiles")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_updates(subscribe(stream, self.topics))
+        return decode_updates(subscribe(stream, self.topics)).drop("payload_ts")
 
-    def process(self, batch: Batch) -> None:
-        changes = self.profiles.merge(self.set_aside_faults(batch), batch.name)
+    def apply(self, records: DataFrame, batch: Batch) -> None:
+        changes = self.profiles.merge(records, batch.name)
         if self.sink:
             pages = self.profiles.pages(changes.select("record_key"))
-            write_profiles(pages, self.sink, batch.latest(), self.sink_topic, batch.name)
+            write_profiles(pages, self.sink, batch.latest(), self.sink_topic, batch.name, self.tag_prefix)
 
     def result(self) -> DataFrame:
         return self.profiles.entries()
 
 
-class DropRateExceeded(RuntimeError):
-    """An undecodable record that the policy does not allow to be skipped."""
-
-    def __init__(self, topic: str, partition_id: int, log_offset: int, reason: str):
-        super().__init__(f"Stopped at topic={topic}, partition={partition_id}, offset={log_offset} ({reason})")
-        self.topic, self.partition_id, self.log_offset, self.reason = topic, partition_id, log_offset, reason
-
-
-class GuardedProfileStream(StreamJob):
-    """The profile stream under a `DropPolicy`, for input that arrives in order of record time.
+class CutoverStream(ProfileStream):
+    """Takes over from a running profile application at the offsets that its consumer group has committed.
 
-    At the first record that fails the policy, everything before it is published and `DropRateExceeded` is raised.
-    `output`/handled lists the position of each record dealt with, and the reason if it was skipped. A restart with a
-    more tolerant policy finds the rest of the failed batch missing there and goes on from the stop.
+    `restore` rebuilds that application's profiles under `state` and publishes nothing. The stream then reads on from
+    the same offsets and sends only the profiles that change to the stored log `output`/changelog.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        state: str,
-        policy: DropPolicy = TOLERANT_POLICY,
-        topics: Iterable[str] | None = None,
-    ):
-        super().__init__(spark, output, state)
-        self.policy, self.topics = policy, topics
-        self.profiles = ProfileStore(spark, f"{output}/profiles")
-        self.handled = Table(spark, f"{output}/handled", REJECT)
-        self.last_stop = Table(spark, f"{output}/last_stop", REJECT)
-        self._failure: DropRateExceeded | None = None
+    def __init__(self, spark: SparkSession, output: str, state: str, tag_prefix: str = PROFILE_TAG_PREFIX):
+        super().__init__(spark, output, state, sink=StoredLog(spark, f"{output}/changelog"), tag_prefix=tag_prefix)
+        self.profiles = ProfileStore(spark, f"{state}/profiles")
+        position = "topic string, partition_id bigint, committed_offset bigint"
+        self.positions = Table(spark, f"{state}/positions", position)
+
+    def restore(self, records: DataFrame, commits: DataFrame, group: str) -> None:
+        """Fix the group's positions and load the `records` before them. A second call changes nothing."""
+        self.positions.publish(group_positions(commits.where(F.col("group_id") == group)), "restore")
+        if self.profiles.changelog.exists():
+            return
+        with scratch_scope(self.spark):
+            old = stage(super().prepare(self._marked(records).where(~F.col("is_new"))))
+            self.quarantine.append(reject_records(old), "restore")
+            self.profiles.merge(valid(old), "restore")
+
+    def unread(self, records: DataFrame) -> DataFrame:
+        """The records at or after the positions that `restore` has fixed."""
+        return self._marked(records).where("is_new").drop("is_new")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_updates(subscribe(stream, self.topics))
-
-    def process(self, batch: Batch) -> None:
-        pending = stage(self.handled.unseen(batch.rows, RECORD_ID, batch.near()))
-        stop = self.last_stop.publish(self._first_failure(pending, batch))
-        failed = stop.select(*RECORD_ID, "reason").first()
-        if failed:
-            pending = pending.where(F.struct(*_STREAM_ORDER) < stop.select(F.struct(*_STREAM_ORDER)).scalar())
-        # A stopped batch is finished by a later run, so these writes are idempotent by content, not by batch name.
-        self.profiles.merge(valid(pending))
-        self.handled.append(pending)
-        if failed:
-            self._failure = DropRateExceeded(*failed)
-            raise self._failure
-
-    def wait(self, query: StreamingQuery) -> None:
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as error:
-            failure, self._failure = self._failure, None
-            if failure:
-                raise failure from error
-            raise
+        if not self.profiles.changelog.exists():
+            raise ValueError("Restore the profiles before starting the stream")
+        return super().prepare(self.unread(stream))
 
     def result(self) -> DataFrame:
-        return self.profiles.entries()
-
-    def skipped(self) -> DataFrame:
-        return reject_records(self.handled.read())
-
-    def progress(self, records: DataFrame) -> DataFrame:
-        """Per partition of the source `records`: how many were processed, skipped or are pending, and the stop."""
-        total = records.groupBy(*PARTITION).agg(F.count_distinct("log_offset").alias("total"))
-        done = self.handled.read().groupBy(*PARTITION)
-        counts = done.agg(F.count_if(F.col("reason").isNull()).alias("processed"), F.count("reason").alias("skipped"))
-        stop = self.last_stop.read().select(*PARTITION, F.col("log_offset").alias("failed_offset"))
-        pending = (F.col("total") - F.col("processed") - F.col("skipped")).alias("pending")
-        return (
-            total.join(counts, list(PARTITION), "left")
-            .fillna(0, ["processed", "skipped"])
-            .join(stop, list(PARTITION), "left")
-            .select(*PARTITION, "processed", "skipped", pending, "failed_offset")
-        )
-
-    def _first_failure(self, pending: DataFrame, batch: Batch) -> DataFrame:
-        earlier = self.skipped().where(batch.near(self.policy.seconds * SECOND)).withColumn("is_pending", F.lit(False))
-        rejects = reject_records(pending).withColumn("is_pending", F.lit(True)).unionByName(earlier)
-        failures = drop_rate_gate(rejects, self.policy).where(F.col("is_pending") & (F.col("decision") == "FAIL"))
-        return failures.orderBy(*_STREAM_ORDER).limit(1)
+        """The history entries of the published profiles, with `is_new` for those that came after the cutover."""
+        entries = stage(self.profiles.entries(*LOG_ORDER).where(F.col("kind").isin(ATTRIBUTE_KINDS)))
+        published = lookup(entries, self.sink.read().select("record_key").distinct(), ["record_key"], "left_semi")
+        columns = [*ENTRY_KEY, "is_new", "customer_id", "valid_from", "valid_to", *ELEMENT_FIELDS]
+        return self._marked(published).select(columns)
+
+    def _marked(self, records: DataFrame) -> DataFrame:
+        is_new = F.coalesce(F.col("log_offset") >= F.col("committed_offset"), F.lit(True))
+        positioned = records.join(self.positions.read(), list(PARTITION), "left")
+        return positioned.select(*records.columns, is_new.alias("is_new"))

@@ -8,7 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from custory.schemas import ALERT_TOPIC, PROFILE_TOPIC, UPDATE_TOPICS
+from custory.jobs.publish import unwrap_pages
+from custory.operators.quality import DropPolicy
+from custory.schemas import ALERT_TOPIC, PROFILE_TAG_PREFIX, PROFILE_TOPIC, UPDATE_TAG_PREFIX, UPDATE_TOPICS
 from custory.sources.topics import Transport
 from custory.streaming.alerts import DocumentAlertStream
 from custory.streaming.feeds import IngestStream
@@ -28,18 +30,22 @@ def service_writers(
     update_topics: Mapping[str, str] = UPDATE_TOPICS,
     profile_topic: str = PROFILE_TOPIC,
     alert_topic: str = ALERT_TOPIC,
+    update_tag_prefix: str = UPDATE_TAG_PREFIX,
+    profile_tag_prefix: str = PROFILE_TAG_PREFIX,
+    policy: DropPolicy | None = None,
 ) -> dict[str, DataStreamWriter]:
     """The services by name, ready to start. Each has its own checkpoint and resumes from its own position.
 
     The three transports carry the update topics, the profile topic and the alert topic; on Kafka they are the same.
+    A `policy` holds for both the profile and the alert service.
     """
     spark = requests.sparkSession
     folders = {name: (f"{output}/{name}", f"{state}/{name}") for name in SERVICES}
-    ingest = IngestStream(spark, *folders["ingest"], sink=updates, topics=update_topics)
-    profile = ProfileStream(spark, *folders["profiles"], sink=profiles, sink_topic=profile_topic)
-    alert = DocumentAlertStream(spark, *folders["alerts"], sink=alerts, sink_topic=alert_topic)
+    ingest = IngestStream(spark, *folders["ingest"], updates, update_topics, update_tag_prefix)
+    profile = ProfileStream(spark, *folders["profiles"], None, profiles, profile_topic, profile_tag_prefix, policy)
+    alert = DocumentAlertStream(spark, *folders["alerts"], alerts, alert_topic, policy)
     return {
         "ingest": ingest.writer(requests, interval),
         "profiles": profile.writer(updates.subscribe(update_topics.values()), interval),
-        "alerts": alert.writer(profiles.subscribe([profile_topic]), interval),
+        "alerts": alert.writer(unwrap_pages(profiles.subscribe([profile_topic])), interval),
     }

@@ -66,6 +66,15 @@ def test_the_two_streams_can_be_started_one_at_a_time(spark, run, awkward_dir, t
     assert_as_specified(alerts, "updates_to_alerts_stream", awkward_dir)
 
 
+def test_both_streams_stop_under_a_policy_and_finish_under_a_looser_one(spark, run, awkward_dir, tmp_path, capsys):
+    line = "updates-to-alerts --source {data}/update_log.parquet --output {out} --state {out}/state --threshold 100"
+    assert run(line, "--hard-reasons", "unknown_type") == 1
+    assert "(unknown_type)" in capsys.readouterr().err
+    assert run(line) == 0
+    alerts = ChangelogAlertStream(spark, str(tmp_path), f"{tmp_path}/state/alerts").result()
+    assert_as_specified(alerts, "updates_to_alerts_stream", awkward_dir)
+
+
 def test_a_backfilled_job_goes_live_without_counting_anything_twice(spark, run, awkward_dir, tmp_path):
     places = "sessions --source {data}/customer_updates.parquet --output {out} --state {out}/state"
     assert run(f"backfill {places} --arrival record_ts --parts 2") == 0
@@ -90,12 +99,13 @@ def test_the_services_resume_and_carry_each_request_through_to_the_alert_topic(s
             for n, *call in calls
         ]
         frame(spark, rows, schemas.REQUEST).write.mode("append").parquet(f"{tmp_path}/requests")
-        assert run("services --source {out}/requests --output {out}/live --state {out}/state") == 0
+        assert run("services --source {out}/requests --output {out}/live --state {out}/state --tag-prefix our.") == 0
         return rows_of(compact(StoredLog(spark, f"{tmp_path}/live/alerts/log").read()), "record_key", "payload")
 
     assert alert_topic_after((1, "B", "555-1"), (2, "A", "(555) 1"), (3, "A", "555-2")) == [("5551", '["B","A"]')]
     assert alert_topic_after((3, "A", "555-2"), (4, "C", "5552")) == [("5551", '["B","A"]'), ("5552", '["A","C"]')]
-    assert StoredLog(spark, f"{tmp_path}/live/ingest/log").read().count() == 4
+    sent = rows_of(StoredLog(spark, f"{tmp_path}/live/ingest/log").read(), "payload")
+    assert [json.loads(payload)["$type"] for payload, in sent] == ["our.PhoneUpdated"] * 4
 
 
 def test_records_map_to_and_from_the_kafka_connector(spark):

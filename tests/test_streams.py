@@ -1,6 +1,5 @@
 """Streams reach the batch answer however their input is cut, shuffled and repeated, and wherever they crash."""
 
-import json
 from collections.abc import Iterator
 
 import pytest
@@ -9,17 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custory import schemas, session
+from custory.jobs.publish import published_alerts, published_profiles, unwrap_pages
+from custory.operators import log_upkeep
 from custory.operators.decode import decode_updates
 from custory.operators.events import read_updates
+from custory.operators.holders import whole_holder_lists
 from custory.operators.profiles import profile_pages, whole_profiles
 from custory.operators.quality import DropPolicy, reject_records
-from custory.queries.streams import live_broker_jobs
-from custory.sources.tables import Table
+from custory.sources.tables import Table, follow_input
+from custory.sources.topics import StoredLog
 from custory.streaming.activity import HeavyHitterStream, PairedChangeStream, ResendFilter, SessionStream
 from custory.streaming.alerts import ChangelogAlertStream, CurrentSharingStream, DocumentAlertStream
+from custory.streaming.consumers import StallStream
+from custory.streaming.erasure import ErasureCascade
 from custory.streaming.feeds import ProfileFeed, UpdateFeed
+from custory.streaming.job import DropRateExceeded
 from custory.streaming.monitoring import DropAlarmStream, RollupStream, TrafficStream
-from custory.streaming.profiles import DropRateExceeded, GuardedProfileStream, ProfileStream
+from custory.streaming.profiles import CutoverStream, ProfileStream
 from tests.support import (
     TINY_LIMITS,
     assert_as_specified,
@@ -30,6 +35,7 @@ from tests.support import (
     phone_payload,
     record,
     rows_of,
+    rows_read,
     settings,
     update,
 )
@@ -85,6 +91,8 @@ def crash_after_each_write(monkeypatch):
         (ProfileStream, "update_log", "profile_stream"),
         (UpdateFeed, "update_log", "update_feed_stream"),
         (TrafficStream, "update_log", "log_traffic_stream"),
+        (ErasureCascade, "update_log", "erasure_cascade_stream"),
+        (StallStream, "commits", "consumer_stalls_stream"),
         (DocumentAlertStream, "profile_log", "shared_phone_alerts_stream"),
         (ProfileFeed, "profile_log", "profile_feed_latest"),
         (ResendFilter, "updates", "resend_filter_stream"),
@@ -98,10 +106,10 @@ def crash_after_each_write(monkeypatch):
 def test_disorder_and_crashes_change_no_result(spark, awkward, tmp_path, crash_after_each_write, job_type, table, name):
     rows = getattr(awkward, table)()
     inbox = Inbox(spark, tmp_path, rows.schema)
-    options = {"topics": schemas.UPDATE_TOPICS.values()} if job_type is UpdateFeed else {}
+    options = {UpdateFeed: {"topics": schemas.UPDATE_TOPICS.values()}, StallStream: {"read_log": awkward.all_logs}}
 
     def make_job():
-        return job_type(spark, *inbox.folders, **options)
+        return job_type(spark, *inbox.folders, **options.get(job_type, {}))
 
     first, second, third = shuffled_parts(rows)
     with settings(spark, {session.PAGE_SIZE: 2, session.COMPACT_AFTER: 2}):
@@ -119,6 +127,13 @@ def test_disorder_and_crashes_change_no_result(spark, awkward, tmp_path, crash_a
         with settings(spark, TINY_LIMITS):
             assert_as_specified(whole_profiles(make_job().profiles.pages()), "profile_build", awkward.folder)
         assert_same(make_job().quarantine.read(), reject_records(decode_updates(rows)))
+    if job_type is ErasureCascade:
+        remaining = read_updates(log_upkeep.unerased(rows, log_upkeep.erasure_requests(rows)))
+        assert_same(make_job().profiles(), profile_pages(remaining, schemas.LOG_ORDER))
+        with pytest.raises(ValueError, match="can be withdrawn"):
+            follow_input(spark, make_job().entries.path, schemas.UPDATE)
+        make_job().purge()
+        assert make_job().entries.versions().count() == remaining.dropna(subset="record_key").count()
 
 
 def test_an_alert_is_withdrawn_when_a_late_record_reveals_a_common_id(spark, tmp_path, crash_after_each_write):
@@ -151,28 +166,74 @@ def test_a_shared_number_is_alerted_again_whenever_it_is_touched(spark, tmp_path
     ]
 
 
-def test_the_live_services_combine_new_requests_with_both_backlogs(spark, tmp_path):
-    request = {
-        "request_id": 1,
-        "received_at": at(9),
-        "route": "/phone",
-        "request_body": json.dumps(phone_payload("R", "7")),
-    }
-    tables = {
-        "update_requests": ([request, request, request | {"request_id": 2, "request_body": None}], schemas.REQUEST),
-        "update_log": ([record(3, "U", phone_payload("U", "(7)")), record(4, None, "{")], schemas.RECORD),
-        "profile_log": ([record(0, None, document("P", ("7", None), ("8", 1)), topic="customers360")], schemas.RECORD),
-    }
-    for name, (rows, schema) in tables.items():
-        frame(spark, rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert rows_of(live_broker_jobs(spark, str(tmp_path)), "record_key", "payload") == [("7", '["U","R","P"]')]
+def test_long_profiles_and_alerts_arrive_whole_through_both_sinks(spark, awkward, tmp_path):
+    inbox = Inbox(spark, tmp_path, schemas.RECORD)
+    documents, alerts = StoredLog(spark, f"{tmp_path}/documents"), StoredLog(spark, f"{tmp_path}/alerts")
+    profile_job = ProfileStream(spark, *inbox.folders, sink=documents)
+    alert_job = DocumentAlertStream(spark, f"{tmp_path}/check", f"{tmp_path}/check-state", sink=alerts)
+    with settings(spark, {session.PAGE_SIZE: 3}):
+        profile_job.run(inbox.deliver(awkward.update_log()))
+        alert_job.run(unwrap_pages(documents.subscribe([schemas.PROFILE_TOPIC])))
+    received = whole_profiles(published_profiles(log_upkeep.compact(documents.read())))
+    assert_as_specified(received.drop("topic"), "profile_build", awkward.folder)
+    lists = whole_holder_lists(published_alerts(log_upkeep.compact(alerts.read()))).drop("topic")
+    counted = lists.withColumn("holder_count", F.size("customer_ids"))
+    assert_as_specified(counted, "updates_to_alerts_stream", awkward.folder)
+
+
+def test_a_cutover_publishes_only_what_changes_afterwards(spark, awkward, tmp_path, crash_after_each_write):
+    inbox, records = Inbox(spark, tmp_path, schemas.RECORD), awkward.update_log()
+    job = CutoverStream(spark, *inbox.folders, tag_prefix="their.model.")
+    for group in ("profiles", "audit"):
+        job.restore(records, awkward.commits(), group)
+    assert job.sink.read().isEmpty()
+    job.run(inbox.deliver(records.where("log_offset % 2 = 1")))
+    crash_after_each_write(lambda: job, inbox.deliver(records.where("log_offset % 2 = 0")))
+
+    assert_as_specified(job.result(), "profile_cutover_stream", awkward.folder)
+    changed = read_updates(records).join(read_updates(job.unread(records)), "record_key", "left_semi")
+    assert_same(published_profiles(job.sink.read()).drop("topic"), profile_pages(changed, schemas.LOG_ORDER))
+    assert all(text.startswith('{"$type":"their.model.Customer360"') for text, in rows_of(job.sink.read(), "payload"))
+    assert_same(job.quarantine.read(), reject_records(decode_updates(records)))
+
+
+def test_a_batch_of_one_record_reads_under_a_tenth_of_the_state(spark, tmp_path):
+    inbox, size = Inbox(spark, tmp_path, schemas.RECORD), 60_000
+    profile_job = ProfileStream(spark, *inbox.folders)
+    alert_job = ChangelogAlertStream(spark, f"{tmp_path}/output", f"{tmp_path}/alert-state")
+
+    def rows_read_for(offsets):
+        rows = [record(n, f"k{n % size}", phone_payload(f"c{n % size}", str(n // 2))) for n in offsets]
+        inbox.deliver(frame(spark, rows, schemas.RECORD))
+        return (
+            rows_read(spark, lambda: profile_job.run(inbox.stream)),
+            rows_read(spark, lambda: alert_job.run(profile_job.profiles.changelog.follow())),
+        )
+
+    assert min(rows_read_for(range(size))) >= size
+    assert max(rows_read_for([size + 777])) < size / 10
+
+
+def test_a_hard_fault_stops_the_phone_check_at_any_threshold(spark, tmp_path, crash_after_each_write):
+    inbox = Inbox(spark, tmp_path, schemas.RECORD)
+    payloads = [document("A", ("7", 1)), "{", document("B", ("7", 2)), None, document("C", ("7", 3))]
+    inbox.deliver(frame(spark, [record(n, "k", payload) for n, payload in enumerate(payloads)], schemas.RECORD))
+    strict = DocumentAlertStream(spark, *inbox.folders, policy=DropPolicy(100, hard_reasons=("null_value",)))
+    with pytest.raises(DropRateExceeded) as stop:
+        strict.run(inbox.stream)
+    assert (stop.value.topic, stop.value.partition_id, stop.value.log_offset) == ("phones", 0, 3)
+    assert rows_of(strict.result(), "customer_ids") == [(["A", "B"],)]
+
+    crash_after_each_write(lambda: DocumentAlertStream(spark, *inbox.folders, policy=DropPolicy(100)), inbox.stream)
+    assert rows_of(strict.alerts.versions(), "customer_ids") == [(["A", "B"],), (["A", "B", "C"],)]
+    assert rows_of(strict.quarantine.read(), "log_offset", "reason") == [(1, "malformed_json"), (3, "null_value")]
 
 
 def test_the_guard_stops_within_a_batch_and_a_tolerant_restart_goes_on(spark, tmp_path):
     inbox, faulty = Inbox(spark, tmp_path, schemas.RECORD), {1, 2, 3, 5, 7}
     rows = [record(n, "A", "{" if n in faulty else phone_payload("A", f"555-{n}")) for n in range(10)]
     log = frame(spark, rows, schemas.RECORD)
-    strict = GuardedProfileStream(spark, *inbox.folders)
+    strict = ProfileStream(spark, *inbox.folders, policy=DropPolicy(threshold=0.1))
     strict.run(inbox.deliver(log.where("log_offset <= 3")))
     inbox.deliver(log.where("log_offset >= 3"))
     for _ in range(2):
@@ -181,10 +242,10 @@ def test_the_guard_stops_within_a_batch_and_a_tolerant_restart_goes_on(spark, tm
         assert rows_of(strict.progress(log)) == [("phones", 0, 3, 4, 3, 7)]
         assert rows_of(strict.result(), "contact") == [("555-0",), ("555-4",), ("555-6",)]
 
-    tolerant = GuardedProfileStream(spark, *inbox.folders, policy=DropPolicy(threshold=1))
+    tolerant = ProfileStream(spark, *inbox.folders, policy=DropPolicy(threshold=1))
     tolerant.run(inbox.stream)
     assert rows_of(tolerant.progress(log)) == [("phones", 0, 5, 5, 0, None)]
-    assert rows_of(tolerant.skipped()) == [("phones", 0, n, at(n), "malformed_json") for n in sorted(faulty)]
+    assert rows_of(tolerant.quarantine.read()) == [("phones", 0, n, at(n), "malformed_json") for n in sorted(faulty)]
     assert_same(tolerant.profiles.pages(), profile_pages(read_updates(log), schemas.LOG_ORDER))
 
 
