@@ -9,6 +9,10 @@ AT_STARTUP = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the default cache holds, and would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, a restarted stream would find none of them in that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
