@@ -20,8 +20,9 @@ from custory.plans.skew import lookup
 from custory.session import COMPACT_AFTER
 from custory.sources import files
 
-_COMMIT_NAME = re.compile(r"(\d{10})_(\d{10})_([^_]+)_[0-9a-f]{8}")
+_COMMIT_NAME = r"(\d{10})_(\d{10})_([^_]+)_[0-9a-f]{8}"
 _MARKER = "_SUCCESS"
+_UNFINISHED = "_unfinished-"
 
 
 class Commit(NamedTuple):
@@ -120,10 +121,11 @@ class Table:
     def obsolete(self) -> list[str]:
         """The folders that `read` no longer needs. They can be expired once no job is replaying or following them."""
         live, last = self._live(), self.version()
-        return [commit.path for commit in self._listed() if commit not in live and commit.last <= last]
+        stored = self._listed() + self._listed(_UNFINISHED)
+        return [commit.path for commit in stored if commit not in live and commit.last <= last]
 
-    def _listed(self) -> list[Commit]:
-        names = filter(None, map(_COMMIT_NAME.fullmatch, files.child_names(self.spark, self.path)))
+    def _listed(self, prefix: str = "") -> list[Commit]:
+        names = filter(None, map(re.compile(prefix + _COMMIT_NAME).fullmatch, files.child_names(self.spark, self.path)))
         return [Commit(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}") for name in names]
 
     def _is_complete(self, commit: Commit) -> bool:
@@ -162,7 +164,7 @@ class Table:
 
     def _write(self, rows: DataFrame, last: int, first: int, label: str, partition_by: str | None = None) -> Commit:
         commit, shaped = self._new_commit(last, first, label), rows.to(self.schema) if self.schema else rows
-        unnamed = f"{self.path}/_writing-{uuid.uuid4().hex}"
+        unnamed = f"{self.path}/{_UNFINISHED}{commit.path.rpartition('/')[2]}"
         writer = self._writer(shaped).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(unnamed, partitionBy=partition_by)
         files.rename(self.spark, unnamed, commit.path)

@@ -37,22 +37,10 @@ class DecodingJob(StreamJob):
         """Bring the tables up to date with the valid `records` of a batch."""
 
     def process(self, batch: Batch) -> None:
-        if not self.policy:
-            return self._handle(batch)
-        pending = stage(self.handled.unseen(batch.rows, RECORD_ID, batch.near()))
-        stop = stage(self._first_failure(pending, batch))
-        failed = stop.select(*RECORD_ID, "reason").first()
-        if failed:
-            pending = pending.where(F.struct(*_STREAM_ORDER) < stop.select(F.struct(*_STREAM_ORDER)).scalar())
-        # Several runs may each take a part of this batch. A part is named by where it starts and by its size.
-        if size := pending.count():
-            part = replace(batch, rows=pending, name=f"{batch.name}-{self.handled.version()}-{size}")
-            self._handle(part)
-            self.handled.append(pending, part.name)
-        if failed or self.last_stop.exists():
-            self.last_stop.publish(stop, f"{batch.name}-{self.handled.version()}")
-        if failed:
-            raise DropRateExceeded(*failed)
+        if self.policy:
+            self._handle_until_stop(batch)
+        else:
+            self._handle(batch)
 
     def progress(self, records: DataFrame) -> DataFrame:
         """Under a policy, per partition of the source: the records processed, skipped and pending, and the stop."""
@@ -72,6 +60,22 @@ class DecodingJob(StreamJob):
         self.quarantine.append_new(reject_records(batch.rows), RECORD_ID, batch.name, batch.near())
         self.apply(valid(batch.rows), batch)
 
+    def _handle_until_stop(self, batch: Batch) -> None:
+        pending = stage(self.handled.unseen(batch.rows, RECORD_ID, batch.near()))
+        stop = stage(self._first_failure(pending, batch))
+        failed = stop.select(*RECORD_ID, "reason").first()
+        if failed:
+            pending = pending.where(F.struct(*_STREAM_ORDER) < stop.select(F.struct(*_STREAM_ORDER)).scalar())
+        # Several runs may each take a part of this batch. A part is named by where it starts and by its size.
+        if size := pending.count():
+            part = replace(batch, rows=pending, name=f"{batch.name}-{self.handled.version()}-{size}")
+            self._handle(part)
+            self.handled.append(pending, part.name)
+        if failed or self.last_stop.exists():
+            self.last_stop.publish(stop, f"{batch.name}-{self.handled.version()}")
+        if failed:
+            raise DropRateExceeded(*failed)
+
     def _first_failure(self, pending: DataFrame, batch: Batch) -> DataFrame:
         earlier = reject_records(self.handled.read().where(batch.near(self.policy.seconds * SECOND)))
         rejects = reject_records(pending).withColumn("is_pending", F.lit(True))
