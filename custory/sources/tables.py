@@ -209,12 +209,12 @@ class KeyedTable(Table):
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that meet `where` and whose key columns occur in `among`.
 
-        Once `where` holds for a version of a row, it must hold for all later ones.
+        Once `where` holds for a version of a row, it must hold for all later ones but a deletion.
         """
         commits = self._live()
         versions = self._load(commits)
         if where is not None:
-            versions = versions.where(where)
+            versions = versions.where(where | F.col("_deleted"))
         if among is not None and commits:
             versions = self._among(versions, among)
         latest = self._latest(versions) if len(commits) > 1 else versions

@@ -132,6 +132,7 @@ def test_a_deleted_row_ends_following_and_is_gone_from_the_files_once_rewritten(
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     table.upsert(pairs(spark, a=1, b=2))
     assert rows_of(table.upsert(pairs(spark, b=2), delete_when=F.lit(True)), "key", "value") == [("b", None)]
+    assert rows_of(table.read(where=F.col("value") > 0)) == [("a", 1)]
     with pytest.raises(ValueError, match="can be withdrawn"):
         table.follow()
     table.rewrite()
