@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custory.plans.staging import spread
+from custory.plans.staging import estimated_bytes, spread
 
 # Work on text is so costly per byte that a split of this size keeps a core busy.
 _SPLIT_BYTES = 4 << 20
@@ -29,8 +29,10 @@ def document_key() -> Column:
 
 
 def shared_out(rows: DataFrame) -> DataFrame:
-    """Give every core a part of an input that has too few splits."""
-    return spread(rows, _SPLIT_BYTES)
+    """Give every core a part of a small input that lies in too few files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * _SPLIT_BYTES
+    return spread(rows) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def texts(docs: DataFrame) -> DataFrame:
