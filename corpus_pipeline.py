@@ -2,8 +2,11 @@
 
 Each stage takes the documents that the one before kept, and all but the last return the same columns. Nulls, repeated
 rows and empty tables are treated as the stage's operator describes, and extra columns are carried along.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet and benchmark.parquet> <new output folder>
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from custory.llm.quality_rules import keep_passing
 from custory.llm.queries import packing_manifest, table
 from custory.llm.simhash import without_near_duplicates
 from custory.plans.staging import stage_result
+from custory.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data", help="the folder that holds the documents and benchmark tables")
+    parser.add_argument("output", help="a new folder for the places of the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
