@@ -151,6 +151,9 @@ def test_planted_duplicates_that_share_no_contact_are_found_among_a_thousand_nam
             expected.append((f"a{number:03}", f"b{number}", f"a{number:03}"))
     accounts += [(f"clone{number:03}", ("Max", "Many", "max@many.test", "555-0199")) for number in range(100)]
     expected += [("clone000", f"clone{number:03}", "clone000") for number in range(1, 100)]
+    # A shared account that once looked like the clones is not one of them, although it has the least key.
+    accounts += [("b", (first_name, "Visitor", "n/a", "0")) for first_name, _ in (stranger() for _ in range(400))]
+    accounts.append(("b", ("Max", "Many", "max@many.test", "555-0199")))
     found = set(matched_without_verdicts(spark, accounts, tmp_path))
     assert found >= set(expected)
     # Of half a million pairs of namesakes, the odd one has look-alike numbers by chance.
