@@ -189,7 +189,7 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
         "place", F.col("line").alias("stem"), F.array().cast("array<int>").alias("gaps")
     )
     stem, chars = F.col("stem"), F.length("stem")
-    found = [stems.select(_xor(_block_hashes(stem, chars)).alias("variant"), "place", "gaps")]
+    found = [stems.select(_xor(_hashes(_blocks(stem, chars))).alias("variant"), "place", "gaps")]
     for _ in range(max_edits):
         found.append(_single_deletions(stems))
         stems = stems.withColumn("gap", F.explode(F.sequence(F.lit(0), chars - 1))).where(_after_last_gap())
@@ -201,26 +201,28 @@ def _single_deletions(stems: DataFrame) -> DataFrame:
     """Hash every deletion of one more character without building the variant.
 
     A text's hash is the XOR over its numbered blocks. A variant has the stem's blocks before the deletion and the
-    blocks of the stem moved by one after it, so only one block has to be hashed anew.
+    blocks of the stem moved by one after it, so only one block has to be hashed anew. Blocks are dealt out to
+    all tasks, so a very long line holds up none.
     """
     stem, chars = F.col("stem"), F.col("chars")
-    width = _block_width(chars)
 
-    def blocks(before: Column, after: Column) -> Column:
-        def block(_: Column, no: Column) -> Column:
-            others = F.concat(F.slice(before, 1, no), F.slice(after, no + 2, F.size(after)))
-            window = stem.substr(no * width + 1, width + 1)
-            fields = {"no": no, "start": no * width, "window": window, "rest": _xor(others)}
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def edited_blocks(cut: Column) -> Column:
+        def block(moved: Column, no: Column) -> Column:
+            others = F.concat(F.slice(cut["before"], 1, no), F.slice(cut["after"], no + 2, F.size(cut["after"])))
+            window = F.concat(cut["own"][no].substr(1, 1), moved)
+            return _struct(no=no, start=no * _block_width(chars), window=window, rest=_xor(others))
+
+        return F.transform(cut["moved"], block)
 
-        return F.transform(before, block)
+    def with_hashes(both: Column) -> Column:
+        return _struct(own=both[0], moved=both[1], before=_hashes(both[0]), after=_hashes(both[1]))
 
-    moved = bind(stem.substr(F.lit(2), chars), lambda tail: _block_hashes(tail, chars))
-    listed = bind(_block_hashes(stem, chars), lambda before: bind(moved, lambda after: blocks(before, after)))
+    both_cuts = F.array(_blocks(stem, chars), _blocks(stem.substr(F.lit(2), chars), chars))
+    listed = bind(bind(both_cuts, with_hashes), edited_blocks)
     variant = F.col("rest").bitwiseXOR(F.xxhash64("no", _without(F.col("window"), F.col("within"))))
+    blocks = stems.withColumn("chars", F.length("stem") - 1).select("place", "gaps", F.inline(listed))
     return (
-        stems.withColumn("chars", F.length("stem") - 1)
-        .select("place", "gaps", F.inline(listed))
+        stage(blocks.repartition(shuffle_partitions(stems.sparkSession), "place", "no"))
         .withColumn("within", F.explode(F.sequence(F.lit(0), F.length("window") - 1)))
         .withColumn("gap", F.col("start") + F.col("within"))
         .where(_after_last_gap())
@@ -229,13 +231,23 @@ def _single_deletions(stems: DataFrame) -> DataFrame:
 
 
 def _block_width(chars: Column) -> Column:
-    return F.greatest(F.lit(_LEAST_BLOCK_CHARS), F.sqrt(chars).cast("int"))
+    """Wide blocks make each variant costly, and narrow ones the combining of the others."""
+    return F.greatest(F.lit(_LEAST_BLOCK_CHARS), (2 * F.cbrt(chars + 0.5)).cast("int"))
 
 
-def _block_hashes(text: Column, chars: Column) -> Column:
+def _blocks(text: Column, chars: Column) -> Column:
+    """`text` cut as a variant of `chars` characters is, in one pass. The last block is short, or even empty."""
     width = _block_width(chars)
-    numbers = F.sequence(F.lit(0), F.floor(chars / width).cast("int"))
-    return F.transform(numbers, lambda no: F.xxhash64(no, text.substr(no * width + 1, width)))
+    blocks = F.regexp_extract_all(text, F.concat(F.lit("(?s).{0,"), width.cast("string"), F.lit("}")), 0)
+    return F.slice(blocks, 1, F.floor(chars / width).cast("int") + 1)
+
+
+def _hashes(blocks: Column) -> Column:
+    return F.transform(blocks, lambda block, no: F.xxhash64(no, block))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _xor(hashes: Column) -> Column:
