@@ -142,3 +142,43 @@ def test_caches_rank_by_hit_ratio_and_thread_rates_add_up(spark):
     ranking = applications.record_cache_dashboard(samples, "hit_ratio_avg").select("tick", "record_cache_id", "place")
     assert at_tick(ranking) == [("a", 2), ("b", 1)]
     assert at_tick(applications.thread_rate_comparison(samples, by=()), 10) == [("poll", None, 4)]
+
+
+def test_listeners_count_zeros_and_the_greatest_of_disagreeing_rows(answer):
+    points = [("in", "a", 2), ("in", "a", 3), ("in", "b", 4), ("out", "a", 0), ("odd", "a", float("inf"))]
+    rows = [sample("socket_server_metrics_connection_count", 0, n, listener=to, instance=i) for to, i, n in points]
+    listeners = answer("listener_connections", "metric_samples", rows)
+    assert at_tick(listeners) == [("", "in", 7, None), ("", "out", 0, None)]
+
+
+def test_client_shares_are_per_cluster_and_null_without_connections(answer):
+    points = [("busy", "java", 3), ("busy", "go", 1), ("idle", "java", 0)]
+    name = "socket_server_metrics_connections"
+    rows = [sample(name, 0, count, cluster_id=cluster, clientSoftwareName=client) for cluster, client, count in points]
+    assert at_tick(answer("client_version_shares", "metric_samples", rows)) == [
+        ("busy", "go", "", 1, 0.25),
+        ("busy", "java", "", 3, 0.75),
+        ("idle", "java", "", 0, None),
+    ]
+
+
+def test_the_least_named_of_equally_slow_brokers_is_the_slowest(answer):
+    name, times = "network_requestmetrics_99thpercentile", {"c": 8, "b": 8, "a": 2}
+    rows = [sample(name, 0, millis, name="TotalTimeMs", instance=broker) for broker, millis in times.items()]
+    breakdown = answer("request_time_breakdown", "metric_samples", rows)
+    assert at_tick(breakdown.select("tick", "percentile_label", "total_ms", "slowest_instance")) == [("99", 6, "b")]
+
+
+def test_a_cpu_rate_leaves_out_the_start_of_its_minute_and_survives_a_restart(answer):
+    rows = [sample("process_cpu_seconds_total", second, used) for second, used in [(0, 0), (20, 50), (40, 56), (60, 4)]]
+    assert at_tick(answer("jvm_dashboard", "metric_samples", rows), 60) == [("", "", 0.25, None, None, None)]
+
+
+def test_the_uptime_table_keeps_half_reported_instances_but_not_stale_ones(answer):
+    rows = [
+        sample("java_lang_runtime_uptime", 300, 9, instance="up"),
+        sample("java_lang_runtime_uptime", 0, 5, instance="stale"),
+        sample("jvm_info", 0.000001, 1, instance="known", version="21"),
+    ]
+    table = answer("jvm_uptime_table", "metric_samples", rows)
+    assert rows_of(table, "instance", "uptime_ms", "runtime_version") == [("known", None, "21"), ("up", 9, None)]
