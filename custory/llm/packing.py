@@ -27,6 +27,7 @@ from custory.session import shuffle_partitions
 CAPACITY = 2_048
 
 _SLICES_PER_PARTITION = 4
+_SLICE = ("length", "crowd", "slice")
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
@@ -56,7 +57,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int = C
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Set `sequence_id` (dense, from 0) and `offset` (gapless, from 0) on rows with a `length` of 1 to `capacity`."""
     spark = pieces.sparkSession
-    rows = stage(pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("piece")))
+    whole = pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("piece"))
+    rows = stage(whole.withColumns({"digest": F.xxhash64("piece"), "row_no": F.monotonically_increasing_id()}))
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(checked).count().collect())
     if None in histogram:
@@ -150,19 +152,31 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
 def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add each piece's `rank` among those of its length. A common length is numbered in slices, by several tasks.
 
-    There are at most as many slices as lengths plus a few per partition, so their sizes can be broadcast.
+    There are at most as many slices as lengths plus a dozen per partition, so their sizes can be broadcast.
+    """
+    sliced = _sliced(rows, histogram)
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy(*_SLICE)) - F.col("count")
+    starts = sliced.groupBy(*_SLICE).count().select(*_SLICE, earlier.alias("earlier"))
+    within = F.row_number().over(Window.partitionBy(*_SLICE).orderBy("digest")) - 1
+    numbered = sliced.withColumn("within", within).join(F.broadcast(starts), list(_SLICE))
+    return numbered.select("length", "piece", (F.col("earlier") + F.col("within")).alias("rank"))
+
+
+def _sliced(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Cut each length into slices of about equal size, by `digest`.
+
+    Identical pieces that would overfill a slice are a `crowd`, which is cut by `row_no` instead. Its slices follow one
+    another, so it takes the same ranks whichever copy lands in which. There are at most a few crowds per partition.
     """
     spark = rows.sparkSession
     slice_rows = sum(histogram.values()) // (_SLICES_PER_PARTITION * shuffle_partitions(spark)) + 1
     counts = [math.ceil(pieces / slice_rows) for pieces in histogram.values()]
     slices = pa.table({"length": pa.array(histogram, pa.int64()), "slices": pa.array(counts, pa.int64())})
-    sliced = (
-        rows.join(F.broadcast(spark.createDataFrame(slices)), "length")
-        .withColumn("digest", F.xxhash64("piece"))
-        .withColumn("slice", F.pmod("digest", "slices"))
+    crowds = rows.groupBy("digest").agg(F.ceil(F.count("*") / slice_rows).alias("parts")).where(F.col("parts") > 1)
+    sized = rows.join(F.broadcast(spark.createDataFrame(slices)), "length").join(F.broadcast(crowds), "digest", "left")
+    return sized.withColumns(
+        {
+            "crowd": F.when(F.col("parts").isNull(), 0).otherwise(F.col("digest")),
+            "slice": F.coalesce(F.pmod(F.xxhash64("row_no"), "parts"), F.pmod("digest", "slices")),
+        }
     )
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    starts = sliced.groupBy("length", "slice").count().select("length", "slice", earlier.alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("length", "slice").orderBy("digest")) - 1
-    numbered = sliced.withColumn("within", within).join(F.broadcast(starts), ["length", "slice"])
-    return numbered.select("length", "piece", (F.col("earlier") + F.col("within")).alias("rank"))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from custory.llm import queries
-from custory.llm.packing import fullest_subset, pack_sequences, place_pieces, plan_sequences
+from custory.llm.packing import _sliced, fullest_subset, pack_sequences, place_pieces, plan_sequences
 from custory.llm.tokenizer_files import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_DOCS, documents, prose, unordered, with_clashing_columns
 
@@ -71,6 +71,19 @@ def test_sequences_give_back_every_document_however_the_input_is_partitioned(spa
     assert sorted(pack_sequences(docs.repartition(3), encoder, end_id=1, capacity=256).collect()) == sequences
 
 
+def test_a_crowd_of_identical_pieces_is_numbered_in_small_slices_and_placed_alike(spark):
+    pieces = spark.range(3_000).selectExpr("if(id < 1000, 0, id) AS doc_id").selectExpr("*", "doc_id % 2 + 3 AS length")
+    rows = pieces.selectExpr("*", "xxhash64(doc_id) AS digest", "monotonically_increasing_id() AS row_no")
+    sizes = Counter(_sliced(rows, {3: 2_000, 4: 1_000}).select("length", "crowd", "slice").collect())
+    assert sizes.total() == 3_000 and max(sizes.values()) < 150
+
+    placed = sorted(place_pieces(pieces, capacity=10).collect())
+    assert [row[:2] for row in placed] == sorted(pieces.collect())
+    slots = [(sequence, *slot) for sequence in range(1_000) for slot in ((0, 4), (4, 3), (7, 3))]
+    assert sorted((row.sequence_id, row.offset, row.length) for row in placed) == slots
+    assert sorted(place_pieces(pieces.repartition(5), capacity=10).collect()) == placed
+
+
 @pytest.mark.parametrize("length", [0, 9, None])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="length"):
