@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from custory.llm.batches import binary_array, broadcast, list_array, raw_bytes, run_sums, shards, split_words
 from custory.llm.columns import texts
 from custory.llm.gru import END, Network, Shape
-from custory.plans.skew import lookup
+from custory.plans.skew import find_hot_keys, lookup
 from custory.plans.staging import stage, stage_result
 
 SMOOTHING = 0.1
@@ -148,10 +148,10 @@ def train_network(encoded: DataFrame, vocabulary: Vocabulary, replica_tokens: in
     """
     network = Network.untrained(vocabulary.shape, vocabulary.symbol_weights / vocabulary.symbol_weights.sum())
     shares = max(1 + _ROUND_GROWTH, math.ceil(vocabulary.tokens / replica_tokens))
-    done, replicas = 0, 1
+    lots, done, replicas = _lots(encoded), 0, 1
     while replicas:
         replica = (F.pmod("lot", F.lit(shares)) - done).cast("int")
-        rows = encoded.select("lot", "symbols").where(replica.between(0, replicas - 1))
+        rows = lots.where(replica.between(0, replicas - 1))
         network = _averaged_round(rows.repartitionById(replicas, replica).sortWithinPartitions("lot"), network)
         done += replicas
         replicas = min(replicas * _ROUND_GROWTH, shares - done)
@@ -197,6 +197,14 @@ def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, network: Network)
     )
 
 
+def _lots(encoded: DataFrame) -> DataFrame:
+    """(lot, symbols). Identical rows have one lot, so where they would overload a task each draws its own."""
+    hot, lot = find_hot_keys(encoded, ["lot"]), F.col("lot")
+    if hot:
+        lot = F.when(hot.match(), F.xxhash64("row_no")).otherwise(lot)
+    return encoded.select(lot.alias("lot"), "symbols")
+
+
 def _averaged_round(rows: DataFrame, network: Network) -> Network:
     shape, weights = network.shape, network.weights
 

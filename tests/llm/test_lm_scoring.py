@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from custory.llm import queries, statements
 from custory.llm.gru import END, Network, Shape
-from custory.llm.lm_scoring import score_corpus
+from custory.llm.lm_scoring import _lots, count_vocabulary, encode, score_corpus
 from tests.llm.corpus import ODD_DOCS, assert_as_stated, documents, unordered, with_clashing_columns
 
 TINY = Shape(hidden=4, classes=3, class_size=4)
@@ -75,6 +75,12 @@ def test_counts_are_exact_beyond_the_head_and_word_order_is_learned(spark):
     assert by_id[1_000].score < by_id[1_000].base_score == pytest.approx(by_id[0].base_score)
 
 
+def test_a_crowd_of_identical_rows_is_dealt_out_to_all_replicas(spark, tiny_limits):
+    docs = documents(spark, [(0, "the same")] * 100 + [(no, f"text {no}") for no in range(1, 201)])
+    lots = _lots(encode(docs, count_vocabulary(docs, TINY))).collect()
+    assert len(lots) == len({row.lot for row in lots}) == 300
+
+
 def test_nothing_to_learn_from_still_gives_scores(spark):
     row = score_corpus(documents(spark, [(1, "two words")]), F.lit(True), TINY).first()
     assert row[:6] == (1, True, 3, 0, 0, pytest.approx(0)) and row.score < 0
