@@ -11,7 +11,7 @@ from custory.llm.decontamination import contamination_report
 from custory.llm.licenses import scan_licenses
 from custory.llm.line_dedup import dedup_lines
 from custory.llm.lm_scoring import score_corpus
-from custory.llm.packing import cut_pieces, place_pieces
+from custory.llm.packing import cut_pieces, pack_sequences, place_pieces
 from custory.llm.quality_classifier import fit_grades, grade_documents
 from custory.llm.quality_rules import quality_report
 from custory.llm.simhash import near_duplicate_groups
@@ -41,6 +41,11 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """`docs` as packed sequences of token ids."""
+    return pack_sequences(docs, Encoder(tokenizer_file(PACKING_TOKENIZER)), END_ID)
+
+
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade, and whether it is probably neither toxic nor poor."""
     docs = table(spark, data_dir, "documents")
