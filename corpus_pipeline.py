@@ -7,6 +7,7 @@ rows and empty tables are treated as the stage's operator describes, and extra c
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from custory.llm.decontamination import without_contaminated
 from custory.llm.line_dedup import without_repeated_lines
 from custory.llm.quality_rules import keep_passing
-from custory.llm.queries import packing_manifest, table
+from custory.llm.queries import packing_manifest, table, training_sequences
 from custory.llm.simhash import without_near_duplicates
 from custory.plans.staging import stage_result
 from custory.session import build_session
@@ -58,8 +59,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
+    return _applied(STAGES, spark, sf_dir)
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the documents that are kept to `output`/documents and their packed token ids to `output`/sequences."""
+    kept = _applied(STAGES[:-1], spark, sf_dir)
+    kept.write.parquet(f"{output}/documents")
+    training_sequences(kept).write.parquet(f"{output}/sequences")
+
+
+def _applied(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    for _, apply in stages:
         docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs
 
@@ -67,9 +79,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("data", help="the folder that holds the documents and benchmark tables")
-    parser.add_argument("output", help="a new folder for the places of the packed pieces")
+    parser.add_argument("output", help="a new folder for the kept documents and their training sequences")
     args = parser.parse_args()
-    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+    export(build_session("corpus-pipeline"), args.data, args.output)
 
 
 if __name__ == "__main__":
