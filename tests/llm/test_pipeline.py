@@ -1,8 +1,11 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from custory.llm import queries
+from custory.llm.tokenizer_files import tokenizer_file
 from custory.plans.staging import stage
 from tests.llm.corpus import ODD_DOCS, documents, prose, with_clashing_columns
 
@@ -47,6 +50,22 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, tmp_path
     assert packed.count() == docs.count() and packed.exceptAll(docs.select("doc_id")).isEmpty()
 
 
+def test_the_export_holds_the_kept_documents_and_their_token_ids(spark, tmp_path):
+    corpus_pipeline.export(spark, dataset(spark, tmp_path, PLANTED), f"{tmp_path}/out")
+    kept = dict(spark.read.parquet(f"{tmp_path}/out/documents").select("doc_id", "text").collect())
+    assert kept == {1: PLANTED[0][1], 2: prose(2, 80), 5: ESSAY}
+
+    pieces = sorted(
+        (piece.doc_id, piece.start, np.frombuffer(row.ids, "<u4")[piece.offset :][: piece.length].tolist())
+        for row in spark.read.parquet(f"{tmp_path}/out/sequences").collect()
+        for piece in row.pieces
+    )
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER)))
+    for doc_id, text in kept.items():
+        *ids, end = (token for owner, _, tokens in pieces if owner == doc_id for token in tokens)
+        assert (tokenizer.decode(ids), end) == (text, queries.END_ID)
+
+
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory):
     return dataset(spark, tmp_path_factory.mktemp("empty"), [])
