@@ -182,3 +182,65 @@ def test_the_uptime_table_keeps_half_reported_instances_but_not_stale_ones(answe
     ]
     table = answer("jvm_uptime_table", "metric_samples", rows)
     assert rows_of(table, "instance", "uptime_ms", "runtime_version") == [("known", None, "21"), ("up", 9, None)]
+
+
+def test_node_figures_keep_negative_readings_and_their_totals_span_clusters(answer):
+    points = [("a", "0_0", "total", 5), ("a", "0_0", "total", -1), ("b", "0_1", "total", 2), ("b", "0_1", "rate", 3)]
+    rows = [
+        sample(f"{applications.NODE}process_{figure}", 0, value, cluster_id=cluster, task_id=task, thread_id=str(no))
+        for no, (cluster, task, figure, value) in enumerate([*points, ("a", "all", "total", 100)])
+    ]
+    assert at_tick(answer("node_throughput_dashboard", "metric_samples", rows)) == [
+        ("a", "0_0", "", 4, None, None, 6, 3),
+        ("b", "0_1", "", 2, 3, None, 6, 3),
+    ]
+
+
+def test_node_latencies_tick_every_second_and_count_zero_but_nothing_below(answer):
+    values = {"avg": [0, 6, -1], "min": [1, 2], "max": [7, 9, -1]}
+    rows = [
+        sample(applications.END_TO_END + statistic, 0, value, task_id=f"0_{no}")
+        for statistic, readings in values.items()
+        for no, value in enumerate(readings)
+    ]
+    rows.append(sample(applications.END_TO_END + "max", 0, 99, task_id="all"))
+    assert at_tick(answer("node_latency_dashboard", "metric_samples", rows), 1) == [("", 6, 3, 1, 1.5, 9, 8)]
+
+
+def test_store_reads_are_fetches_and_gets_and_an_idle_figure_is_zero(answer):
+    points = [("s", "fetch-rate", 2), ("s", "get-rate", 3), ("s", "put-rate", 0), ("other", "flush-rate", 9)]
+    rows = [sample(applications.STORE, 0, value, state_id=store, metric=metric) for store, metric, value in points]
+    assert at_tick(answer("store_traffic_dashboard", "metric_samples", rows)) == [("", "", "s", 0, 5, None, None)]
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        ("subtopology_nodes", [("", "app", "", ["d"]), ("", "app", "1", ["a", "b"]), ("", "app", "x_1", ["c"])]),
+        ("thread_assigned_tasks", [("", "app", "one", "", ["1_10", "1_2"])]),
+    ],
+)
+def test_the_topology_shows_running_nodes_of_instances_with_one_application(answer, query, expected):
+    claims = [("one", "app"), ("two", "app"), ("two", "rival")]
+    rows = [sample(applications.INFO, 0, 1, instance=instance, application_id=name) for instance, name in claims]
+    nodes = [("1_2", "b", 0, 1), ("1_10", "a", 0, 0), ("x_1_2", "c", 0, 1), ("all", "d", 0, 1)]
+    rows += [
+        sample(applications.NODE + "process_total", second, value, instance=host, task_id=task, processor_node_id=node)
+        for task, node, second, value in [*nodes, ("2_0", "ended", 0, 1), ("2_0", "ended", 1, None)]
+        for host in ("one", "two", "unclaimed")
+    ]
+    found = rows_of(answer(query, "metric_samples", rows))
+    assert [(*key, list(members)) for *key, members in found] == expected
+
+
+def test_request_rates_add_up_over_brokers_but_queues_do_not(answer):
+    rate, queue = "network_requestmetrics_oneminuterate", "network_requestchannel_value"
+    rows = [sample(rate, 0, 50, name="ErrorsPerSec", request="Fetch"), sample(queue, 0, 60, name="Size", processor="0")]
+    for broker, value in {"a": 1, "b": 2}.items():
+        rows.append(sample(rate, 0, value, name="RequestsPerSec", request="Fetch", instance=broker))
+        rows.append(sample(queue, 0, value, name="Size", instance=broker))
+    assert at_tick(answer("broker_request_load", "metric_samples", rows)) == [
+        ("queues", "", "a", "Size", 1),
+        ("queues", "", "b", "Size", 2),
+        ("requests", "", "", "Fetch", 3),
+    ]
