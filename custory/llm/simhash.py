@@ -60,11 +60,19 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group: the least doc_id, nulls last. Ties go by a hash of the text, then of the row."""
-    firsts = _groups(docs, shingle_words, max_distance).where(F.col("document") == F.col("first"))
-    tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    single = boxed(docs).groupBy("document").agg(F.min_by("row", tie_break).alias("row"))
-    return single.join(firsts.select("document").distinct(), "document").select("row.*")
+    """Exactly one row of each group: the least doc_id, nulls last. Ties go by a hash of the text, then of the row.
+
+    The texts meet only the list of documents that lose a row. Just those of repeated rows are grouped to pick one.
+    """
+    groups, stays = _groups(docs, shingle_words, max_distance), F.col("document") == F.col("first")
+    counted = groups.groupBy("document", stays.alias("stays")).count()
+    losing = stage(counted.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
+    kept, repeated = boxed(docs).join(losing, "document", "left_anti"), losing.where("stays")
+    if not repeated.isEmpty():
+        tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+        tied = boxed(docs).join(repeated, "document", "left_semi")
+        kept = kept.union(tied.groupBy("document").agg(F.min_by("row", tie_break)))
+    return kept.select("row.*")
 
 
 def fingerprint_links(
