@@ -23,6 +23,7 @@ SAMPLE_ROWS = 1_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
+_START_BITS = 31
 
 
 class Rule(NamedTuple):
@@ -60,30 +61,39 @@ def _duplicates(items: Column) -> Column:
     return _size(items) - _size(F.array_distinct(items))
 
 
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The `items` whose `key` occurs more than once. Sorting the items must bring equal keys together."""
+
+    def beside_an_equal(ranked: Column) -> Column:
+        return F.filter(ranked, lambda item, at: key(item).isin(key(F.get(ranked, at - 1)), key(F.get(ranked, at + 1))))
+
+    return bind(F.sort_array(items), beside_an_equal)
+
+
 def _repeat_words(words: Column) -> Column:
-    """The number of words inside a window that occurs more than once, its first occurrence included."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
+    """The number of words inside a window that occurs more than once, its first occurrence included.
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, WINDOW_WORDS)
+    Each window is first one integer, with a hash above its start. Only those that share a hash are compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        # Inside a lambda, `slice` copies the whole array each time, which is quadratic in the length of the text.
+        return [words[start], *(words[start + step] for step in range(1, WINDOW_WORDS))]
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            return entry["window"].isin(F.get(ranked, rank - 1)["window"], F.get(ranked, rank + 1)["window"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+    def spelled(code: Column) -> Column:
+        start = code.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         return total(F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(WINDOW_WORDS))))
 
-    entries = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", window(start)).alias("window"), start.alias("start"))
-    )
-    # Distinct hashes prove that nothing repeats, which spares most texts the sort.
-    all_distinct = _duplicates(F.transform(starts, lambda start: F.xxhash64(window(start)))) == 0
-    return F.when((F.size(words) <= WINDOW_WORDS) | all_distinct, 0).otherwise(
-        bind(bind(F.sort_array(entries), repeated_starts), covered)
-    )
+    codes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hashed)
+    suspects = _twins(codes, lambda code: F.shiftright(code, _START_BITS))
+    repeated = _twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(bind(F.sort_array(repeated["start"]), covered))
 
 
 def _too_repetitive(repeat_words: Column, words: Column) -> Column:

@@ -71,6 +71,13 @@ def test_measures_equal_brute_force_and_the_filter_agrees_with_the_report(spark)
     assert_no_python(passing)
 
 
+def test_windows_that_share_only_a_hash_are_no_repeats_in_a_very_long_text(spark):
+    # Among this many windows, about nine pairs agree in the 33 hash bits that are compared first.
+    text = " ".join(map(str, [*range(400_000), *range(7)]))
+    report = quality_report(documents(spark, [(1, text)]), rules=[])
+    assert report.select("n_words", "n_repeat_words").collect() == [(400_007, 14)]
+
+
 def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
     rules = BASE_RULES + CONTENT_RULES
     orders = [first_rejection(F.col("text"), cascade) for cascade in (rules, rules[::-1])]
