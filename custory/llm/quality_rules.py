@@ -8,6 +8,8 @@ so repeated rows get the same verdict and an empty table gives an empty result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,7 @@ SAMPLE_ROWS = 1_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
+_LETTER = r"[\p{L}\p{M}]"
 _START_BITS = 31
 
 
@@ -114,6 +117,21 @@ def _many_lines(pattern: str, share: float) -> Callable[[Column], Column]:
     return lambda text: bind(_lines(text), too_many)
 
 
+def _only_with(marks: Sequence[str], rejects: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """`rejects` for a rule that needs one of `marks`. A plain search for them spares most texts its pattern."""
+    return lambda text: reduce(or_, map(text.contains, marks)) & rejects(text)
+
+
+def _few_letters(text: Column) -> Column:
+    """Whether under a quarter of the characters are letters. The first half alone nearly always has that many."""
+
+    def too_few(length: Column) -> Column:
+        early, overall = (_characters_in(part, _LETTER) for part in (F.left(text, F.shiftright(length, 1)), text))
+        return (4 * early < length) & (4 * overall < length)
+
+    return bind(F.length(text), too_few)
+
+
 def _odd_word_length(words: Column) -> Column:
     return bind(_characters(words), lambda characters: ~characters.between(2 * _size(words), 15 * _size(words)))
 
@@ -129,12 +147,12 @@ BASE_RULES = (
 # Loosely after the filters of Rae et al. 2021 and Raffel et al. 2020, without those that assume English.
 CONTENT_RULES = (
     Rule("symbols", _frequent(_SYMBOL, per_word=0.1)),
-    Rule("broken_encoding", _frequent("�", per_word=0.05)),
+    Rule("broken_encoding", _only_with(["�"], _frequent("�", per_word=0.05))),
     Rule("duplicate_lines", lambda text: bind(_lines(text), lambda lines: _duplicates(lines) > 0.4 * _size(lines))),
     Rule("bullet_lines", _many_lines(r"^\s*+[-*•]", share=0.9)),
-    Rule("cut_off_lines", _many_lines(r"(?:\.\.\.|…)\s*+$", share=0.3)),
+    Rule("cut_off_lines", _only_with(["...", "…"], _many_lines(r"(?:\.\.\.|…)\s*+$", share=0.3))),
     Rule("word_length", lambda text: bind(_words(text), _odd_word_length)),
-    Rule("few_letters", lambda text: _characters_in(text, r"[\p{L}\p{M}]") < 0.25 * F.length(text)),
+    Rule("few_letters", _few_letters),
     Rule("capitals", lambda text: _characters_in(text, r"\p{Lu}") > 0.4 * F.length(text)),
     Rule("placeholder_text", lambda text: text.rlike("(?i)lorem ipsum")),
 )

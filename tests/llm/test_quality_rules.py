@@ -85,6 +85,12 @@ def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
     assert [tuple(row) for row in found] == [(rule.name, rule.name) for rule in rules]
 
 
+def test_letters_count_wherever_in_the_text_they_are(spark):
+    rows = enumerate(["éé111111", "111111éé", "é1111111", "1111111é", ""])
+    rejection = first_rejection(F.col("text"), [rule for rule in CONTENT_RULES if rule.name == "few_letters"])
+    assert unordered(documents(spark, rows).where(rejection.isNotNull()).select("doc_id").collect()) == [(2,), (3,)]
+
+
 def test_a_rejected_document_never_reaches_a_later_rule(spark):
     cascade = [Rule("all", lambda text: F.length(text) >= 0), Rule("bomb", lambda text: F.raise_error(text).isNull())]
     assert documents(spark, [(1, "a")]).select(first_rejection(F.col("text"), cascade)).first()[0] == "all"
