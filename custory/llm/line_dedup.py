@@ -13,7 +13,7 @@ A line goes if any earlier line is close enough, even one that goes itself. Blan
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custory.llm.columns import bind, boxed, document_key, texts
@@ -24,7 +24,7 @@ from custory.session import shuffle_partitions
 MAX_EDITS = 1
 MIN_FUZZY_CHARS = 20
 
-_LEAST_BLOCK_CHARS = 32
+_BLOCK_CHARS = 32
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS) -> DataFrame:
@@ -189,7 +189,7 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
         "place", F.col("line").alias("stem"), F.array().cast("array<int>").alias("gaps")
     )
     stem, chars = F.col("stem"), F.length("stem")
-    found = [stems.select(_xor(_hashes(_blocks(stem, chars))).alias("variant"), "place", "gaps")]
+    found = [stems.select(_block_hash(stem).alias("variant"), "place", "gaps")]
     for _ in range(max_edits):
         found.append(_single_deletions(stems))
         stems = stems.withColumn("gap", F.explode(F.sequence(F.lit(0), chars - 1))).where(_after_last_gap())
@@ -197,63 +197,42 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def _single_deletions(stems: DataFrame) -> DataFrame:
-    """Hash every deletion of one more character without building the variant.
+def _block_hash(text: Column) -> Column:
+    """The XOR of the hashes of a text's numbered blocks. The last block is short, or even empty."""
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{0,{_BLOCK_CHARS}}}"), 0)
+    blocks = F.slice(blocks, 1, F.floor(F.length(text) / _BLOCK_CHARS).cast("int") + 1)
+    hashes = F.transform(blocks, lambda block, no: F.xxhash64(no, block))
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, value: so_far.bitwiseXOR(value))
 
-    A text's hash is the XOR over its numbered blocks. A variant has the stem's blocks before the deletion and the
-    blocks of the stem moved by one after it, so only one block has to be hashed anew. Blocks are dealt out to
-    all tasks, so a very long line holds up none.
-    """
-    stem, chars = F.col("stem"), F.col("chars")
 
-    def edited_blocks(cut: Column) -> Column:
-        def block(moved: Column, no: Column) -> Column:
-            others = F.concat(F.slice(cut["before"], 1, no), F.slice(cut["after"], no + 2, F.size(cut["after"])))
-            window = F.concat(cut["own"][no].substr(1, 1), moved)
-            return _struct(no=no, start=no * _block_width(chars), window=window, rest=_xor(others))
+def _single_deletions(stems: DataFrame) -> DataFrame:
+    """The `_block_hash` of every deletion of one more character, in time linear in the stem's length.
 
-        return F.transform(cut["moved"], block)
+    A variant has the stem's own blocks before the deletion and the blocks of the stem moved by one after it. A running
+    XOR gives the hash of all those, so only the edited block is hashed anew, from a *window* that is one character
+    longer. Windows are dealt out to all tasks, so a very long line holds up none.
+    """
+    overlapping = F.lit(f"(?s)(?=(.{{1,{_BLOCK_CHARS + 1}}})).{{1,{_BLOCK_CHARS}}}")
+    numbered = F.posexplode(F.regexp_extract_all("stem", overlapping, 1)).alias("no", "window")
+    own, moved = (F.xxhash64("no", F.substring("window", start, _BLOCK_CHARS)) for start in (1, 2))
 
-    def with_hashes(both: Column) -> Column:
-        return _struct(own=both[0], moved=both[1], before=_hashes(both[0]), after=_hashes(both[1]))
+    def xor_up_to(last: int, hashes: Column) -> Column:
+        in_order = Window.partitionBy("place", "gaps").orderBy("no")
+        return F.bit_xor(hashes).over(in_order.rowsBetween(Window.unboundedPreceding, last))
 
-    both_cuts = F.array(_blocks(stem, chars), _blocks(stem.substr(F.lit(2), chars), chars))
-    listed = bind(bind(both_cuts, with_hashes), edited_blocks)
+    before = xor_up_to(Window.currentRow, own).bitwiseXOR(own)
+    after = xor_up_to(Window.unboundedFollowing, moved).bitwiseXOR(xor_up_to(Window.currentRow, moved))
+    windows = stems.select("place", "gaps", numbered).withColumn("rest", before.bitwiseXOR(after))
     variant = F.col("rest").bitwiseXOR(F.xxhash64("no", _without(F.col("window"), F.col("within"))))
-    blocks = stems.withColumn("chars", F.length("stem") - 1).select("place", "gaps", F.inline(listed))
     return (
-        stage(blocks.repartition(shuffle_partitions(stems.sparkSession), "place", "no"))
-        .withColumn("within", F.explode(F.sequence(F.lit(0), F.length("window") - 1)))
-        .withColumn("gap", F.col("start") + F.col("within"))
+        stage(windows.repartition(shuffle_partitions(stems.sparkSession), "place", "no"))
+        .withColumn("within", F.explode(F.sequence(F.lit(0), F.least(F.length("window"), F.lit(_BLOCK_CHARS)) - 1)))
+        .withColumn("gap", F.col("no") * _BLOCK_CHARS + F.col("within"))
         .where(_after_last_gap())
         .select(variant.alias("variant"), "place", _gaps())
     )
 
 
-def _block_width(chars: Column) -> Column:
-    """Wide blocks make each variant costly, and narrow ones the combining of the others."""
-    return F.greatest(F.lit(_LEAST_BLOCK_CHARS), (2 * F.cbrt(chars + 0.5)).cast("int"))
-
-
-def _blocks(text: Column, chars: Column) -> Column:
-    """`text` cut as a variant of `chars` characters is, in one pass. The last block is short, or even empty."""
-    width = _block_width(chars)
-    blocks = F.regexp_extract_all(text, F.concat(F.lit("(?s).{0,"), width.cast("string"), F.lit("}")), 0)
-    return F.slice(blocks, 1, F.floor(chars / width).cast("int") + 1)
-
-
-def _hashes(blocks: Column) -> Column:
-    return F.transform(blocks, lambda block, no: F.xxhash64(no, block))
-
-
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def _xor(hashes: Column) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, value: so_far.bitwiseXOR(value))
-
-
 def _without(text: Column, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position + 1, 1)
 
