@@ -27,6 +27,7 @@ from custory.plans.staging import stage, stage_result
 
 SMOOTHING = 0.1
 HEAD_WORDS = 1 << 18
+HEAD_WORD_BYTES = 64
 REPLICA_TOKENS = 1 << 20
 SHAPE = Shape()
 
@@ -74,7 +75,10 @@ def score_corpus(docs: DataFrame, held_out: Column, shape: Shape = SHAPE, head_w
 
 
 def count_vocabulary(training: DataFrame, shape: Shape = SHAPE, head_words: int = HEAD_WORDS) -> Vocabulary:
-    """Count every token. At most `head_words` words are collected; the others stay in a table and are joined."""
+    """Count every token.
+
+    At most `head_words` words of at most `HEAD_WORD_BYTES` are collected; the others stay in a table and are joined.
+    """
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, "text", _TEXT_BYTES):
@@ -83,8 +87,8 @@ def count_vocabulary(training: DataFrame, shape: Shape = SHAPE, head_words: int
     partial = texts(training).select("text").mapInArrow(count_partition, "word binary, count long")
     counts = stage(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
-    # Whole levels of frequency enter the head while they fit, which needs no global sort.
-    level = F.floor(16 * F.log2("count"))
+    # Whole levels of frequency enter the head while they fit, which needs no global sort. Level -1 never does.
+    level = F.when(F.octet_length("word") <= HEAD_WORD_BYTES, F.floor(16 * F.log2("count"))).otherwise(-1)
     levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     beyond = levels[np.searchsorted(np.cumsum([words for _, words, _ in levels]), head_words, "right") :]
     in_head = level > (beyond[0][0] if beyond else -1)

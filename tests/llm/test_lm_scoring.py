@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from custory.llm import queries, statements
 from custory.llm.gru import END, Network, Shape
-from custory.llm.lm_scoring import _lots, count_vocabulary, encode, score_corpus
+from custory.llm.lm_scoring import HEAD_WORD_BYTES, _lots, count_vocabulary, encode, score_corpus
 from tests.llm.corpus import ODD_DOCS, assert_as_stated, documents, unordered, with_clashing_columns
 
 TINY = Shape(hidden=4, classes=3, class_size=4)
@@ -75,6 +75,14 @@ def test_counts_are_exact_beyond_the_head_and_word_order_is_learned(spark):
     assert by_id[1_000].score < by_id[1_000].base_score == pytest.approx(by_id[0].base_score)
 
 
+def test_a_long_word_stays_out_of_the_broadcast_head_however_common_it_is(spark):
+    fitting, too_long = "x" * HEAD_WORD_BYTES, "x" * (HEAD_WORD_BYTES - 1) + "é"
+    vocabulary = count_vocabulary(documents(spark, [(1, f"{fitting} {too_long} {too_long}")]), TINY)
+    assert vocabulary.head.words.to_pylist() == [fitting.encode()]
+    assert vocabulary.tail.collect() == [(too_long.encode(), 2)]
+    assert vocabulary.tokens == 4
+
+
 def test_a_crowd_of_identical_rows_is_dealt_out_to_all_replicas(spark, tiny_limits):
     docs = documents(spark, [(0, "the same")] * 100 + [(no, f"text {no}") for no in range(1, 201)])
     lots = _lots(encode(docs, count_vocabulary(docs, TINY))).collect()
