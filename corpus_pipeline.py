@@ -8,7 +8,6 @@ rows and empty tables are treated as the stage's operator describes, and extra c
 
 import argparse
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +69,11 @@ def export(spark: SparkSession, sf_dir: str, output: str) -> None:
 
 
 def _applied(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = table(spark, sf_dir, "documents")
-    for _, apply in stages:
-        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
-    return docs
+    """The last stage's result. A stage frees its input once it is written, so at most two results are on disk."""
+    if not stages:
+        return table(spark, sf_dir, "documents")
+    *earlier, (_, apply) = stages
+    return stage_result(spark, lambda: apply(spark, _applied(earlier, spark, sf_dir), sf_dir))
 
 
 def main() -> None:

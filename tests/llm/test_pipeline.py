@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +53,20 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, tmp_path
     assert packed.count() == docs.count() and packed.exceptAll(docs.select("doc_id")).isEmpty()
 
 
+def test_a_stage_finds_only_the_source_and_its_own_input_on_disk(spark, tmp_path, monkeypatch):
+    inputs, on_disk = [], []
+
+    def note(_spark, docs, _folder):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        on_disk.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("note", note)] * 4)
+    assert corpus_pipeline.run(spark, dataset(spark, tmp_path, PLANTED)).count() == len(PLANTED)
+    assert on_disk[-1] == [True, False, False, True]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
 def test_the_export_holds_the_kept_documents_and_their_token_ids(spark, tmp_path):
     corpus_pipeline.export(spark, dataset(spark, tmp_path, PLANTED), f"{tmp_path}/out")
     kept = dict(spark.read.parquet(f"{tmp_path}/out/documents").select("doc_id", "text").collect())
