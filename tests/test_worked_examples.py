@@ -117,6 +117,30 @@ def test_a_thread_ratio_may_be_zero_but_a_latency_may_not(answer):
     assert at_tick(answer("thread_dashboard", "metric_samples", rows)) == [("", "", "poll", None, None, 0.5, 1, None)]
 
 
+def test_the_thread_overview_adds_counts_and_averages_latencies_within_a_job(answer):
+    points = [("a", 1, 0), ("a", 2, 4), ("a", 3, 8), ("b", 9, 1)]
+    rows = [
+        sample(f"{applications.THREAD}commit_{name}", 0, value, job=job, thread_id=str(total))
+        for job, total, latency in points
+        for name, value in {"total": total, "latency_avg": latency}.items()
+    ]
+    assert at_tick(answer("thread_overview", "metric_samples", rows)) == [
+        ("a", "commit", 6, None, None, 6, None),
+        ("b", "commit", 9, None, None, 1, None),
+    ]
+
+
+def test_the_task_overview_averages_over_series_and_not_over_tasks(answer):
+    points = [("a", "0_0", 1), ("a", "0_0", 2), ("a", "0_1", 9), ("a", "all", 50), ("b", "0_0", 7)]
+    rows = [
+        sample(applications.TASK + name, 0, value, cluster_id=cluster, task_id=task, thread_id=str(value))
+        for cluster, task, value in points
+        for name in ("process_rate", "dropped_records_total")
+    ]
+    overview = answer("task_overview", "metric_samples", rows)
+    assert at_tick(overview) == [("a", None, 4, None, None, 12), ("b", None, 7, None, None, 7)]
+
+
 def test_latencies_that_round_alike_rank_by_task_and_can_be_split_by_instance(spark):
     points = [("0_1", "x", 2.0000004), ("0_2", "x", 0), ("0_2", "y", 4), ("0_3", "x", -1)]
     rows = [sample(applications.END_TO_END + "avg", 0, value, task_id=task, instance=i) for task, i, value in points]
@@ -169,6 +193,20 @@ def test_the_least_named_of_equally_slow_brokers_is_the_slowest(answer):
     assert at_tick(breakdown.select("tick", "percentile_label", "total_ms", "slowest_instance")) == [("99", 6, "b")]
 
 
+def test_request_times_keep_brokers_and_percentiles_apart(answer):
+    points = [("a", 99, "TotalTimeMs", 2), ("a", 999, "LocalTimeMs", 5), ("b", 99, "TotalTimeMs", 8), ("c", 99, "X", 1)]
+    rows = [
+        sample(f"network_requestmetrics_{percentile}thpercentile", 0, millis, name=name, instance=broker)
+        for broker, percentile, name, millis in points
+    ]
+    times = answer("broker_request_times", "metric_samples", rows)
+    assert at_tick(times.select("tick", "instance", "percentile_label", "local_ms", "total_ms")) == [
+        ("a", "99", None, 2),
+        ("a", "999", 5, None),
+        ("b", "99", None, 8),
+    ]
+
+
 def test_a_cpu_rate_leaves_out_the_start_of_its_minute_and_survives_a_restart(answer):
     rows = [sample("process_cpu_seconds_total", second, used) for second, used in [(0, 0), (20, 50), (40, 56), (60, 4)]]
     assert at_tick(answer("jvm_dashboard", "metric_samples", rows), 60) == [("", "", 0.25, None, None, None)]
