@@ -3,6 +3,7 @@
 Two lines are within k edits exactly if deleting at most k characters from each gives the same variant, at
 deletion positions that together make at most k edits (Bocek, Hunt and Stiller 2007). So lines emit their variants
 as hashed keys, and each is compared with just the earliest line under an equal key, never with all of them.
+The same holds for words, which is how most copies of a paragraph differ, so lines emit variants of both kinds.
 
 Variants are as many as characters, so two steps that lose nothing come first: equal lines are reduced to one, and a
 line that shares none of its k + 1 segments with another line, and therefore has no neighbour, is set aside.
@@ -11,7 +12,9 @@ Lines end at ``\\n``. A line is *earlier* by doc_id (nulls last, then by a hash
 A line goes if any earlier line is close enough, even one that goes itself. Blank lines always stay.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,19 +25,33 @@ from custory.plans.staging import stage, stage_result
 from custory.session import shuffle_partitions
 
 MAX_EDITS = 1
+MAX_WORD_EDITS = 1
 MIN_FUZZY_CHARS = 20
 
 _BLOCK_CHARS = 32
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS) -> DataFrame:
+class _Bounds(NamedTuple):
+    char_edits: int
+    word_edits: int
+    min_chars: int
+
+
+def dedup_lines(
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_fuzzy_chars: int = MIN_FUZZY_CHARS,
+    max_word_edits: int = MAX_WORD_EDITS,
+) -> DataFrame:
     """Per row: doc_id, the remaining `text`, `n_lines`, and the numbers (from 0) of `exact_lines` and `near_lines` cut.
 
     `max_edits` bounds the Levenshtein distance in characters; the work grows with line length to that power. One edit
     changes the meaning of a very short line, so lines under `min_fuzzy_chars` match only their exact copies.
+    Lines are also near if at most `max_word_edits` words are replaced, added or left out, and the words that they keep
+    in common, joined by single spaces, have `min_fuzzy_chars`. White space separates words. 0 turns either bound off.
     A null text stays null and has no lines. Rows equal in id and text are one document and get the same result.
     """
-    return _with_repeats(docs, max_edits, min_fuzzy_chars).select(
+    return _with_repeats(docs, _Bounds(max_edits, max_word_edits, min_fuzzy_chars)).select(
         "document.doc_id",
         _remaining_text().alias("text"),
         F.coalesce(F.array_size(F.split("row.text", "\n")), F.lit(0)).cast("bigint").alias("n_lines"),
@@ -44,11 +61,14 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: in
 
 
 def without_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_fuzzy_chars: int = MIN_FUZZY_CHARS,
+    max_word_edits: int = MAX_WORD_EDITS,
 ) -> DataFrame:
     """`docs` with the texts of `dedup_lines`. A document that loses all its lines, blank ones aside, is left out."""
     cut = F.size("exact_lines") + F.size("near_lines")
-    rows = _with_repeats(docs, max_edits, min_fuzzy_chars)
+    rows = _with_repeats(docs, _Bounds(max_edits, max_word_edits, min_fuzzy_chars))
     rows = rows.where((cut == 0) | (cut < F.size(F.filter(F.split("row.text", "\n"), _has_content))))
     return rows.select(F.col("row").withField("text", _remaining_text()).alias("row")).select("row.*")
 
@@ -66,26 +86,28 @@ def _remaining_text() -> Column:
     return F.when(F.size(cut) > 0, bind(F.split(text, "\n"), rejoined)).otherwise(text)
 
 
-def _with_repeats(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
+def _with_repeats(docs: DataFrame, bounds: _Bounds) -> DataFrame:
     """(document, row, exact_lines, near_lines) for every row."""
-    if not 0 <= max_edits < min_fuzzy_chars:
+    if not 0 <= bounds.char_edits < bounds.min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_fuzzy_chars")
-    repeats = stage_result(docs.sparkSession, lambda: _repeats(docs, max_edits, min_fuzzy_chars))
+    if bounds.word_edits < 0:
+        raise ValueError("max_word_edits must be at least 0")
+    repeats = stage_result(docs.sparkSession, lambda: _repeats(docs, bounds))
     joined = boxed(docs).join(repeats, "document", "left")
     return joined.withColumns({name: F.coalesce(name, F.array()) for name in ("exact_lines", "near_lines")})
 
 
-def _repeats(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
+def _repeats(docs: DataFrame, bounds: _Bounds) -> DataFrame:
     """(document, exact_lines, near_lines) for the documents that lose a line."""
     documents = texts(docs).select(document_key(), "text")
     occurrences = stage(
         documents.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(_has_content(F.col("line")))
-        .withColumn("chars", F.length("line"))
+        .withColumns({"chars": F.length("line"), "words": _words(F.col("line"))})
         .select(
             F.unhex(F.md5("line")).alias("line_id"),
             F.struct("document", "line_no").alias("place"),
-            _segment_keys(F.col("line"), F.col("chars"), max_edits, min_fuzzy_chars).alias("segments"),
+            _segments(F.col("line"), F.col("chars"), F.col("words"), bounds).alias("segments"),
         )
     )
     lines = stage(
@@ -96,8 +118,8 @@ def _repeats(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame
     originals = lines.where(F.col("copies") > 1).select("line_id", F.col("place").alias("original"))
     copies = lookup(occurrences.drop("segments"), originals, ["line_id"]).where(F.col("place") > F.col("original"))
     cut = copies.select("place.*", F.lit(True).alias("exact"))
-    if max_edits:
-        near = _near_repeats(_suspects(lines, documents), max_edits)
+    if bounds.char_edits or bounds.word_edits:
+        near = _near_repeats(_suspects(lines, documents), bounds)
         cut = cut.union(near.select("place.*", F.lit(False)))
     return cut.groupBy("document").agg(
         F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("line_no")))).alias("exact_lines"),
@@ -105,22 +127,34 @@ def _repeats(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame
     )
 
 
-def _segment_keys(line: Column, chars: Column, max_edits: int, min_fuzzy_chars: int) -> Column:
-    """Keys of which any two lines within `max_edits` share one.
+def _words(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
+
+
+def _segments(line: Column, chars: Column, words: Column, bounds: _Bounds) -> Column:
+    """Keys of which any two lines within either bound share one."""
+    keys = _segment_keys(line, chars, F.substr, bounds.char_edits, bounds.min_chars)
+    if bounds.word_edits:
+        keys += _segment_keys(words, F.size(words), F.slice, bounds.word_edits, 1)
+    return F.when(chars >= bounds.min_chars, F.array_distinct(F.array_compact(F.array(*keys))))
+
+
+def _segment_keys(units: Column, length: Column, cut: Callable, max_edits: int, least_length: int) -> list[Column]:
+    """Keys of which any two sequences of `units`, characters or words, within `max_edits` share one.
 
     Cut the shorter line into k + 1 segments. One of them has no edit, at most as many edits before it as there are
     segments before it, and likewise after it. That bounds how far it has moved in the longer line (Li et al. 2011).
     """
     parts, keys = max_edits + 1, []
     for surplus in range(parts):
-        shorter = chars - surplus
+        shorter = length - surplus
         for part in range(parts):
             start, stop = (F.floor(shorter / parts * edge).cast("int") for edge in (part, part + 1))
             after = max_edits - part
             for shift in range(max(-part, surplus - after), min(part, surplus + after) + 1):
-                key = F.xxhash64(shorter, F.lit(part), line.substr(start + shift + 1, stop - start))
-                keys.append(F.when(shorter >= min_fuzzy_chars, key))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+                segment = cut(units, F.greatest(start + shift + 1, F.lit(1)), stop - start)
+                keys.append(F.when(shorter >= least_length, F.xxhash64(shorter, F.lit(part), segment)))
+    return keys
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -141,33 +175,39 @@ def _suspects(lines: DataFrame, documents: DataFrame) -> DataFrame:
     return stage(found.select(F.struct("document", "line_no").alias("place"), "line").distinct())
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines that have an earlier line within `max_edits`.
+def _near_repeats(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The places of the lines that have an earlier line within either bound.
 
     Deletions at the same position of both lines are one substitution, and every other deletion is an edit. So a line
     offers each subset of its positions with the number of its other deletions, and asks for the offers that keep the
     sum within the bound. Any line under such a key will do, which is why only the earliest is kept.
     """
-    variants = stage(_shared(_variants(suspects, max_edits), "variant"))
+    found = _variants(suspects, bounds.char_edits).withColumn("by_word", F.lit(False))
+    if bounds.word_edits:
+        found = found.union(_word_variants(suspects, bounds).withColumn("by_word", F.lit(True)))
+    variants = stage(_shared(found, "variant"))
+    max_edits = F.when(F.col("by_word"), bounds.word_edits).otherwise(bounds.char_edits)
     deletions = F.size("gaps")
     subsets = variants.withColumn("mask", F.explode(F.sequence(F.lit(0), F.pow(2, deletions).cast("int") - 1)))
     subsets = subsets.withColumn("common", F.filter("gaps", lambda _, no: F.getbit("mask", no) == 1))
 
     def key(other_deletions: Column) -> Column:
-        return F.xxhash64("variant", other_deletions, "common").alias("key")
+        return F.xxhash64("variant", "by_word", other_deletions, "common").alias("key")
 
     earliest = F.min(F.struct("place", "gaps")).alias("earlier")
     offers = subsets.groupBy(key(deletions - F.size("common"))).agg(earliest)
     asks = subsets.withColumn("allowed", F.explode(F.sequence(F.lit(0), max_edits - deletions)))
-    edit = F.struct(F.concat("gaps", "earlier.gaps").alias("gaps"), deletions.alias("deletions"))
+    edit = F.struct(F.concat("gaps", "earlier.gaps").alias("gaps"), deletions.alias("deletions"), "by_word")
     pairs = stage(
-        lookup(asks.select(key(F.col("allowed")), "place", "gaps"), offers, ["key"])
+        lookup(asks.select(key(F.col("allowed")), "place", "gaps", "by_word"), offers, ["key"])
         .where(F.col("earlier.place") < F.col("place"))
         .groupBy("place", F.col("earlier.place").alias("earlier_place"))
         .agg(F.min(edit).alias("edit"))
     )
     compared = lookup(pairs, suspects.toDF("earlier_place", "earlier_line"), ["earlier_place"]).join(suspects, "place")
-    return compared.where(_verified(F.col("line"), F.col("earlier_line"), F.col("edit"), max_edits)).select("place")
+    pair = F.col("line"), F.col("earlier_line"), F.col("edit")
+    by_word, by_char = _verified_words(*pair, bounds.word_edits), _verified(*pair, bounds.char_edits)
+    return compared.where(F.when(F.col("edit.by_word"), by_word).otherwise(by_char)).select("place")
 
 
 def _verified(line: Column, other: Column, edit: Column, max_edits: int) -> Column:
@@ -183,6 +223,53 @@ def _verified(line: Column, other: Column, edit: Column, max_edits: int) -> Colu
     )
 
 
+def _verified_words(line: Column, other: Column, edit: Column, max_edits: int) -> Column:
+    """Whether both lines keep the same words after their deletions, and those make at most `max_edits` edits."""
+
+    def kept(text: Column, gaps: Column) -> Column:
+        deleted = F.transform(gaps, lambda gap, no: gap + no)
+        return F.filter(_words(text), lambda _, no: ~F.array_contains(deleted, no))
+
+    def numbered(gaps: Column) -> Column:
+        return F.transform(gaps, lambda gap, no: F.array(gap, no - F.array_position(gaps, gap)))
+
+    own = F.slice(edit["gaps"], 1, edit["deletions"])
+    others = F.slice(edit["gaps"], edit["deletions"] + 1, max_edits)
+    edits = F.size(F.array_union(numbered(own), numbered(others)))
+    return (edits <= max_edits) & (kept(line, own) == kept(other, others))
+
+
+def _word_variants(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
+    """As `_variants`, for deletions of whole words that leave enough characters.
+
+    A variant's hash is the XOR of the hashes of its numbered words. The words after a deletion move up by one, so
+    running XORs give all deletions of one more word in time linear in the stem's length.
+    """
+    stems = suspects.repartition(shuffle_partitions(suspects.sparkSession), "place").select(
+        "place", _words(F.col("line")).alias("stem"), F.array().cast("array<int>").alias("gaps")
+    )
+    hashes = F.transform("stem", lambda word, no: F.xxhash64(word, no))
+    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, value: so_far.bitwiseXOR(value))
+    chars = F.length(F.array_join("stem", " "))
+    own, moved = (F.xxhash64("word", F.col("gap") - shift) for shift in (0, 1))
+    in_order = Window.partitionBy("place", "gaps").orderBy("gap")
+    so_far, throughout = (
+        in_order.rowsBetween(Window.unboundedPreceding, last) for last in (Window.currentRow, Window.unboundedFollowing)
+    )
+    variant = F.bit_xor(own.bitwiseXOR(moved)).over(so_far).bitwiseXOR(own)
+    variant = variant.bitwiseXOR(F.bit_xor(moved).over(throughout))
+    is_allowed = _after_last_gap() & (F.col("chars") - F.length("word") - 1 >= bounds.min_chars)
+
+    found = [stems.where(chars >= bounds.min_chars).select(whole.alias("variant"), "place", "gaps")]
+    for _ in range(bounds.word_edits):
+        words = stems.withColumn("chars", chars).select("*", F.posexplode("stem").alias("gap", "word"))
+        deletions = words.drop("stem").withColumn("variant", variant).where(is_allowed)
+        found.append(deletions.select("variant", "place", _gaps()))
+        rest = F.filter("stem", lambda _, no: no != F.col("gap"))
+        stems = words.where(is_allowed).select("place", rest.alias("stem"), _gaps())
+    return reduce(DataFrame.union, found)
+
+
 def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     """(variant, place, gaps): the hash of each way to delete up to `max_edits` characters, and where they were."""
     stems = suspects.repartition(shuffle_partitions(suspects.sparkSession), "place").select(

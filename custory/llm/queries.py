@@ -64,7 +64,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line of the corpus."""
+    """Each document without the lines that are within one character or one word of an earlier line of the corpus."""
     return dedup_lines(table(spark, data_dir, "documents"))
 
 

@@ -56,3 +56,42 @@ def test_odd_rows_stay_and_copies_go_even_with_an_edit_deep_in_a_long_line(spark
     assert result.dtypes == docs.dtypes
     expected = [*ODD_DOCS, (1, long_line), (2, "own line\n"), (None, "last in order")]
     assert unordered(result.select("doc_id", "text").collect()) == unordered(expected)
+
+
+def test_a_paragraph_that_differs_by_one_word_is_cut_by_default(spark):
+    words = prose(7, 111, line_words=111).split()
+    near = [["another", *words[1:]], words[:55] + words[56:], [*words, "furthermore"]]
+    far = ["something", *words[1:-1], "different"]
+    rows = list(enumerate(" ".join(line) for line in (words, *near, far)))
+    result = without_repeated_lines(documents(spark, rows))
+    assert unordered(result.select("doc_id", "text").collect()) == unordered([rows[0], rows[-1]])
+
+
+@pytest.mark.parametrize(("max_edits", "max_word_edits"), [(1, 1), (0, 2)])
+def test_lines_within_the_word_bound_of_any_earlier_line_are_cut(spark, tiny_limits, max_edits, max_word_edits):
+    draw, vocabulary, min_chars = random.Random(max_word_edits), ["a", "oak", "élan", "willow"], 8
+
+    def reworded(words):
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(words) + 1)
+            words = words[:at] + draw.choices(vocabulary, k=draw.randrange(2)) + words[at + draw.randrange(2) :]
+        return draw.choice([" ", " ", " \t"]).join(words or ["a"])
+
+    def aligns(one, other, edits, common=()):
+        if edits < 0 or not (one and other):
+            return len(one) + len(other) <= edits and len(" ".join(common)) >= min_chars
+        if one[0] == other[0] and aligns(one[1:], other[1:], edits, (*common, one[0])):
+            return True
+        return any(aligns(one[a:], other[b:], edits - 1, common) for a, b in ((1, 1), (1, 0), (0, 1)))
+
+    def is_near(line, rival):
+        if min(len(line), len(rival)) >= min_chars and edit_distance(line, rival) <= max_edits:
+            return True
+        return aligns(line.split(), rival.split(), max_word_edits)
+
+    stems = [draw.choices(vocabulary, k=length) for length in (1, 2, 3, 4, 7, 12)]
+    lines = list(dict.fromkeys(reworded(draw.choice(stems)) for _ in range(200)))
+    expected = {no for no, line in enumerate(lines) if any(is_near(line, rival) for rival in lines[:no])}
+    result = dedup_lines(documents(spark, list(enumerate(lines))), max_edits, min_chars, max_word_edits)
+    assert {row.doc_id for row in result.collect() if row.near_lines} == expected
+    assert_no_python(result)
