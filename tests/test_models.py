@@ -160,6 +160,33 @@ def test_planted_duplicates_that_share_no_contact_are_found_among_a_thousand_nam
     assert len(found) <= len(expected) + 2
 
 
+def test_full_blocks_keep_their_matches_and_their_evidence(spark, tmp_path):
+    # Made-up accounts: one name and number without a mailbox, and another with look-alike mailboxes.
+    accounts = [(f"bare{no:02}", ("Nora", "Nomail", "n/a", "555-0142-7788")) for no in range(67)]
+    accounts += [(f"many{no:02}", ("Max", "Many", f"maxmany{no:02}@many.test", "555-0199")) for no in range(67)]
+    # The twins' mailboxes and their number each lie in a full block, and only the two together single them out.
+    source, name = random.Random(2), ("Ida", "Busy")
+    for no in range(70):
+        mailbox, digits = "".join(source.choices("abcdefghijklmnop", k=12)), "".join(source.choices("012345678", k=10))
+        accounts.append((f"desk{no}", (*name, f"{mailbox}@one.test", "555-0177-1234")))
+        accounts.append((f"inbox{no}", (*name, "frontoffice@one.test", digits)))
+    accounts.append(("twin0", (*name, "frontoffice@one.test", "555-0177-1234")))
+    accounts.append(("twin1", (*name, "frontoffices@one.test", "555-0177-1234")))
+
+    people = {key: person for *keys, person in matched_without_verdicts(spark, accounts, tmp_path) for key in keys}
+    expected = {f"{group}{no:02}": f"{group}00" for group in ("bare", "many") for no in range(67)}
+    assert people == expected | {"twin0": "twin0", "twin1": "twin0"}
+    assert set(rows_of(Table(spark, f"{tmp_path}/matches").read(), "number_similarity")) == {(1.0,)}
+
+
+def test_learned_odds_may_exceed_those_of_the_default_weights(spark):
+    weights = matching.DEFAULT_WEIGHTS | {"intercept": -6.0}
+    columns = dict.fromkeys([*matching.EVIDENCE, "names_a", "names_b"], F.lit(1)) | {"crowd": F.lit(100)}
+    probability = spark.range(1).withColumns(columns).select(matching.match_probability(weights)).first()[0]
+    assert probability == pytest.approx(1 / (1 + 50 * math.exp(-5.5)))
+    assert matching.largest_matching_crowd(weights, probability) == pytest.approx(100)
+
+
 def matched_without_verdicts(spark, accounts, output):
     rows = []
     for key, (first_name, last_name, address, number) in accounts:
