@@ -10,7 +10,7 @@ from typing import NamedTuple
 # How freely a text may be used, from the least to the most restrictive.
 USAGES = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommercial", "reserved")
 
-# A sentence without one of these stems is ordinary prose. Every pattern of SENTENCES contains one.
+# A sentence with one of these stems is legal text. Every wording of SENTENCES has one, or one of GRANT_PHRASES.
 LEGAL_STEMS = (
     "licen",
     "copyright",
@@ -29,6 +29,12 @@ LEGAL_STEMS = (
     "©",
 )
 
+_GRANT_VERBS = ("released", "distributed", "published", "available", "provided", "offered", "shared")
+_GOVERNING = ("governed by", "covered by", "subject to the terms of")
+
+# Phrases that can grant a licence without any legal stem. Before anything but a licence's name they are ordinary prose.
+GRANT_PHRASES = (*(f"{verb} under" for verb in _GRANT_VERBS), *_GOVERNING, "modify it under")
+
 # Wordings that mean the same, and the form that the sentence patterns use. They are applied in this order.
 EQUIVALENTS = (
     (r"licenc", "licens"),
@@ -44,8 +50,8 @@ EQUIVALENTS = (
     (r"\bno ?deriv[a-z]*(?: works)?", "nd"),
     (r"(?:(?<=gpl)| )(?:version|ver|v) ?(?=\d)", " "),
     (r"(?<=\d)\.0\b", ""),
-    (r"\b(?:released|distributed|published|available|provided|offered|shared) under\b", "licensed under"),
-    (r"\b(?:governed by|covered by|subject to the terms of)\b", "licensed under"),
+    (rf"\b(?:{'|'.join(_GRANT_VERBS)}) under\b", "licensed under"),
+    (rf"\b(?:{'|'.join(_GOVERNING)})\b", "licensed under"),
     (r"\bunder (?:the terms (?:and conditions )?of )?(?:the |an? )?", "under "),
     (r"^license |\bspdx license identifier ", "licensed under "),
 )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custory.llm.columns import bind, texts
-from custory.llm.license_rules import EQUIVALENTS, LEGAL_STEMS, RULES, SENTENCES, USAGES, LicenseRule
+from custory.llm.license_rules import EQUIVALENTS, GRANT_PHRASES, LEGAL_STEMS, RULES, SENTENCES, USAGES, LicenseRule
 
 UNKNOWN = "unknown"
 
@@ -58,7 +58,8 @@ def scan_licenses(
 
 def _may_be_legal(text: Column) -> Column:
     """A plain search that spares most texts the splitting into sentences."""
-    return reduce(or_, (text.contains(stem) for stem in LEGAL_STEMS))
+    openers = (phrase.split()[0] for phrase in GRANT_PHRASES)
+    return reduce(or_, (text.contains(word) for word in (*LEGAL_STEMS, *openers)))
 
 
 def _normalised(sentence: Column) -> Column:
@@ -67,13 +68,17 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _sentence_ids(text: Column, sentences: Sequence[tuple[str, str]]) -> Column:
+    def known(sentence: Column) -> Column:
+        names = (F.when(sentence.rlike(f"(?:^| )(?:{pattern})(?: |$)"), name) for name, pattern in sentences)
+        return F.coalesce(*names, F.lit(None).cast("string"))
+
     def identifier(sentence: Column) -> Column:
-        known = (F.when(sentence.rlike(f"(?:^| )(?:{pattern})(?: |$)"), name) for name, pattern in sentences)
-        return F.coalesce(*known, F.lit(UNKNOWN))
+        return F.coalesce(bind(_normalised(sentence), known), F.when(sentence.rlike(legal_word), UNKNOWN))
 
     legal_word = rf"(?<!\p{{L}})(?:[al]|un|sub)?(?:{'|'.join(LEGAL_STEMS)})"
-    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(legal_word))
-    identifiers = F.transform(legal, lambda sentence: bind(_normalised(sentence), identifier))
+    grant = "|".join(GRANT_PHRASES).replace(" ", r"[^\p{L}\d]+")
+    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(f"{legal_word}|{grant}"))
+    identifiers = F.array_compact(F.transform(legal, identifier))
     return F.when(_may_be_legal(text), identifiers).otherwise(F.array())
 
 

@@ -1,3 +1,6 @@
+from itertools import product
+
+from custory.llm.license_rules import RULES
 from custory.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_DOCS, assert_no_python, documents, prose, unordered, with_clashing_columns
 
@@ -60,6 +63,21 @@ def test_licences_are_recognised_by_their_sentences_in_order(spark):
     assert_no_python(result)
 
 
+def test_every_named_licence_is_found_after_every_granting_phrase(spark):
+    verbs = "Licensed", "Released", "Distributed", "Published", "Available", "Provided", "Offered", "Shared"
+    phrases = [f"{verb} under" for verb in (*verbs, "Modify it", "Redistribute it", "# Released\n#")]
+    phrases += ["Governed by", "Covered by the", "Subject to the\nterms of"]
+    cases = list(product(phrases, (rule.license for rule in RULES if rule.sentences[0].startswith("under_"))))
+    found = sorted(scan_licenses(documents(spark, enumerate(f"{phrase} {name}." for phrase, name in cases))).collect())
+    assert [row.licenses for row in found] == [[name] for _, name in cases]
+
+
+def test_a_granting_phrase_without_a_licence_is_ordinary_prose(spark):
+    texts = [MIT_GRANT + "The hill is covered by snow. " + MIT_CONDITION, "Komm mit.", "It is not released under MIT."]
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [row.sentence_ids for row in found] == [["mit_grant", "mit_condition"], [], ["denial"]]
+
+
 def test_the_most_restrictive_licence_decides_the_usage(spark):
     text = "Licensed under the Apache License 2.0. The data is shared under CC BY-SA 4.0. All rights reserved."
     row = scan_licenses(documents(spark, [(1, text)])).first()
