@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custory.jobs import ingest, publish
+from custory.jobs import ingest
 from custory.operators import documents, holders, profiles, quality
 from custory.operators.encode import profile_payload, update_payload
-from custory.operators.log_upkeep import compact
 from custory.plans.staging import stage
 from custory.queries import output_path
-from custory.schemas import RECORD_ID
+from custory.schemas import ALERT_TOPIC, PROFILE_TOPIC, RECORD_ID
 from custory.sources.dataset import Dataset
 from custory.sources.topics import StoredLog
 
@@ -59,19 +58,15 @@ def duplicate_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole document that a reader gets for each key, once all profiles are published and the topic compacted."""
-    log = StoredLog(spark, output_path(spark, "log"))
-    publish.write_profiles(customer360(spark, data_dir), log, F.current_timestamp())
-    received = profiles.whole_profiles(publish.published_profiles(compact(log.read())))
-    return received.select("topic", "record_key", profile_payload().alias("payload"))
+    """Each key's document for the profile topic, in numbered pages so that no task has to hold a whole history."""
+    pages = customer360(spark, data_dir).withColumn("topic", F.lit(PROFILE_TOPIC))
+    return pages.select("topic", "record_key", "page_no", "page_count", profile_payload().alias("payload"))
 
 
 def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole holder list that a reader gets for each number, once all are published and the topic compacted."""
-    log = StoredLog(spark, output_path(spark, "log"))
-    publish.write_alerts(duplicate_phones(spark, data_dir), log, F.current_timestamp())
-    received = holders.whole_holder_lists(publish.published_alerts(compact(log.read())))
-    return received.select("topic", F.col("phone").alias("record_key"), F.to_json("customer_ids").alias("payload"))
+    """Each shared number's JSON array of holders for the alert topic, in numbered pages."""
+    pages = duplicate_phones(spark, data_dir).withColumns({"topic": F.lit(ALERT_TOPIC), "record_key": F.col("phone")})
+    return pages.select("topic", "record_key", "page_no", "page_count", F.to_json("customer_ids").alias("payload"))
 
 
 def sender_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from custory.jobs.ingest import ingest_requests
 from custory.operators import log_stats
 from custory.operators.decode import decode_profiles, decode_requests, decode_updates
 from custory.operators.documents import read_profiles
+from custory.operators.encode import profile_payload
 from custory.operators.events import valid
 from custory.operators.holders import HOLDER_PAGE_COLUMNS, whole_holder_lists
 from custory.operators.log_upkeep import compact
@@ -24,6 +25,7 @@ from custory.sources.tables import Table
 from custory.sources.topics import StoredLog
 from custory.stores.histories import HistoryStore
 from tests.support import (
+    TINY_LIMITS,
     assert_as_specified,
     assert_same,
     at,
@@ -82,10 +84,26 @@ def test_published_keys_spread_evenly_over_the_partitions(spark, data_root):
 
 
 @pytest.mark.parametrize("page_size", [3, 5_000])
-def test_published_profiles_read_back_whole_after_compaction(spark, awkward_dir, page_size):
-    whole = whole_profiles(steps.customer360(spark, awkward_dir))
+def test_published_profiles_read_back_whole_after_compaction(spark, awkward_dir, tmp_path, page_size):
+    whole, log = whole_profiles(steps.customer360(spark, awkward_dir)), StoredLog(spark, str(tmp_path))
     with settings(spark, {PAGE_SIZE: page_size}):
-        assert_same(read_profiles(steps.write_profiles(spark, awkward_dir)).drop("topic"), whole)
+        publish.write_profiles(steps.customer360(spark, awkward_dir), log, F.lit(at(0)))
+        records = compact(log.read())
+        assert_same(steps.write_profiles(spark, awkward_dir), publish.newest_pages(records))
+        received = whole_profiles(publish.published_profiles(records))
+        assert_same(read_profiles(received.select("record_key", profile_payload().alias("payload"))), whole)
+
+
+def test_published_alerts_read_back_whole_however_the_work_is_split(spark, awkward_dir, tmp_path):
+    whole, log = steps.write_alerts(spark, awkward_dir), StoredLog(spark, str(tmp_path))
+    assert_as_specified(whole, "write_alerts", awkward_dir)
+    with settings(spark, TINY_LIMITS):
+        publish.write_alerts(steps.duplicate_phones(spark, awkward_dir), log, F.lit(at(0)))
+        pages, records = steps.write_alerts(spark, awkward_dir), compact(log.read())
+        assert max(len(json.loads(payload)) for payload, in rows_of(pages, "payload")) == TINY_LIMITS[PAGE_SIZE]
+        assert_same(pages, publish.newest_pages(records))
+        received = whole_holder_lists(publish.published_alerts(records)).withColumn("ids", F.to_json("customer_ids"))
+        assert rows_of(received, "topic", "phone", "ids") == rows_of(whole, "topic", "record_key", "payload")
 
 
 def test_a_reader_gets_the_newest_value_that_has_all_its_pages(spark, tmp_path):

@@ -38,7 +38,6 @@ SPLITTING = [
     "shared_phone_alerts",
     "stage_counts",
     "task_ownership_history",
-    "write_alerts",
 ]
 
 
