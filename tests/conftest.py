@@ -1,10 +1,12 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from custory.plans import staging
 from custory.session import build_session
 from custory.sources.dataset import Dataset
 from tests.awkward import write_awkward_dataset
@@ -49,3 +51,17 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows take the paths that are meant for billions."""
     with settings(spark, TINY_LIMITS):
         yield
+
+
+@pytest.fixture
+def staged_tables(monkeypatch: pytest.MonkeyPatch) -> list[SimpleNamespace]:
+    """The `path`, `columns` and number of `rows` of each intermediate table that has been written so far."""
+    tables, write = [], staging._written
+
+    def write_and_note(rows, spark, path):
+        stored = write(rows, spark, path)
+        tables.append(SimpleNamespace(path=path, columns=stored.columns, rows=stored.count()))
+        return stored
+
+    monkeypatch.setattr(staging, "_written", write_and_note)
+    return tables

@@ -13,9 +13,10 @@ from custory import schemas
 from custory.functions.instants import instant
 from custory.models import forecast, matching, propensity, segments, verdicts
 from custory.queries import estimates
+from custory.session import HOT_KEY_ROWS
 from custory.sources.dataset import Dataset
 from custory.sources.tables import Table
-from tests.support import assert_same, at, frame, rows_of, sql_connection, update
+from tests.support import assert_same, at, frame, rows_of, settings, sql_connection, update
 
 
 @pytest.fixture(scope="module")
@@ -179,6 +180,24 @@ def test_full_blocks_keep_their_matches_and_their_evidence(spark, tmp_path):
     assert set(rows_of(Table(spark, f"{tmp_path}/matches").read(), "number_similarity")) == {(1.0,)}
 
 
+def test_look_alike_contacts_of_strangers_are_not_stored_per_variant(spark, tmp_path, staged_tables):
+    # Made-up accounts whose contacts are a typo apart, and whose names share not even an initial.
+    names = [chr(0x4E00 + no) for no in range(300)]
+    accounts = [(name, (name, name, f"user{no:03}@one.test", f"555-0{no:03}")) for no, name in enumerate(names)]
+    assert matched_without_verdicts(spark, accounts, tmp_path) == []
+    assert max(table.rows for table in staged_tables) == 3 * len(accounts)
+
+
+def test_a_very_common_name_is_spread_over_lanes_without_changing_its_blocks(spark):
+    # Made-up namesakes with successive numbers.
+    state = "struct(struct('jane' as first, 'doe' as last) as name, string(null) as mailbox, string(id) as number)"
+    shown = spark.range(5550100, 5550160).selectExpr("id as record_key", f"{state} as state", "id as hub")
+    in_one_lane = matching.block_members(shown)
+    assert in_one_lane.select("record_key").distinct().count() == 60
+    with settings(spark, {HOT_KEY_ROWS: 2}):
+        assert_same(matching.block_members(shown), in_one_lane)
+
+
 def test_learned_odds_may_exceed_those_of_the_default_weights(spark):
     weights = matching.DEFAULT_WEIGHTS | {"intercept": -6.0}
     columns = dict.fromkeys([*matching.EVIDENCE, "names_a", "names_b"], F.lit(1)) | {"crowd": F.lit(100)}
