@@ -8,7 +8,7 @@ import pytest
 from custory.functions.contacts import trigrams
 from custory.plans import graph
 from custory.plans.similarity import similar_texts
-from custory.session import BUCKET_SIZE
+from custory.session import BUCKET_SIZE, TASK_BUCKET_SIZE
 from tests.support import frame, rows_of, settings
 
 
@@ -77,3 +77,31 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold, b
             frame(spark, [{"text": text} for text in [*texts, *texts, None]], "text string"), trigrams, threshold
         )
     assert rows_of(result) == expected
+
+
+def look_alikes(spark):
+    """Made-up addresses over a small alphabet, and their pairs with a similarity of 0.8 or more."""
+    source = random.Random(5)
+    texts = sorted({"".join(source.choices("abc", k=source.randrange(5, 12))) + "@mail.test" for _ in range(300)})
+    sets = {text: {text[n : n + 3] for n in range(len(text) - 2)} for text in texts}
+    scored = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    return frame(spark, [{"text": text} for text in texts], "text string"), [pair for pair in scored if pair[2] >= 0.8]
+
+
+def test_dividing_crowded_buckets_stores_no_text_again(spark, staged_tables):
+    texts, expected = look_alikes(spark)
+    with settings(spark, {BUCKET_SIZE: 2, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert rows_of(similar_texts(texts, trigrams, 0.8)) == expected != []
+    assert max(table.rows for table in staged_tables) == texts.count()
+
+
+def test_buckets_too_large_for_a_task_lose_no_pair(spark):
+    texts, expected = look_alikes(spark)
+    with settings(spark, {TASK_BUCKET_SIZE: 3}):
+        assert rows_of(similar_texts(texts, trigrams, 0.8)) == expected
+
+
+def test_tokens_that_share_a_slot_neither_lose_nor_add_pairs(spark, monkeypatch):
+    monkeypatch.setattr("custory.plans.similarity._SLOT_BITS", 3)
+    texts, expected = look_alikes(spark)
+    assert rows_of(similar_texts(texts, trigrams, 0.8)) == expected
