@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from custory.functions.instants import period_no, shifted
 from custory.operators.events import is_kind
-from custory.plans.ordered import OrderedGroups, last_so_far, running_sum
+from custory.plans.ordered import OrderedGroups, following, last_so_far, previous, running_sum
 from custory.plans.skew import lookup
 from custory.schemas import ATTRIBUTES
 
@@ -26,6 +26,14 @@ def content_digest() -> Column:
     return F.unhex(F.sha2(F.to_json(content), 256))
 
 
+def contested(sends: DataFrame, within: int) -> DataFrame:
+    """One copy of each stored (content, seq, record_ts) row that has another with equal content `within` its time."""
+    now = F.unix_micros("record_ts")
+    in_time = OrderedGroups.of(sends, ["content"], ["record_ts", "seq"]).distinct()
+    spaced = in_time.annotate(before=previous(now), after=following(now)).rows()
+    return spaced.where(F.least(now - F.col("before"), F.col("after") - now) <= within).select(sends.columns)
+
+
 def resends(sends: DataFrame, within: int) -> DataFrame:
     """The `seq` of each (content, seq, record_ts) row that has a lower one with equal content `within` its time.
 

@@ -26,6 +26,9 @@ class Replay:
 
     def __init__(self, table: DataFrame, arrival: str, parts: int = 3):
         self._parts, self._landed = split_by_arrival(table, arrival, parts), 0
+        # A table with a file for every core and part needs no shuffle to keep all cores busy.
+        if len(table.inputFiles()) < parts * table.sparkSession.sparkContext.defaultParallelism:
+            self._parts = [spread(part) for part in self._parts]
         self._inbox = scratch_path(table.sparkSession, "inbox")
         self.stream = table.sparkSession.readStream.schema(table.schema).parquet(f"{self._inbox}/*")
 
@@ -33,6 +36,6 @@ class Replay:
         """Called again after a job has stopped, this goes on from the part at which it stopped."""
         for number in range(max(self._landed - 1, 0), len(self._parts)):
             if number == self._landed:
-                spread(self._parts[number]).write.parquet(f"{self._inbox}/{number}")
+                self._parts[number].write.parquet(f"{self._inbox}/{number}")
                 self._landed += 1
             yield number

@@ -4,7 +4,7 @@ A late update can change an answer that is already stored. Each job therefore re
 seen, reads back only the part near the batch, and corrects its table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custory.functions.instants import MINUTE, SECOND, period_no
@@ -18,6 +18,8 @@ from custory.sources.tables import KeyedTable, Table
 from custory.streaming.job import Batch, StreamJob
 
 _SEEN_COLUMNS = "seq bigint, record_key string, kind string, record_ts timestamp"
+# Digests do not compress, and this much of one tells apart the updates of a few seconds.
+_DIGEST_BYTES = 16
 
 
 class ResendFilter(StreamJob):
@@ -26,22 +28,25 @@ class ResendFilter(StreamJob):
     def __init__(self, spark: SparkSession, output: str, state: str, within: int = 10 * SECOND):
         super().__init__(spark, output, state)
         self.within = within
-        self.seen = Table(spark, f"{state}/seen", "seq bigint, content binary, record_ts timestamp")
+        self.seen = Table(spark, f"{state}/seen", "seq bigint, content binary, record_ts timestamp, batch string")
         self.updates = KeyedTable(spark, f"{output}/updates", UPDATE, ["seq"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("content", activity.content_digest())
-
     def process(self, batch: Batch) -> None:
-        new = self.seen.append_new(batch.rows.select(self.seen.schema.names), ["seq"], batch.name, batch.near())
+        def sends(rows: DataFrame, digest: Column) -> DataFrame:
+            return rows.select("seq", F.substring(digest, 1, _DIGEST_BYTES).alias("content"), "record_ts")
+
+        noted = sends(batch.rows, activity.content_digest()).withColumn("batch", F.lit(batch.name))
+        self.seen.append(noted, batch.name)
         nearby = self.seen.read().where(batch.near(self.within))
-        repeated = nearby.groupBy("content").count().where(F.col("count") > 1)
-        contested = repeated.join(new.select("content").distinct(), "content", "left_semi")
-        rivals = stage(lookup(nearby, contested, ["content"], "left_semi"))
+        rivals = stage(activity.contested(sends(nearby, F.col("content")), self.within))
+        earlier = nearby.where(~F.col("batch").eqNullSafe(batch.name)).select("seq")
+        disturbed = rivals.join(earlier, "seq", "left_anti").select("content").distinct()
+        rivals = stage(lookup(rivals, disturbed, ["content"], "left_semi"))
         resends = activity.resends(rivals, self.within).withColumn("is_resend", F.lit(True))
 
-        arrivals = batch.rows.dropDuplicates(["seq"]).join(new, "seq", "left_semi")
-        is_new, is_resend = F.col("content").isNotNull(), F.col("is_resend").isNotNull()
+        arrivals = batch.rows.dropDuplicates(["seq"]).withColumn("is_new", F.lit(True))
+        arrivals = arrivals.join(earlier, "seq", "left_anti")
+        is_new, is_resend = F.col("is_new").isNotNull(), F.col("is_resend").isNotNull()
         # New updates that are no resends are added. Earlier ones that have a lower twin now are withdrawn.
         changes = arrivals.join(resends, "seq", "full").where(is_new != is_resend)
         self.updates.upsert(changes, batch.name, delete_when=is_resend)

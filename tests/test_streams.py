@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from custory import schemas, session
 from custory.jobs.publish import published_alerts, published_profiles, unwrap_pages
 from custory.operators import log_upkeep
+from custory.operators.activity import content_digest
 from custory.operators.decode import decode_updates
 from custory.operators.events import read_updates
 from custory.operators.holders import whole_holder_lists
 from custory.operators.profiles import profile_pages, whole_profiles
 from custory.operators.quality import DropPolicy, reject_records
+from custory.sources.replay import Replay
 from custory.sources.tables import Table, follow_input
 from custory.sources.topics import StoredLog
 from custory.streaming.activity import HeavyHitterStream, PairedChangeStream, ResendFilter, SessionStream
@@ -267,3 +269,28 @@ def test_heavy_hitters_stay_within_their_bound_with_few_counters(spark, tmp_path
     reported = rows_of(make_job().result(least_share=0.04))
     assert [(row[0], row[1], row[3]) for row in reported] == [("key", key, total) for key in truth]
     assert all(0 <= truth[key] - estimate <= total / (counters + 1) for _, key, estimate, _ in reported)
+
+
+def test_the_resend_filter_stores_one_short_digest_and_still_reads_long_ones(spark, tmp_path, staged_tables):
+    sends = [update(seq, "a", "phone", "555-0101", seconds) for seq, seconds in ((1, 0), (2, 10), (3, 21))]
+    rows = frame(spark, sends, schemas.UPDATE)
+    inbox = Inbox(spark, tmp_path, rows.schema)
+    job = ResendFilter(spark, *inbox.folders)
+    whole_digests = rows.where("seq = 1").select("seq", content_digest().alias("content"), "record_ts")
+    Table(spark, job.seen.path).append(whole_digests)
+
+    job.run(inbox.deliver(rows))
+    assert rows_of(job.result(), "seq") == [(3,)]
+    assert {len(row.content) for row in job.seen.written_after(1).collect()} == {16}
+    assert staged_tables[0].columns == rows.columns
+
+
+def test_a_table_of_many_files_is_replayed_without_a_shuffle(spark, tmp_path, monkeypatch):
+    files = 3 * spark.sparkContext.defaultParallelism
+    spark.range(0, 30_000, numPartitions=files).select(F.xxhash64("id").alias("seq")).write.parquet(f"{tmp_path}/rows")
+    table = spark.read.parquet(f"{tmp_path}/rows")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(table), "repartition", lambda *_: pytest.fail("the rows were shuffled"))
+        replay = Replay(table, "seq")
+        assert list(replay.deliveries()) == [0, 1, 2]
+    assert_same(spark.read.parquet(f"{replay._inbox}/*"), table)
