@@ -5,8 +5,9 @@ deletion positions that together make at most k edits (Bocek, Hunt and Stiller 2
 as hashed keys, and each is compared with just the earliest line under an equal key, never with all of them.
 The same holds for words, which is how most copies of a paragraph differ, so lines emit variants of both kinds.
 
-Variants are as many as characters, so two steps that lose nothing come first: equal lines are reduced to one, and a
-line that shares none of its k + 1 segments with another line, and therefore has no neighbour, is set aside.
+Variants are as many as characters, so three steps that lose nothing come first. Equal lines are reduced to one. A line
+that shares none of its k + 1 segments with another line, and therefore has no neighbour, is set aside. And for a single
+edit, a line emits only the variants of the stretch outside which it agrees with some other line.
 
 Lines end at ``\\n``. A line is *earlier* by doc_id (nulls last, then by a hash of the text) and then by its number.
 A line goes if any earlier line is close enough, even one that goes itself. Blank lines always stay.
@@ -14,6 +15,7 @@ A line goes if any earlier line is close enough, even one that goes itself. Blan
 
 from collections.abc import Callable
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from custory.llm.columns import bind, boxed, document_key, texts
 from custory.plans.skew import lookup
-from custory.plans.staging import stage, stage_result
+from custory.plans.staging import spread, stage, stage_result
 from custory.session import shuffle_partitions
 
 MAX_EDITS = 1
@@ -29,6 +31,9 @@ MAX_WORD_EDITS = 1
 MIN_FUZZY_CHARS = 20
 
 _BLOCK_CHARS = 32
+_STRETCHES = 6
+_SPLIT_BYTES = 4 << 20
+_SPAN = ("place", "first_gap", "last_gap")
 
 
 class _Bounds(NamedTuple):
@@ -99,44 +104,88 @@ def _with_repeats(docs: DataFrame, bounds: _Bounds) -> DataFrame:
 
 def _repeats(docs: DataFrame, bounds: _Bounds) -> DataFrame:
     """(document, exact_lines, near_lines) for the documents that lose a line."""
-    documents = texts(docs).select(document_key(), "text")
+    spark, documents = docs.sparkSession, texts(docs).select(document_key(), "text")
+    screened = stage_result(spark, lambda: _screened(documents, bounds))
+    repeats = screened.where(F.size("exact_lines") > 0).select("document", "exact_lines")
+    if not (bounds.char_edits or bounds.word_edits):
+        return repeats.withColumn("near_lines", F.array().cast("array<int>"))
+    suspects = stage_result(spark, lambda: _suspects(screened, documents))
+    near = _near_repeats(suspects, bounds).select("place.*").groupBy("document")
+    return repeats.join(near.agg(F.sort_array(F.collect_set("line_no")).alias("near_lines")), "document", "full")
+
+
+def _screened(documents: DataFrame, bounds: _Bounds) -> DataFrame:
+    """(document, exact_lines, suspect_lines): copies, and the distinct lines that share a segment with another."""
+    line, spaced = F.col("line"), F.col("spaced")
     occurrences = stage(
         documents.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(_has_content(F.col("line")))
-        .withColumns({"chars": F.length("line"), "words": _words(F.col("line"))})
+        .where(_has_content(line))
+        .withColumns({"chars": F.length(line), "spaced": _single_spaced(line)})
+        .withColumn("words", _word_count(spaced))
         .select(
-            F.unhex(F.md5("line")).alias("line_id"),
+            F.unhex(F.md5(line)).alias("line_id"),
             F.struct("document", "line_no").alias("place"),
-            _segments(F.col("line"), F.col("chars"), F.col("words"), bounds).alias("segments"),
+            _segments(line, F.col("chars"), spaced, F.col("words"), bounds).alias("segments"),
         )
     )
     lines = stage(
-        occurrences.groupBy("line_id").agg(
-            F.min("place").alias("place"), F.count("*").alias("copies"), F.first("segments").alias("segments")
-        )
+        occurrences.groupBy("line_id")
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("segments").alias("segments"))
+        .select(F.when(F.col("copies") > 1, F.col("line_id")).alias("line_id"), "place", "segments")
     )
-    originals = lines.where(F.col("copies") > 1).select("line_id", F.col("place").alias("original"))
+    originals = lines.dropna(subset="line_id").select("line_id", F.col("place").alias("original"))
     copies = lookup(occurrences.drop("segments"), originals, ["line_id"]).where(F.col("place") > F.col("original"))
-    cut = copies.select("place.*", F.lit(True).alias("exact"))
+    marked = copies.select("place.*", F.lit(True).alias("exact"))
     if bounds.char_edits or bounds.word_edits:
-        near = _near_repeats(_suspects(lines, documents), bounds)
-        cut = cut.union(near.select("place.*", F.lit(False)))
-    return cut.groupBy("document").agg(
+        sharing = _shared(lines.select(F.explode("segments").alias("segment"), "place"), "segment")
+        marked = marked.union(sharing.select("place.*", F.lit(False)))
+    return marked.groupBy("document").agg(
         F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("line_no")))).alias("exact_lines"),
-        F.sort_array(F.collect_set(F.when(~F.col("exact"), F.col("line_no")))).alias("near_lines"),
+        F.collect_set(F.when(~F.col("exact"), F.col("line_no"))).alias("suspect_lines"),
     )
 
 
+def _single_spaced(line: Column) -> Column:
+    """The line's words, one space apart. Most lines are so already, which is cheaper to test than to bring about."""
+    is_uneven = reduce(or_, (line.contains(space) for space in ("  ", "\t", "\v", "\f", "\r")))
+    return F.trim(F.when(is_uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
+def _word_count(spaced: Column) -> Column:
+    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
+
+
+def _end_words(spaced: Column, count: Column) -> Column:
+    """The first `count` words, or the last ones if it is negative."""
+    return F.call_function("substring_index", spaced, F.lit(" "), count)
+
+
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
+    return F.split(_single_spaced(line), " ")
+
 
+def _segments(line: Column, chars: Column, spaced: Column, words: Column, bounds: _Bounds) -> Column:
+    """Keys of which any two lines within either bound share one.
 
-def _segments(line: Column, chars: Column, words: Column, bounds: _Bounds) -> Column:
-    """Keys of which any two lines within either bound share one."""
+    One edit of a word, or of a character, touches at most one word of the line that has fewer. It leaves the first or
+    the last half of the words intact, so only a line of one word and its neighbours need keys of characters too.
+    """
     keys = _segment_keys(line, chars, F.substr, bounds.char_edits, bounds.min_chars)
-    if bounds.word_edits:
-        keys += _segment_keys(words, F.size(words), F.slice, bounds.word_edits, 1)
-    return F.when(chars >= bounds.min_chars, F.array_distinct(F.array_compact(F.array(*keys))))
+    if bounds.word_edits == 1:
+        if bounds.char_edits <= 1:
+            keys = [F.when(words <= 2, key) for key in keys]
+        own, shorter = (F.greatest(F.shiftright(count, 1), F.lit(1)) for count in (words, words - 1))
+        for side in (1, -1):
+            keys.append(F.xxhash64(F.lit(side), _end_words(spaced, side * own)))
+            keys.append(F.when(shorter < own, F.xxhash64(F.lit(side), _end_words(spaced, side * shorter))))
+    elif bounds.word_edits:
+        keys += _segment_keys(spaced, words, _word_slice, bounds.word_edits, 1)
+    # Unlike array_compact, this keeps the whole projection in generated code.
+    return F.when(chars >= bounds.min_chars, F.array_except(F.array(*keys), F.array(F.lit(None).cast("bigint"))))
+
+
+def _word_slice(spaced: Column, start: Column, count: Column) -> Column:
+    return _end_words(_end_words(spaced, start + count - 1), -count)
 
 
 def _segment_keys(units: Column, length: Column, cut: Callable, max_edits: int, least_length: int) -> list[Column]:
@@ -163,16 +212,49 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, repeated, [key], "left_semi")
 
 
-def _suspects(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """(place, line) for the distinct lines that share a segment with another. Only their text is fetched."""
-    places = _shared(lines.select(F.explode("segments").alias("segment"), "place"), "segment").select("place.*")
-    wanted = stage(places.groupBy("document").agg(F.collect_set("line_no").alias("line_nos")))
+def _suspects(screened: DataFrame, documents: DataFrame) -> DataFrame:
+    """(place, line) for the suspect lines. Only their text is fetched."""
+    wanted = screened.where(F.size("suspect_lines") > 0)
 
     def picked(all_lines: Column) -> Column:
-        return F.transform("line_nos", lambda no: F.struct(no.alias("line_no"), all_lines[no].alias("line")))
+        return F.transform("suspect_lines", lambda no: F.struct(no.alias("line_no"), all_lines[no].alias("line")))
 
     found = documents.join(wanted, "document").select("document", F.inline(bind(F.split("text", "\n"), picked)))
-    return stage(found.select(F.struct("document", "line_no").alias("place"), "line").distinct())
+    return found.distinct().select(F.struct("document", "line_no").alias("place"), "line")
+
+
+def _with_spans(suspects: DataFrame, max_edits: int, by_word: bool) -> DataFrame:
+    """The suspects that may have a neighbour, with the `first_gap` and `last_gap` at which a deletion can lead to it.
+
+    Cut the shorter of two lines one edit apart into stretches. Before and after the one with the edit, they are equal.
+    """
+    partitions = shuffle_partitions(suspects.sparkSession)
+    if max_edits != 1:
+        return suspects.repartition(partitions, "place").withColumns(
+            {"first_gap": F.lit(0), "last_gap": F.length("line")}
+        )
+    text, shorter = F.col("text"), F.col("length") - F.col("surplus")
+    start, stop = (F.floor(shorter / _STRETCHES * (F.col("stretch") + edge)).cast("int") for edge in (0, 1))
+    stop = F.when(F.col("stretch") == _STRETCHES - 1, shorter).otherwise(stop)
+    if by_word:
+        units, length = _single_spaced(F.col("line")), _word_count(text)
+        outside = _end_words(text, start), _end_words(text, stop - shorter)
+    else:
+        units, length = F.col("line"), F.length(text)
+        outside = F.left(text, start), F.right(text, shorter - stop)
+    stretches = stage(
+        spread(suspects, _SPLIT_BYTES)
+        .select("place", units.alias("text"))
+        .withColumn("length", length)
+        .withColumn("surplus", F.explode(F.lit([0, 1])))
+        .withColumn("stretch", F.explode(F.lit(list(range(_STRETCHES)))))
+        .withColumns({"start": start, "stop": stop})
+        .where("start < stop")
+        .select(F.xxhash64(shorter, start, *outside).alias("outside"), "place", "start", "stop")
+    )
+    span = F.min("start").alias("first_gap"), F.max("stop").alias("last_gap")
+    spans = stage(_shared(stretches, "outside").groupBy("place").agg(*span))
+    return suspects.repartition(partitions, "place").join(spans, "place")
 
 
 def _near_repeats(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
@@ -182,10 +264,7 @@ def _near_repeats(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
     offers each subset of its positions with the number of its other deletions, and asks for the offers that keep the
     sum within the bound. Any line under such a key will do, which is why only the earliest is kept.
     """
-    found = _variants(suspects, bounds.char_edits).withColumn("by_word", F.lit(False))
-    if bounds.word_edits:
-        found = found.union(_word_variants(suspects, bounds).withColumn("by_word", F.lit(True)))
-    variants = stage(_shared(found, "variant"))
+    variants = stage_result(suspects.sparkSession, lambda: _shared_variants(suspects, bounds))
     max_edits = F.when(F.col("by_word"), bounds.word_edits).otherwise(bounds.char_edits)
     deletions = F.size("gaps")
     subsets = variants.withColumn("mask", F.explode(F.sequence(F.lit(0), F.pow(2, deletions).cast("int") - 1)))
@@ -210,6 +289,16 @@ def _near_repeats(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
     return compared.where(F.when(F.col("edit.by_word"), by_word).otherwise(by_char)).select("place")
 
 
+def _shared_variants(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
+    """(variant, place, gaps, by_word) for the variants of either kind that occur more than once."""
+    stems = _with_spans(suspects, bounds.char_edits, by_word=False)
+    found = _variants(stems, bounds.char_edits).withColumn("by_word", F.lit(False))
+    if bounds.word_edits:
+        stems = _with_spans(suspects, bounds.word_edits, by_word=True)
+        found = found.union(_word_variants(stems, bounds).withColumn("by_word", F.lit(True)))
+    return _shared(stage(found), "variant")
+
+
 def _verified(line: Column, other: Column, edit: Column, max_edits: int) -> Column:
     """Whether the texts bear out their keys. Levenshtein is slow on long lines, so it sees only the edited part."""
     head = F.array_min(edit["gaps"])
@@ -245,11 +334,13 @@ def _word_variants(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
     A variant's hash is the XOR of the hashes of its numbered words. The words after a deletion move up by one, so
     running XORs give all deletions of one more word in time linear in the stem's length.
     """
-    stems = suspects.repartition(shuffle_partitions(suspects.sparkSession), "place").select(
-        "place", _words(F.col("line")).alias("stem"), F.array().cast("array<int>").alias("gaps")
-    )
-    hashes = F.transform("stem", lambda word, no: F.xxhash64(word, no))
-    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, value: so_far.bitwiseXOR(value))
+    stems = suspects.select(*_SPAN, _words(F.col("line")).alias("stem"), F.array().cast("array<int>").alias("gaps"))
+
+    def outside_span(word: Column, no: Column) -> Column:
+        before = F.when(no < F.col("first_gap"), F.xxhash64(word, no))
+        return before.when(no > F.col("last_gap"), F.xxhash64(word, no - 1)).otherwise(0)
+
+    whole = _xor(F.transform("stem", lambda word, no: F.xxhash64(word, no)))
     chars = F.length(F.array_join("stem", " "))
     own, moved = (F.xxhash64("word", F.col("gap") - shift) for shift in (0, 1))
     in_order = Window.partitionBy("place", "gaps").orderBy("gap")
@@ -257,30 +348,29 @@ def _word_variants(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
         in_order.rowsBetween(Window.unboundedPreceding, last) for last in (Window.currentRow, Window.unboundedFollowing)
     )
     variant = F.bit_xor(own.bitwiseXOR(moved)).over(so_far).bitwiseXOR(own)
-    variant = variant.bitwiseXOR(F.bit_xor(moved).over(throughout))
+    variant = variant.bitwiseXOR(F.bit_xor(moved).over(throughout)).bitwiseXOR(F.col("outside"))
     is_allowed = _after_last_gap() & (F.col("chars") - F.length("word") - 1 >= bounds.min_chars)
 
     found = [stems.where(chars >= bounds.min_chars).select(whole.alias("variant"), "place", "gaps")]
     for _ in range(bounds.word_edits):
-        words = stems.withColumn("chars", chars).select("*", F.posexplode("stem").alias("gap", "word"))
+        words = stems.withColumns({"chars": chars, "outside": _xor(F.transform("stem", outside_span))})
+        words = words.select("*", F.posexplode("stem").alias("gap", "word")).where(_in_span())
         deletions = words.drop("stem").withColumn("variant", variant).where(is_allowed)
         found.append(deletions.select("variant", "place", _gaps()))
         rest = F.filter("stem", lambda _, no: no != F.col("gap"))
-        stems = words.where(is_allowed).select("place", rest.alias("stem"), _gaps())
+        stems = words.where(is_allowed).select(*_SPAN, rest.alias("stem"), _gaps())
     return reduce(DataFrame.union, found)
 
 
 def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     """(variant, place, gaps): the hash of each way to delete up to `max_edits` characters, and where they were."""
-    stems = suspects.repartition(shuffle_partitions(suspects.sparkSession), "place").select(
-        "place", F.col("line").alias("stem"), F.array().cast("array<int>").alias("gaps")
-    )
+    stems = suspects.select(*_SPAN, F.col("line").alias("stem"), F.array().cast("array<int>").alias("gaps"))
     stem, chars = F.col("stem"), F.length("stem")
     found = [stems.select(_block_hash(stem).alias("variant"), "place", "gaps")]
     for _ in range(max_edits):
         found.append(_single_deletions(stems))
         stems = stems.withColumn("gap", F.explode(F.sequence(F.lit(0), chars - 1))).where(_after_last_gap())
-        stems = stems.select("place", _without(stem, F.col("gap")).alias("stem"), _gaps())
+        stems = stems.select(*_SPAN, _without(stem, F.col("gap")).alias("stem"), _gaps())
     return reduce(DataFrame.union, found)
 
 
@@ -288,7 +378,10 @@ def _block_hash(text: Column) -> Column:
     """The XOR of the hashes of a text's numbered blocks. The last block is short, or even empty."""
     blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{0,{_BLOCK_CHARS}}}"), 0)
     blocks = F.slice(blocks, 1, F.floor(F.length(text) / _BLOCK_CHARS).cast("int") + 1)
-    hashes = F.transform(blocks, lambda block, no: F.xxhash64(no, block))
+    return _xor(F.transform(blocks, lambda block, no: F.xxhash64(no, block)))
+
+
+def _xor(hashes: Column) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, value: so_far.bitwiseXOR(value))
 
 
@@ -309,13 +402,15 @@ def _single_deletions(stems: DataFrame) -> DataFrame:
 
     before = xor_up_to(Window.currentRow, own).bitwiseXOR(own)
     after = xor_up_to(Window.unboundedFollowing, moved).bitwiseXOR(xor_up_to(Window.currentRow, moved))
-    windows = stems.select("place", "gaps", numbered).withColumn("rest", before.bitwiseXOR(after))
+    windows = stems.select(*_SPAN, "gaps", numbered).withColumn("rest", before.bitwiseXOR(after))
+    first_block, last_block = (F.floor(F.col(end) / _BLOCK_CHARS) for end in ("first_gap", "last_gap"))
+    windows = windows.where(F.col("no").between(first_block, last_block))
     variant = F.col("rest").bitwiseXOR(F.xxhash64("no", _without(F.col("window"), F.col("within"))))
     return (
         stage(windows.repartition(shuffle_partitions(stems.sparkSession), "place", "no"))
         .withColumn("within", F.explode(F.sequence(F.lit(0), F.least(F.length("window"), F.lit(_BLOCK_CHARS)) - 1)))
         .withColumn("gap", F.col("no") * _BLOCK_CHARS + F.col("within"))
-        .where(_after_last_gap())
+        .where(_after_last_gap() & _in_span())
         .select(variant.alias("variant"), "place", _gaps())
     )
 
@@ -324,6 +419,10 @@ def _without(text: Column, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position + 1, 1)
 
 
+def _in_span() -> Column:
+    return F.col("gap").between(F.col("first_gap"), F.col("last_gap"))
+
+
 def _after_last_gap() -> Column:
     """Deleting from left to right yields each variant once, with gaps that are positions in the variant itself."""
     return F.col("gap") >= F.coalesce(F.array_max("gaps"), F.lit(0))

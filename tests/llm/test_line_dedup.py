@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from custory.llm import line_dedup
 from custory.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.corpus import ODD_DOCS, assert_no_python, documents, prose, unordered, with_clashing_columns
 
@@ -95,3 +96,18 @@ def test_lines_within_the_word_bound_of_any_earlier_line_are_cut(spark, tiny_lim
     result = dedup_lines(documents(spark, list(enumerate(lines))), max_edits, min_chars, max_word_edits)
     assert {row.doc_id for row in result.collect() if row.near_lines} == expected
     assert_no_python(result)
+
+
+def test_paragraphs_one_word_apart_shuffle_fewer_keys_than_they_have_words(spark, monkeypatch):
+    keys, shared = [], line_dedup._shared
+
+    def count_and_share(rows, key):
+        keys.append(rows.count())
+        return shared(rows, key)
+
+    monkeypatch.setattr(line_dedup, "_shared", count_and_share)
+    originals = [prose(seed, 200, line_words=200).split() for seed in range(20)]
+    copies = [[*words[: 10 * no], "furthermore", *words[10 * no + 1 :]] for no, words in enumerate(originals)]
+    result = dedup_lines(documents(spark, enumerate(map(" ".join, originals + copies))))
+    assert {row.doc_id for row in result.collect() if row.near_lines} == set(range(20, 40))
+    assert sum(keys) < sum(map(len, originals + copies))
