@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from custory.llm import queries
+from custory.llm import line_dedup, queries
 from custory.llm.tokenizer_files import tokenizer_file
 from custory.plans.staging import stage
+from custory.sources import files
 from tests.llm.corpus import ODD_DOCS, documents, prose, with_clashing_columns
 
 ITEM, FOOTER = prose(70, 30, 30), "Subscribe to our letter for more stories like this."
@@ -22,6 +23,7 @@ PLANTED = [
     (5, ESSAY),
     (6, ESSAY + " Thanks."),
     (7, f"{prose(7, 80)} {ITEM.replace(' ', ', ')}"),
+    (8, ESSAY + " Many thanks again."),
 ]
 
 
@@ -43,8 +45,8 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, tmp_path
         removed[name] = {row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()}
     assert removed == {
         "quality_rules": {3, 901, 902, 903, None, -909, 910, 912},
-        "line_dedup": {4},
-        "simhash_near_dedup": {6, 906},
+        "line_dedup": {4, 6},
+        "simhash_near_dedup": {8, 906},
         "decontamination": {7},
     }
     assert docs.where("doc_id = 2").select("text", "n_chars", "row").first() == (prose(2, 80), len(prose(2, 80)), "row")
@@ -67,6 +69,19 @@ def test_a_stage_finds_only_the_source_and_its_own_input_on_disk(spark, tmp_path
     assert [file.exists() for file in inputs] == [True, False, False, False]
 
 
+def test_line_dedup_frees_the_keys_of_all_lines_before_it_makes_variants(spark, monkeypatch, staged_tables):
+    on_disk, near_repeats = [], line_dedup._near_repeats
+
+    def look_and_go_on(suspects, bounds):
+        on_disk.extend(files.exists(spark, table.path) for table in staged_tables if "segments" in table.columns)
+        return near_repeats(suspects, bounds)
+
+    monkeypatch.setattr(line_dedup, "_near_repeats", look_and_go_on)
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, PLANTED[:2]), "")
+    assert dict(kept.collect()) == {1: PLANTED[0][1], 2: prose(2, 80)}
+    assert on_disk == [False, False]
+
+
 def test_the_export_holds_the_kept_documents_and_their_token_ids(spark, tmp_path):
     corpus_pipeline.export(spark, dataset(spark, tmp_path, PLANTED), f"{tmp_path}/out")
     kept = dict(spark.read.parquet(f"{tmp_path}/out/documents").select("doc_id", "text").collect())
